@@ -1,0 +1,20 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallywharf.functions.sql_text import identifier
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key. Null keys match each other.
+
+    A plain join would reuse the shuffle of a ``table`` that was just grouped by ``keys``, and adaptive execution
+    leaves such a join alone. A null-safe join shuffles both sides itself, so Spark measures them, broadcasts
+    ``table`` if it proves small and otherwise splits the hot keys of ``rows`` over several tasks.
+    """
+    renamed = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
+    condition = " AND ".join(f"{identifier(key)} <=> {other}" for key, other in renamed.items())
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
