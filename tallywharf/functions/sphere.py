@@ -3,6 +3,8 @@
 Coordinates are in degrees. An edge is the shorter arc between its ends and doesn't cross the 180th meridian.
 """
 
+from __future__ import annotations
+
 from typing import NamedTuple
 
 
@@ -13,80 +15,79 @@ class Point(NamedTuple):
     lat: str
 
 
-class Edge(NamedTuple):
-    """An arc between two points."""
-
-    start: Point
-    end: Point
-
-    @property
-    def west(self) -> str:
-        """The smaller longitude."""
-        return f"least({self.start.lon}, {self.end.lon})"
-
-    @property
-    def east(self) -> str:
-        """The greater longitude."""
-        return f"greatest({self.start.lon}, {self.end.lon})"
-
-    @property
-    def south(self) -> str:
-        """A latitude that the arc never goes below."""
-        return f"(least({self.start.lat}, {self.end.lat}) - {bulge(self.start.lon, self.end.lon)})"
-
-    @property
-    def north(self) -> str:
-        """A latitude that the arc never goes above."""
-        return f"(greatest({self.start.lat}, {self.end.lat}) + {bulge(self.start.lon, self.end.lon)})"
-
+class Box(NamedTuple):
+    """The SQL expressions for a bounding box."""
 
-def bulge(lon: str, other_lon: str) -> str:
-    """At most how far an arc between two longitudes swings poleward of its ends.
+    min_lon: str
+    min_lat: str
+    max_lon: str
+    max_lat: str
 
-    For a width w the worst case is asin(tan²(w/4)), which w²/360 bounds without trigonometry.
-    """
-    return f"(({lon} - {other_lon}) * ({lon} - {other_lon}) / 360)"
+    @classmethod
+    def named(cls, prefix: str) -> Box:
+        """The box in the columns ``<prefix>min_lon`` and so on."""
+        return cls(*(prefix + name for name in cls._fields))
 
+    def with_bulge(self) -> Box:
+        """The box that also holds every arc between two points of this one.
 
-def may_enter(edge: Edge, west: str, east: str, south: str, north: str) -> str:
-    """Whether the edge's bounding box meets the given box."""
-    return f"{edge.west} <= {east} AND {edge.east} >= {west} AND {edge.south} <= {north} AND {edge.north} >= {south}"
+        An arc of width w swings poleward of its ends by at most asin(tan²(w/4)), which w²/360 bounds.
+        """
+        bulge = f"({self.max_lon} - {self.min_lon}) * ({self.max_lon} - {self.min_lon}) / 360"
+        return self._replace(min_lat=f"({self.min_lat} - {bulge})", max_lat=f"({self.max_lat} + {bulge})")
 
+    def meets(self, other: Box) -> str:
+        """Whether the two boxes share a point."""
+        return (
+            f"{self.min_lon} <= {other.max_lon} AND {other.min_lon} <= {self.max_lon} AND "
+            f"{self.min_lat} <= {other.max_lat} AND {other.min_lat} <= {self.max_lat}"
+        )
 
-def side(edge: Edge, point: Point) -> str:
-    """Positive if the point lies left of the edge's great circle, negative if right.
 
-    This is the determinant of the three points' vectors, written in differences of longitude so that it stays accurate
-    for tiny edges and is exactly zero along a meridian or the equator.
-    """
-    a, b, c = edge.start, edge.end, point
-    terms = (f"tan(radians({p.lat})) * sin(radians({r.lon} - {q.lon}))" for p, q, r in ((a, b, c), (b, c, a), (c, a, b)))
-    return f"({' + '.join(terms)})"
-
-
-def edges_meet(one: Edge, other: Edge) -> str:
-    """Whether two edges whose bounding boxes overlap share a point, by crossing, touching or running together."""
-    same_vertex = " OR ".join(f"{p.lon} = {q.lon} AND {p.lat} = {q.lat}" for p in one for q in other)
-    # Each edge has the other's ends on opposite sides, in the one pattern of signs that rules out the antipode.
-    sides = f"-{side(one, other.start)}, {side(one, other.end)}, {side(other, one.start)}, -{side(other, one.end)}"
-    return f"{same_vertex} OR least({sides}) >= 0 OR greatest({sides}) <= 0"
-
-
-def spans_meridian(edge: Edge, lon: str) -> str:
-    """Whether the edge crosses a meridian. One end is left out, so that a ring always crosses an even number of times."""
-    return f"({edge.start.lon} <= {lon}) <> ({edge.end.lon} <= {lon})"
-
-
-def tan_latitude_at(edge: Edge, lon: str) -> str:
-    """The tangent of the latitude at which the edge crosses a meridian that it spans."""
-    a, b = edge
-    weighted = (
-        f"tan(radians({a.lat})) * sin(radians({b.lon} - {lon})) + tan(radians({b.lat})) * sin(radians({lon} - {a.lon}))"
-    )
-    return f"try_divide({weighted}, sin(radians({b.lon} - {a.lon})))"
+class Edge(NamedTuple):
+    """An arc between two points."""
 
+    start: Point
+    end: Point
 
-def area_to_equator(edge: Edge) -> str:
-    """The signed area between the edge and the equator on the unit sphere. Around a ring these add up to its area."""
-    a, b = (f"tan(radians({point.lat}) / 2)" for point in edge)
-    return f"2 * atan2(tan(radians({edge.end.lon} - {edge.start.lon}) / 2) * ({a} + {b}), 1 + {a} * {b})"
+    def box(self) -> Box:
+        """A box that holds the whole arc."""
+        corners = (f"{pick}({one}, {other})" for pick in ("least", "greatest") for one, other in zip(*self, strict=True))
+        return Box(*corners).with_bulge()
+
+    def side_of(self, point: Point) -> str:
+        """Positive if the point lies left of the edge's great circle, negative if right.
+
+        This is the determinant of the three points' vectors, written in differences of longitude so that it stays
+        accurate for tiny edges and is exactly zero along a meridian or the equator.
+        """
+        a, b, c = self.start, self.end, point
+        turns = ((a, b, c), (b, c, a), (c, a, b))
+        return "(" + " + ".join(f"tan(radians({p.lat})) * sin(radians({r.lon} - {q.lon}))" for p, q, r in turns) + ")"
+
+    def sides_with(self, other: Edge) -> list[str]:
+        """Four numbers without opposite signs exactly if two edges, whose boxes meet, share a point.
+
+        Each edge must have the other's ends on different sides, in the one pattern that rules out the antipode.
+        """
+        return [f"-{self.side_of(other.start)}", self.side_of(other.end), other.side_of(self.start), f"-{other.side_of(self.end)}"]
+
+    def shares_vertex(self, other: Edge) -> str:
+        """Whether an end of this edge is exactly an end of the other."""
+        return " OR ".join(f"{p.lon} = {q.lon} AND {p.lat} = {q.lat}" for p in self for q in other)
+
+    def spans(self, lon: str) -> str:
+        """Whether the edge crosses a meridian. One end is left out, so a ring crosses it an even number of times."""
+        return f"({self.start.lon} <= {lon}) <> ({self.end.lon} <= {lon})"
+
+    def tan_latitude_at(self, lon: str) -> str:
+        """The tangent of the latitude at which the edge crosses a meridian that it spans."""
+        a, b = self
+        from_a = f"tan(radians({a.lat})) * sin(radians({b.lon} - {lon}))"
+        from_b = f"tan(radians({b.lat})) * sin(radians({lon} - {a.lon}))"
+        return f"try_divide({from_a} + {from_b}, sin(radians({b.lon} - {a.lon})))"
+
+    def area_to_equator(self) -> str:
+        """The signed area between the edge and the equator on the unit sphere. Around a ring these sum to its area."""
+        a, b = (f"tan(radians({point.lat}) / 2)" for point in self)
+        return f"2 * atan2(tan(radians({self.end.lon} - {self.start.lon}) / 2) * ({a} + {b}), 1 + {a} * {b})"

@@ -27,4 +27,9 @@ def register_batch_function(spark: SparkSession, name: str, handler: Callable[..
 
     Unlike a pandas series, an Arrow array keeps 64-bit integers exact when the batch also holds nulls.
     """
-    spark.udf.register(name, F.arrow_udf(handler, returns, F.ArrowUDFType.SCALAR))
+
+    # Spark tells the kind of function from its type hints, which the handler may lack.
+    def apply(*columns: pa.Array) -> pa.Array:
+        return handler(*columns)
+
+    spark.udf.register(name, F.arrow_udf(apply, returns))

@@ -1,50 +1,65 @@
 """Joining rows whose bounding boxes overlap, as one equi-join on the cells of a multi-level grid.
 
-No single cell size suits both a nation and an islet. Here each box is at home on the finest level whose cells are as
-large as it is, so it covers at most two cells per axis, and it also visits the coarser levels that the other side
-uses. A pair meets on the home level of its larger box (Koudas and Sevcik, "Size Separation Spatial Join", SIGMOD
-1997). Crowds of small boxes thus meet each other only in small cells, and there is nothing to tune.
+No single cell size suits both a nation and an islet. Here each box has, per axis, the finest level whose cells are as
+large as it is, and two boxes meet on the coarser of their levels, where each covers at most four cells (after Koudas
+and Sevcik, "Size Separation Spatial Join", SIGMOD 1997). Crowds of small boxes thus meet each other only in small
+cells, and there is no cell size to tune.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Cells grow fourfold per level, from about a decimetre of latitude.
+# In degrees: about a decimetre. Cells grow fourfold per level, so sixteen levels reach around the globe.
 _FINEST_CELL = 4.0**-10
 
 
-def overlap_join(a: DataFrame, b: DataFrame, axes: Sequence[str] = ("lon", "lat"), on: Sequence[str] = ()) -> DataFrame:
+class _Levels(NamedTuple):
+    lon: int
+    lat: int
+
+
+def overlap_join(a: DataFrame, b: DataFrame, on: Sequence[str] = (), square_cells: bool = True) -> DataFrame:
     """Each pair of rows that agree in ``on`` and whose boxes share a point, once, under the aliases ``a`` and ``b``.
 
-    Both sides have ``min_<axis>`` and ``max_<axis>`` for each axis. Each is read twice, first to learn its levels.
-    """
-    a, b = (side.withColumn("_size", F.expr(_home_cell_size(axes))) for side in (a, b))
-    left = _cells(a, b, axes, host="a", guest_of="b", visits=">=").alias("a")
-    right = _cells(b, a, axes, host="b", guest_of="a", visits=">").alias("b")
-    conditions = [f"a.{key} = b.{key}" for key in [*on, "_host", "_cell_size", *(f"_cell_{axis}" for axis in axes)]]
-    for axis in axes:
-        low, high = f"greatest(a.min_{axis}, b.min_{axis})", f"least(a.max_{axis}, b.max_{axis})"
-        # Boxes may share several cells. Only the one with the low corner of their overlap reports them.
-        conditions += [f"{low} <= {high}", f"floor({low} / a._cell_size) = a._cell_{axis}"]
-    return left.join(right, F.expr(" AND ".join(conditions)))
-
-
-def _home_cell_size(axes: Sequence[str]) -> str:
-    extents = ", ".join(f"max_{axis} - min_{axis}" for axis in axes)
-    return f"power(4, ceil(log(4, greatest({extents}, {_FINEST_CELL}))))"
-
-
-def _cells(boxes: DataFrame, other: DataFrame, axes: Sequence[str], host: str, guest_of: str, visits: str) -> DataFrame:
-    """One row per box and cell. ``_host`` names the side that is at home there, so that two guests never meet."""
-    stays = f"""
-        inline(array_append(
-            transform(filter(_sizes, size -> size {visits} _size), size -> struct('{guest_of}' AS _host, size AS _cell_size)),
-            struct('{host}' AS _host, _size AS _cell_size)))
+    Both sides have ``min_lon``, ``max_lon``, ``min_lat`` and ``max_lat``. They are read twice, first to learn which of
+    the 256 pairs of levels they use. Turn off ``square_cells`` for long, thin boxes, at the price of more grids.
     """
-    cells = boxes.withColumn("_sizes", other.agg(F.collect_set("_size")).scalar()).selectExpr("*", stays)
-    for axis in axes:
-        span = f"sequence(floor(min_{axis} / _cell_size), floor(max_{axis} / _cell_size))"
-        cells = cells.selectExpr("*", f"explode({span}) AS _cell_{axis}")
-    return cells.drop("_size", "_sizes")
+    extents = {axis: f"max_{axis} - min_{axis}" for axis in _Levels._fields}
+    if square_cells:
+        extents = dict.fromkeys(extents, f"greatest({', '.join(extents.values())})")
+    lon, lat = (f"int(ceil(log(4, greatest(({extent}) / {_FINEST_CELL}, 1))))" for extent in extents.values())
+    a, b = (side.selectExpr("*", f"{lon} * 16 + {lat} AS _levels") for side in (a, b))
+
+    used = a.selectExpr("'a'", "_levels").union(b.selectExpr("'b'", "_levels")).distinct().collect()
+    in_a, in_b = ([_Levels(*divmod(levels, 16)) for side, levels in used if side == name] for name in "ab")
+    left = _cells(a, in_a, lambda own: {_grid(own, other) for other in in_b})
+    right = _cells(b, in_b, lambda own: {_grid(other, own) for other in in_a})
+
+    conditions = [f"a.{key} = b.{key}" for key in [*on, "_grid", "_cell_lon", "_cell_lat"]]
+    for axis in _Levels._fields:
+        conditions += [
+            f"a.min_{axis} <= b.max_{axis} AND b.min_{axis} <= a.max_{axis}",
+            # Boxes may share several cells. Only the first of them reports the pair.
+            f"(a._nth_{axis} = 0 OR b._nth_{axis} = 0)",
+        ]
+    # Spark's size estimates ignore the fan-out to cells, so they must not lead to a broadcast.
+    return left.alias("a").join(right.hint("merge").alias("b"), F.expr(" AND ".join(conditions)))
+
+
+def _grid(a: _Levels, b: _Levels) -> int:
+    """The grid on which two boxes meet: its levels, and which side set them, so that they meet on no other."""
+    return (a.lon >= b.lon) * 512 + (a.lat >= b.lat) * 256 + max(a.lon, b.lon) * 16 + max(a.lat, b.lat)
+
+
+def _cells(boxes: DataFrame, used: Sequence[_Levels], grids_of: Callable[[_Levels], set[int]]) -> DataFrame:
+    """One row per box, grid that it takes part in, and cell that it covers there."""
+    grids = ", ".join(f"{own.lon * 16 + own.lat}, array({', '.join(map(str, sorted(grids_of(own))))})" for own in used)
+    cells = boxes.selectExpr("*", f"explode(CAST(map({grids}) AS map<int, array<int>>)[_levels]) AS _grid")
+    for axis, level in (("lon", "_grid DIV 16 % 16"), ("lat", "_grid % 16")):
+        size = f"({_FINEST_CELL} * shiftleft(1L, 2 * int({level})))"
+        span = f"sequence(floor(min_{axis} / {size}), floor(max_{axis} / {size}))"
+        cells = cells.selectExpr("*", f"posexplode({span}) AS (_nth_{axis}, _cell_{axis})")
+    return cells.drop("_levels")

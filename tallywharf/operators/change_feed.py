@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywharf.operators.joins import lookup
+from tallywharf.operators.skew import lookup
 from tallywharf.operators.ordering import repeat_rows
 
 

@@ -5,54 +5,57 @@ from pyspark.sql import functions as F
 
 from tallywharf.functions.sql_text import identifier, string_literal
 from tallywharf.operators.change_log import POSITION, START, ChangeLog
-from tallywharf.operators.joins import lookup
-from tallywharf.operators.ordering import RUN_LENGTH, next_values, previous_values, run_of, with_position
+from tallywharf.operators.skew import lookup
+from tallywharf.operators.timeline import RUN_LENGTH, Timeline
 from tallywharf.scratch import materialize
 
 
 def validity_periods(log: ChangeLog, run_length: int = RUN_LENGTH) -> DataFrame:
     """One row per period in which a table row kept the same values, with ``valid_from`` and ``valid_to``.
 
-    ``valid_from`` is null for an original row's first period, and ``valid_to`` for a period that still runs. Each
-    key's timeline is cut into runs of ``run_length`` steps, and no step of the job handles more than a run at a time.
+    ``valid_from`` is null for an original row's first period, and ``valid_to`` for a period that still runs. No task
+    handles more than ``run_length`` statements of one key at a time.
     """
-    timeline = _timeline(log, run_length)
-    rows = timeline.where("_op = 'INSERT'").select(log.key, *log.columns, "_life", "_step", "_time")
-    starts = rows.drop("_life").withColumns({"_row": rows["_step"], "_op": F.lit("INSERT")})
-    moments = starts.unionByName(_alterations(log, rows, timeline.where("_op <> 'INSERT'"), run_length))
-    periods = next_values(moments, ["_row"], "_step", {"valid_to": F.col("_time")}, run_length)
+    births = log.births().withColumnRenamed("_born", "_at").withColumn("_op", F.lit("INSERT"))
+    edits = log.edits().selectExpr(
+        identifier(log.key), f"{POSITION} AS _at", "op AS _op", "set_column AS _column", "new_value AS _value"
+    )
+    timeline = Timeline(births.unionByName(edits, allowMissingColumns=True), [log.key], ["_at"], run_length)
+    steps = materialize(_effective_steps(log, timeline), "timeline")
+
+    # A table row is known by its key and the step that added it.
+    rows = steps.where("_op = 'INSERT'").select(log.key, *log.columns, "_life", "_step", "_time", "_op")
+    rows = rows.withColumn("_row", rows["_step"])
+    edits = steps.where("_op <> 'INSERT'").drop(*log.columns).withColumn("_run", timeline.run)
+    moments = rows.drop("_life").unionByName(_alterations(log, rows.drop("_step", "_time", "_op"), edits))
+    periods = timeline.next_values(moments, [log.key, "_row"], {"valid_to": F.col("_time")})
     return periods.where("_op <> 'DELETE'").select(log.key, *log.columns, F.expr("_time AS valid_from"), "valid_to")
 
 
-def _timeline(log: ChangeLog, run_length: int) -> DataFrame:
-    """Each key's rows and statements in order, without the statements that cannot alter any row.
+def _effective_steps(log: ChangeLog, timeline: Timeline) -> DataFrame:
+    """The timeline without the statements that cannot alter any row, which include all repeated deliveries.
 
     ``_life`` tells apart the stretches between a key's DELETEs, and ``_set_<n>`` is column n's previous UPDATE.
     """
-    births = log.births().withColumnRenamed("_born", "_at").withColumn("_op", F.lit("INSERT"))
-    edits = log.edits().selectExpr(
-        identifier(log.key), f"{POSITION} AS _at", "op AS _op", "set_column AS _column", "new_value AS _value"
-    )
-    steps = with_position(births.unionByName(edits.distinct(), allowMissingColumns=True), [log.key, "_at"], "_step")
-
     earlier = {"_life": "IF(_op = 'DELETE', _step, NULL)", "_last_birth": "IF(_op = 'INSERT', _step, NULL)"}
     futile = ["_last_birth IS NULL", "_last_birth < _life"]
     for index, name in enumerate(log.columns):
         earlier[f"_set_{index}"] = f"IF({_sets(name)}, struct(_step, _value), NULL)"
         futile.append(f"{_sets(name)} AND _set_{index}._step > _last_birth AND _set_{index}._value <=> _value")
-    steps = previous_values(steps, [log.key], "_step", {name: F.expr(sql) for name, sql in earlier.items()}, run_length)
+    steps = timeline.previous_values(timeline.rows, [log.key], {name: F.expr(sql) for name, sql in earlier.items()})
     steps = steps.where(f"_op = 'INSERT' OR ({' OR '.join(futile)}) IS NOT TRUE")
-    return materialize(steps.selectExpr("*", f"IF(_at > {START.sql}, _at.changed_at, NULL) AS _time").drop("_at"), "timeline")
+    return steps.selectExpr("*", f"IF(_at > {START.sql}, _at.changed_at, NULL) AS _time").drop("_at")
+
 
+def _alterations(log: ChangeLog, rows: DataFrame, edits: DataFrame) -> DataFrame:
+    """One row per statement and table row that it deletes or really alters, with the row's values afterwards.
 
-def _alterations(log: ChangeLog, rows: DataFrame, edits: DataFrame, run_length: int) -> DataFrame:
-    """One row per statement and table row that it deletes or really alters, with the row's values afterwards."""
+    A row meets only the runs of statements that come after it and before its DELETE.
+    """
     life = [log.key, "_life"]
-    edits = edits.drop(*log.columns).withColumn("_edit_run", run_of("_step", run_length))
-    runs = edits.groupBy(*life, "_edit_run").agg(F.max("_step").alias("_run_end"))
-    rows = rows.drop("_time").withColumnRenamed("_step", "_row")
+    runs = edits.groupBy(*life, "_run").agg(F.max("_step").alias("_run_end"))
     visits = lookup(rows, runs, life).where("_row < _run_end")
-    touched = lookup(visits, edits, [*life, "_edit_run"]).where("_row < _step")
+    touched = lookup(visits, edits, [*life, "_run"]).where("_row < _step")
 
     types = dict(log.original.dtypes)
     values, alters = [], ["_op = 'DELETE'"]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallywharf.functions.sql_text import identifier, string_literal, timestamp_literal
 from tallywharf.operators.change_feed import feed_from_images
-from tallywharf.operators.joins import lookup
+from tallywharf.operators.skew import lookup
 
 _LAST_ID = 2**63 - 1
 

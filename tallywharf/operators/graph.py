@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywharf.operators.joins import lookup
+from tallywharf.operators.skew import lookup
 from tallywharf.scratch import materialize
 from tallywharf.sources.table import Table
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywharf.functions.sql_text import identifier, string_literal
-from tallywharf.operators.joins import lookup
+from tallywharf.operators.skew import lookup
 from tallywharf.scratch import materialize
 
 # Up to this many keywords are written into the query itself.

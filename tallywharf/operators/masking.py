@@ -95,10 +95,10 @@ class TableMasks:
         self, table: DataFrame, object_id: str, tags: DataFrame, bindings: Mapping[str, Policy], roles: Sequence[str]
     ) -> None:
         self.table = table
-        self.roles = list(roles)
+        self.roles = list(dict.fromkeys(roles))
         columns = ", ".join(map(string_literal, table.columns))
         requests = tags.where(f"object_id = {string_literal(object_id)} AND column_name IN ({columns})")
-        requests = requests.withColumn("role_name", F.explode(F.lit(sorted(set(roles)))))
+        requests = requests.withColumn("role_name", F.explode(F.lit(self.roles)))
         judged = [
             policy.judge(tags_named(requests, "COLUMN", tag)).select("role_name", "column_name", "tag_name", "allowed")
             for tag, policy in bindings.items()

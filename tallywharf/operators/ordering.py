@@ -1,17 +1,14 @@
-"""Ordered computations that never put a whole table, or all the rows of one key, into a single task."""
+"""Numbering and repeating rows without putting a whole table, or all the copies of a row, into one task."""
 
 import itertools
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywharf.functions.sql_text import identifier
-from tallywharf.operators.joins import lookup
 from tallywharf.scratch import materialize
 
-RUN_LENGTH = 1 << 16
-
 # monotonically_increasing_id keeps the partition in its upper bits and counts that partition's rows in the lower 33.
 _COUNTER_BITS = 33
 
@@ -41,75 +38,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return positioned.select(number.alias(name), "*").drop("_position")
 
 
-def run_of(position: str, run_length: int = RUN_LENGTH) -> Column:
-    """Cut a position column into consecutive runs of at most ``run_length`` rows."""
-    return F.expr(f"{identifier(position)} DIV {run_length}")
-
-
-def previous_values(
-    rows: DataFrame, keys: Sequence[str], position: str, values: Mapping[str, Column], run_length: int = RUN_LENGTH
-) -> DataFrame:
-    """Add, for each named expression, its last non-null value among the earlier rows with the same keys.
-
-    ``position`` comes from ``with_position``. A window looks back within each run of rows; a second window, over one
-    summary row per run, carries values from run to run.
-    """
-    return _nearest_values(rows, keys, position, values, run_length, F.asc, F.max_by)
-
-
-def next_values(
-    rows: DataFrame, keys: Sequence[str], position: str, values: Mapping[str, Column], run_length: int = RUN_LENGTH
-) -> DataFrame:
-    """Like ``previous_values``, but the first non-null value among the later rows."""
-    return _nearest_values(rows, keys, position, values, run_length, F.desc, F.min_by)
-
-
-def as_of_join(
-    events: DataFrame, versions: DataFrame, keys: Sequence[str], event_time: str, version_order: Sequence[str]
-) -> DataFrame:
-    """Give each event the columns of the last version of its keys at or before its time, or nulls if there is none.
-
-    ``version_order`` starts with the version's time and goes on with what breaks ties. Both sides are merged into one
-    timeline, so an event is never compared with each version of its keys.
-    """
-    version_time, *tie_breaks = version_order
-    payload = F.struct(*(identifier(name) for name in versions.columns if name not in keys))
-    marks = versions.select(*keys, F.col(version_time).alias("_time"), payload.alias("_version"))
-    timeline = events.withColumn("_time", F.col(event_time)).unionByName(marks, allowMissingColumns=True)
-    order = [*keys, "_time", F.isnull("_version"), *(F.col("_version")[name] for name in tie_breaks)]
-    timeline = with_position(timeline, order, "_position")
-    matched = previous_values(timeline, keys, "_position", {"_match": F.col("_version")})
-    return matched.where(F.isnull("_version")).select(*map(identifier, events.columns), "_match.*")
-
-
-def repeat_rows(rows: DataFrame, copies: str, run_length: int = RUN_LENGTH) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, run_length: int = 1 << 16) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says. Many copies of one row are made by many tasks."""
     total = identifier(copies)
     runs = rows.where(f"{total} > 0").selectExpr("*", f"explode(sequence(1L, {total}, {run_length}L)) AS _first")
     each = f"explode(sequence(_first, least(_first + {run_length - 1}, {total}))) AS _copy"
     spread = runs.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     return spread.selectExpr("*", each).drop(copies, "_first", "_copy")
-
-
-def _nearest_values(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    values: Mapping[str, Column],
-    run_length: int,
-    direction: Callable[[str], Column],
-    last_by: Callable[[Column, Column], Column],
-) -> DataFrame:
-    rows = rows.withColumn("_run", run_of(position, run_length))
-    behind = Window.rowsBetween(Window.unboundedPreceding, -1)
-    in_run = behind.partitionBy(*keys, "_run").orderBy(direction(position))
-    across_runs = behind.partitionBy(*keys).orderBy(direction("_run"))
-    carried = {name: f"_carried_{index}" for index, name in enumerate(values)}
-
-    summaries = rows.groupBy(*keys, "_run").agg(
-        *(last_by(value, F.when(F.isnotnull(value), rows[position])).alias(carried[name]) for name, value in values.items())
-    )
-    inherited = summaries.withColumns({name: F.last(name, True).over(across_runs) for name in carried.values()})
-    inherited = inherited.dropna(how="all", subset=list(carried.values()))
-    nearest = {name: F.coalesce(F.last(value, True).over(in_run), carried[name]) for name, value in values.items()}
-    return lookup(rows, inherited, [*keys, "_run"], "left").withColumns(nearest).drop("_run", *carried.values())

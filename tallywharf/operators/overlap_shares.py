@@ -9,17 +9,18 @@ Heights are sines of latitude, which makes equal cells equal in surface area.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywharf.functions import sphere
+from tallywharf.functions.sphere import Box
 from tallywharf.operators.box_join import overlap_join
-from tallywharf.operators.joins import lookup
-from tallywharf.operators.rings import explode_edges, ring_boxes
+from tallywharf.operators.skew import lookup
+from tallywharf.operators.pieces import explode_edges, shadows
 from tallywharf.scratch import materialize
+from tallywharf.session import task_count
 
 # Meridians are dealt out to tasks in bands of this many.
 _BAND = 64
 
 # A sliver with next to no area would need endless meridians to meet the bound. It gets this many.
-_SLIVER_MERIDIANS = "greatest(8192, 64 * sum(edges))"
+_SLIVER_MERIDIANS = "greatest(8192, 16 * sum(edges))"
 
 # Shares below this are rounding noise from shapes that don't overlap.
 _NOISE = 1e-6
@@ -28,78 +29,87 @@ _NOISE = 1e-6
 def overlap_shares(shapes: DataFrame, covers: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """For each name in ``shapes`` and each name in ``covers`` that overlaps it: ``shape``, ``cover`` and ``share``.
 
-    Both inputs are stored pieces from ``rings.subdivide``. ``share`` is the part of the shape's area that the cover
+    Both inputs are stored tables of ``operators.pieces``. ``share`` is the part of the shape's area that the cover
     takes, within ``tolerance``; an overlap smaller than that may be missed.
     """
-    rings = materialize(_with_spacing(shapes, covers, tolerance), "rings")
-    own = rings.selectExpr("name AS shape", "spacing", "true AS own", "name", "landmass", "min_lon", "max_lon")
-    near = overlap_join(rings, ring_boxes(covers)).selectExpr(
-        "a.name", "spacing", "false", "b.name", "b.landmass", "greatest(a.min_lon, b.min_lon)", "least(a.max_lon, b.max_lon)"
-    )
-    pieces = shapes.withColumn("own", F.lit(True)).union(covers.withColumn("own", F.lit(False)))
-    areas = _common_areas(_crossings(own.union(near), pieces))
-    whole = F.max(F.when(F.col("own"), F.col("area"))).over(Window.partitionBy("shape"))
+    bands = materialize(_bands(shapes, covers, tolerance), "bands")
+    areas = _common_areas(_crossings(bands, shapes, covers))
+    whole = F.max(F.when(areas["own"], areas["area"])).over(Window.partitionBy("shape"))
     shares = areas.withColumn("whole", whole).where(f"NOT own AND whole > 0 AND area > whole * {_NOISE}")
     return shares.selectExpr("shape", "name AS cover", "least(area / whole, 1) AS share")
 
 
-def _with_spacing(shapes: DataFrame, covers: DataFrame, tolerance: float) -> DataFrame:
-    """The shapes' ring boxes, with the ``spacing`` in degrees of each shape's meridians."""
-    edges, edge = explode_edges(shapes.alias("a"), "a")
-    rings = ring_boxes(
-        edges,
-        f"degrees(abs(sum({sphere.area_to_equator(edge)}))) AS area",
-        f"sum({_rise(edge.south, edge.north)}) AS rise",
-        "count(*) AS edges",
+def _bands(shapes: DataFrame, covers: DataFrame, tolerance: float) -> DataFrame:
+    """Each ``shape`` with the ``spacing`` of its meridians in degrees, and each ``band`` of them with its box."""
+    edges, edge, box = explode_edges(shapes.alias("a"), "a")
+    rings = edges.groupBy("name", "landmass").agg(
+        *(F.expr(f"{bound[:3]}({bound}) AS {bound}") for bound in Box._fields),
+        F.expr(f"degrees(abs(sum({edge.area_to_equator()}))) AS area"),
+        F.expr(f"sum({_rise(box.min_lat, box.max_lat)}) AS rise"),
+        F.count("*").alias("edges"),
     )
-    edges, edge = explode_edges(overlap_join(rings, covers), "b")
-    inside = edges.where(sphere.may_enter(edge, "a.min_lon", "a.max_lon", "a.min_lat", "a.max_lat"))
-    rise = _rise(f"greatest({edge.south}, a.min_lat)", f"least({edge.north}, a.max_lat)")
-    borders = inside.groupBy("a.name", F.expr("b.name AS cover")).agg(F.expr(f"sum({rise}) AS border_rise"))
+    rings = materialize(rings, "rings")
+
+    edges, _, box = explode_edges(overlap_join(rings, covers), "b")
+    rise = _rise(f"greatest({box.min_lat}, a.min_lat)", f"least({box.max_lat}, a.max_lat)")
+    borders = edges.where(box.meets(Box.named("a."))).groupBy("a.name", F.expr("b.name AS cover"))
+    outlines = rings.unionByName(borders.agg(F.expr(f"sum({rise}) AS border_rise")), allowMissingColumns=True)
     # The largest ring stands for the shape's area, because rings may overlap.
     accurate = f"try_divide({2 * tolerance} * max(area), sum(rise) + zeroifnull(max(border_rise)))"
-    spacings = rings.unionByName(borders, allowMissingColumns=True).groupBy("name").agg(
-        F.expr(f"greatest({accurate}, sum(max_lon - min_lon) / {_SLIVER_MERIDIANS}) AS spacing")
+    spacing = F.expr(f"greatest({accurate}, sum(max_lon - min_lon) / {_SLIVER_MERIDIANS}) AS spacing")
+    spaced = lookup(rings, outlines.groupBy("name").agg(spacing).where("spacing > 0"), ["name"])
+
+    return _by_band(spaced, Box.named("")).groupBy(F.expr("name AS shape"), "spacing", "band").agg(
+        F.expr(f"band * {_BAND} * spacing AS min_lon"),
+        F.expr(f"(band + 1) * {_BAND} * spacing AS max_lon"),
+        F.min("min_lat").alias("min_lat"),
+        F.max("max_lat").alias("max_lat"),
     )
-    return lookup(rings.drop("area", "rise", "edges"), spacings.where("spacing > 0"), ["name"])
 
 
-def _crossings(spans: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The ``height`` at which each of a shape's meridians (``line``) crosses an edge of each ring in ``spans``."""
-    width = f"(spacing * {_BAND})"
-    bands = spans.selectExpr("*", f"explode(sequence(floor(min_lon / {width}), floor(max_lon / {width}))) AS band")
-    bands = bands.withColumns({"min_lon": F.expr(f"band * {width}"), "max_lon": F.expr(f"(band + 1) * {width}")})
-    bands = materialize(bands.distinct(), "bands")
-    edges, edge = explode_edges(overlap_join(bands, pieces, axes=["lon"], on=["own", "name", "landmass"]), "b")
-    edges = edges.where(f"{edge.west} <= a.max_lon AND {edge.east} >= a.min_lon")
-    edges = edges.select("shape", "spacing", "band", "b.own", "b.name", "b.landmass", *edge.start, *edge.end)
+def _crossings(bands: DataFrame, shapes: DataFrame, covers: DataFrame) -> DataFrame:
+    """The ``height`` at which each of a shape's meridians (``line``) crosses its ``own`` rings and the covers'.
+
+    A cover's crossings are complete from its north end down to the shape's south end.
+    """
+    spacings = bands.selectExpr("shape AS name", "spacing").distinct()
+    own, edge, box = explode_edges(lookup(shapes, spacings, ["name"]).alias("b"), "b")
+    near, _, _ = explode_edges(overlap_join(bands, shadows(covers), square_cells=False), "b")
+    near = near.where(f"{box.min_lon} <= a.max_lon AND {box.max_lon} >= a.min_lon AND {box.max_lat} >= a.min_lat")
+    columns = ["spacing", "band", "name", "landmass", *edge.start, *edge.end, box.min_lon, box.max_lon]
+    edges = _by_band(own, box).selectExpr("name AS shape", "true AS own", *columns)
+    edges = edges.union(near.selectExpr("shape", "false", *columns))
 
     # The edges are shuffled, not their far more numerous crossings; the windows that follow need no other shuffle.
-    edges = edges.repartition(int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shape", "band")
-    first = f"greatest(floor({edge.west} / spacing) - 1, band * {_BAND})"
-    last = f"least(floor({edge.east} / spacing) + 1, band * {_BAND} + {_BAND - 1})"
+    edges = edges.repartition(task_count(bands.sparkSession), "shape", "band")
+    first = f"greatest(floor({box.min_lon} / spacing), band * {_BAND})"
+    last = f"least(floor({box.max_lon} / spacing), band * {_BAND} + {_BAND - 1})"
     lines = edges.where(f"{first} <= {last}").selectExpr("*", f"explode(sequence({first}, {last})) AS line")
     lon = "((line + 0.5D) * spacing)"
-    return lines.where(sphere.spans_meridian(edge, lon)).selectExpr(
-        "line", "shape", "band", "own", "name", "landmass", f"sin(atan({sphere.tan_latitude_at(edge, lon)})) AS height"
-    )
+    height = f"sin(atan({edge.tan_latitude_at(lon)})) AS height"
+    return lines.where(edge.spans(lon)).selectExpr("line", "shape", "band", "own", "name", "landmass", height)
 
 
 def _common_areas(crossings: DataFrame) -> DataFrame:
     """The ``area``, in units of the shape's spacing, that each shape has in common with itself and with each cover."""
 
-    def northward(*keys: str) -> str:
-        return f"OVER (PARTITION BY {', '.join(['line', 'shape', 'band', *keys])} ORDER BY height ROWS UNBOUNDED PRECEDING)"
+    def along_line(direction: str, *keys: str) -> str:
+        partition = ", ".join(["line", "shape", "band", *keys])
+        return f"OVER (PARTITION BY {partition} ORDER BY height {direction} ROWS UNBOUNDED PRECEDING)"
 
-    # Going north, a ring is entered and left in turn, and a name is entered when its first ring is.
-    steps = crossings.selectExpr("*", f"row_number() {northward('own', 'name', 'landmass')} % 2 * 2 - 1 AS step")
-    depths = steps.selectExpr("*", f"sum(step) {northward('own', 'name')} AS depth")
+    # Going south, a ring is entered and left in turn, and a name is entered when its first ring is.
+    steps = crossings.selectExpr("*", f"row_number() {along_line('DESC', 'own', 'name', 'landmass')} % 2 * 2 - 1 AS step")
+    depths = steps.selectExpr("*", f"sum(step) {along_line('DESC', 'own', 'name')} AS depth")
     borders = depths.selectExpr("*", "int(depth > 0) - int(depth - step > 0) AS enters").where("enters <> 0")
-    # A name's common length is the shape's length up to each exit less its length up to each entry.
-    length_so_far = (
-        f"height * sum(IF(own, enters, 0)) {northward()} - sum(IF(own, enters * height, 0)) {northward()} AS so_far"
-    )
-    return borders.selectExpr("*", length_so_far).groupBy("shape", "own", "name").agg(F.expr("sum(-enters * so_far) AS area"))
+    # A name's common length is the shape's length south of each entry less its length south of each exit.
+    tops, inside = (f"sum(IF(own, {term}, 0)) {along_line('ASC')}" for term in ("enters * height", "enters"))
+    measured = borders.selectExpr("*", f"{tops} - height * {inside} AS length_south")
+    return measured.groupBy("shape", "own", "name").agg(F.expr("sum(enters * length_south) AS area"))
+
+
+def _by_band(rows: DataFrame, box: Box) -> DataFrame:
+    first, last = (f"floor({lon} / spacing / {_BAND})" for lon in (box.min_lon, box.max_lon))
+    return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS band")
 
 
 def _rise(south: str, north: str) -> str:

@@ -4,30 +4,16 @@
 The first three name a ring, which runs in the order of the other three.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywharf.functions.sphere import Edge, Point, bulge
-from tallywharf.operators.joins import lookup
-from tallywharf.operators.ordering import number_rows
-
 RING = ("layer", "name", "landmass")
-EDGES_PER_PIECE = 16
-
-
-class Subdivision(NamedTuple):
-    """Polygons cut into pieces, and the rings that have too few distinct points to bound one."""
-
-    pieces: DataFrame
-    left_out: DataFrame
 
 
 def lines(points: DataFrame) -> DataFrame:
     """One row per ring with its ``vertices`` in order; repeated rows count once.
 
-    ``is_polygon`` tells whether there are three distinct points. A ring has to fit one value here; see ``subdivide``.
+    ``is_polygon`` tells whether there are three distinct points. A ring has to fit one value here; see ``operators.pieces``.
     """
     rings = points.dropna().groupBy(*RING).agg(
         F.expr("sort_array(collect_set(struct(sequence_num, struct(lon, lat) AS at))) AS stops"),
@@ -66,59 +52,6 @@ def check_rings(points: DataFrame) -> DataFrame:
     return rings.join(places, list(RING)).selectExpr(*RING, "point_count", "distinct_points", "tied_numbers", status)
 
 
-def subdivide(points: DataFrame, edges_per_piece: int = EDGES_PER_PIECE) -> Subdivision:
-    """Close each ring and cut its outline into pieces of a few edges, without ever gathering a whole ring.
-
-    A piece has its ring's key, its vertices in ``lons`` and ``lats``, and a bounding box (``min_lon`` to ``max_lat``)
-    that allows for the curve of great-circle edges. A long coastline is thus many small rows, each with a tight box.
-    """
-    numbered = number_rows(points.dropna(), [*RING, "sequence_num", "lon", "lat"], "n")
-    rings = numbered.groupBy(*RING).agg(
-        F.count_distinct("lon", "lat").alias("distinct_points"),
-        F.min_by("lon", "n").alias("first_lon"),
-        F.min_by("lat", "n").alias("first_lat"),
-        F.expr(f"max(n) DIV {edges_per_piece} AS last_piece"),
-    )
-    # A point at a cut ends one piece and starts the next.
-    piece = f"explode(sequence((n - 1) DIV {edges_per_piece}, n DIV {edges_per_piece})) AS piece"
-    runs = numbered.selectExpr("*", piece).groupBy(*RING, "piece").agg(
-        F.expr("sort_array(collect_list(struct(n, lon, lat))) AS run")
-    )
-    closed = lookup(runs, rings.where("distinct_points >= 3"), RING).selectExpr(
-        *RING,
-        "IF(piece = last_piece, array_append(run.lon, first_lon), run.lon) AS lons",
-        "IF(piece = last_piece, array_append(run.lat, first_lat), run.lat) AS lats",
-    )
-    return Subdivision(_with_boxes(closed), rings.where("distinct_points < 3").select(*RING, "distinct_points"))
-
-
-def ring_boxes(pieces: DataFrame, *aggregates: str) -> DataFrame:
-    """One row per ring with its bounding box and any further SQL ``aggregates`` over its pieces."""
-    box = (f"{end}({end}_{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in ("lon", "lat"))
-    return pieces.groupBy(*RING).agg(*map(F.expr, [*box, *aggregates]))
-
-
-def explode_edges(rows: DataFrame, piece: str) -> tuple[DataFrame, Edge]:
-    """One row per edge of the piece that has the alias ``piece``, and the edge in terms of the added columns."""
-    edge = Edge(Point(f"{piece}_lon1", f"{piece}_lat1"), Point(f"{piece}_lon2", f"{piece}_lat2"))
-    ends = rows.selectExpr("*", f"posexplode({piece}.lons) AS ({piece}_index, {edge.end.lon})").where(f"{piece}_index > 0")
-    return ends.selectExpr(
-        "*",
-        f"get({piece}.lons, {piece}_index - 1) AS {edge.start.lon}",
-        f"get({piece}.lats, {piece}_index - 1) AS {edge.start.lat}",
-        f"get({piece}.lats, {piece}_index) AS {edge.end.lat}",
-    ), edge
-
-
-def _with_boxes(pieces: DataFrame) -> DataFrame:
-    extremes = pieces.selectExpr(
-        "*", "array_min(lons) AS west", "array_max(lons) AS east", "array_min(lats) AS south", "array_max(lats) AS north"
-    )
-    wraps = "east - west > 180 AND array_max(transform(lons, (lon, index) -> abs(lon - get(lons, index - 1)))) > 180"
-    return extremes.where("west < east OR south < north").selectExpr(
-        *pieces.columns,
-        f"IF({wraps}, raise_error('a ring crosses the 180th meridian: ' || name), west) AS min_lon",
-        f"south - {bulge('west', 'east')} AS min_lat",
-        "east AS max_lon",
-        f"north + {bulge('west', 'east')} AS max_lat",
-    )
+def rings_left_out(points: DataFrame, polygons: DataFrame) -> DataFrame:
+    """The keys of the rings in ``points`` that had too few usable points to get into ``polygons``."""
+    return points.select(*RING).dropna().distinct().join(polygons.select(*RING).distinct(), list(RING), "left_anti")

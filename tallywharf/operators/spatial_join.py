@@ -1,63 +1,51 @@
-"""Which polygons intersect. The inputs are stored pieces from ``rings.subdivide``.
+"""Which polygons intersect. The inputs are stored tables of ``operators.pieces``.
 
-Two polygons share a point if their outlines meet or one lies inside the other. Both tests are joins between small
-pieces, so no task needs a whole ring and a long coastline is tested by many tasks.
+Two polygons share a point if their outlines meet, or else if one lies inside the other, which any one vertex shows.
+Both tests are joins between small pieces, so a long coastline is tested by many tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywharf.functions import sphere
+from tallywharf.functions.evaluation import once
+from tallywharf.functions.sphere import Box
 from tallywharf.operators.box_join import overlap_join
-from tallywharf.operators.rings import explode_edges, ring_boxes
+from tallywharf.operators.pieces import explode_edges, shadows
 
-_PAIR = ("left_name", "left_landmass", "right_name", "right_landmass")
-_SWAPPED = (*_PAIR[2:], *_PAIR[:2])
+_RINGS = ("struct(a.name, a.landmass) AS one", "struct(b.name, b.landmass) AS other")
 
 
 def intersecting_rings(left: DataFrame, right: DataFrame) -> DataFrame:
     """``left_name``, ``left_landmass``, ``right_name`` and ``right_landmass`` of each pair that shares a point."""
-    containing = _contained(right, left).select(*_SWAPPED)
-    return _outlines_meet(overlap_join(left, right)).union(_contained(left, right)).union(containing).distinct()
+    pieces = left.selectExpr("*", "true AS is_left").union(right.selectExpr("*", "false"))
+    inside = _vertices_inside(pieces.withColumn("is_left", ~pieces["is_left"]), pieces, ["is_left"])
+    pairs = _outlines_meet(overlap_join(left, right)).union(inside.selectExpr("IF(is_left, other, one)", "IF(is_left, one, other)"))
+    return pairs.select("one.*", "other.*").toDF("left_name", "left_landmass", "right_name", "right_landmass").distinct()
 
 
 def neighbouring_names(pieces: DataFrame) -> DataFrame:
-    """Each pair of different names whose polygons share a point, once, with ``left_name`` the smaller."""
+    """Each pair of different names whose polygons share a point, once, with ``left_name`` before ``right_name``."""
     meeting = _outlines_meet(overlap_join(pieces, pieces).where("a.name < b.name"))
-    pairs = meeting.union(_contained(pieces, pieces).where("left_name <> right_name"))
-    ordered = pairs.selectExpr("least(left_name, right_name) AS left_name", "greatest(left_name, right_name) AS right_name")
-    return ordered.distinct()
+    pairs = meeting.union(_vertices_inside(pieces, pieces).where("one.name <> other.name"))
+    return pairs.selectExpr("least(one.name, other.name) AS left_name", "greatest(one.name, other.name) AS right_name").distinct()
 
 
 def _outlines_meet(piece_pairs: DataFrame) -> DataFrame:
-    """The ring pairs for every two edges that meet. Box tests weed out most edges before any trigonometry."""
-    rows, a = explode_edges(piece_pairs, "a")
-    rows, b = explode_edges(rows.where(sphere.may_enter(a, "b.min_lon", "b.max_lon", "b.min_lat", "b.max_lat")), "b")
-    meeting = rows.where(f"{sphere.may_enter(a, b.west, b.east, b.south, b.north)} AND ({sphere.edges_meet(a, b)})")
-    return meeting.select("a.name", "a.landmass", "b.name", "b.landmass").toDF(*_PAIR)
-
-
-def _contained(inner: DataFrame, outer: DataFrame) -> DataFrame:
-    """Ring pairs that intersect, among them all where the inner ring lies in the outer without meeting its outline.
-
-    Then any one vertex decides: it is inside if the outline crosses its meridian an odd number of times north of it.
-    """
-    probes = ring_boxes(inner, "min(struct(lons[0] AS lon, lats[0] AS lat)) AS probe")
-    candidates = overlap_join(probes, ring_boxes(outer)).where(
-        "a.min_lon >= b.min_lon AND a.max_lon <= b.max_lon AND probe.lat BETWEEN b.min_lat AND b.max_lat"
-    )
-    rays = candidates.selectExpr(
-        "a.name AS left_name",
-        "a.landmass AS left_landmass",
-        "b.name",
-        "b.landmass",
-        "probe.lon AS min_lon",
-        "probe.lon AS max_lon",
-        "tan(radians(probe.lat)) AS tan_latitude",
-    )
-    rows, edge = explode_edges(overlap_join(rays, outer, axes=["lon"], on=["name", "landmass"]), "b")
-    crossings = rows.where(
-        f"{sphere.spans_meridian(edge, 'a.min_lon')} AND {sphere.tan_latitude_at(edge, 'a.min_lon')} > tan_latitude"
-    )
-    counts = crossings.groupBy("left_name", "left_landmass", "b.name", "b.landmass").agg(F.count("*").alias("crossings"))
-    return counts.where("crossings % 2 = 1").drop("crossings").toDF(*_PAIR)
+    """The rings ``one`` and ``other`` for every two edges that meet. Boxes weed out most before any trigonometry."""
+    rows, a, a_box = explode_edges(piece_pairs, "a")
+    rows, b, b_box = explode_edges(rows.where(a_box.meets(Box.named("b."))), "b")
+    near = rows.where(a_box.meets(b_box)).select("*", once(sides=f"array({', '.join(a.sides_with(b))})"))
+    meeting = near.where(f"{a.shares_vertex(b)} OR array_min(sides) >= 0 OR array_max(sides) <= 0")
+    return meeting.selectExpr(*_RINGS)
+
+
+def _vertices_inside(inner: DataFrame, outer: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Each ring ``one`` of ``inner`` with each ring ``other`` of ``outer`` that holds its first vertex."""
+    corners = (f"{axis}s[0] AS {end}_{axis}" for end in ("min", "max") for axis in ("lon", "lat"))
+    vertices = inner.where("is_first").selectExpr(*on, "name", "landmass", *corners)
+    rows, edge, _ = explode_edges(overlap_join(vertices, shadows(outer), on, square_cells=False), "b")
+    crossings = rows.where(f"{edge.spans('a.min_lon')} AND {edge.tan_latitude_at('a.min_lon')} > tan(radians(a.min_lat))")
+    counts = crossings.groupBy(*map(F.expr, _RINGS), *(f"b.{key}" for key in on)).count()
+    return counts.where("count % 2 = 1").drop("count")

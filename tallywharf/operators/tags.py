@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywharf.functions.sql_text import string_literal
-from tallywharf.operators.joins import lookup
+from tallywharf.operators.skew import lookup
 
 SLOT = ("domain", "object_id", "column_name", "tag_name")
 

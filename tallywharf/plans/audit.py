@@ -9,9 +9,9 @@ from tallywharf.functions.calendar import hour_start
 from tallywharf.functions.sql_text import string_literal, timestamp_literal
 from tallywharf.operators.access_log import column_reads, listed_objects, object_ids, table_reads
 from tallywharf.operators.graph import reach
-from tallywharf.operators.joins import lookup
-from tallywharf.operators.ordering import as_of_join
+from tallywharf.operators.skew import lookup
 from tallywharf.operators.tags import tables_with_value, tags_named
+from tallywharf.operators.timeline import as_of_join
 from tallywharf.plans.masked_views import matrix_policy
 from tallywharf.plans.tagging import CLASS_TAG, DATA_TAG, TOP_SECRET, catalog_tags
 from tallywharf.sources.table import Table, create_table_as

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tallywharf.functions.wkt import parse_linestring, to_linestring
 from tallywharf.operators.graph import connected_components
-from tallywharf.operators.joins import lookup
+from tallywharf.operators.skew import lookup
 from tallywharf.operators.overlap_shares import overlap_shares
-from tallywharf.operators.rings import RING, check_rings, close_rings, lines, subdivide
+from tallywharf.operators.pieces import subdivide
+from tallywharf.operators.rings import RING, check_rings, close_rings, lines, rings_left_out
 from tallywharf.operators.spatial_join import intersecting_rings, neighbouring_names
 from tallywharf.scratch import materialize
+from tallywharf.session import side_by_side
 from tallywharf.sources.csv_files import read_exports
 from tallywharf.sources.table import Table, create_table_as
 from tallywharf.sources.warehouse import SCHEMAS, read_table
@@ -36,9 +38,9 @@ def as_points(rows: DataFrame, layer: str) -> DataFrame:
 
 def store_polygons(points: DataFrame, target: Table) -> DataFrame:
     """Replace ``target`` with one closed polygon per ring. Rings that are too short go to its companion ``left_out``."""
-    rings = lines(points)
-    target.companion("left_out").replace(rings.where("NOT is_polygon").drop("is_polygon"))
-    return create_table_as(close_rings(rings), target)
+    polygons = create_table_as(close_rings(lines(points)), target)
+    target.companion("left_out").replace(rings_left_out(points, polygons))
+    return polygons
 
 
 def parse_lines(rows: DataFrame, text: str) -> DataFrame:
@@ -58,23 +60,23 @@ def count_overlaps(
     """Count the constituencies that intersect each region, most first, from two CSV exports of boundary points.
 
     Replaces the tables ``region_polygons`` and ``constituency_polygons`` in ``folder``, which hold each polygon in
-    pieces, and ``rings_left_out``.
+    pieces.
     """
-    region_points, constituency_points = (
-        as_points(read_exports(spark, [path], SCHEMAS[f"{layer}_points"], multi_line), layer)
-        for layer, path in (("region", region_csv), ("constituency", constituency_csv))
-    )
-    pieces, left_out = subdivide(region_points.union(constituency_points))
-    regions, constituencies = (
-        create_table_as(pieces.where(f"layer = '{layer}'"), Table(spark, f"{folder}/{layer}_polygons")) for layer in NAME_COLUMNS
-    )
+
+    def load(layer: str, path: str) -> tuple[DataFrame, DataFrame]:
+        points = as_points(read_exports(spark, [path], SCHEMAS[f"{layer}_points"], multi_line), layer)
+        pieces = create_table_as(subdivide(points), Table(spark, f"{folder}/{layer}_polygons"))
+        return pieces, rings_left_out(points, pieces)
+
+    layers = side_by_side(spark, lambda: load("region", region_csv), lambda: load("constituency", constituency_csv))
+    (regions, constituencies), left_out = zip(*layers, strict=True)
     counts = (
         _named_pairs(regions, constituencies)
         .groupBy("nation_or_region_name")
         .agg(F.count_distinct("constituency_name").alias("intersecting_constituencies"))
         .orderBy(F.desc("intersecting_constituencies"), "nation_or_region_name")
     )
-    return OverlapReport(counts, create_table_as(left_out, Table(spark, f"{folder}/rings_left_out")))
+    return OverlapReport(counts, DataFrame.union(*left_out))
 
 
 def connected_groups(points: DataFrame) -> DataFrame:
@@ -126,7 +128,7 @@ def constituency_region_coverage(spark: SparkSession, data_dir: str) -> DataFram
 
 def constituency_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of constituencies that touch or overlap."""
-    pieces = materialize(subdivide(layer_points(spark, data_dir, "constituency")).pieces, "pieces")
+    pieces = materialize(subdivide(layer_points(spark, data_dir, "constituency")), "pieces")
     return neighbouring_names(pieces).toDF("constituency_a", "constituency_b")
 
 
@@ -147,7 +149,7 @@ def _all_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _both_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    pieces = materialize(subdivide(_all_points(spark, data_dir)).pieces, "pieces")
+    pieces = materialize(subdivide(_all_points(spark, data_dir)), "pieces")
     return pieces.where("layer = 'region'"), pieces.where("layer = 'constituency'")
 
 

@@ -5,7 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywharf.operators.joins import lookup
+from tallywharf.operators.skew import lookup
+from tallywharf.session import side_by_side
 from tallywharf.sources.csv_files import CsvFeed, is_bad, list_errors
 from tallywharf.sources.stage import Stage, only_files
 from tallywharf.sources.table import Table, create_table_as
@@ -42,8 +43,9 @@ def append_files(feed: CsvFeed, target: Table, label: str | None = None) -> Data
     With a ``label``, repeating the call finishes a stopped load instead of appending again.
     """
     parsed = feed.read()
-    target.companion("quarantine").append(parsed.where(is_bad()).select("filename", "record", "errors"), label)
-    target.append(parsed.where(~is_bad()).select("row.*"), label)
+    good, bad = parsed.where(~is_bad()).select("row.*"), parsed.where(is_bad()).select("filename", "record", "errors")
+    quarantine = target.companion("quarantine")
+    side_by_side(target.spark, lambda: target.append(good, label), lambda: quarantine.append(bad, label))
     return target.read()
 
 

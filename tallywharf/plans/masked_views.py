@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from tallywharf.operators.masking import (
 from tallywharf.operators.tags import tags_named
 from tallywharf.plans.tagging import DATA_TAG, LEVEL_TAG, catalog_tags
 from tallywharf.scratch import scratch_path
+from tallywharf.session import side_by_side
 from tallywharf.sources.table import Table, create_table_as
 from tallywharf.sources.warehouse import read_table
 
@@ -43,7 +44,8 @@ def publish_copies(masks: TableMasks, folder: str) -> DataFrame:
     if masks.conflicts:
         logger.warning("hidden from every role because they fall under two policies: %s", ", ".join(masks.conflicts))
     spark = masks.table.sparkSession
-    return _by_role({role: create_table_as(masks.seen_by(role), Table(spark, f"{folder}/{role}")) for role in masks.roles})
+    writes = (partial(create_table_as, masks.seen_by(role), Table(spark, f"{folder}/{role}")) for role in masks.roles)
+    return _by_role(dict(zip(masks.roles, side_by_side(spark, *writes), strict=True)))
 
 
 def count_visible_columns(roles: DataFrame, column_tags: DataFrame, policy: ListedPolicy) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywharf.operators.keywords import KeywordLookup
-from tallywharf.sources.csv_files import CsvFormat, scan_by_position
+from tallywharf.sources.csv_files import CsvFormat, split_fields
 from tallywharf.sources.stage import Stage
 from tallywharf.sources.table import Table, create_table_as
 
@@ -16,7 +16,7 @@ def list_stage(stage: Stage) -> DataFrame:
 
 def preview(stage: Stage, records: int = 5, width: int = 3, csv: CsvFormat = CsvFormat()) -> DataFrame:
     """The first ``width`` fields of any few records. The scan stops as soon as it has them."""
-    return scan_by_position(stage, width, csv).limit(records)
+    return split_fields(stage.records_by_line(csv.header).select("filename", "record"), width, csv).limit(records)
 
 
 def profile_lines(stage: Stage) -> DataFrame:

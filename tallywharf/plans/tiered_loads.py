@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywharf.operators.joins import lookup
+from tallywharf.operators.skew import lookup
 from tallywharf.scratch import materialize
 from tallywharf.sources.csv_files import CsvFeed, file_outcomes
 from tallywharf.sources.stage import only_files
@@ -17,9 +17,6 @@ TIER_WAREHOUSES = {"xsmall": "MY_XSMALL_WH", "small": "MY_SMALL_WH"}
 # A load statement in the query history; the group is the file's path.
 LOAD_STATEMENT = r"copy into transactions from @landing files = \('([^']+)'\)"
 
-# Spark gives a task at most 32 files, however tiny, and would write an equally tiny Parquet file for each task.
-_TINY_FILES_PER_TASK = 2_000
-
 
 def tier_of(size: str, threshold: int = SIZE_THRESHOLD) -> Column:
     """The tier for a file size; null for an unknown size."""
@@ -78,17 +75,13 @@ class TieredLoad:
 
     def _append_tiers(self, run: str, parsed: DataFrame) -> None:
         accepted = self.log.read_write(run).where("status = 'loaded'")
-        sizes = accepted.groupBy("tier").agg(F.count("*"), F.min("size"), F.max("size"))
-        sizes = {tier: figures for tier, *figures in sizes.collect()}
+        sizes = accepted.groupBy("tier").agg(F.min("size"), F.max("size"))
+        size_ranges = {tier: (smallest, largest) for tier, smallest, largest in sizes.collect()}
         for tier in self._open_tiers(run):
-            file_count, smallest, largest = sizes.get(tier, (0, 0, 0))
             # The filter on size keeps the scan from opening the other tier's files.
-            scan = parsed.where(F.col("size").between(smallest, largest)).select("filename", "row")
-            if tier == "xsmall":
-                cores = self.target.spark.sparkContext.defaultParallelism
-                scan = scan.coalesce(max(cores, file_count // _TINY_FILES_PER_TASK))
-            files = accepted.where(F.col("tier") == tier).select("filename")
-            self.target.append(lookup(scan, files, ["filename"], "left_semi").select("row.*"), f"{run}-{tier}")
+            scan = parsed.where(F.col("size").between(*size_ranges.get(tier, (0, 0))))
+            rows = lookup(scan.select("filename", "row"), accepted.select("filename"), ["filename"], "left_semi")
+            self.target.append(rows.select("row.*"), f"{run}-{tier}")
 
     def _summary(self, run: str) -> DataFrame:
         by_tier = (F.count_if(F.col("tier") == tier).alias(f"files_via_{tier}") for tier in TIER_WAREHOUSES)

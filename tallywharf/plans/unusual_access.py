@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywharf.operators.access_log import table_reads
-from tallywharf.operators.joins import lookup
+from tallywharf.operators.skew import lookup
 from tallywharf.operators.ordering import number_rows
 from tallywharf.operators.tags import tables_with_value
 from tallywharf.plans.audit import audit_logs

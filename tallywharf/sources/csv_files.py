@@ -6,9 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
+from tallywharf.functions.evaluation import once
 from tallywharf.functions.parsing import parse_strictly
+from tallywharf.functions.sql_text import identifier, string_literal
 from tallywharf.sources import filesystem
 from tallywharf.sources.stage import Stage, number_records
 
@@ -38,17 +40,15 @@ class CsvFeed:
         return parse_records(self.stage.records(self.csv.header), self.schema, self.csv)
 
 
-def scan_by_position(stage: Stage, width: int, csv: CsvFormat = CsvFormat(), numbered: bool = False) -> DataFrame:
-    """Each record's ``filename`` and first ``width`` fields, ``field_1`` onwards; empty and absent ones are null.
+def scan_by_position(stage: Stage, width: int, csv: CsvFormat = CsvFormat()) -> DataFrame:
+    """Each record's ``filename``, ``file_row_number`` and first ``width`` fields, as ``split_fields`` gives them."""
+    numbered = number_records(stage.records(csv.header))
+    return split_fields(numbered.select("filename", "file_row_number", "record"), width, csv)
 
-    ``numbered`` adds ``file_row_number``, at the price of a pass over all the files.
-    """
-    records = stage.records(csv.header)
-    fields, _ = _split(width, csv)
-    named = [field.alias(f"field_{position}") for position, field in enumerate(fields, 1)]
-    if numbered:
-        return number_records(records).select("filename", "file_row_number", *named)
-    return records.select("filename", *named)
+
+def split_fields(records: DataFrame, width: int, csv: CsvFormat) -> DataFrame:
+    """Replace ``record`` by its first ``width`` fields, ``field_1`` onwards. Empty and absent fields are null."""
+    return _with_fields(records, width, csv).drop("record", "fits")
 
 
 def parse_records(records: DataFrame, schema: str, csv: CsvFormat) -> DataFrame:
@@ -58,15 +58,14 @@ def parse_records(records: DataFrame, schema: str, csv: CsvFormat) -> DataFrame:
     good record. Otherwise it holds ``field_count`` alone, or else the name of each column with a bad value.
     """
     columns = StructType.fromDDL(schema)
-    fields, fits = _split(len(columns), csv)
-    values, faults = [], []
-    for column, text in zip(columns, fields, strict=True):
-        value = parse_strictly(text, column.dataType)
-        values.append(value.alias(column.name))
-        if not isinstance(column.dataType, StringType):
-            faults.append(F.when(F.isnotnull(text) & F.isnull(value), _names(column.name)).otherwise(_names()))
-    errors = F.when(fits, F.concat(_names(), *faults)).otherwise(_names("field_count"))
-    return records.withColumns({"row": F.struct(*values), "errors": errors})
+    bound = list(zip(_field_names(len(columns)), columns, strict=True))
+    row = F.struct(*(parse_strictly(F.col(field), column.dataType).alias(column.name) for field, column in bound))
+    faults = ", ".join(
+        f"IF({field} IS NOT NULL AND row.{identifier(column.name)} IS NULL, array({string_literal(column.name)}), array())"
+        for field, column in bound
+    )
+    typed = _with_fields(records, len(columns), csv).select("*", once(row=row))
+    return typed.select(*records.columns, "row", once(errors=f"IF(fits, concat({faults}), array('field_count'))"))
 
 
 def is_bad() -> Column:
@@ -96,17 +95,18 @@ def read_exports(spark: SparkSession, paths: Sequence[str], schema: str, multi_l
     return reader.csv([filesystem.escape_glob(path) for path in paths])
 
 
-def _split(width: int, csv: CsvFormat) -> tuple[list[Column], Column]:
-    """The first ``width`` fields of ``record``, and whether it has exactly that many."""
-    if csv.quoted:
-        names = [f"field_{position}" for position in range(width)]
-        schema = ", ".join(f"{name} string" for name in [*names, "misfit"])
-        options = {"sep": csv.delimiter, "quote": '"', "escape": '"', "columnNameOfCorruptRecord": "misfit"}
-        parsed = F.from_csv("record", schema, options)
-        return [parsed[name] for name in names], F.isnull(parsed["misfit"])
-    parts = F.split("record", re.escape(csv.delimiter), width + 1)
-    return [F.nullif(F.get(parts, position), F.lit("")) for position in range(width)], F.size(parts) == width
+def _field_names(width: int) -> list[str]:
+    return [f"field_{position}" for position in range(1, width + 1)]
 
 
-def _names(*names: str) -> Column:
-    return F.array(*map(F.lit, names)).cast("array<string>")
+def _with_fields(records: DataFrame, width: int, csv: CsvFormat) -> DataFrame:
+    """Add the first ``width`` fields of each record, and ``fits`` for whether it has exactly that many."""
+    names = _field_names(width)
+    if csv.quoted:
+        options = {"sep": csv.delimiter, "quote": '"', "escape": '"', "columnNameOfCorruptRecord": "misfit"}
+        parts = F.from_csv("record", ", ".join(f"{name} string" for name in [*names, "misfit"]), options)
+        fields = [*(f"parts.{name}" for name in names), "parts.misfit IS NULL AS fits"]
+    else:
+        parts = F.split("record", re.escape(csv.delimiter), width + 1)
+        fields = [*(f"nullif(get(parts, {at}), '') AS {name}" for at, name in enumerate(names)), f"size(parts) = {width} AS fits"]
+    return records.select("*", once(parts=parts)).selectExpr(*records.columns, *fields)

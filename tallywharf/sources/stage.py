@@ -10,12 +10,17 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallywharf.functions.parsing import matches_whole
 from tallywharf.functions.sql_text import string_literal
-from tallywharf.operators.joins import lookup
+from tallywharf.operators.skew import lookup
 from tallywharf.scratch import materialize
 from tallywharf.sources import filesystem
 
-# Up to this many file names are written into a scan's filter.
-INLINE_NAME_LIMIT = 20_000
+# Up to this many names are written into a scan's filter.
+INLINE_NAME_LIMIT = 5_000
+
+# The endings that Spark's line readers decompress.
+_COMPRESSED = ("gz", "gzip", "bz2", "deflate", "lz4", "snappy", "zst", "zstd")
+
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -24,12 +29,17 @@ class Stage:
 
     ``folder`` narrows the stage to one sub-folder, at any depth. ``pattern`` narrows it to the files whose whole
     relative path matches a regular expression. Files that either leaves out are never opened.
+
+    Files up to ``small_file_bytes`` cost more to open than to parse. They are fetched whole, with Spark's cheapest
+    reader, and dealt out again so that tasks and the files they write have a useful size. Larger and compressed files
+    are read line by line, by as many tasks as they have splits, and aren't shuffled.
     """
 
     spark: SparkSession
     root: str
     folder: str = ""
     pattern: str | None = None
+    small_file_bytes: int = 1 << 20
 
     def files(self) -> DataFrame:
         """``filename`` and ``size`` in bytes of every file, empty ones included."""
@@ -40,7 +50,17 @@ class Stage:
         """One ``record`` per line that isn't empty or only spaces, without its LF or CRLF.
 
         With ``header``, each file's first such line is dropped. Rows also have their ``filename``, that file's
-        ``size``, and the byte offset of the ``split`` that held them: a large file is read by many tasks.
+        ``size``, and the byte offset of the ``split`` that held them.
+        """
+        lines = r"filter(split(content, '\r?\n'), line -> trim(line) <> '')"
+        small = self._small_files(streaming).selectExpr("filename", "size", "0L AS split", f"posexplode({lines}) AS (at, record)")
+        small = small.where(f"at >= {int(header)}").drop("at")
+        return small.union(self.records_by_line(header, streaming).where(~self._is_small()))
+
+    def records_by_line(self, header: bool = False, streaming: bool = False) -> DataFrame:
+        """``records`` with every file read line by line, which lets a ``limit`` stop the scan early.
+
+        With ``header`` this uses Spark's CSV reader, which also skips lines of only tabs and control characters.
         """
         reader = self._reader(streaming).option("lineSep", "\n")
         if header:
@@ -48,19 +68,14 @@ class Stage:
             reader = reader.format("csv").schema("value string").options(header=True, sep="\n", quote="")
         else:
             reader = reader.format("text")
-        lines = reader.load(filesystem.escape_glob(self._path)).select(
-            self._filename(),
-            F.expr("_metadata.file_size AS size"),
-            F.expr("_metadata.file_block_start AS split"),
-            F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS record"),
-        )
-        return self._matching(lines).where("trim(record) <> ''")
+        record = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS record"
+        return self._scan(reader, "_metadata.file_block_start AS split", record).where("trim(record) <> ''")
 
     def contents(self, streaming: bool = False) -> DataFrame:
         """``filename`` and the whole ``content`` of every file that isn't empty."""
         reader = self._reader(streaming).format("text").option("wholetext", True)
-        files = reader.load(filesystem.escape_glob(self._path))
-        return self._matching(files.select(self._filename(), F.expr("value AS content")))
+        large = self._scan(reader, "value AS content").where(~self._is_small())
+        return self._small_files(streaming).union(large).drop("size")
 
     @property
     def _path(self) -> str:
@@ -70,6 +85,17 @@ class Stage:
         reader = self.spark.readStream.options(**filesystem.STREAM_OPTIONS) if streaming else self.spark.read
         return reader.option("recursiveFileLookup", True)
 
+    def _scan(self, reader: DataFrameReader | DataStreamReader, *columns: str) -> DataFrame:
+        files = reader.load(filesystem.escape_glob(self._path))
+        return self._matching(files.select(self._filename(), *map(F.expr, ["_metadata.file_size AS size", *columns])))
+
+    def _small_files(self, streaming: bool) -> DataFrame:
+        reader = self._reader(streaming).format("binaryFile").schema(_WHOLE_FILE)
+        return self._scan(reader, "string(content) AS content").where(self._is_small()).repartition("filename")
+
+    def _is_small(self) -> Column:
+        return F.expr(f"size <= {self.small_file_bytes} AND substring_index(filename, '.', -1) NOT IN {_COMPRESSED}")
+
     def _filename(self) -> Column:
         # A scan reports percent-encoded URIs, and url_decode would also turn a plus sign into a space.
         encoded = f"substring(_metadata.file_path, {len(filesystem.to_uri(self.spark, self.root)) + 2})"
@@ -83,19 +109,20 @@ class Stage:
 def only_files(scan: DataFrame, names: DataFrame, inline_limit: int = INLINE_NAME_LIMIT) -> DataFrame:
     """The rows of a stage's scan whose ``filename`` is in ``names``.
 
-    A short list becomes a filter, and then no other file is opened. A longer one is joined.
+    A short list becomes a filter, and then no other file is opened. A longer one is joined, and only the list of its
+    folders becomes a filter, if that is short.
     """
-    names = names.select("filename").dropna()
-    listed = names.take(inline_limit + 1)
-    if len(listed) > inline_limit:
-        return lookup(scan, names.distinct(), ["filename"], "left_semi")
-    return scan.where(f"filename IN ({', '.join(string_literal(name) for name, in listed) or 'NULL'})")
+    names = names.select("filename").dropna().distinct()
+    if is_named := _among(names, "filename", inline_limit):
+        return scan.where(is_named)
+    folder = "left(filename, length(filename) - length(substring_index(filename, '/', -1)))"
+    return lookup(scan.where(_among(names, folder, inline_limit) or "true"), names, ["filename"], "left_semi")
 
 
 def number_records(records: DataFrame, keep: Column | None = None) -> DataFrame:
     """Add ``file_row_number``, which counts each file's records from 1; then drop the rows that fail ``keep``.
 
-    ``records`` must come from ``Stage.records`` without a shuffle. The files are read once. Each split numbers its
+    ``records`` must still be in the order of ``Stage.records``. The files are read once. Each split numbers its
     own rows and is shifted by the sizes of the splits before it, and rows that fail ``keep`` are only counted.
     """
     scanned = records.withColumn("_first", F.monotonically_increasing_id())
@@ -113,3 +140,10 @@ def number_records(records: DataFrame, keep: Column | None = None) -> DataFrame:
     shifts = splits.select("filename", "split", (rows_so_far - F.expr("_rows + _first - 1")).alias("_shift"))
     kept = tallies.where("row IS NOT NULL").join(shifts, ["filename", "split"])
     return kept.selectExpr("row.*", "_first + _shift AS file_row_number")
+
+
+def _among(rows: DataFrame, expression: str, limit: int) -> str | None:
+    """A SQL test for the values that a text ``expression`` takes in ``rows``; ``None`` if there are too many."""
+    values = rows.selectExpr(expression).distinct().limit(limit + 1).collect()
+    listed = ", ".join(string_literal(value) for (value,) in values) or "NULL"
+    return f"{expression} IN ({listed})" if len(values) <= limit else None

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywharf.operators.access_log import table_reads
+from tallywharf.operators.skew import lookup
 from tallywharf.operators.tags import tables_with_value
 from tallywharf.plans.tagging import TOP_SECRET, catalog_tags
 from tallywharf.scratch import materialize
@@ -11,8 +12,7 @@ from tallywharf.sources.table import Table
 from tallywharf.sources.warehouse import stream_table
 from tallywharf.streaming.sinks import follow
 
-# A stateful stream runs without adaptive execution, so the reads of a hot table are spread by a salt instead.
-_SALTS = 16
+_READ = ["query_id", "object_id"]
 
 
 def raise_alerts(
@@ -20,16 +20,25 @@ def raise_alerts(
 ) -> DataFrame:
     """Append one alert per query and watched ``object_id`` that it read to ``target``; return the alerts.
 
-    Either stream's row may come first by any length of time, so nothing can be evicted: the state holds four short
-    columns per query, and the watched reads. It lives on disk, and a batch only looks up its own keys.
+    Either stream's row may come first by any length of time, so a join between the streams could never evict its
+    state. The waiting rows are kept in the companion table ``journal`` instead: four short columns per query, and the
+    watched reads. A batch looks up only its own query ids there.
     """
-    salted = watched.select("object_id").distinct().selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
-    # Stored after salting, so that Spark broadcasts it only if its real size is small.
-    salted = materialize(salted, "watched")
-    reads = table_reads(access).withColumn("salt", F.expr(f"pmod(hash(query_id), {_SALTS})"))
-    reads = reads.join(salted, ["object_id", "salt"], "left_semi").select("query_id", "object_id").dropDuplicates()
-    alerts = reads.join(queries.select("query_id", "role_name", "user_name", "start_time"), "query_id")
-    follow(alerts, target, target.append, interval, large_state=True)
+    journal = target.companion("journal")
+    watched = materialize(watched.select("object_id").distinct(), "watched")
+    reads = lookup(table_reads(access), watched, ["object_id"], "left_semi")
+    logs = reads.unionByName(queries.select("query_id", "role_name", "user_name", "start_time"), allowMissingColumns=True)
+
+    def match(batch: DataFrame, label: str) -> None:
+        journal.append(batch, label)
+        new = journal.read_write(label)
+        if target.exists():
+            entries, raised = _same_queries(new, journal.read(), target.read())
+            target.append(_alerts(entries).join(raised, _READ, "left_anti"), label)
+        else:
+            target.append(_alerts(new), label)
+
+    follow(logs, target, match, interval)
     return target.read()
 
 
@@ -38,3 +47,15 @@ def stream_tagged_access(spark: SparkSession, data_dir: str, tag_value: str = TO
     access, queries = (stream_table(spark, data_dir, name) for name in ("access_history", "query_history"))
     secrets = tables_with_value(catalog_tags(spark, data_dir), tag_value)
     return raise_alerts(access, queries, secrets, Table.temporary(spark, "alerts"))
+
+
+def _alerts(entries: DataFrame) -> DataFrame:
+    reads = entries.where("object_id IS NOT NULL").select(*_READ).distinct()
+    return reads.join(entries.where("object_id IS NULL").drop("object_id"), "query_id")
+
+
+def _same_queries(new: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Each table's rows on the queries in ``new``. Where ids rise with time, their range skips the old files."""
+    ids = new.select("query_id").distinct()
+    in_range = F.col("query_id").between(*new.agg(F.min("query_id"), F.max("query_id")).first())
+    return [lookup(table.where(in_range), ids, ["query_id"], "left_semi") for table in tables]

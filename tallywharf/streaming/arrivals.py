@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywharf.functions.documents import date_at, text_at
-from tallywharf.operators.joins import lookup
+from tallywharf.operators.skew import lookup
 from tallywharf.operators.keywords import KeywordLookup
 from tallywharf.plans.monarchs import monarch_rows
 from tallywharf.plans.stage_reports import keyword_files

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywharf.operators.change_log import ChangeLog
-from tallywharf.operators.joins import lookup
+from tallywharf.operators.skew import lookup
 from tallywharf.operators.tags import SLOT, last_assignments
 from tallywharf.operators.weekly import by_week, wide_sum
 from tallywharf.plans.change_capture import KEY, TRACKED_COLUMNS

@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywharf.operators.joins import lookup
-from tallywharf.session import overridden
+from tallywharf.operators.skew import lookup
+from tallywharf.session import overridden, task_count
 from tallywharf.sources.table import Table
 
 BatchWriter = Callable[[DataFrame, str], None]
@@ -17,6 +17,7 @@ DISK_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # A table that batches keep adding to is rewritten in one piece when it has more writes than this.
@@ -47,14 +48,20 @@ def follow(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_once)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with overridden(stream.sparkSession, DISK_STATE if large_state else {}):
+    spark = stream.sparkSession
+    settings = {
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
+        # Otherwise each batch starts with one task for every new file, only to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    with overridden(spark, settings | (DISK_STATE if large_state else {})):
         query = writer.start(checkpointLocation=f"{target.path}/_checkpoint")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     if not target.exists():
-        write_batch(stream.sparkSession.createDataFrame([], stream.schema), "empty")
+        write_batch(spark.createDataFrame([], stream.schema), "empty")
 
 
 class KeyedTable:

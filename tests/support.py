@@ -74,10 +74,15 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, approximate:
         assert (list(got - wanted)[:5], list(wanted - got)[:5]) == ([], [])
 
 
-def final_plan(result: DataFrame) -> str:
-    """The physical plan after running ``result``."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def physical_plan(result: DataFrame) -> str:
+    """The physical plan as text; once ``result`` has been collected, the plan that really ran."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """No join compares all pairs, and Python is never called row by row."""
+    plan = physical_plan(result)
+    assert [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan] == []
 
 
 def _frozen(value: object) -> object:
