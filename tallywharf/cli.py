@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywharf.plans import boundaries, csv_loads, monarchs, stage_reports, table_loads
+from tallywharf.plans import boundaries, csv_loads, json_loads, stage_reports, table_loads
 from tallywharf.plans.tiered_loads import SIZE_THRESHOLD, TieredLoad
 from tallywharf.session import build_session
 from tallywharf.sources.csv_files import CsvFeed, CsvFormat
@@ -74,7 +74,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load_json(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Replace a table with the documents of JSON files."""
-    return monarchs.load_raw_documents(_stage(spark, options), Table(spark, options.target))
+    return json_loads.load_raw_documents(_stage(spark, options), Table(spark, options.target))
 
 
 def _load_parquet(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -52,8 +52,8 @@ class Edge(NamedTuple):
 
     def box(self) -> Box:
         """A box that holds the whole arc."""
-        corners = (f"{pick}({one}, {other})" for pick in ("least", "greatest") for one, other in zip(*self, strict=True))
-        return Box(*corners).with_bulge()
+        lons, lats = f"{self.start.lon}, {self.end.lon}", f"{self.start.lat}, {self.end.lat}"
+        return Box(f"least({lons})", f"least({lats})", f"greatest({lons})", f"greatest({lats})").with_bulge()
 
     def side_of(self, point: Point) -> str:
         """Positive if the point lies left of the edge's great circle, negative if right.
@@ -70,7 +70,8 @@ class Edge(NamedTuple):
 
         Each edge must have the other's ends on different sides, in the one pattern that rules out the antipode.
         """
-        return [f"-{self.side_of(other.start)}", self.side_of(other.end), other.side_of(self.start), f"-{other.side_of(self.end)}"]
+        (a, b), (c, d) = self, other
+        return [f"-{self.side_of(c)}", self.side_of(d), other.side_of(a), f"-{other.side_of(b)}"]
 
     def shares_vertex(self, other: Edge) -> str:
         """Whether an end of this edge is exactly an end of the other."""

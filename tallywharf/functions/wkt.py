@@ -8,14 +8,18 @@ _POINT = rf"\A\s*({_NUMBER})\s+({_NUMBER})\s*\z"
 _LINE = r"(?is)\A\s*LINESTRING\s*\((.*)\)\s*\z"
 
 
-def to_linestring(vertices: str, decimals: int | None = 6) -> Column:
-    """The line's text, with exactly ``decimals`` places (halves away from zero) or, for ``None``, at full precision."""
+def format_points(vertices: str, decimals: int | None) -> Column:
+    """``lon lat,lon lat`` with exactly ``decimals`` places (halves away from zero), or for ``None`` in full."""
 
     def number(coordinate: Column) -> Column:
         return coordinate if decimals is None else coordinate.cast(f"decimal({decimals + 3},{decimals})")
 
-    points = F.transform(vertices, lambda point: F.concat_ws(" ", number(point.lon), number(point.lat)))
-    return F.concat(F.lit("LINESTRING("), F.array_join(points, ","), F.lit(")"))
+    return F.array_join(F.transform(vertices, lambda at: F.concat_ws(" ", number(at.lon), number(at.lat))), ",")
+
+
+def as_linestring(points: Column) -> Column:
+    """The text of the line through formatted points."""
+    return F.concat(F.lit("LINESTRING("), points, F.lit(")"))
 
 
 def parse_linestring(text: str) -> Column:

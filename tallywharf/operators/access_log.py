@@ -29,4 +29,5 @@ def column_reads(access: DataFrame) -> DataFrame:
     queries = access.where("size(base_objects_accessed) > 0").select("query_id", "base_objects_accessed").distinct()
     objects = flatten(queries, F.col("base_objects_accessed"), "object", "object_index")
     columns = flatten(objects, F.col("object.column_names"), "column_name", "column_index")
-    return columns.select("query_id", "object_index", "column_index", "object.object_id", "object.object_name", "column_name")
+    place = ("query_id", "object_index", "column_index")
+    return columns.select(*place, "object.object_id", "object.object_name", "column_name")

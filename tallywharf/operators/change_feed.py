@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywharf.operators.skew import lookup
 from tallywharf.operators.ordering import repeat_rows
+from tallywharf.operators.skew import lookup
 
 
 def feed_from_images(images: DataFrame, leading: Sequence[str]) -> DataFrame:
@@ -18,9 +18,7 @@ def feed_from_images(images: DataFrame, leading: Sequence[str]) -> DataFrame:
 
     The ``leading`` columns are put in front of each image.
     """
-    both = """
-        inline(array(named_struct('action', 'DELETE', 'image', before), named_struct('action', 'INSERT', 'image', after)))
-    """
+    both = "inline(array(struct('DELETE' AS action, before AS image), struct('INSERT' AS action, after AS image)))"
     changed = images.where("NOT before <=> after")
     sides = changed.select(*leading, F.expr(both), F.expr("before IS NOT NULL AND after IS NOT NULL AS is_update"))
     return sides.where("image IS NOT NULL").select(*leading, "image.*", "action", "is_update")

@@ -23,7 +23,7 @@ _LAST_ID = 2**63 - 1
 
 @dataclass(frozen=True, order=True)
 class Bookmark:
-    """The point in a log just after the statement (``changed_at``, ``change_id``); by default after all of that time."""
+    """The point in a log just after a statement or, without a ``change_id``, after all statements of that time."""
 
     changed_at: datetime
     change_id: int = _LAST_ID
@@ -98,7 +98,8 @@ class ChangeLog:
         day = F.expr(f"IF({POSITION} > {since.sql}, date(changed_at), NULL) AS batch_date")
         statements = self.statements.where(f"({self._is_edit} OR op = 'INSERT') AND {POSITION} <= {until.sql}")
         marks = self._marks()
-        days = statements.groupBy(self.key, day).agg(*(F.expr(f"max({mark}) AS {name}") for name, mark in marks.items()))
+        latest = (F.expr(f"max({mark}) AS {name}") for name, mark in marks.items())
+        days = statements.groupBy(self.key, day).agg(*latest)
         calendar = Window.partitionBy(self.key).orderBy("batch_date")
 
         def so_far(last_day: int) -> Column:
@@ -131,22 +132,23 @@ class ChangeLog:
         inserted = self.statements.where("op = 'INSERT'").selectExpr(
             identifier(self.key), *(f"new_row.{name}" for name in names), f"{POSITION} AS _born"
         )
-        return self.original.selectExpr(identifier(self.key), *names, f"{START.sql} AS _born").union(inserted.distinct())
+        original = self.original.selectExpr(identifier(self.key), *names, f"{START.sql} AS _born")
+        return original.union(inserted.distinct())
 
     def edits(self) -> DataFrame:
         """The UPDATE and DELETE statements that can have an effect."""
         return self.statements.where(self._is_edit)
 
     def latest_statements(self) -> DataFrame:
-        """A shorter log with the same final table: each INSERT, and per key the last DELETE and each column's last UPDATE.
+        """Each INSERT, and per key the last DELETE and each column's last UPDATE.
 
-        Parts of a log can be shortened separately, in any order, and then put together.
+        This shorter log gives the same final table. Parts of a log can be shortened separately and then put together.
         """
         kind = F.expr("struct(op, IF(op = 'UPDATE', set_column, NULL), IF(op = 'INSERT', change_id, NULL))")
         new_row = ", ".join(f"new_row.{name} AS {name}" for name in map(identifier, self.columns))
-        last = F.expr(f"max(struct(changed_at, change_id, op, set_column, new_value, struct({new_row}) AS new_row)) AS last")
+        statement = F.expr(f"struct(changed_at, change_id, op, set_column, new_value, struct({new_row}) AS new_row)")
         relevant = self.statements.where(f"{self._is_edit} OR op = 'INSERT'")
-        return relevant.groupBy(self.key, kind).agg(last).select(self.key, "last.*")
+        return relevant.groupBy(self.key, kind).agg(F.max(statement).alias("last")).select(self.key, "last.*")
 
     @property
     def _is_edit(self) -> str:

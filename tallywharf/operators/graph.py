@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywharf.operators.skew import lookup
@@ -30,9 +30,8 @@ def connected_components(links: DataFrame, small_graph: int = SMALL_GRAPH) -> Da
     merges = []
     while links.count() > small_graph:
         ends = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        rank = f"named_struct('rank', xxhash64({len(merges)}, {{0}}), 'node', {{0}})".format
-        leader = F.expr(f"least(min({rank('neighbour')}), {rank('node')}).node AS leader")
-        merges.append(materialize(ends.groupBy("node").agg(leader), "merges"))
+        first = F.least(F.min(_ranked("neighbour", len(merges))), _ranked("node", len(merges)))
+        merges.append(materialize(ends.groupBy("node").agg(first["node"].alias("leader")), "merges"))
         for end in ("a", "b"):
             links = lookup(links, merges[-1].toDF(end, "leader"), [end]).drop(end).withColumnRenamed("leader", end)
         links = _distinct_links(links)
@@ -40,12 +39,13 @@ def connected_components(links: DataFrame, small_graph: int = SMALL_GRAPH) -> Da
     components = links.coalesce(1).mapInArrow(_components_in_task, "node string, component string")
     for merge in reversed(merges):
         known = materialize(components, "components").toDF("leader", "component")
-        components = lookup(merge, known, ["leader"], "left").selectExpr("node", "coalesce(component, leader) AS component")
+        followers = lookup(merge, known, ["leader"], "left")
+        components = followers.selectExpr("node", "coalesce(component, leader) AS component")
     return materialize(components, "components")
 
 
 def reach(seeds: DataFrame, flows: DataFrame, small_graph: int = SMALL_GRAPH) -> DataFrame:
-    """Every ``node`` that can be reached from the text column ``seeds``, its fewest ``hops`` and the nearest ``origin``.
+    """Every ``node`` reachable from the text column ``seeds``, with its fewest ``hops`` and the nearest ``origin``.
 
     A row of ``flows`` leads from each of its ``sources`` to each of its ``targets``. It is followed as one hop through
     the row, so long lists are never multiplied into pairs. Of equally near seeds the smallest is the origin.
@@ -76,11 +76,16 @@ def reach(seeds: DataFrame, flows: DataFrame, small_graph: int = SMALL_GRAPH) ->
     return reached.read()
 
 
+def _ranked(node: str, step: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(step), node).alias("rank"), F.col(node).alias("node"))
+
+
 def _distinct_links(links: DataFrame) -> DataFrame:
     return materialize(links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "links")
 
 
 def _components_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over all links."""
     parents: dict[str, str] = {}
 
     def root(node: str) -> str:
@@ -97,6 +102,7 @@ def _components_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _reach_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Breadth-first search over all ends of flows, of which those at a seed have an ``origin``."""
     flows_from, targets_of, frontier = defaultdict(list), defaultdict(list), {}
     for batch in batches:
         for end in batch.to_pylist():
@@ -116,4 +122,5 @@ def _reach_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 arrived.update(dict.fromkeys(new, frontier[node]))
                 seen.update(new)
         if frontier := arrived:
-            yield pa.record_batch({"node": list(arrived), "hops": [hops] * len(arrived), "origin": list(arrived.values())})
+            nodes, origins = list(arrived), list(arrived.values())
+            yield pa.record_batch({"node": nodes, "hops": [hops] * len(nodes), "origin": origins})

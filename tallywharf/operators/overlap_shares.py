@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallywharf.functions.sphere import Box
 from tallywharf.operators.box_join import overlap_join
-from tallywharf.operators.skew import lookup
 from tallywharf.operators.pieces import explode_edges, shadows
+from tallywharf.operators.skew import lookup
 from tallywharf.scratch import materialize
 from tallywharf.session import task_count
 
@@ -98,7 +98,8 @@ def _common_areas(crossings: DataFrame) -> DataFrame:
         return f"OVER (PARTITION BY {partition} ORDER BY height {direction} ROWS UNBOUNDED PRECEDING)"
 
     # Going south, a ring is entered and left in turn, and a name is entered when its first ring is.
-    steps = crossings.selectExpr("*", f"row_number() {along_line('DESC', 'own', 'name', 'landmass')} % 2 * 2 - 1 AS step")
+    nth = f"row_number() {along_line('DESC', 'own', 'name', 'landmass')}"
+    steps = crossings.selectExpr("*", f"IF({nth} % 2 = 1, 1, -1) AS step")
     depths = steps.selectExpr("*", f"sum(step) {along_line('DESC', 'own', 'name')} AS depth")
     borders = depths.selectExpr("*", "int(depth > 0) - int(depth - step > 0) AS enters").where("enters <> 0")
     # A name's common length is the shape's length south of each entry less its length south of each exit.

@@ -1,33 +1,43 @@
 """From boundary points to lines and polygons.
 
-``points`` have ``layer``, ``name``, ``landmass``, ``sequence_num``, ``lon`` and ``lat``; rows with a null are ignored.
-The first three name a ring, which runs in the order of the other three.
+``points`` have ``layer``, ``name``, ``landmass``, ``sequence_num``, ``lon`` and ``lat``. The first three name a ring,
+which runs in the order of the other three. Rows with a null are ignored, and repeated rows count once.
+
+A line or polygon here is one value, so it has to fit one row; ``operators.pieces`` has no such limit. A long ring is
+still sorted and formatted in sections by many tasks, and only strung together at the end.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywharf.functions.wkt import as_linestring, format_points
+
 RING = ("layer", "name", "landmass")
 
+_NUMBERS_PER_SECTION = 4096
+
 
 def lines(points: DataFrame) -> DataFrame:
-    """One row per ring with its ``vertices`` in order; repeated rows count once.
-
-    ``is_polygon`` tells whether there are three distinct points. A ring has to fit one value here; see ``operators.pieces``.
-    """
-    rings = points.dropna().groupBy(*RING).agg(
-        F.expr("sort_array(collect_set(struct(sequence_num, struct(lon, lat) AS at))) AS stops"),
-        F.expr("min(struct(lon, lat)) AS least"),
-        F.expr("max(struct(lon, lat)) AS greatest"),
+    """One row per ring with its ``vertices`` in order, and ``is_polygon`` for whether three of them are distinct."""
+    rings = _sections(points).groupBy(*RING)
+    rings = rings.agg(
+        F.expr("flatten(sort_array(collect_list(struct(section, vertices))).vertices) AS vertices"),
+        F.expr("min(array_min(vertices)) AS least"),
+        F.expr("max(array_max(vertices)) AS greatest"),
     )
-    # collect_set tells 0.0 from -0.0, but sorting and comparing don't.
-    vertices = "filter(stops, (stop, index) -> NOT stop <=> get(stops, index - 1)).at AS vertices"
-    return rings.selectExpr(*RING, vertices, "exists(stops, stop -> stop.at <> least AND stop.at <> greatest) AS is_polygon")
+    return rings.selectExpr(*RING, "vertices", "exists(vertices, at -> at <> least AND at <> greatest) AS is_polygon")
+
+
+def line_texts(points: DataFrame, decimals: int | None = 6) -> DataFrame:
+    """One row per ring with its ``point_count`` and its well-known text ``wkt``, open or closed as it is."""
+    sections = _sections(points).withColumn("text", format_points("vertices", decimals))
+    wkt = as_linestring(F.expr("listagg(text, ',') WITHIN GROUP (ORDER BY section)"))
+    return sections.groupBy(*RING).agg(F.sum(F.size("vertices")).alias("point_count"), wkt.alias("wkt"))
 
 
 def close_rings(rings: DataFrame) -> DataFrame:
     """The ``lines`` that bound a polygon, as a closed ``ring`` with the extremes of its points."""
-    polygons = rings.where("is_polygon").selectExpr(*RING, "vertices", "vertices[0] <> element_at(vertices, -1) AS was_open")
+    polygons = rings.where("is_polygon").selectExpr("*", "vertices[0] <> element_at(vertices, -1) AS was_open")
     return polygons.selectExpr(
         *RING,
         "was_open",
@@ -39,7 +49,8 @@ def close_rings(rings: DataFrame) -> DataFrame:
 def check_rings(points: DataFrame) -> DataFrame:
     """Per ring: its points, distinct points and tied sequence numbers, and a ``status``: too_short, closed or open."""
     usable = points.dropna()
-    numbers = usable.distinct().groupBy(*RING, "sequence_num").agg(
+    numbers = usable.distinct().groupBy(*RING, "sequence_num")
+    numbers = numbers.agg(
         F.count("*").alias("points"), F.expr("min(struct(lon, lat)) AS first"), F.expr("max(struct(lon, lat)) AS last")
     )
     rings = numbers.groupBy(*RING).agg(
@@ -55,3 +66,13 @@ def check_rings(points: DataFrame) -> DataFrame:
 def rings_left_out(points: DataFrame, polygons: DataFrame) -> DataFrame:
     """The keys of the rings in ``points`` that had too few usable points to get into ``polygons``."""
     return points.select(*RING).dropna().distinct().join(polygons.select(*RING).distinct(), list(RING), "left_anti")
+
+
+def _sections(points: DataFrame) -> DataFrame:
+    """The ordered ``vertices`` of each ring within each ``section`` of its sequence numbers."""
+    sections = points.dropna().groupBy(*RING, F.expr(f"sequence_num DIV {_NUMBERS_PER_SECTION} AS section"))
+    sections = sections.agg(F.expr("sort_array(collect_set(struct(sequence_num, lon, lat))) AS stops"))
+    # collect_set tells 0.0 from -0.0, but sorting and comparing don't.
+    distinct = "filter(stops, (stop, index) -> NOT stop <=> get(stops, index - 1))"
+    vertices = f"transform({distinct}, stop -> struct(stop.lon AS lon, stop.lat AS lat)) AS vertices"
+    return sections.selectExpr(*RING, "section", vertices)

@@ -20,16 +20,19 @@ _RINGS = ("struct(a.name, a.landmass) AS one", "struct(b.name, b.landmass) AS ot
 def intersecting_rings(left: DataFrame, right: DataFrame) -> DataFrame:
     """``left_name``, ``left_landmass``, ``right_name`` and ``right_landmass`` of each pair that shares a point."""
     pieces = left.selectExpr("*", "true AS is_left").union(right.selectExpr("*", "false"))
+    # One join tests both ways of containing: each vertex looks among the pieces of the other side.
     inside = _vertices_inside(pieces.withColumn("is_left", ~pieces["is_left"]), pieces, ["is_left"])
-    pairs = _outlines_meet(overlap_join(left, right)).union(inside.selectExpr("IF(is_left, other, one)", "IF(is_left, one, other)"))
-    return pairs.select("one.*", "other.*").toDF("left_name", "left_landmass", "right_name", "right_landmass").distinct()
+    nested = inside.selectExpr("IF(is_left, other, one)", "IF(is_left, one, other)")
+    pairs = _outlines_meet(overlap_join(left, right)).union(nested).select("one.*", "other.*")
+    return pairs.toDF("left_name", "left_landmass", "right_name", "right_landmass").distinct()
 
 
 def neighbouring_names(pieces: DataFrame) -> DataFrame:
     """Each pair of different names whose polygons share a point, once, with ``left_name`` before ``right_name``."""
     meeting = _outlines_meet(overlap_join(pieces, pieces).where("a.name < b.name"))
     pairs = meeting.union(_vertices_inside(pieces, pieces).where("one.name <> other.name"))
-    return pairs.selectExpr("least(one.name, other.name) AS left_name", "greatest(one.name, other.name) AS right_name").distinct()
+    ordered = pairs.select(F.least("one.name", "other.name"), F.greatest("one.name", "other.name"))
+    return ordered.toDF("left_name", "right_name").distinct()
 
 
 def _outlines_meet(piece_pairs: DataFrame) -> DataFrame:
@@ -46,6 +49,7 @@ def _vertices_inside(inner: DataFrame, outer: DataFrame, on: Sequence[str] = ())
     corners = (f"{axis}s[0] AS {end}_{axis}" for end in ("min", "max") for axis in ("lon", "lat"))
     vertices = inner.where("is_first").selectExpr(*on, "name", "landmass", *corners)
     rows, edge, _ = explode_edges(overlap_join(vertices, shadows(outer), on, square_cells=False), "b")
-    crossings = rows.where(f"{edge.spans('a.min_lon')} AND {edge.tan_latitude_at('a.min_lon')} > tan(radians(a.min_lat))")
+    lon, lat = "a.min_lon", "a.min_lat"
+    crossings = rows.where(f"{edge.spans(lon)} AND {edge.tan_latitude_at(lon)} > tan(radians({lat}))")
     counts = crossings.groupBy(*map(F.expr, _RINGS), *(f"b.{key}" for key in on)).count()
     return counts.where("count % 2 = 1").drop("count")

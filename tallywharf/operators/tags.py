@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallywharf.functions.sql_text import string_literal
 from tallywharf.operators.skew import lookup
+from tallywharf.operators.timeline import Timeline
 
 SLOT = ("domain", "object_id", "column_name", "tag_name")
 
@@ -26,6 +27,13 @@ def current_tags(assignments: DataFrame) -> DataFrame:
     return last_assignments(assignments).where("op = 'SET'").select(*SLOT, "tag_value", "assigned_at")
 
 
+def tag_periods(assignments: DataFrame) -> DataFrame:
+    """One row per SET with the time it was in force: ``valid_from`` until the slot's next assignment, ``valid_to``."""
+    timeline = Timeline(assignments, SLOT, ["assigned_at", "assignment_id"])
+    periods = timeline.next_values(timeline.rows, SLOT, {"valid_to": F.col("assigned_at")}).where("op = 'SET'")
+    return periods.selectExpr("assignment_id", *SLOT, "tag_value", "assigned_at AS valid_from", "valid_to")
+
+
 def tags_named(tags: DataFrame, domain: str, *tag_names: str) -> DataFrame:
     """The rows of one domain with one of these tag names. On current tags the filter reaches the log's scan."""
     names = ", ".join(map(string_literal, tag_names)) or "NULL"
@@ -39,7 +47,7 @@ def tables_with_value(tags: DataFrame, tag_value: str) -> DataFrame:
 
 def lookup_tag(rows: DataFrame, object_id: str, tags: DataFrame, domain: str, tag_name: str, name: str) -> DataFrame:
     """Add the column ``name``: the tag's value on the table, schema or role in the column ``object_id``, or null."""
-    values = tags_named(tags, domain, tag_name).select(F.col("object_id").alias(object_id), F.col("tag_value").alias(name))
+    values = tags_named(tags, domain, tag_name).select("object_id", "tag_value").toDF(object_id, name)
     return lookup(rows, values, [object_id], "left")
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallywharf.functions.evaluation import once
 from tallywharf.functions.sql_text import identifier
-from tallywharf.operators.skew import has_hot_keys, hot_keys, lookup, split_off
 from tallywharf.operators.ordering import with_position
+from tallywharf.operators.skew import has_hot_keys, hot_keys, lookup, split_off
 
 RUN_LENGTH = 100_000
 
@@ -61,13 +61,16 @@ class Timeline:
             return nearest.drop("_run")
 
         carried = {name: f"_carried_{index}" for index, name in enumerate(values)}
-        summaries = rows.groupBy(*keys, "_run").agg(
-            *(last_by(value, F.when(F.isnotnull(value), rows["_step"])).alias(carried[name]) for name, value in values.items())
+        last_in_run = (
+            last_by(value, F.when(F.isnotnull(value), rows["_step"])).alias(carried[name])
+            for name, value in values.items()
         )
+        summaries = rows.groupBy(*keys, "_run").agg(*last_in_run)
         across_runs = behind.partitionBy(*keys).orderBy(direction("_run"))
         inherited = summaries.withColumns({name: F.last(name, True).over(across_runs) for name in carried.values()})
         joined = lookup(nearest, inherited.dropna(how="all", subset=list(carried.values())), [*keys, "_run"], "left")
-        return joined.withColumns({name: F.coalesce(name, carried[name]) for name in values}).drop("_run", *carried.values())
+        filled = joined.withColumns({name: F.coalesce(name, carried[name]) for name in values})
+        return filled.drop("_run", *carried.values())
 
 
 def as_of_join(

@@ -53,10 +53,11 @@ def weekly_quantiles(
     Every estimate is an amount of that week whose rank is off by at most ``rank_error`` of the week's rows.
     """
     amounts = by_week(rows.where(F.isnotnull(amount)), day).select(day, F.col(amount).alias("amount"))
-    sketch = F.percentile_approx(F.col("amount").cast("double"), list(quantiles.values()), int(1 / rank_error))
+    fractions = list(quantiles.values())
+    sketch = F.percentile_approx(F.col("amount").cast("double"), fractions, int(1 / rank_error))
     weeks = amounts.groupBy(day).agg(F.count("*").alias("row_count"), sketch.alias("estimates"))
     estimates = weeks.select(day, "row_count", F.posexplode("estimates").alias("slot", "estimate"))
-    estimates = estimates.withColumn("rank", F.ceil(F.get(F.lit(list(quantiles.values())), "slot") * F.col("row_count")))
+    estimates = estimates.withColumn("rank", F.ceil(F.get(F.lit(fractions), "slot") * F.col("row_count")))
     picks = (F.max(F.when(F.col("slot") == slot, F.col("amount"))).alias(name) for slot, name in enumerate(quantiles))
     return _real_amounts(estimates, amounts, day).groupBy(day, "row_count").agg(*picks)
 

@@ -112,17 +112,23 @@ def tagged_access_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masked_column_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that a role queries although the permission matrix masks them for it."""
-    access, queries = audit_logs(spark, data_dir)
-    column = ["object_id", "column_name"]
-    protected = tags_named(catalog_tags(spark, data_dir), "COLUMN", DATA_TAG).dropna(subset=column)
-    listed = listed_objects(access).selectExpr("query_id", "object_id", "explode(column_names) AS column_name")
-    reads = lookup(listed, protected, column).join(queries.where("role_name IS NOT NULL"), "query_id")
-    usage = reads.groupBy("role_name", *column, "tag_value").agg(
+    reads = _protected_column_reads(spark, data_dir)
+    usage = reads.groupBy("role_name", "object_id", "column_name", "tag_value").agg(
         F.count_distinct("query_id").alias("query_count"), F.max("start_time").alias("last_read")
     )
     return matrix_policy(spark, data_dir).judge(usage).where("NOT allowed").select(*usage.columns)
 
 
+def matrix_grant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many queries have used each permission in the matrix, and when last. Unused ones could be withdrawn."""
+    reads = _protected_column_reads(spark, data_dir)
+    usage = reads.groupBy("role_name", "tag_value").agg(
+        F.count_distinct("query_id").alias("query_count"), F.max("start_time").alias("last_read")
+    )
+    grants = matrix_policy(spark, data_dir).grants()
+    return grants.join(usage, ["role_name", "tag_value"], "left").fillna({"query_count": 0})
+
+
 def untagged_tables_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that are read but have no security class, under their latest name, and whether they ever had one."""
     reads = listed_objects(read_table(spark, data_dir, "access_history"))
@@ -159,3 +165,12 @@ def trace_secret_copies(spark: SparkSession, data_dir: str, tag_value: str = TOP
         object_ids("base_objects_accessed").alias("sources"), object_ids("objects_modified").alias("targets")
     )
     return reach(secrets, copies).toDF("object_id", "hops", "source_id")
+
+
+def _protected_column_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing, by a query with a role, of a column that falls under the permission matrix."""
+    access, queries = audit_logs(spark, data_dir)
+    protected = tags_named(catalog_tags(spark, data_dir), "COLUMN", DATA_TAG).where("column_name IS NOT NULL")
+    listed = listed_objects(access).selectExpr("query_id", "object_id", "explode(column_names) AS column_name")
+    reads = lookup(listed, protected, ["object_id", "column_name"])
+    return reads.join(queries.where("role_name IS NOT NULL"), "query_id")

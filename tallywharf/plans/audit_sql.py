@@ -22,7 +22,8 @@ AUDIT_TAGS_AT_QUERY_TIME = f"""
     SELECT query_id, r.object_id, tag_name, role_name, start_time,
            EXISTS (SELECT 1 FROM secrets s WHERE s.object_id = r.object_id AND s.tag_name = a.tag_name) AS still_secret
     FROM reads r JOIN tag_assignments a ON domain = 'TABLE' AND a.object_id = r.object_id AND assigned_at <= start_time
-    QUALIFY row_number() OVER (PARTITION BY query_id, r.object_id, tag_name ORDER BY assigned_at DESC, assignment_id DESC) = 1
+    QUALIFY row_number() OVER (
+            PARTITION BY query_id, r.object_id, tag_name ORDER BY assigned_at DESC, assignment_id DESC) = 1
         AND op = 'SET' AND tag_value = 'Level Super Secret A+++++++'
 """
 
@@ -52,16 +53,29 @@ TAGGED_ACCESS_BY_ROLE = f"""
 
 MASKED_COLUMN_READS = f"""
     WITH {READS}
-    SELECT role_name, object_id, column_name, tag_value, count(DISTINCT query_id) AS query_count, max(start_time) AS last_read
+    SELECT role_name, object_id, column_name, tag_value, count(DISTINCT query_id) AS query_count,
+           max(start_time) AS last_read
     FROM listings JOIN data_tags USING (object_id) JOIN query_history q USING (query_id)
     WHERE list_contains(column_names, column_name) AND role_name IS NOT NULL
       AND NOT EXISTS (SELECT 1 FROM auth_matrix m WHERE m.role_name = q.role_name AND allowed_tag_value = tag_value)
     GROUP BY ALL
 """
 
+MATRIX_GRANT_USAGE = f"""
+    WITH {READS},
+    used AS (
+        SELECT role_name, tag_value, query_id, start_time
+        FROM listings JOIN data_tags USING (object_id) JOIN query_history USING (query_id)
+        WHERE list_contains(column_names, column_name))
+    SELECT role_name, tag_value, count(DISTINCT query_id) AS query_count, max(start_time) AS last_read
+    FROM auth_matrix grants(role_name, tag_value) LEFT JOIN used USING (role_name, tag_value)
+    WHERE role_name IS NOT NULL AND tag_value IS NOT NULL GROUP BY ALL
+"""
+
 UNTAGGED_TABLES_IN_USE = f"""
     WITH {READS}
-    SELECT object_id, first(object_name ORDER BY logged_at DESC, object_name DESC) FILTER (object_name IS NOT NULL) AS table_name,
+    SELECT object_id,
+           first(object_name ORDER BY logged_at DESC, object_name DESC) FILTER (object_name IS NOT NULL) AS table_name,
            count(DISTINCT query_id) AS query_count,
            object_id IN (SELECT object_id FROM tag_assignments
                          WHERE op = 'SET' AND domain = 'TABLE' AND tag_name = 'security_class') AS was_tagged
@@ -69,7 +83,8 @@ UNTAGGED_TABLES_IN_USE = f"""
 """
 
 EXACT_DISTINCT_READERS = f"""
-    WITH {READS} SELECT object_id, count(DISTINCT user_name) AS users, max(start_time) AS last_read FROM reads GROUP BY ALL
+    WITH {READS}
+    SELECT object_id, count(DISTINCT user_name) AS users, max(start_time) AS last_read FROM reads GROUP BY ALL
 """
 
 TRACE_SECRET_COPIES = f"""

@@ -5,12 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywharf.functions.wkt import parse_linestring, to_linestring
+from tallywharf.functions.wkt import parse_linestring
 from tallywharf.operators.graph import connected_components
-from tallywharf.operators.skew import lookup
 from tallywharf.operators.overlap_shares import overlap_shares
 from tallywharf.operators.pieces import subdivide
-from tallywharf.operators.rings import RING, check_rings, close_rings, lines, rings_left_out
+from tallywharf.operators.rings import check_rings, close_rings, line_texts, lines, rings_left_out
+from tallywharf.operators.skew import lookup
 from tallywharf.operators.spatial_join import intersecting_rings, neighbouring_names
 from tallywharf.scratch import materialize
 from tallywharf.session import side_by_side
@@ -31,13 +31,12 @@ class OverlapReport(NamedTuple):
 
 def as_points(rows: DataFrame, layer: str) -> DataFrame:
     """A layer's table in the shape that the ring operators take."""
-    return rows.selectExpr(
-        f"'{layer}' AS layer", f"{NAME_COLUMNS[layer]} AS name", "landmass", "sequence_num", "longitude AS lon", "latitude AS lat"
-    )
+    ring = (f"'{layer}' AS layer", f"{NAME_COLUMNS[layer]} AS name", "landmass")
+    return rows.selectExpr(*ring, "sequence_num", "longitude AS lon", "latitude AS lat")
 
 
 def store_polygons(points: DataFrame, target: Table) -> DataFrame:
-    """Replace ``target`` with one closed polygon per ring. Rings that are too short go to its companion ``left_out``."""
+    """Replace ``target`` with one closed polygon per ring. Its companion ``left_out`` lists the too-short rings."""
     polygons = create_table_as(close_rings(lines(points)), target)
     target.companion("left_out").replace(rings_left_out(points, polygons))
     return polygons
@@ -59,14 +58,15 @@ def count_overlaps(
 ) -> OverlapReport:
     """Count the constituencies that intersect each region, most first, from two CSV exports of boundary points.
 
-    Replaces the tables ``region_polygons`` and ``constituency_polygons`` in ``folder``, which hold each polygon in
-    pieces.
+    For each layer this replaces three tables in ``folder``: ``<layer>_points``, ``<layer>_polygons``, which holds each
+    polygon in pieces, and ``<layer>_left_out``.
     """
 
     def load(layer: str, path: str) -> tuple[DataFrame, DataFrame]:
-        points = as_points(read_exports(spark, [path], SCHEMAS[f"{layer}_points"], multi_line), layer)
+        export = read_exports(spark, [path], SCHEMAS[f"{layer}_points"], multi_line)
+        points = as_points(create_table_as(export, Table(spark, f"{folder}/{layer}_points")), layer)
         pieces = create_table_as(subdivide(points), Table(spark, f"{folder}/{layer}_polygons"))
-        return pieces, rings_left_out(points, pieces)
+        return pieces, create_table_as(rings_left_out(points, pieces), Table(spark, f"{folder}/{layer}_left_out"))
 
     layers = side_by_side(spark, lambda: load("region", region_csv), lambda: load("constituency", constituency_csv))
     (regions, constituencies), left_out = zip(*layers, strict=True)
@@ -98,8 +98,7 @@ def layer_points(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
 
 def points_to_linestrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landmass's points as one line text with six decimals, open or closed as it is."""
-    point_count = F.size("vertices").cast("bigint").alias("point_count")
-    return lines(_all_points(spark, data_dir)).select(*RING, point_count, to_linestring("vertices").alias("wkt"))
+    return line_texts(_all_points(spark, data_dir))
 
 
 def validate_boundary_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +140,8 @@ def connected_constituency_groups(spark: SparkSession, data_dir: str) -> DataFra
 def approx_overlap_shares(spark: SparkSession, data_dir: str, tolerance: float = 0.02) -> DataFrame:
     """About how much of each constituency lies in each region, which tells real overlaps from shared borders."""
     regions, constituencies = _both_layers(spark, data_dir)
-    return overlap_shares(constituencies, regions, tolerance).toDF("constituency_name", "nation_or_region_name", "share")
+    shares = overlap_shares(constituencies, regions, tolerance)
+    return shares.toDF("constituency_name", "nation_or_region_name", "share")
 
 
 def _all_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 POINTS = """
     points AS (
         SELECT DISTINCT * FROM (
-            SELECT 'region' AS layer, nation_or_region_name AS name, landmass, sequence_num, longitude AS lon, latitude AS lat
+            SELECT 'region' AS layer, nation_or_region_name AS name, landmass, sequence_num,
+                   longitude AS lon, latitude AS lat
             FROM region_points
             UNION ALL
-            SELECT 'constituency', constituency_name, landmass, sequence_num, longitude, latitude FROM constituency_points)
+            SELECT 'constituency', constituency_name, landmass, sequence_num, longitude, latitude
+            FROM constituency_points)
         WHERE COLUMNS(*) IS NOT NULL),
     lines AS (
         SELECT layer, name, landmass, list(struct_pack(lon, lat) ORDER BY sequence_num, lon, lat) AS vertices,
@@ -42,7 +44,8 @@ INTERSECTING_PAIRS = f"""{POINTS},
         WHERE array_inner_product(e.normal, {_VECTOR("s.ring[1]")}) * e.normal[3] < 0
         GROUP BY ALL HAVING count(*) % 2 = 1),
     pairs AS (
-        SELECT a.layer AS a_layer, a.name AS a_name, a.landmass AS a_landmass, b.name AS b_name, b.landmass AS b_landmass
+        SELECT a.layer AS a_layer, a.name AS a_name, a.landmass AS a_landmass,
+               b.name AS b_name, b.landmass AS b_landmass
         FROM (FROM meeting UNION SELECT other, one FROM meeting)
         JOIN shapes a ON a.shape = one JOIN shapes b ON b.shape = other AND b.layer = 'constituency')
 """
@@ -59,7 +62,8 @@ VALIDATE_BOUNDARY_RINGS = f"""
     WITH {POINTS},
     ties AS (SELECT layer, name, landmass, sequence_num FROM points GROUP BY ALL HAVING count(*) > 1)
     SELECT layer, name, landmass, len(vertices) AS point_count, distinct_points, count(sequence_num) AS tied_numbers,
-           CASE WHEN distinct_points < 3 THEN 'too_short' WHEN vertices[1] = vertices[-1] THEN 'closed' ELSE 'open' END AS status
+           CASE WHEN distinct_points < 3 THEN 'too_short'
+                WHEN vertices[1] = vertices[-1] THEN 'closed' ELSE 'open' END AS status
     FROM lines LEFT JOIN ties USING (layer, name, landmass) GROUP BY layer, name, landmass, vertices, distinct_points
 """
 

@@ -132,8 +132,9 @@ def full_row_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_changes_since_bookmark(spark: SparkSession, data_dir: str, bookmark: Bookmark = WEEK_BOOKMARK) -> DataFrame:
-    """The net changes to dept and job title since ``bookmark``. Nothing is stored, so no bookmark moves."""
-    return staff_log(spark, data_dir).view(TRACKED_COLUMNS).net_changes(bookmark)
+    """The net changes to dept and job title since ``bookmark``, which stays where it is."""
+    view = staff_log(spark, data_dir).view(TRACKED_COLUMNS)
+    return ChangeStream(view, Table.temporary(spark, "employee_delta"), start=bookmark).pending()
 
 
 def has_pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:

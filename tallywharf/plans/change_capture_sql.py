@@ -9,12 +9,14 @@ _MIDDLE = "(SELECT count(*) FROM statements WHERE changed_at <= TIMESTAMP '2024-
 
 _ROWS = f"""
     statements AS MATERIALIZED (
-        SELECT row_number() OVER (ORDER BY changed_at, change_id) AS step, * FROM (SELECT DISTINCT * FROM employee_changes)),
+        SELECT row_number() OVER (ORDER BY changed_at, change_id) AS step, *
+        FROM (SELECT DISTINCT * FROM employee_changes)),
     staff AS MATERIALIZED (
         SELECT row_number() OVER () AS row_id, *
         FROM (SELECT 0 AS born, * FROM employees
               UNION ALL
-              SELECT step, employee_id, {", ".join(f"new_row.{name}" for name in _ALL)} FROM statements WHERE op = 'INSERT'))
+              SELECT step, employee_id, {", ".join(f"new_row.{name}" for name in _ALL)}
+              FROM statements WHERE op = 'INSERT'))
 """
 
 
@@ -76,7 +78,8 @@ CONSUME_CHANGES_DAILY = _feed(
 )
 
 _BOOKMARKS = f"""
-    SELECT unnest(['start', 'middle', 'before_last', 'end']), unnest([0, {_MIDDLE}, greatest({_END} - 1, 0), {_END}]), {_END}
+    SELECT unnest(['start', 'middle', 'before_last', 'end']),
+           unnest([0, {_MIDDLE}, greatest({_END} - 1, 0), {_END}]), {_END}
 """
 
 HAS_PENDING_CHANGES = f"WITH {_compared(_BOOKMARKS)} " + " UNION ALL ".join(

@@ -54,9 +54,10 @@ def count_visible_columns(roles: DataFrame, column_tags: DataFrame, policy: List
     Columns are counted per tag value first, so a role meets only the values that it is granted.
     """
     per_value = column_tags.groupBy("tag_value").count()
-    visible = policy.grants().join(per_value, "tag_value").groupBy("role_name").agg(F.sum("count").alias("visible"))
+    granted = policy.grants().join(per_value, "tag_value")
+    visible = granted.groupBy("role_name").agg(F.sum("count").alias("visible_columns"))
     total = per_value.agg(F.zeroifnull(F.sum("count"))).scalar()
-    counted = roles.join(visible, "role_name", "left").select("role_name", F.zeroifnull("visible").alias("visible_columns"))
+    counted = roles.join(visible, "role_name", "left").fillna({"visible_columns": 0})
     return counted.withColumn("masked_columns", total - F.col("visible_columns"))
 
 
@@ -112,7 +113,9 @@ def matrix_policy(spark: SparkSession, data_dir: str) -> MatrixPolicy:
     return MatrixPolicy(read_table(spark, data_dir, "auth_matrix"))
 
 
-def _staff_masks(spark: SparkSession, data_dir: str, bindings: Mapping[str, Policy], roles: Sequence[str]) -> TableMasks:
+def _staff_masks(
+    spark: SparkSession, data_dir: str, bindings: Mapping[str, Policy], roles: Sequence[str]
+) -> TableMasks:
     employees = read_table(spark, data_dir, "employees")
     return TableMasks(employees, STAFF_OBJECT_ID, catalog_tags(spark, data_dir), bindings, roles)
 

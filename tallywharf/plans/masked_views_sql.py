@@ -5,7 +5,7 @@ from tallywharf.plans.tagging_sql import TAGS
 _TEXT_COLUMNS = ("title", "first_name", "last_name", "email", "dept", "job_title", "country")
 
 # Each is true if the role r may see a column with the tag t.
-_IN_MATRIX = "EXISTS (SELECT 1 FROM auth_matrix m WHERE m.role_name = r.role_name AND m.allowed_tag_value = t.tag_value)"
+_IN_MATRIX = "EXISTS (FROM auth_matrix m WHERE m.role_name = r.role_name AND m.allowed_tag_value = t.tag_value)"
 _CLEARED = """coalesce(t.tag_value = 'LEVEL_1' AND r.clearance IN ('LEVEL_1', 'LEVEL_2')
                        OR t.tag_value = 'LEVEL_2' AND r.clearance = 'LEVEL_2', false)"""
 _LEVEL = r"coalesce(try_cast(regexp_extract(split_part({}, '_', 2), '^ *(\d{{1,38}}) *$', 1) AS HUGEINT), {})".format
@@ -26,7 +26,8 @@ def _masked_staff(with_nulls: str, values_only: str) -> str:
     return f"""
         WITH {TAGS},
         roles AS (
-            FROM (VALUES ('SYSADMIN'), ('FOO1'), ('FOO2'), ('AUDITOR')) named(role_name) LEFT JOIN clearances USING (role_name))
+            FROM (VALUES ('SYSADMIN'), ('FOO1'), ('FOO2'), ('AUDITOR')) named(role_name)
+            LEFT JOIN clearances USING (role_name))
         SELECT role_name, employee_id, {columns}
         FROM (SELECT role_name, {with_nulls} AS with_nulls, {values_only} AS values_only FROM roles r), employees
     """
@@ -41,7 +42,9 @@ MASK_BY_CLEARANCE = _masked_staff(_NONE, _denied("level_tags", _CLEARED))
 
 MASK_BY_PARSED_LEVEL = _masked_staff(_NONE, _denied("level_tags", _HIGH_ENOUGH))
 
-APPLY_TAG_POLICIES = _masked_staff(f"{_denied('data_tags', _IN_MATRIX)} || {_CONFLICTS}", _denied("level_tags", _CLEARED))
+APPLY_TAG_POLICIES = _masked_staff(
+    f"{_denied('data_tags', _IN_MATRIX)} || {_CONFLICTS}", _denied("level_tags", _CLEARED)
+)
 
 MASK_CHANGE_LOG = f"""
     WITH {TAGS}
@@ -54,7 +57,8 @@ MASK_CHANGE_LOG = f"""
 COLUMN_VISIBILITY_BY_ROLE = f"""
     WITH {TAGS},
     roles AS (
-        FROM (SELECT DISTINCT role_name FROM query_history WHERE role_name IS NOT NULL) LEFT JOIN clearances USING (role_name))
+        FROM (SELECT DISTINCT role_name FROM query_history WHERE role_name IS NOT NULL)
+        LEFT JOIN clearances USING (role_name))
 """ + " UNION ALL ".join(
     f"""SELECT role_name, '{policy}' AS policy, (SELECT count(*) FROM {tags} t WHERE {allowed}) AS visible_columns,
                (SELECT count(*) FROM {tags} t WHERE NOT {allowed}) AS masked_columns FROM roles r"""

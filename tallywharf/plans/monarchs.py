@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywharf.functions.documents import array_to_columns, date_at, elements_at, kind_of, text_at, value_at
-from tallywharf.functions.parsing import matches_whole
 from tallywharf.operators.flatten import flatten, flatten_keys
 from tallywharf.operators.ordering import number_rows
-from tallywharf.scratch import materialize
+from tallywharf.plans.json_loads import load_raw_documents
 from tallywharf.sources.json_files import parse_files, read_documents
-from tallywharf.sources.stage import Stage, only_files
+from tallywharf.sources.stage import Stage
 from tallywharf.sources.table import Table, create_table_as
 from tallywharf.sources.warehouse import read_table
 
@@ -23,21 +22,6 @@ NAME_LIST_KEYS = {"nickname": "Nickname", "consort": "Consort/Queen Consort"}
 PLACE = ("file_path", "era_index", "house_index", "monarch_index")
 
 
-def load_raw_documents(stage: Stage, raw: Table) -> DataFrame:
-    """Replace ``raw`` with the stage's documents as ``file_path``, ``doc_index`` and the variant ``document``.
-
-    The files that aren't valid JSON are listed in the companion table ``invalid_files``.
-    """
-    files = stage.contents()
-    documents = create_table_as(read_documents(files).withColumnRenamed("filename", "file_path"), raw)
-    # Only the files that gave no document are read again, to tell an empty array from invalid JSON.
-    barren = stage.files().join(documents.selectExpr("file_path AS filename").distinct(), "filename", "left_anti")
-    barren = materialize(barren, "barren-files")
-    empty_arrays = only_files(files, barren).where(matches_whole(files["content"], r"[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*"))
-    raw.companion("invalid_files").replace(barren.join(empty_arrays, "filename", "left_anti"))
-    return documents
-
-
 def describe_documents(documents: DataFrame) -> DataFrame:
     """Each raw document as JSON text, with the name of its era and its number of houses."""
     return documents.select(
@@ -122,7 +106,10 @@ def key_profile(eras: DataFrame) -> DataFrame:
 
 def listed_names(eras: DataFrame) -> DataFrame:
     """One row per nickname and consort that is text. A single text in place of a list counts as a list of one."""
-    lists = (F.struct(F.lit(kind).alias("kind"), value_at("monarch", key).alias("names")) for kind, key in NAME_LIST_KEYS.items())
+    lists = (
+        F.struct(F.lit(kind).alias("kind"), value_at("monarch", key).alias("names"))
+        for kind, key in NAME_LIST_KEYS.items()
+    )
     listed = monarch_rows(eras).select(*PLACE, F.inline(F.array(*lists)))
     entries = flatten(listed, F.coalesce(elements_at("names"), F.array("names")), "entry", "name_index")
     return entries.select(*PLACE, "kind", "name_index", text_at("entry").alias("value")).where("value IS NOT NULL")
@@ -130,18 +117,25 @@ def listed_names(eras: DataFrame) -> DataFrame:
 
 def successions(eras: DataFrame) -> DataFrame:
     """Per era and house: its number of monarchs, the span of their reigns, and their names in order of reign."""
-    reigns = monarch_rows(eras).groupBy(
-        "era", "house", date_at("monarch", "Start of Reign").alias("start"), text_at("monarch", "Name").alias("name")
+    reigns = monarch_rows(eras).select(
+        "era",
+        "house",
+        text_at("monarch", "Name").alias("name"),
+        date_at("monarch", "Start of Reign").alias("began"),
+        date_at("monarch", "End of Reign").alias("ended"),
+    )
+    # A huge house is sorted decade by decade in many tasks, and only the finished texts are strung together.
+    decades = reigns.groupBy("era", "house", F.expr("year(began) DIV 10")).agg(
+        F.count("*").alias("monarchs"),
+        F.min("began").alias("began"),
+        F.max("ended").alias("ended"),
+        F.expr("listagg(name, ',') WITHIN GROUP (ORDER BY began, name) AS names"),
     )
-    # Repeated monarchs reach their house as one row with a count.
-    reigns = reigns.agg(F.count("*").alias("copies"), F.max(date_at("monarch", "End of Reign")).alias("end"))
-    in_order = "sort_array(collect_list(IF(name IS NULL, NULL, struct(start IS NULL AS undated, start, name, copies))))"
-    names = f"transform({in_order}, reign -> repeat(reign.name || ',', int(reign.copies) - 1) || reign.name)"
-    return reigns.groupBy("era", "house").agg(
-        F.sum("copies").alias("monarchs"),
-        F.min("start").alias("first_reign_start"),
-        F.max("end").alias("last_reign_end"),
-        F.expr(f"IF(count(name) > 0, array_join({names}, ','), NULL) AS succession"),
+    return decades.groupBy("era", "house").agg(
+        F.sum("monarchs").alias("monarchs"),
+        F.min("began").alias("first_reign_start"),
+        F.max("ended").alias("last_reign_end"),
+        F.expr("listagg(names, ',') WITHIN GROUP (ORDER BY began NULLS LAST) AS succession"),
     )
 
 

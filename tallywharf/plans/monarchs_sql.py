@@ -77,7 +77,8 @@ MONARCH_NAMES_AS_ROWS = f"""
                if(json_type(given) = 'ARRAY', json_extract(given, '$[*]'), [given]) AS items
         FROM monarchs, (VALUES ('nickname', '$.Nickname'), ('consort', '$."Consort/Queen Consort"')) kinds(kind, path))
     SELECT * EXCLUDE (item), item ->> '$' AS value
-    FROM (SELECT * EXCLUDE (given, items), generate_subscripts(items, 1) - 1 AS name_index, unnest(items) AS item FROM lists)
+    FROM (SELECT * EXCLUDE (given, items), generate_subscripts(items, 1) - 1 AS name_index, unnest(items) AS item
+          FROM lists)
     WHERE json_type(item) = 'VARCHAR'
 """
 

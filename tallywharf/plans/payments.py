@@ -17,10 +17,11 @@ from tallywharf.sources.warehouse import SCHEMAS, read_table
 
 
 class WeeklyReport(NamedTuple):
-    """The totals in the chosen range, and the first and last week of all the data."""
+    """The totals in the chosen range, and the first and last week of all the data, which are the default range."""
 
     totals: DataFrame
-    default_range: DataFrame
+    first_week: date | None
+    last_week: date | None
 
 
 def load_weekly_report(
@@ -29,7 +30,8 @@ def load_weekly_report(
     """Load clean CSV exports into the typed table ``target`` and total them by week, by default over all weeks."""
     payments = create_table_as(read_exports(target.spark, paths, SCHEMAS["payments"], multi_line), target)
     totals = weekly_totals(payments, "payment_date", "amount_spent", low, high)
-    return WeeklyReport(totals.orderBy("payment_date"), week_range(payments, "payment_date"))
+    first_week, last_week = week_range(payments, "payment_date").first()
+    return WeeklyReport(totals.orderBy("payment_date"), first_week, last_week)
 
 
 def load_text_date_totals(feed: CsvFeed, target: Table) -> DataFrame:

@@ -18,7 +18,8 @@ FORECAST_WEEKLY_TOTALS = f"""
         SELECT card_type, last_monday, regr_slope(total, week) AS weekly_trend, regr_intercept(total, week) AS latest,
                count(*) AS training_weeks
         FROM timed GROUP BY ALL HAVING training_weeks > 1)
-    SELECT card_type, last_monday + 7 * ahead::INTEGER AS payment_date, latest + weekly_trend * ahead AS forecast_amount,
+    SELECT card_type, last_monday + 7 * ahead::INTEGER AS payment_date,
+           latest + weekly_trend * ahead AS forecast_amount,
            weekly_trend, training_weeks
     FROM fitted, range(1, 5) weeks(ahead)
 """

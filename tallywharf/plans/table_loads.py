@@ -38,9 +38,15 @@ def copy_by_name(paths: Sequence[str], target: Table, label: str | None = None)
     return target.read()
 
 
-def update_table(table: Table, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
-    """Update a stored table in one step: readers, and a restart, find either all the old rows or all the new."""
-    return create_table_as(update_where(table.read(), condition, assignments), table)
+def update_table(
+    table: Table, condition: Column, assignments: Mapping[str, Column], initial: DataFrame | None = None
+) -> DataFrame:
+    """Update a stored table in one step: readers, and a restart, find either all the old rows or all the new.
+
+    A table that has never been written starts from the rows ``initial``.
+    """
+    rows = table.read() if initial is None or table.exists() else initial
+    return create_table_as(update_where(rows, condition, assignments), table)
 
 
 def create_and_insert(rows: DataFrame, table_name: str, columns: str, location: str, refused: Table) -> DataFrame:
@@ -56,10 +62,10 @@ def create_and_insert(rows: DataFrame, table_name: str, columns: str, location:
 
 def scan_parquet_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chosen fields of the staff extract, straight from its files, with the employee's id as a text code."""
-    fields = (
-        "id bigint, employee_id string, first_name string, last_name string, email string, dept string, job_title string"
-    )
-    return scan_fields(spark, table_path(data_dir, "employees"), fields).withColumnRenamed("employee_id", "employee_code")
+    texts = ("employee_id", "first_name", "last_name", "email", "dept", "job_title")
+    fields = ", ".join(["id bigint", *(f"{name} string" for name in texts)])
+    employees = scan_fields(spark, table_path(data_dir, "employees"), fields)
+    return employees.withColumnRenamed("employee_id", "employee_code")
 
 
 def infer_parquet_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,15 +76,20 @@ def infer_parquet_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_with_length_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A contact table with 50-character text columns, filled with the employees who fit."""
-    offered = read_table(spark, data_dir, "employees").select("employee_id", "first_name", "last_name", "email", "job_title")
+    employees = read_table(spark, data_dir, "employees")
+    offered = employees.select("employee_id", "first_name", "last_name", "email", "job_title")
     name, location = f"contacts_{uuid.uuid4().hex}", scratch_path(spark, "contacts")
-    return create_and_insert(offered, name, CONTACT_COLUMNS, location, Table.temporary(spark, "refused_contacts"))
+    try:
+        return create_and_insert(offered, name, CONTACT_COLUMNS, location, Table.temporary(spark, "refused_contacts"))
+    finally:
+        # The files last as long as the application, and the catalog entry must not outlive them.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def bulk_update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored staff table after all of Dispatch has moved to Marketing."""
-    moved = update_where(read_table(spark, data_dir, "employees"), F.col("dept") == "Dispatch", {"dept": F.lit("Marketing")})
-    return create_table_as(moved, Table.temporary(spark, "employees"))
+    table, extract = Table.temporary(spark, "employees"), read_table(spark, data_dir, "employees")
+    return update_table(table, F.col("dept") == "Dispatch", {"dept": F.lit("Marketing")}, initial=extract)
 
 
 def nest_employees_by_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywharf.operators.masking import CLEARANCE_TAG
-from tallywharf.operators.tags import current_tags, invalid_assignments, lookup_tag, tags_named
+from tallywharf.operators.tags import current_tags, invalid_assignments, lookup_tag, tag_periods, tags_named
 from tallywharf.sources.table import Table, create_table_as
 from tallywharf.sources.warehouse import read_table
 
@@ -30,6 +30,11 @@ def current_tag_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return create_table_as(catalog_tags(spark, data_dir), Table.temporary(spark, "tag_references"))
 
 
+def tag_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that a tag has had and for how long, which shows when an object went unprotected."""
+    return tag_periods(read_table(spark, data_dir, "tag_assignments"))
+
+
 def invalid_tag_values(
     spark: SparkSession, data_dir: str, allowed: Mapping[str, Sequence[str]] = ALLOWED_VALUES
 ) -> DataFrame:

@@ -15,7 +15,16 @@ TAGS = """
         WHERE domain = 'ROLE' AND tag_name = 'role_clearance_tag')
 """
 
-CURRENT_TAG_REFERENCES = f"WITH {TAGS} SELECT domain, object_id, column_name, tag_name, tag_value, assigned_at FROM tags"
+CURRENT_TAG_REFERENCES = f"""
+    WITH {TAGS} SELECT domain, object_id, column_name, tag_name, tag_value, assigned_at FROM tags
+"""
+
+TAG_VALUE_HISTORY = """
+    SELECT assignment_id, domain, object_id, column_name, tag_name, tag_value, assigned_at AS valid_from,
+           lead(assigned_at) OVER (
+               PARTITION BY domain, object_id, column_name, tag_name ORDER BY assigned_at, assignment_id) AS valid_to
+    FROM tag_assignments QUALIFY op = 'SET'
+"""
 
 INVALID_TAG_VALUES = f"""
     WITH {TAGS}

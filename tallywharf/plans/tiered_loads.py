@@ -91,7 +91,8 @@ class TieredLoad:
 
 def load_statements(queries: DataFrame, pattern: str = LOAD_STATEMENT) -> DataFrame:
     """The statements whose whole text matches ``pattern``, with the ``filename`` that its first group captures."""
-    return queries.withColumn("filename", F.regexp_extract("query_text", rf"\A(?:{pattern})\z", 1)).where("filename <> ''")
+    filename = F.regexp_extract("query_text", rf"\A(?:{pattern})\z", 1)
+    return queries.withColumn("filename", filename).where("filename <> ''")
 
 
 def check_load_warehouses(files: DataFrame, loads: DataFrame, threshold: int = SIZE_THRESHOLD) -> DataFrame:

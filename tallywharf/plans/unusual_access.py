@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywharf.operators.access_log import table_reads
-from tallywharf.operators.skew import lookup
 from tallywharf.operators.ordering import number_rows
+from tallywharf.operators.skew import lookup
 from tallywharf.operators.tags import tables_with_value
 from tallywharf.plans.audit import audit_logs
 from tallywharf.plans.tagging import TOP_SECRET, catalog_tags
@@ -22,9 +22,8 @@ def score_reads(access: DataFrame, queries: DataFrame, watched: DataFrame) -> Da
     day. ``table_surprise`` and ``hour_surprise`` are minus the binary logarithm of those shares, and ``score`` is their
     sum: one more point means half as likely. Queries without a user name are treated as one user's.
     """
-    reads = table_reads(access).join(queries, "query_id")
-    reads = reads.selectExpr("query_id", "object_id", "user_name", "role_name", "start_time", "hour(start_time) AS hour")
-    reads = materialize(reads.distinct(), "reads")
+    readers = queries.selectExpr("query_id", "user_name", "role_name", "start_time", "hour(start_time) AS hour")
+    reads = materialize(table_reads(access).join(readers, "query_id").distinct(), "reads")
     scored = lookup(reads, watched.select("object_id"), ["object_id"], "left_semi")
     tallies = {
         "user_reads": ["user_name"],
@@ -38,7 +37,8 @@ def score_reads(access: DataFrame, queries: DataFrame, watched: DataFrame) -> Da
 
     all_reads = reads.count()
     for habit in ("table", "hour"):
-        share = f"(user_{habit}_reads - 1 + {PRIOR_READS} * {habit}_reads / {all_reads}) / (user_reads - 1 + {PRIOR_READS})"
+        prior = f"{PRIOR_READS} * {habit}_reads / {all_reads}"
+        share = f"(user_{habit}_reads - 1 + {prior}) / (user_reads - 1 + {PRIOR_READS})"
         scored = scored.withColumn(f"{habit}_surprise", F.expr(f"-log2({share})"))
     scored = scored.drop("hour", "table_reads", "hour_reads").selectExpr("*", "table_surprise + hour_surprise AS score")
     return number_rows(scored, [F.desc("score"), "query_id", "object_id"], "rank")

@@ -61,7 +61,8 @@ def parse_records(records: DataFrame, schema: str, csv: CsvFormat) -> DataFrame:
     bound = list(zip(_field_names(len(columns)), columns, strict=True))
     row = F.struct(*(parse_strictly(F.col(field), column.dataType).alias(column.name) for field, column in bound))
     faults = ", ".join(
-        f"IF({field} IS NOT NULL AND row.{identifier(column.name)} IS NULL, array({string_literal(column.name)}), array())"
+        f"IF({field} IS NOT NULL AND row.{identifier(column.name)} IS NULL, "
+        f"array({string_literal(column.name)}), array())"
         for field, column in bound
     )
     typed = _with_fields(records, len(columns), csv).select("*", once(row=row))
@@ -105,8 +106,10 @@ def _with_fields(records: DataFrame, width: int, csv: CsvFormat) -> DataFrame:
     if csv.quoted:
         options = {"sep": csv.delimiter, "quote": '"', "escape": '"', "columnNameOfCorruptRecord": "misfit"}
         parts = F.from_csv("record", ", ".join(f"{name} string" for name in [*names, "misfit"]), options)
-        fields = [*(f"parts.{name}" for name in names), "parts.misfit IS NULL AS fits"]
+        fields = [f"parts.{name}" for name in names]
+        fits = "parts.misfit IS NULL"
     else:
         parts = F.split("record", re.escape(csv.delimiter), width + 1)
-        fields = [*(f"nullif(get(parts, {at}), '') AS {name}" for at, name in enumerate(names)), f"size(parts) = {width} AS fits"]
-    return records.select("*", once(parts=parts)).selectExpr(*records.columns, *fields)
+        fields = [f"nullif(get(parts, {index}), '') AS {name}" for index, name in enumerate(names)]
+        fits = f"size(parts) = {width}"
+    return records.select("*", once(parts=parts)).selectExpr(*records.columns, *fields, f"{fits} AS fits")

@@ -82,5 +82,5 @@ def _children(root: str, folder: str, recursive: bool) -> Iterator[dict]:
         return
     for info in store.get_file_info(arrow_fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive)):
         name = info.path[len(base) + 1 :]
-        if (info.is_file or not recursive) and not re.search(r"(^|/)[_.]", name):
+        if (info.is_file or not recursive) and not re.search(r"(^|/)[_.]|\._COPYING_$", name):
             yield {"root": root, "name": name, "size": info.size if info.is_file else None}

@@ -53,8 +53,8 @@ class Stage:
         ``size``, and the byte offset of the ``split`` that held them.
         """
         lines = r"filter(split(content, '\r?\n'), line -> trim(line) <> '')"
-        small = self._small_files(streaming).selectExpr("filename", "size", "0L AS split", f"posexplode({lines}) AS (at, record)")
-        small = small.where(f"at >= {int(header)}").drop("at")
+        small = self._small_files(streaming).selectExpr("filename", "size", f"posexplode({lines}) AS (index, record)")
+        small = small.where(f"index >= {int(header)}").selectExpr("filename", "size", "0L AS split", "record")
         return small.union(self.records_by_line(header, streaming).where(~self._is_small()))
 
     def records_by_line(self, header: bool = False, streaming: bool = False) -> DataFrame:

@@ -36,6 +36,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._finished: set[Write] = set()
         self._schemas: dict[str, StructType] = {}
 
     @classmethod
@@ -49,9 +50,13 @@ class Table:
 
     def writes(self) -> list[Write]:
         """The finished writes, oldest first."""
-        folders = (marker.split("/")[-2] for marker in filesystem.glob(self.spark, self.path, "[0-9]*/_SUCCESS"))
-        names = filter(None, map(_FOLDER_NAME.fullmatch, folders))
-        return sorted(Write(int(name["number"]), name["mode"], name["label"], name[0]) for name in names)
+        unsettled = [write for write in self._started() if write not in self._finished]
+        if unsettled:
+            # A long-running stream thus looks into its new folders only.
+            folders = "{" + ",".join(write.folder for write in unsettled) + "}" if self._finished else "[0-9]*"
+            done = {path.split("/")[-2] for path in filesystem.glob(self.spark, self.path, f"{folders}/_SUCCESS")}
+            self._finished.update(write for write in unsettled if write.folder in done)
+        return sorted(self._finished)
 
     def live_writes(self, as_of: str | None = None) -> list[Write]:
         """The writes that make up the table now, or just after the write labelled ``as_of``."""
@@ -98,9 +103,13 @@ class Table:
             raise ValueError(f"{self.path} has the columns {columns}, not {rows.dtypes}")
         self._write(rows, "append", label)
 
+    def _started(self) -> list[Write]:
+        folders = (path.split("/")[-1] for path in filesystem.glob(self.spark, self.path, "[0-9]*"))
+        names = filter(None, map(_FOLDER_NAME.fullmatch, folders))
+        return [Write(int(name["number"]), name["mode"], name["label"], name[0]) for name in names]
+
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> None:
-        started = (path.split("/")[-1] for path in filesystem.glob(self.spark, self.path, "[0-9]*"))
-        number = 1 + max((int(name["number"]) for name in map(_FOLDER_NAME.fullmatch, started) if name), default=0)
+        number = 1 + max((write.number for write in self._started()), default=0)
         folder = f"{number:06d}-{mode}" if label is None else f"{number:06d}-{mode}-{label}"
         if not _FOLDER_NAME.fullmatch(folder):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")

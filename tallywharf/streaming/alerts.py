@@ -27,7 +27,7 @@ def raise_alerts(
     journal = target.companion("journal")
     watched = materialize(watched.select("object_id").distinct(), "watched")
     reads = lookup(table_reads(access), watched, ["object_id"], "left_semi")
-    logs = reads.unionByName(queries.select("query_id", "role_name", "user_name", "start_time"), allowMissingColumns=True)
+    readers = queries.select("query_id", "role_name", "user_name", "start_time")
 
     def match(batch: DataFrame, label: str) -> None:
         journal.append(batch, label)
@@ -38,7 +38,7 @@ def raise_alerts(
         else:
             target.append(_alerts(new), label)
 
-    follow(logs, target, match, interval)
+    follow(reads.unionByName(readers, allowMissingColumns=True), target, match, interval)
     return target.read()
 
 

@@ -3,5 +3,6 @@
 from tallywharf.plans.audit_sql import READS
 
 SECRET_READS = f"""
-    WITH {READS} SELECT query_id, object_id, role_name, user_name, start_time FROM reads SEMI JOIN secrets USING (object_id)
+    WITH {READS}
+    SELECT query_id, object_id, role_name, user_name, start_time FROM reads SEMI JOIN secrets USING (object_id)
 """

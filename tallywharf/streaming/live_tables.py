@@ -51,18 +51,17 @@ def keep_replica(
     """
     replica, journal = KeyedTable(target, [log.key], compact_after), target.companion("journal")
     if not target.exists():
-        replica.replace(log.original, "original")
-    original = replica.read(as_of="original")
+        replica.replace(log.original)
 
     def merge(batch: DataFrame, label: str) -> None:
-        journal.append(ChangeLog(original, batch, log.key).latest_statements(), label)
+        journal.append(ChangeLog(log.original, batch, log.key).latest_statements(), label)
         touched = journal.read_write(label).select(log.key).distinct()
-        rows, statements = (lookup(side, touched, [log.key], "left_semi") for side in (original, journal.read()))
+        rows, statements = (lookup(side, touched, [log.key], "left_semi") for side in (log.original, journal.read()))
         current = ChangeLog(rows, statements, log.key).rows_at().withColumn("is_gone", F.lit(False))
         emptied = touched.withColumn("is_gone", F.lit(True))
         replica.upsert(current.unionByName(emptied, allowMissingColumns=True), label, deleted="is_gone")
         if len(journal.live_writes()) > compact_after:
-            journal.replace(ChangeLog(original, journal.read(), log.key).latest_statements())
+            journal.replace(ChangeLog(log.original, journal.read(), log.key).latest_statements())
 
     follow(log.statements, target, merge, interval)
     return replica.read()

@@ -76,17 +76,17 @@ class KeyedTable:
         self.keys = keys
         self.compact_after = compact_after
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The current rows, or those just after the write labelled ``as_of``."""
-        rows = self.table.read(as_of)
-        if len(self.table.live_writes(as_of)) > 1:
+    def read(self) -> DataFrame:
+        """The current rows."""
+        rows = self.table.read()
+        if len(self.table.live_writes()) > 1:
             newest = rows.where("_version > 0").groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
             rows = lookup(rows, newest, self.keys, "left").where("_version = zeroifnull(_newest)")
         return rows.where("NOT _deleted").drop("_version", "_deleted", "_newest")
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Create or replace the table with ``rows``."""
-        self.table.replace(rows.selectExpr("*", "false AS _deleted", "0 AS _version"), label)
+        self.table.replace(rows.selectExpr("*", "false AS _deleted", "0 AS _version"))
 
     def upsert(self, rows: DataFrame, label: str, deleted: str | None = None) -> None:
         """Make ``rows`` the only rows of their keys. A row whose column ``deleted`` is true just empties its key."""

@@ -23,7 +23,7 @@ class Statement(NamedTuple):
 
 
 def random_case(seed: int) -> tuple[list[tuple], list[Statement]]:
-    """Rows with repeated and null ids, and a shuffled log with a hot id, ties, repeats and statements without effect."""
+    """Rows with repeated and null ids, and a shuffled log with a hot id, ties, repeats and idle statements."""
     rng = random.Random(seed)
     ids, values = [1, 1, 1, 1, 2, 3, 4, 5, 6, 7, None], ["a", "b", "", None]
     rows = [(rng.choice(ids), *rng.choices(values, k=3)) for _ in range(12)]

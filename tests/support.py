@@ -68,7 +68,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, approximate:
     assert result.columns == columns
     if approximate:
         for row, wanted in zip(sorted(map(tuple, result.collect())), sorted(expected), strict=True):
-            assert row == tuple(pytest.approx(value, rel=1e-8) if isinstance(value, float) else value for value in wanted)
+            assert row == tuple(
+                pytest.approx(value, rel=1e-8) if isinstance(value, float) else value for value in wanted
+            )
     else:
         got, wanted = bag(result), bag(expected)
         assert (list(got - wanted)[:5], list(wanted - got)[:5]) == ([], [])

@@ -22,7 +22,8 @@ HOUR, TICK = timedelta(hours=1), timedelta(microseconds=1)
 def access_log(spark, reads):
     """The access log for (query, tables read) pairs."""
     rows = [
-        (query, CLOCK, tables and [table and (table, table.upper(), None) for table in tables], None) for query, tables in reads
+        (query, CLOCK, tables and [table and (table, table.upper(), None) for table in tables], None)
+        for query, tables in reads
     ]
     return frame(spark, rows, SCHEMAS["access_history"])
 
@@ -43,11 +44,23 @@ def tag_log(spark, changes):
 
 
 def test_recent_reads_of_tagged_tables_newest_first(spark):
-    classes = [("TABLE", "vault", "secret"), ("TABLE", "plans", "secret"), ("TABLE", "menu", "open"), ("SCHEMA", "menu", "secret")]
+    classes = [
+        ("TABLE", "vault", "secret"),
+        ("TABLE", "plans", "secret"),
+        ("TABLE", "menu", "open"),
+        ("SCHEMA", "menu", "secret"),
+    ]
     tags = current_tags(tag_log(spark, [(CLOCK, *entry) for entry in classes]))
     access = access_log(
         spark,
-        [("q1", ["vault", None, "vault"]), ("q2", ["menu"]), ("q3", ["plans"]), ("old", ["vault"]), ("unknown", ["vault"]), ("q4", None)],
+        [
+            ("q1", ["vault", None, "vault"]),
+            ("q2", ["menu"]),
+            ("q3", ["plans"]),
+            ("old", ["vault"]),
+            ("unknown", ["vault"]),
+            ("q4", None),
+        ],
     )
     starts = {"q1": CLOCK - 4 * HOUR + TICK, "q2": CLOCK, "q3": CLOCK + HOUR, "q4": CLOCK, "old": CLOCK - 4 * HOUR}
     queries = query_log(spark, [(query, f"user{query[-1]}", start) for query, start in starts.items()])
@@ -72,7 +85,9 @@ def test_tag_counts_from_the_moment_it_is_set_until_it_is_replaced(spark):
 
 
 def test_delays_are_rounded_down_and_ignore_time_zones(spark):
-    starts = {"limit": CLOCK - 3 * HOUR, "overdue": CLOCK - 3 * HOUR - TICK, "early": CLOCK + TICK, "lost": CLOCK + HOUR}
+    starts = {
+        "limit": CLOCK - 3 * HOUR, "overdue": CLOCK - 3 * HOUR - TICK, "early": CLOCK + TICK, "lost": CLOCK + HOUR
+    }
     access = access_log(spark, [(query, []) for query in ("limit", "overdue", "overdue", "early", "unknown")])
     delays = audit.log_delays(access, query_log(spark, [(query, None, start) for query, start in starts.items()]))
     assert bag(delays) == bag(
@@ -95,7 +110,9 @@ def test_flat_log_keeps_positions_past_null_objects(spark):
 def test_reader_estimates_are_close_to_the_exact_counts(spark):
     data_dir = sample_dir("sf0.1")
     estimates = sorted(audit.approx_distinct_readers(spark, data_dir).collect())
-    for estimate, (table, users, last_read) in zip(estimates, sorted(run_sql(EXACT_DISTINCT_READERS, data_dir)[1]), strict=True):
+    for estimate, (table, users, last_read) in zip(
+        estimates, sorted(run_sql(EXACT_DISTINCT_READERS, data_dir)[1]), strict=True
+    ):
         assert tuple(estimate) == (table, pytest.approx(users, rel=0.05, abs=2), last_read)
 
 
@@ -103,13 +120,17 @@ def test_planted_intrusions_rank_first_and_scores_equal_brute_force(spark):
     rng = random.Random(2)
     habits = {"day": ("ledger", 9), "night": ("vault", 1), None: ("menu", 12)}
     reads = [
-        (user, rng.choice([table, "menu"]), hour + rng.randrange(3)) for user, (table, hour) in habits.items() for _ in range(80)
+        (user, rng.choice([table, "menu"]), hour + rng.randrange(3))
+        for user, (table, hour) in habits.items()
+        for _ in range(80)
     ]
     planted = [("day", "vault", 23), ("night", "ledger", 1), ("day", "ledger", 2)]
     reads += planted
     scored = score_reads(
         access_log(spark, [(f"q{number}", [table, table]) for number, (_, table, _) in enumerate(reads)] * 2),
-        query_log(spark, [(f"q{number}", user, CLOCK.replace(hour=hour)) for number, (user, _, hour) in enumerate(reads)]),
+        query_log(
+            spark, [(f"q{number}", user, CLOCK.replace(hour=hour)) for number, (user, _, hour) in enumerate(reads)]
+        ),
         frame(spark, [("vault",), ("ledger",), ("vault",)], "object_id string"),
     )
     ranked = scored.orderBy("rank").collect()

@@ -143,7 +143,9 @@ def test_bookmark_survives_as_a_label(bookmark):
 def test_snapshot_feed_counts_copies(spark):
     old = [(1, "a", "x"), (2, "a", "x"), (2, "a", "x"), (2, "a", "x"), (3, None, "x"), (None, "a", "x")]
     new = [(1, "a", "y"), (2, "a", "x"), (3, "b", "x"), (None, "b", "x")]
-    feed = snapshot_feed(*(frame(spark, rows, "id int, dept string, email string") for rows in (old, new)), "id", ["dept"])
+    feed = snapshot_feed(
+        *(frame(spark, rows, "id int, dept string, email string") for rows in (old, new)), "id", ["dept"]
+    )
     assert bag(feed) == bag(
         [
             (2, "a", "DELETE", False),

@@ -16,14 +16,21 @@ def stage(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("command", "shown"),
-    [(["list"], "mixed.csv"), (["preview", "--header"], "three;c"), (["profile"], "line_count"), (["validate", *CSV], "three;c")],
+    [
+        (["list"], "mixed.csv"),
+        (["preview", "--header"], "three;c"),
+        (["profile"], "line_count"),
+        (["validate", *CSV], "three;c"),
+    ],
 )
 def test_reports_are_printed(stage, capsys, command, shown):
     main([*command, stage])
     assert shown in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("command", "ids"), [("ingest", [1]), ("append", [1, 2]), ("load-by-tier", [1]), ("follow", [1])])
+@pytest.mark.parametrize(
+    ("command", "ids"), [("ingest", [1]), ("append", [1, 2]), ("load-by-tier", [1]), ("follow", [1])]
+)
 def test_csv_loads_fill_their_target(stage, new_table, command, ids):
     target = new_table()
     main([command, stage, *CSV, "--target", target.path])

@@ -23,7 +23,9 @@ def transaction_file(size: int) -> str:
 
 
 def test_file_with_an_error_is_held_back_whole(spark, tmp_path, new_table):
-    files = {"dumps/1.csv": ' a "b \n#c\nNULL\nNULL', "dumps/2.csv": "ok\n\nnot,ok\n", "dumps/3.txt": "x", "dumps/4.csv": ""}
+    files = {
+        "dumps/1.csv": ' a "b \n#c\nNULL\nNULL', "dumps/2.csv": "ok\n\nnot,ok\n", "dumps/3.txt": "x", "dumps/4.csv": ""
+    }
     feed, target = landing.dumps(spark, write_files(tmp_path, files)), new_table()
     csv_loads.ingest_files(feed, target)
     again = csv_loads.ingest_files(feed, target)
@@ -51,7 +53,9 @@ RECORD_ERRORS = {
 
 @pytest.fixture
 def mixed_feed(spark, tmp_path):
-    return landing.transactions(spark, write_files(tmp_path, {"transactions/a": "\r\n\r\n".join(["", "h", *RECORD_ERRORS])}))
+    return landing.transactions(
+        spark, write_files(tmp_path, {"transactions/a": "\r\n\r\n".join(["", "h", *RECORD_ERRORS])})
+    )
 
 
 def test_validation_names_each_error_and_its_place(mixed_feed):
@@ -79,7 +83,9 @@ def test_quoted_uploads_are_bound_by_position(spark, tmp_path, new_table):
         '#4,5" nail," ",NULL,1500-01-02,extra': (None, '5" nail', " ", "NULL", date(1500, 1, 2)),
     }
     name = "uploads/week3_data.csv"
-    feed = landing.uploads(spark, write_files(tmp_path, {name: "\r\n".join(["h", *records]), "uploads/other.csv": "h\n1"}))
+    feed = landing.uploads(
+        spark, write_files(tmp_path, {name: "\r\n".join(["h", *records]), "uploads/other.csv": "h\n1"})
+    )
     assert bag(csv_loads.consolidate_files(feed, new_table())) == bag((name, *row) for row in records.values())
 
 

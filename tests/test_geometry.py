@@ -5,11 +5,10 @@ import random
 
 import pytest
 
-from tallywharf.functions.wkt import to_linestring
 from tallywharf.operators.box_join import overlap_join
 from tallywharf.operators.overlap_shares import overlap_shares
 from tallywharf.operators.pieces import subdivide
-from tallywharf.operators.rings import check_rings, lines
+from tallywharf.operators.rings import check_rings, line_texts, lines
 from tallywharf.operators.spatial_join import intersecting_rings, neighbouring_names
 from tallywharf.plans.boundaries import connected_groups, count_overlaps, parse_lines, store_polygons
 from tallywharf.scratch import materialize
@@ -44,7 +43,9 @@ def random_shapes(seed, count, radii):
     rng = random.Random(seed)
 
     def ring():
-        made = planar.random_ring(rng, rng.uniform(-25, 25), rng.uniform(-10, 50), rng.choice(radii), rng.randrange(3, 40))
+        made = planar.random_ring(
+            rng, rng.uniform(-25, 25), rng.uniform(-10, 50), rng.choice(radii), rng.randrange(3, 40)
+        )
         # A shuffled ring crosses itself.
         return rng.sample(made, len(made)) if rng.random() < 0.1 else made
 
@@ -52,8 +53,14 @@ def random_shapes(seed, count, radii):
 
 
 ODD_RINGS = [
-    *(("l", "open", 0, number, lon, lat) for number, lon, lat in [(7, 0.0, 1.0), (1, 0.0, 0.0), (1, -0.0, 0.0), (7, -1.0, 5.0)]),
-    *(("l", "closed", 0, number, lon, lat) for number, (lon, lat) in enumerate([(10, 10), (20, 10), (15, 20), (10, 10)])),
+    *(
+        ("l", "open", 0, number, lon, lat)
+        for number, lon, lat in [(7, 0.0, 1.0), (1, 0.0, 0.0), (1, -0.0, 0.0), (7, -1.0, 5.0)]
+    ),
+    *(
+        ("l", "closed", 0, number, lon, lat)
+        for number, (lon, lat) in enumerate([(10, 10), (20, 10), (15, 20), (10, 10)])
+    ),
     *(("l", "short", 0, number, lon, 0.0) for number, lon in enumerate([1.0, 2.0, 1.0, None])),
     ("l", "unusable", 0, None, 1.0, 1.0),
     ("l", None, 0, 0, 1.0, 1.0),
@@ -80,19 +87,36 @@ def test_open_rings_are_closed_and_short_ones_reported(spark, new_table):
 
 def test_line_text_has_six_plain_decimals_or_reads_back_exactly(spark):
     ring = [(-0.5, 10.0), (1e-4, -4e-7), (0.0078125, -0.0078125), (-180.0, 1 / 3)]
-    line = lines(points_of(spark, {"a": [ring]}))
-    assert line.select(to_linestring("vertices")).first()[0] == (
+    points = points_of(spark, {"a": [ring]})
+    assert line_texts(points).first().wkt == (
         "LINESTRING(-0.500000 10.000000,0.000100 0.000000,0.007813 -0.007813,-180.000000 0.333333)"
     )
-    assert bag(parse_lines(line.select(to_linestring("vertices", None).alias("wkt")), "wkt")) == bag([(True, False, ring)])
+    assert bag(parse_lines(line_texts(points, None).select("wkt"), "wkt")) == bag([(True, False, ring)])
+
+
+def test_long_ring_is_put_together_from_its_sections_in_order(spark):
+    ring = planar.random_ring(random.Random(9), 0, 0, 1, corners=6000)
+    points = points_of(spark, {"a": [ring]})
+    assert bag(lines(points).select("vertices")) == bag([(ring,)])
+    assert bag(parse_lines(line_texts(points, None), "wkt").select("vertices")) == bag([(ring,)])
 
 
 def test_malformed_line_text_is_flagged(spark):
     # These broken texts are made up for the test.
-    bad = [None, "", "LINESTRING(1 2)", "LINESTRING(1 2,3)", "LINESTRING(1 2,3 4,)", "POINT(1 2,3 4)", "LINESTRING(1 2,3 91)"]
+    bad = [
+        None,
+        "",
+        "LINESTRING(1 2)",
+        "LINESTRING(1 2,3)",
+        "LINESTRING(1 2,3 4,)",
+        "POINT(1 2,3 4)",
+        "LINESTRING(1 2,3 91)",
+    ]
     good = " linestring ( 1 2,  -.5e1 4, 1.0 +2 ) "
     parsed = parse_lines(frame(spark, [(text, text) for text in [good, *bad]], "id string, wkt string"), "wkt")
-    assert bag(parsed) == bag([(good, True, True, [(1, 2), (-5, 4), (1, 2)]), *((text, False, None, None) for text in bad)])
+    assert bag(parsed) == bag(
+        [(good, True, True, [(1, 2), (-5, 4), (1, 2)]), *((text, False, None, None) for text in bad)]
+    )
 
 
 @pytest.mark.parametrize("square_cells", [True, False])
@@ -149,7 +173,9 @@ def test_spatial_join_equals_brute_force(spark, options):
         if planar.intersects(ring, other)
     ]
     assert len(expected) > 300
-    assert bag(intersecting_rings(pieces_of(spark, left, **options), pieces_of(spark, right, **options))) == bag(expected)
+    assert bag(
+        intersecting_rings(pieces_of(spark, left, **options), pieces_of(spark, right, **options))
+    ) == bag(expected)
 
 
 def test_neighbours_equal_brute_force(spark):
@@ -200,7 +226,12 @@ def test_shares_are_within_tolerance_of_dense_sampling(spark):
 
 
 def test_groups_follow_chains_of_shared_points(spark):
-    shapes = {"c": [box(0, 0, 1, 1)], "b": [box(1, 1, 2, 2), box(8, 8, 9, 9)], "d": [box(9, 9, 10, 10)], "a": [box(0.5, 0, 3, 3)]}
+    shapes = {
+        "c": [box(0, 0, 1, 1)],
+        "b": [box(1, 1, 2, 2), box(8, 8, 9, 9)],
+        "d": [box(9, 9, 10, 10)],
+        "a": [box(0.5, 0, 3, 3)],
+    }
     assert bag(connected_groups(points_of(spark, shapes))) == bag([("a", "a", 1), *((name, "b", 3) for name in "bcd")])
 
 
@@ -209,8 +240,14 @@ def test_overlap_counts_from_csv_fall_and_count_each_constituency_once(spark, tm
         rows = (f"{name},{at},{lon},{lat},{part}" for name, part, ring in shapes for at, (lon, lat) in enumerate(ring))
         return "\n".join(["header", *rows])
 
-    regions = [("East,Region", 0, box(5, 0, 9, 4)), ('"West, ""Far""",Nation', 0, box(0, 0, 4, 4)), ("None,", 0, box(0, 8, 1, 9))]
-    areas = [("both", 0, box(3, 1, 6, 2)), ("isles", 0, box(1, 1, 2, 2)), ("isles", 1, box(1, 3, 2, 5)), ("dot", 0, [(1, 1)])]
+    regions = [
+        ("East,Region", 0, box(5, 0, 9, 4)),
+        ('"West, ""Far""",Nation', 0, box(0, 0, 4, 4)),
+        ("None,", 0, box(0, 8, 1, 9)),
+    ]
+    areas = [
+        ("both", 0, box(3, 1, 6, 2)), ("isles", 0, box(1, 1, 2, 2)), ("isles", 1, box(1, 3, 2, 5)), ("dot", 0, [(1, 1)])
+    ]
     write_files(tmp_path, {"regions.csv": csv(regions), "areas.csv": csv(areas)})
     report = count_overlaps(spark, str(tmp_path / "regions.csv"), str(tmp_path / "areas.csv"), str(tmp_path / "out"))
     assert list(map(tuple, report.counts.collect())) == [('West, "Far"', 2), ("East", 1)]

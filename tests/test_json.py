@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallywharf.operators.flatten import nest
 from tallywharf.plans import monarchs
+from tallywharf.plans.json_loads import load_raw_documents
 from tallywharf.sources.json_files import parse_files, read_documents
 from tallywharf.sources.stage import Stage
 from tests.support import bag, frame, physical_plan, write_files
@@ -27,7 +28,10 @@ ANNE = {
 }
 BORIS = {"Name": "Boris", "Birth": "1451-04-22", "Start of Reign": "1470-01-01", "nickname": ["lower"], "Death": None}
 ERAS = [
-    {"Era": "Early", "Houses": [{"House": "Elm", "Monarchs": [ANNE, None, BORIS, BORIS]}, {"House": 5, "Monarchs": "no"}]},
+    {
+        "Era": "Early",
+        "Houses": [{"House": "Elm", "Monarchs": [ANNE, None, BORIS, BORIS]}, {"House": 5, "Monarchs": "no"}],
+    },
     {"Era": "Late", "Houses": None},
 ]
 FILES = {"a.json": json.dumps(ERAS, indent=2), "cut.json": '[{"Era": ', "empty.json": "", "none.json": " [ ] "}
@@ -43,7 +47,9 @@ def eras(spark):
 
 
 def test_only_wholly_valid_files_are_parsed(spark):
-    valid = {"[]": [], '[1, null, [2]]': [1, None, [2]], ' {"a": 1, "a": 2}\n': [{"a": 2}], "null": [None], '"x"': ["x"]}
+    valid = {
+        "[]": [], '[1, null, [2]]': [1, None, [2]], ' {"a": 1, "a": 2}\n': [{"a": 2}], "null": [None], '"x"': ["x"]
+    }
     parsed = parse_files(files_of(spark, {text: text for text in [*valid, *INVALID]}))
     texts = dict(parsed.select("file_path", F.to_json("documents")).collect())
     assert {name: text and json.loads(text) for name, text in texts.items()} == valid | dict.fromkeys(INVALID)
@@ -63,7 +69,7 @@ def test_each_file_is_parsed_once(spark, tmp_path):
 
 def test_raw_table_keeps_whole_documents_and_reports_invalid_files(spark, tmp_path, new_table):
     raw = new_table()
-    documents = monarchs.load_raw_documents(Stage(spark, write_files(tmp_path / "stage", FILES)), raw)
+    documents = load_raw_documents(Stage(spark, write_files(tmp_path / "stage", FILES)), raw)
     described = sorted(monarchs.describe_documents(documents).collect())
     assert [json.loads(row.json_data) for row in described] == ERAS
     assert [(row.doc_index, row.era, row.house_count) for row in described] == [(0, "Early", 2), (1, "Late", None)]
@@ -97,7 +103,11 @@ def test_wide_table_is_numbered_by_birth_then_place(spark, tmp_path, new_table):
 def test_childless_parents_can_be_kept(eras):
     rows = monarchs.monarch_rows(eras, keep_childless=True).select(*monarchs.PLACE[1:], "era", "house")
     assert bag(rows) == bag(
-        [*((0, 0, index, "Early", "Elm") for index in range(4)), (0, 1, None, "Early", None), (1, None, None, "Late", None)]
+        [
+            *((0, 0, index, "Early", "Elm") for index in range(4)),
+            (0, 1, None, "Early", None),
+            (1, None, None, "Late", None),
+        ]
     )
 
 
@@ -130,7 +140,9 @@ def test_key_profile_decodes_keys_and_takes_the_last_value(spark):
 
 
 def test_nesting_sorts_members_and_keeps_repeats(spark):
-    rows = frame(spark, [(None, 2, "b"), (None, None, None), (None, 2, "b"), ("x", 1, "a")], "dept string, id int, name string")
+    rows = frame(
+        spark, [(None, 2, "b"), (None, None, None), (None, 2, "b"), ("x", 1, "a")], "dept string, id int, name string"
+    )
     assert bag(nest(rows, ["dept"], ["id", "name"], "headcount", "members")) == bag(
         [(None, 3, [(None, None), (2, "b"), (2, "b")]), ("x", 1, [(1, "a")])]
     )

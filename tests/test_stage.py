@@ -29,7 +29,9 @@ def test_listing_has_empty_and_deep_files_under_their_own_names(spark, tmp_path)
 @both_readers
 def test_records_are_the_non_blank_lines_unchanged(spark, tmp_path, small_file_bytes):
     name = "a b/c+d %20.csv"
-    root = write_files(tmp_path / "stäge [1]", {name: ' \r\n\nhead\r\n#x,"y\n  \n a\rb \nhead\nNULL\r\n\\"é', "empty": ""})
+    root = write_files(
+        tmp_path / "stäge [1]", {name: ' \r\n\nhead\r\n#x,"y\n  \n a\rb \nhead\nNULL\r\n\\"é', "empty": ""}
+    )
     stage = Stage(spark, root, small_file_bytes=small_file_bytes)
     body = [(name, record) for record in ('#x,"y', " a\rb ", "head", "NULL", '\\"é')]
     assert bag(stage.records(header=True).select("filename", "record")) == bag(body)
@@ -102,7 +104,9 @@ def test_profile_counts_lines_and_files(spark, tmp_path):
 
 @pytest.mark.parametrize("inline_limit", [100, 1], ids=["inline", "joined"])
 def test_keywords_match_literally_in_the_relative_path(spark, tmp_path, inline_limit):
-    files = {"extra/q1+q2 x.csv": "h\n1\n1\n", "q1q2.csv": "h\n1", "EXTRA.csv": "h\n1", "extra.csv": "h\n", "it's": "h\n1"}
+    files = {
+        "extra/q1+q2 x.csv": "h\n1\n1\n", "q1q2.csv": "h\n1", "EXTRA.csv": "h\n1", "extra.csv": "h\n", "it's": "h\n1"
+    }
     stage = Stage(spark, write_files(tmp_path / "landing", files))
     words = ["extra", "extra", "q1+q2", "landing", "it's", "", None, "longer than any of the paths"]
     keywords = KeywordLookup(frame(spark, [(word,) for word in words], "word string"), inline_limit)
