@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+_ROUNDING = 1e-14
+
 
 class Point(NamedTuple):
     """The SQL expressions for a point's coordinates."""
@@ -65,6 +67,13 @@ class Edge(NamedTuple):
         turns = ((a, b, c), (b, c, a), (c, a, b))
         return "(" + " + ".join(f"tan(radians({p.lat})) * sin(radians({r.lon} - {q.lon}))" for p, q, r in turns) + ")"
 
+    def passes_by(self, box: Box) -> str:
+        """True only if the edge's great circle misses everything that a box ``with_bulge`` was drawn around."""
+        corners = (Point(lon, lat) for lon in (box.min_lon, box.max_lon) for lat in (box.min_lat, box.max_lat))
+        sides = ", ".join(map(self.side_of, corners))
+        is_convex = f"{box.min_lat} > -90 AND {box.max_lat} < 90"
+        return f"(least({sides}) > {_ROUNDING} OR greatest({sides}) < -{_ROUNDING}) AND {is_convex}"
+
     def sides_with(self, other: Edge) -> list[str]:
         """Four numbers without opposite signs exactly if two edges, whose boxes meet, share a point.
 

@@ -3,9 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
-_POINT = rf"\A\s*({_NUMBER})\s+({_NUMBER})\s*\z"
-_LINE = r"(?is)\A\s*LINESTRING\s*\((.*)\)\s*\z"
+_LINE = r"(?i)\A *LINESTRING *\(([-+.,e\d ]*)\) *\z"
 
 
 def format_points(vertices: str, decimals: int | None) -> Column:
@@ -26,12 +24,14 @@ def parse_linestring(text: str) -> Column:
     """The line's vertices; null unless the text is two or more points in valid degrees. Case and spacing are free."""
 
     def point(words: Column) -> Column:
-        lon, lat = (F.regexp_extract(words, _POINT, group).try_cast("double") for group in (1, 2))
-        return F.struct(lon.alias("lon"), lat.alias("lat"))
+        lon = F.substring_index(F.trim(words), " ", 1)
+        lat = F.substr(F.trim(words), F.length(lon) + 1)
+        return F.struct(lon.try_cast("double").alias("lon"), lat.try_cast("double").alias("lat"))
 
     def is_line(points: Column) -> Column:
         return (F.size(points) > 1) & F.forall(points, lambda at: (F.abs(at.lon) <= 180) & (F.abs(at.lat) <= 90))
 
-    points = F.transform(F.split(F.regexp_extract(text, _LINE, 1), ","), point)
+    listed = F.regexp_extract(F.regexp_replace(text, r"[\t\r\n]", " "), _LINE, 1)
+    points = F.transform(F.split(listed, ","), point)
     # Filtering a one-element array checks the points without parsing them a second time.
     return F.get(F.filter(F.array(points), is_line), 0)

@@ -3,10 +3,13 @@
 No single cell size suits both a nation and an islet. Here each box has, per axis, the finest level whose cells are as
 large as it is, and two boxes meet on the coarser of their levels, where each covers at most four cells (after Koudas
 and Sevcik, "Size Separation Spatial Join", SIGMOD 1997). Crowds of small boxes thus meet each other only in small
-cells, and there is no cell size to tune.
+cells, and there is no cell size to tune. Where a few large boxes meet a crowd, the cells are salted.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,31 +17,48 @@ from pyspark.sql import functions as F
 
 # In degrees: about a decimetre. Cells grow fourfold per level, so sixteen levels reach around the globe.
 _FINEST_CELL = 4.0**-10
+_MOST_SALTS = 32
 
 
 class _Levels(NamedTuple):
     lon: int
     lat: int
 
+    @property
+    def code(self) -> int:
+        return self.lon * 16 + self.lat
+
+
+class _Visit(NamedTuple):
+    """A box's part in one grid: it is ``copied`` to all the grid's salts, or else goes to one of them."""
+
+    grid: int
+    salts: int
+    copied: bool
+
+
+_Visits = dict[_Levels, list[_Visit]]
+
 
 def overlap_join(a: DataFrame, b: DataFrame, on: Sequence[str] = (), square_cells: bool = True) -> DataFrame:
     """Each pair of rows that agree in ``on`` and whose boxes share a point, once, under the aliases ``a`` and ``b``.
 
-    Both sides have ``min_lon``, ``max_lon``, ``min_lat`` and ``max_lat``. They are read twice, first to learn which of
-    the 256 pairs of levels they use. Turn off ``square_cells`` for long, thin boxes, at the price of more grids.
+    Both sides have ``min_lon``, ``max_lon``, ``min_lat`` and ``max_lat``. They are read twice, first to count their
+    boxes by the 256 pairs of levels. Turn off ``square_cells`` for long, thin boxes, at the price of more grids.
     """
-    extents = {axis: f"max_{axis} - min_{axis}" for axis in _Levels._fields}
+    extents = [f"max_{axis} - min_{axis}" for axis in _Levels._fields]
     if square_cells:
-        extents = dict.fromkeys(extents, f"greatest({', '.join(extents.values())})")
-    lon, lat = (f"int(ceil(log(4, greatest(({extent}) / {_FINEST_CELL}, 1))))" for extent in extents.values())
+        extents = [f"greatest({', '.join(extents)})"] * 2
+    lon, lat = (f"int(ceil(log(4, greatest(({extent}) / {_FINEST_CELL}, 1))))" for extent in extents)
     a, b = (side.selectExpr("*", f"{lon} * 16 + {lat} AS _levels") for side in (a, b))
 
-    used = a.selectExpr("'a'", "_levels").union(b.selectExpr("'b'", "_levels")).distinct().collect()
-    in_a, in_b = ([_Levels(*divmod(levels, 16)) for side, levels in used if side == name] for name in "ab")
-    left = _cells(a, in_a, lambda own: {_grid(own, other) for other in in_b})
-    right = _cells(b, in_b, lambda own: {_grid(other, own) for other in in_a})
+    both = a.selectExpr("'a' AS side", "_levels").union(b.selectExpr("'b'", "_levels"))
+    counts = {"a": {}, "b": {}}
+    for side, code, count in both.groupBy("side", "_levels").count().collect():
+        counts[side][_Levels(*divmod(code, 16))] = count
+    left, right = map(_cells, (a, b), _assign_grids(counts["a"], counts["b"]))
 
-    conditions = [f"a.{key} = b.{key}" for key in [*on, "_grid", "_cell_lon", "_cell_lat"]]
+    conditions = [f"a.{key} = b.{key}" for key in [*on, "_grid", "_salt", "_cell_lon", "_cell_lat"]]
     for axis in _Levels._fields:
         conditions += [
             f"a.min_{axis} <= b.max_{axis} AND b.min_{axis} <= a.max_{axis}",
@@ -49,17 +69,38 @@ def overlap_join(a: DataFrame, b: DataFrame, on: Sequence[str] = (), square_cell
     return left.alias("a").join(right.hint("merge").alias("b"), F.expr(" AND ".join(conditions)))
 
 
-def _grid(a: _Levels, b: _Levels) -> int:
-    """The grid on which two boxes meet: its levels, and which side set them, so that they meet on no other."""
-    return (a.lon >= b.lon) * 512 + (a.lat >= b.lat) * 256 + max(a.lon, b.lon) * 16 + max(a.lat, b.lat)
+def _assign_grids(a: Mapping[_Levels, int], b: Mapping[_Levels, int]) -> tuple[_Visits, _Visits]:
+    """For each side, given its boxes per levels: the grids that the boxes of each levels take part in."""
+    members = defaultdict(lambda: (set(), set()))
+    for one, other in product(a, b):
+        # A grid is also told apart by which side set its levels, so that a pair meets on no other.
+        coarser = _Levels(max(one.lon, other.lon), max(one.lat, other.lat))
+        of_a, of_b = members[(one.lon >= other.lon) * 512 + (one.lat >= other.lat) * 256 + coarser.code]
+        of_a.add(one)
+        of_b.add(other)
+
+    visits_a, visits_b = defaultdict(list), defaultdict(list)
+    for grid, (of_a, of_b) in members.items():
+        boxes_a, boxes_b = sum(map(a.get, of_a)), sum(map(b.get, of_b))
+        # The smaller side is copied, but never until it outgrows the larger.
+        salts = min(max(boxes_a, boxes_b) // min(boxes_a, boxes_b), _MOST_SALTS)
+        for levels in of_a:
+            visits_a[levels].append(_Visit(grid, salts, copied=boxes_a < boxes_b))
+        for levels in of_b:
+            visits_b[levels].append(_Visit(grid, salts, copied=boxes_a >= boxes_b))
+    return visits_a, visits_b
 
 
-def _cells(boxes: DataFrame, used: Sequence[_Levels], grids_of: Callable[[_Levels], set[int]]) -> DataFrame:
-    """One row per box, grid that it takes part in, and cell that it covers there."""
-    grids = ", ".join(f"{own.lon * 16 + own.lat}, array({', '.join(map(str, sorted(grids_of(own))))})" for own in used)
-    cells = boxes.selectExpr("*", f"explode(CAST(map({grids}) AS map<int, array<int>>)[_levels]) AS _grid")
+def _cells(boxes: DataFrame, visits: _Visits) -> DataFrame:
+    """One row per box, grid that it takes part in, salt, and cell that it covers."""
+    listed = {levels.code: [visit._asdict() for visit in own] for levels, own in visits.items()}
+    schema = "map<string, array<struct<grid int, salts int, copied boolean>>>"
+    by_levels = F.from_json(F.lit(json.dumps(listed)), schema)
+    cells = boxes.select("*", F.inline(by_levels[F.expr("string(_levels)")]).alias("_grid", "_salts", "_copied"))
+    salts = "IF(_copied, sequence(0, _salts - 1), array(pmod(hash(min_lon, max_lat), _salts)))"
+    cells = cells.selectExpr("*", f"explode({salts}) AS _salt")
     for axis, level in (("lon", "_grid DIV 16 % 16"), ("lat", "_grid % 16")):
         size = f"({_FINEST_CELL} * shiftleft(1L, 2 * int({level})))"
         span = f"sequence(floor(min_{axis} / {size}), floor(max_{axis} / {size}))"
         cells = cells.selectExpr("*", f"posexplode({span}) AS (_nth_{axis}, _cell_{axis})")
-    return cells.drop("_levels")
+    return cells.drop("_levels", "_salts", "_copied")

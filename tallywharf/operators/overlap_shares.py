@@ -41,7 +41,7 @@ def overlap_shares(shapes: DataFrame, covers: DataFrame, tolerance: float = 0.02
 
 def _bands(shapes: DataFrame, covers: DataFrame, tolerance: float) -> DataFrame:
     """Each ``shape`` with the ``spacing`` of its meridians in degrees, and each ``band`` of them with its box."""
-    edges, edge, box = explode_edges(shapes.alias("a"), "a")
+    edges, edge, box = explode_edges(shapes)
     rings = edges.groupBy("name", "landmass").agg(
         *(F.expr(f"{bound[:3]}({bound}) AS {bound}") for bound in Box._fields),
         F.expr(f"degrees(abs(sum({edge.area_to_equator()}))) AS area"),
@@ -50,7 +50,7 @@ def _bands(shapes: DataFrame, covers: DataFrame, tolerance: float) -> DataFrame:
     )
     rings = materialize(rings, "rings")
 
-    edges, _, box = explode_edges(overlap_join(rings, covers), "b")
+    edges, _, box = explode_edges(overlap_join(rings, covers), "b.")
     rise = _rise(f"greatest({box.min_lat}, a.min_lat)", f"least({box.max_lat}, a.max_lat)")
     borders = edges.where(box.meets(Box.named("a."))).groupBy("a.name", F.expr("b.name AS cover"))
     outlines = rings.unionByName(borders.agg(F.expr(f"sum({rise}) AS border_rise")), allowMissingColumns=True)
@@ -73,9 +73,9 @@ def _crossings(bands: DataFrame, shapes: DataFrame, covers: DataFrame) -> DataFr
     A cover's crossings are complete from its north end down to the shape's south end.
     """
     spacings = bands.selectExpr("shape AS name", "spacing").distinct()
-    own, edge, box = explode_edges(lookup(shapes, spacings, ["name"]).alias("b"), "b")
-    near, _, _ = explode_edges(overlap_join(bands, shadows(covers), square_cells=False), "b")
-    near = near.where(f"{box.min_lon} <= a.max_lon AND {box.max_lon} >= a.min_lon AND {box.max_lat} >= a.min_lat")
+    own, edge, box = explode_edges(lookup(shapes, spacings, ["name"]))
+    near, _, _ = explode_edges(_covers_over(bands, covers))
+    near = near.where(f"{box.min_lon} <= max_lon AND {box.max_lon} >= min_lon AND {box.max_lat} >= min_lat")
     columns = ["spacing", "band", "name", "landmass", *edge.start, *edge.end, box.min_lon, box.max_lon]
     edges = _by_band(own, box).selectExpr("name AS shape", "true AS own", *columns)
     edges = edges.union(near.selectExpr("shape", "false", *columns))
@@ -90,6 +90,19 @@ def _crossings(bands: DataFrame, shapes: DataFrame, covers: DataFrame) -> DataFr
     return lines.where(edge.spans(lon)).selectExpr("line", "shape", "band", "own", "name", "landmass", height)
 
 
+def _covers_over(bands: DataFrame, covers: DataFrame) -> DataFrame:
+    """Each band with each piece of a cover that lies in it or north of it.
+
+    A piece wholly to the north only decides what is inside, and the chord between its ends decides the same.
+    """
+    pairs = overlap_join(bands, shadows(covers.withColumn("south", covers["min_lat"])), square_cells=False)
+    vertices = (
+        f"IF(south > a.max_lat, array({axis}[0], element_at({axis}, -1)), {axis}) AS {axis}"
+        for axis in ("lons", "lats")
+    )
+    return pairs.selectExpr(*(f"a.{name}" for name in bands.columns), "name", "landmass", *vertices)
+
+
 def _common_areas(crossings: DataFrame) -> DataFrame:
     """The ``area``, in units of the shape's spacing, that each shape has in common with itself and with each cover."""
 

@@ -41,13 +41,16 @@ def shadows(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("min_lat", pieces["ring_min_lat"])
 
 
-def explode_edges(rows: DataFrame, piece: str) -> tuple[DataFrame, Edge, Box]:
-    """One row per edge of the piece with the alias ``piece``; also that edge and its box, in the added columns."""
-    edge = Edge(Point(f"{piece}_lon1", f"{piece}_lat1"), Point(f"{piece}_lon2", f"{piece}_lat2"))
-    box = Box.named(f"{piece}_")
-    ends = Edge(*(Point(f"get({piece}.lons, {at})", f"get({piece}.lats, {at})") for at in ("_end - 1", "_end")))
+def explode_edges(rows: DataFrame, piece: str = "", name: str = "edge") -> tuple[DataFrame, Edge, Box]:
+    """One row per edge of the piece whose columns have the prefix ``piece``.
+
+    Also returns that edge and its box, in terms of added columns that start with ``name``.
+    """
+    edge = Edge(Point(f"{name}_lon1", f"{name}_lat1"), Point(f"{name}_lon2", f"{name}_lat2"))
+    box = Box.named(f"{name}_")
+    ends = Edge(*(Point(f"get({piece}lons, {at})", f"get({piece}lats, {at})") for at in ("_end - 1", "_end")))
     columns = zip([*edge.start, *edge.end, *box], [*ends.start, *ends.end, *ends.box()], strict=True)
-    indexed = rows.selectExpr("*", f"explode(sequence(1, size({piece}.lons) - 1)) AS _end")
+    indexed = rows.selectExpr("*", f"explode(sequence(1, size({piece}lons) - 1)) AS _end")
     return indexed.select("*", once(**dict(columns))).drop("_end"), edge, box
 
 

@@ -36,19 +36,31 @@ def neighbouring_names(pieces: DataFrame) -> DataFrame:
 
 
 def _outlines_meet(piece_pairs: DataFrame) -> DataFrame:
-    """The rings ``one`` and ``other`` for every two edges that meet. Boxes weed out most before any trigonometry."""
-    rows, a, a_box = explode_edges(piece_pairs, "a")
-    rows, b, b_box = explode_edges(rows.where(a_box.meets(Box.named("b."))), "b")
-    near = rows.where(a_box.meets(b_box)).select("*", once(sides=f"array({', '.join(a.sides_with(b))})"))
-    meeting = near.where(f"{a.shares_vertex(b)} OR array_min(sides) >= 0 OR array_max(sides) <= 0")
-    return meeting.selectExpr(*_RINGS)
+    """The rings ``one`` and ``other`` for every two edges that meet.
+
+    Only the edges of the larger piece that come near the smaller one are compared with its edges.
+    """
+    a_is_larger = " >= ".join(f"{side}.max_lon - {side}.min_lon + {side}.max_lat - {side}.min_lat" for side in "ab")
+    columns = ("lons", "lats", *Box._fields)
+    large = {f"large_{name}": f"IF(a_is_larger, a.{name}, b.{name})" for name in columns[:2]}
+    small = {f"small_{name}": f"IF(a_is_larger, b.{name}, a.{name})" for name in columns}
+    rows = piece_pairs.withColumn("a_is_larger", F.expr(a_is_larger))
+    rows = rows.select(*map(F.expr, _RINGS), once(**large, **small))
+
+    small_box = Box.named("small_")
+    rows, edge, box = explode_edges(rows, "large_")
+    rows = rows.where(box.meets(small_box)).select("*", once(passes_by=edge.passes_by(small_box)))
+    rows, other, other_box = explode_edges(rows.where("NOT passes_by"), "small_", "other_edge")
+    near = rows.where(box.meets(other_box)).select("*", once(sides=f"array({', '.join(edge.sides_with(other))})"))
+    meeting = near.where(f"{edge.shares_vertex(other)} OR array_min(sides) >= 0 OR array_max(sides) <= 0")
+    return meeting.select("one", "other")
 
 
 def _vertices_inside(inner: DataFrame, outer: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Each ring ``one`` of ``inner`` with each ring ``other`` of ``outer`` that holds its first vertex."""
     corners = (f"{axis}s[0] AS {end}_{axis}" for end in ("min", "max") for axis in ("lon", "lat"))
     vertices = inner.where("is_first").selectExpr(*on, "name", "landmass", *corners)
-    rows, edge, _ = explode_edges(overlap_join(vertices, shadows(outer), on, square_cells=False), "b")
+    rows, edge, _ = explode_edges(overlap_join(vertices, shadows(outer), on, square_cells=False), "b.")
     lon, lat = "a.min_lon", "a.min_lat"
     crossings = rows.where(f"{edge.spans(lon)} AND {edge.tan_latitude_at(lon)} > tan(radians({lat}))")
     counts = crossings.groupBy(*map(F.expr, _RINGS), *(f"b.{key}" for key in on)).count()

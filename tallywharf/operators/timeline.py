@@ -9,6 +9,7 @@ from tallywharf.functions.evaluation import once
 from tallywharf.functions.sql_text import identifier
 from tallywharf.operators.ordering import with_position
 from tallywharf.operators.skew import has_hot_keys, hot_keys, lookup, split_off
+from tallywharf.scratch import materialize
 
 RUN_LENGTH = 100_000
 
@@ -94,6 +95,7 @@ def as_of_join(
     if long_histories is None:
         matched = _match_in_array(events, versions, keys, *times)
     else:
+        events = materialize(events, "events")
         short, long = zip(split_off(events, long_histories), split_off(versions, long_histories), strict=True)
         matched = _match_in_array(*short, keys, *times).unionByName(_match_on_timeline(*long, keys, *times))
     return matched.select(*map(identifier, events.columns), "_match.*")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallywharf.functions.sql_text import identifier, string_literal
 from tallywharf.operators.change_history import validity_periods
 from tallywharf.operators.change_log import END, START, Bookmark, ChangeLog
-from tallywharf.plans.table_loads import copy_by_name, create_from_template
+from tallywharf.plans.table_loads import copy_by_name
+from tallywharf.sources.parquet_files import read_file_set
 from tallywharf.sources.table import Table, create_table_as
 from tallywharf.sources.warehouse import read_table, table_path
 
@@ -77,7 +78,7 @@ def track_columns(
     Returns the stream, on which nothing is then pending. A later run adds only the changes of newer statements.
     """
     if "extract" not in table.labels():
-        create_from_template([extract], table)
+        table.create(read_file_set(table.spark, extract).schema)
         copy_by_name([extract], table, label="extract")
     log = ChangeLog(table.read(as_of="extract"), statements, key)
     stream = ChangeStream(log.view(columns), delta)

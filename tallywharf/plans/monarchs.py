@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywharf.functions.documents import array_to_columns, date_at, elements_at, kind_of, text_at, value_at
+from tallywharf.functions.evaluation import once
 from tallywharf.operators.flatten import flatten, flatten_keys
 from tallywharf.operators.ordering import number_rows
 from tallywharf.plans.json_loads import load_raw_documents
@@ -55,7 +56,9 @@ def monarch_rows(eras: DataFrame, keep_childless: bool = False, convert_names: b
 
 def wide_monarchs(eras: DataFrame) -> DataFrame:
     """Every monarch as a row of typed columns. ``id`` follows birth, unknown births last, then place in the files."""
-    wide = monarch_rows(eras, convert_names=True).select(
+    # Reading the fields is most of the work, so the monarchs of a huge file are dealt out first.
+    monarchs = monarch_rows(eras, convert_names=True).repartition(*PLACE)
+    wide = monarchs.select(
         *PLACE,
         F.expr("monarch_index + 1 AS inter_house_id"),
         "era",
@@ -117,13 +120,8 @@ def listed_names(eras: DataFrame) -> DataFrame:
 
 def successions(eras: DataFrame) -> DataFrame:
     """Per era and house: its number of monarchs, the span of their reigns, and their names in order of reign."""
-    reigns = monarch_rows(eras).select(
-        "era",
-        "house",
-        text_at("monarch", "Name").alias("name"),
-        date_at("monarch", "Start of Reign").alias("began"),
-        date_at("monarch", "End of Reign").alias("ended"),
-    )
+    began, ended = date_at("monarch", "Start of Reign"), date_at("monarch", "End of Reign")
+    reigns = monarch_rows(eras).select("era", "house", once(name=text_at("monarch", "Name"), began=began, ended=ended))
     # A huge house is sorted decade by decade in many tasks, and only the finished texts are strung together.
     decades = reigns.groupBy("era", "house", F.expr("year(began) DIV 10")).agg(
         F.count("*").alias("monarchs"),

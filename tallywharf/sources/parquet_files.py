@@ -67,15 +67,19 @@ def bind_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*columns)
 
 
-def scan_fields(spark: SparkSession, path: str, fields: StructType | str) -> DataFrame:
-    """Read the given fields, as the given types, straight from a set of files. A field that they lack is null."""
+def read_file_set(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of a file, or of a folder of files that agree on their types."""
     try:
-        files = spark.read.options(mergeSchema=True).parquet(filesystem.escape_glob(path))
+        return spark.read.options(mergeSchema=True).parquet(filesystem.escape_glob(path))
     except AnalysisException as error:
         if error.getCondition() == "COLUMN_ALREADY_EXISTS":
             raise ValueError(f"some columns differ only in case: {path}") from error
         raise
-    return bind_by_name(files, StructType.fromDDL(fields) if isinstance(fields, str) else fields)
+
+
+def scan_fields(spark: SparkSession, path: str, fields: StructType | str) -> DataFrame:
+    """Read the given fields, as the given types, straight from a set of files. A field that they lack is null."""
+    return bind_by_name(read_file_set(spark, path), StructType.fromDDL(fields) if isinstance(fields, str) else fields)
 
 
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -66,6 +66,15 @@ def test_validation_names_each_error_and_its_place(mixed_feed):
     )
 
 
+def test_parsed_records_can_be_queried_in_place(mixed_feed):
+    parsed = mixed_feed.read()
+    assert bag(parsed.where("row.trans_amount < 0").select("row.date_time")) == bag(
+        [(datetime(2024, 2, 29, 23, 59, 59),)]
+    )
+    faults = parsed.selectExpr("row", "explode(errors) AS error").where("row.trans_amount = 1")
+    assert bag(faults.select("row.date_time", "error")) == bag([(None, "date_time")])
+
+
 def test_every_record_is_appended_or_quarantined(mixed_feed, new_table):
     target = new_table()
     for label in ("first", "first", "second"):
