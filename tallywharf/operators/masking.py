@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywharf.functions.sql_text import identifier, string_literal
+from tallywharf.operators.skew import lookup
 from tallywharf.operators.tags import lookup_tag, tags_named
 
 MASK = "*********"
@@ -89,26 +90,29 @@ class TableMasks:
 
     The verdicts, one per role, column and bound tag, are fetched once. Masking is then a plain projection, and a
     column that is hidden in full is not even read. A column under two policies is a conflict and hidden from all.
+    Only text can be masked: a policy on any other column is refused, or with ``skip_non_text`` left unapplied.
     """
 
     def __init__(
-        self, table: DataFrame, object_id: str, tags: DataFrame, bindings: Mapping[str, Policy], roles: Sequence[str]
+        self,
+        table: DataFrame,
+        object_id: str,
+        tags: DataFrame,
+        bindings: Mapping[str, Policy],
+        roles: Sequence[str],
+        skip_non_text: bool = False,
     ) -> None:
         self.table = table
         self.roles = list(dict.fromkeys(roles))
-        columns = ", ".join(map(string_literal, table.columns))
-        requests = tags.where(f"object_id = {string_literal(object_id)} AND column_name IN ({columns})")
-        requests = requests.withColumn("role_name", F.explode(F.lit(self.roles)))
-        judged = [
-            policy.judge(tags_named(requests, "COLUMN", tag)).select("role_name", "column_name", "tag_name", "allowed")
-            for tag, policy in bindings.items()
-        ]
+        texts = [name for name, data_type in table.dtypes if data_type == "string"]
+        columns = ", ".join(map(string_literal, texts if skip_non_text else table.columns)) or "NULL"
+        own_tags = tags.where(f"column_name IN ({columns})")
+        judged = [_verdicts(own_tags, object_id, tag, policy, self.roles) for tag, policy in bindings.items()]
         verdicts = reduce(DataFrame.union, judged).collect() if judged else []
 
-        types = dict(table.dtypes)
-        if not_text := sorted({column for _, column, _, _ in verdicts if types[column] != "string"}):
-            raise ValueError(f"a masking policy takes only text columns: {not_text}")
-        policies = Counter((role, column) for role, column, _, _ in verdicts)
+        if not_text := {verdict.column_name for verdict in verdicts} - set(texts):
+            raise ValueError(f"a masking policy takes only text columns: {sorted(not_text)}")
+        policies = Counter((verdict.role_name, verdict.column_name) for verdict in verdicts)
         self.conflicts = sorted({column for (_, column), count in policies.items() if count > 1})
         # Per role: the hidden columns, and whether their nulls are hidden too.
         self._hidden: dict[str, dict[str, bool]] = {role: dict.fromkeys(self.conflicts, True) for role in roles}
@@ -121,13 +125,20 @@ class TableMasks:
         hidden = self._hidden[role]
         return self.table.withColumns({name: F.expr(_masked(name, masks_null)) for name, masks_null in hidden.items()})
 
-    def mask_cell(self, role: str, column_name: str, value: str) -> Column:
-        """For rows that hold one cell of the table each, such as an update log: the ``value`` as ``role`` sees it."""
-        branches = "".join(
-            f"WHEN {identifier(column_name)} = {string_literal(name)} THEN {_masked(value, masks_null)} "
-            for name, masks_null in self._hidden[role].items()
-        )
-        return F.expr(f"CASE {branches}ELSE {identifier(value)} END" if branches else identifier(value))
+
+def mask_updates(updates: DataFrame, object_id: str, tags: DataFrame, tag: str, policy: Policy, role: str) -> DataFrame:
+    """A table's UPDATE statements with ``new_value`` masked wherever ``policy`` hides ``set_column`` from ``role``."""
+    verdicts = _verdicts(tags, object_id, tag, policy, [role]).selectExpr("column_name AS set_column", "allowed")
+    new_value = F.expr(f"IF(NOT allowed, {_masked('new_value', policy.masks_null)}, new_value)")
+    judged = lookup(updates, verdicts.dropna(), ["set_column"], "left")
+    return judged.withColumn("new_value", new_value).drop("allowed")
+
+
+def _verdicts(tags: DataFrame, object_id: str, tag: str, policy: Policy, roles: list[str]) -> DataFrame:
+    """For each role and each column of the table that has the tag, whether the role is ``allowed`` to see it."""
+    columns = tags_named(tags, "COLUMN", tag).where(f"object_id = {string_literal(object_id)}")
+    requests = columns.withColumn("role_name", F.explode(F.lit(roles)))
+    return policy.judge(requests).select("role_name", "column_name", "tag_name", "allowed")
 
 
 def _masked(column: str, masks_null: bool) -> str:

@@ -53,6 +53,7 @@ class ChangeStream:
         """Append each pending day's own net changes, up to the day ``through`` or the newest statement.
 
         After a gap, all the missed days are caught up in one write. A day that nets to nothing moves the bookmark too.
+        While the log still grows, pass its last complete day as ``through``.
         """
         self._consume(self.log.daily_changes, END if through is None else Bookmark.end_of(through))
 

@@ -15,6 +15,7 @@ from tallywharf.operators.masking import (
     ParsedLevelPolicy,
     Policy,
     TableMasks,
+    mask_updates,
 )
 from tallywharf.operators.tags import tags_named
 from tallywharf.plans.tagging import DATA_TAG, LEVEL_TAG, catalog_tags
@@ -64,36 +65,38 @@ def count_visible_columns(roles: DataFrame, column_tags: DataFrame, policy: List
 def mask_by_matrix(spark: SparkSession, data_dir: str, roles: Sequence[str] = ROLES) -> DataFrame:
     """The staff table for each role, with tagged columns masked unless the permission matrix allows the role."""
     bindings = {DATA_TAG: matrix_policy(spark, data_dir)}
-    return publish_views(_staff_masks(spark, data_dir, bindings, roles), "employees_by_matrix")
+    return _staff_views(spark, data_dir, bindings, roles, "employees_by_matrix")
 
 
 def mask_by_clearance(spark: SparkSession, data_dir: str, roles: Sequence[str] = ROLES) -> DataFrame:
     """The staff table for each role, with columns masked whose level the role's clearance doesn't open."""
     bindings = {LEVEL_TAG: ClearancePolicy(catalog_tags(spark, data_dir))}
-    return publish_views(_staff_masks(spark, data_dir, bindings, roles), "employees_by_clearance")
+    return _staff_views(spark, data_dir, bindings, roles, "employees_by_clearance")
 
 
 def mask_by_parsed_level(spark: SparkSession, data_dir: str, roles: Sequence[str] = ROLES) -> DataFrame:
     """The staff table for each role, with columns masked whose level number is above the role's."""
     bindings = {LEVEL_TAG: ParsedLevelPolicy(catalog_tags(spark, data_dir))}
-    return publish_views(_staff_masks(spark, data_dir, bindings, roles), "employees_by_level")
+    return _staff_views(spark, data_dir, bindings, roles, "employees_by_level")
 
 
 def apply_tag_policies(
     spark: SparkSession, data_dir: str, roles: Sequence[str] = ROLES, bindings: Mapping[str, Policy] | None = None
 ) -> DataFrame:
     """One stored copy of the staff table per role, by default under both the matrix and the clearance policy."""
+    tags = catalog_tags(spark, data_dir)
     if bindings is None:
-        bindings = {DATA_TAG: matrix_policy(spark, data_dir), LEVEL_TAG: ClearancePolicy(catalog_tags(spark, data_dir))}
-    return publish_copies(_staff_masks(spark, data_dir, bindings, roles), scratch_path(spark, "masked_employees"))
+        bindings = {DATA_TAG: matrix_policy(spark, data_dir), LEVEL_TAG: ClearancePolicy(tags)}
+    masks = TableMasks(read_table(spark, data_dir, "employees"), STAFF_OBJECT_ID, tags, bindings, roles)
+    return publish_copies(masks, scratch_path(spark, "masked_employees"))
 
 
 def mask_change_log(spark: SparkSession, data_dir: str, role: str = "FOO1") -> DataFrame:
     """The staff table's UPDATE statements, without the values that the permission matrix hides from ``role``."""
-    masks = _staff_masks(spark, data_dir, {DATA_TAG: matrix_policy(spark, data_dir)}, [role])
-    updates = read_table(spark, data_dir, "employee_changes").where("op = 'UPDATE'")
-    new_value = masks.mask_cell(role, "set_column", "new_value").alias("new_value")
-    return updates.select("change_id", "changed_at", "employee_id", "set_column", new_value).distinct()
+    log = read_table(spark, data_dir, "employee_changes")
+    updates = log.where("op = 'UPDATE'").drop("op", "new_row").distinct()
+    tags, policy = catalog_tags(spark, data_dir), matrix_policy(spark, data_dir)
+    return mask_updates(updates, STAFF_OBJECT_ID, tags, DATA_TAG, policy, role)
 
 
 def column_visibility_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +116,11 @@ def matrix_policy(spark: SparkSession, data_dir: str) -> MatrixPolicy:
     return MatrixPolicy(read_table(spark, data_dir, "auth_matrix"))
 
 
-def _staff_masks(
-    spark: SparkSession, data_dir: str, bindings: Mapping[str, Policy], roles: Sequence[str]
-) -> TableMasks:
-    employees = read_table(spark, data_dir, "employees")
-    return TableMasks(employees, STAFF_OBJECT_ID, catalog_tags(spark, data_dir), bindings, roles)
+def _staff_views(
+    spark: SparkSession, data_dir: str, bindings: Mapping[str, Policy], roles: Sequence[str], name: str
+) -> DataFrame:
+    employees, tags = read_table(spark, data_dir, "employees"), catalog_tags(spark, data_dir)
+    return publish_views(TableMasks(employees, STAFF_OBJECT_ID, tags, bindings, roles, skip_non_text=True), name)
 
 
 def _by_role(tables: Mapping[str, DataFrame]) -> DataFrame:
