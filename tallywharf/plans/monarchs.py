@@ -11,6 +11,7 @@ from tallywharf.functions.evaluation import once
 from tallywharf.operators.flatten import flatten, flatten_keys
 from tallywharf.operators.ordering import number_rows
 from tallywharf.plans.json_loads import load_raw_documents
+from tallywharf.session import task_count
 from tallywharf.sources.json_files import parse_files, read_documents
 from tallywharf.sources.stage import Stage
 from tallywharf.sources.table import Table, create_table_as
@@ -57,7 +58,7 @@ def monarch_rows(eras: DataFrame, keep_childless: bool = False, convert_names: b
 def wide_monarchs(eras: DataFrame) -> DataFrame:
     """Every monarch as a row of typed columns. ``id`` follows birth, unknown births last, then place in the files."""
     # Reading the fields is most of the work, so the monarchs of a huge file are dealt out first.
-    monarchs = monarch_rows(eras, convert_names=True).repartition(*PLACE)
+    monarchs = monarch_rows(eras, convert_names=True).repartition(task_count(eras.sparkSession), *PLACE)
     wide = monarchs.select(
         *PLACE,
         F.expr("monarch_index + 1 AS inter_house_id"),

@@ -31,8 +31,8 @@ class Stage:
     relative path matches a regular expression. Files that either leaves out are never opened.
 
     Files up to ``small_file_bytes`` cost more to open than to parse. They are fetched whole, with Spark's cheapest
-    reader, and dealt out again so that tasks and the files they write have a useful size. Larger and compressed files
-    are read line by line, by as many tasks as they have splits, and aren't shuffled.
+    reader, and dealt out to one task per core, so that a load doesn't write countless tiny files. Larger and compressed
+    files are read line by line, by as many tasks as they have splits, and aren't shuffled.
     """
 
     spark: SparkSession
@@ -91,7 +91,8 @@ class Stage:
 
     def _small_files(self, streaming: bool) -> DataFrame:
         reader = self._reader(streaming).format("binaryFile").schema(_WHOLE_FILE)
-        return self._scan(reader, "string(content) AS content").where(self._is_small()).repartition("filename")
+        files = self._scan(reader, "string(content) AS content").where(self._is_small())
+        return files.repartition(self.spark.sparkContext.defaultParallelism, "filename")
 
     def _is_small(self) -> Column:
         return F.expr(f"size <= {self.small_file_bytes} AND substring_index(filename, '.', -1) NOT IN {_COMPRESSED}")
