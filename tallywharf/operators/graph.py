@@ -66,7 +66,7 @@ def reach(seeds: DataFrame, flows: DataFrame, small_graph: int = SMALL_GRAPH) ->
     reached = Table.temporary(flows.sparkSession, "reached")
     reached.append(seeds, "0")
     for hops in itertools.count(1):
-        frontier = reached.read_write(str(hops - 1))
+        frontier = reached.rows_of(str(hops - 1))
         if frontier.isEmpty():
             break
         entered = lookup(inlets, frontier, ["node"]).groupBy("flow").agg(F.min("origin").alias("origin"))

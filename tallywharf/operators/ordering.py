@@ -43,5 +43,5 @@ def repeat_rows(rows: DataFrame, copies: str, run_length: int = 1 << 16) -> Data
     total = identifier(copies)
     runs = rows.where(f"{total} > 0").selectExpr("*", f"explode(sequence(1L, {total}, {run_length}L)) AS _first")
     each = f"explode(sequence(_first, least(_first + {run_length - 1}, {total}))) AS _copy"
-    spread = runs.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    spread = runs.repartition(rows.sparkSession.sparkContext.defaultParallelism, *map(identifier, runs.columns))
     return spread.selectExpr("*", each).drop(copies, "_first", "_copy")

@@ -43,7 +43,7 @@ class TieredLoad:
         """
         earlier_runs = self.log.labels()
         if earlier_runs and self._open_tiers(earlier_runs[-1]):
-            self._append_tiers(earlier_runs[-1], self._scan(self.log.read_write(earlier_runs[-1])))
+            self._append_tiers(earlier_runs[-1], self._scan(self.log.rows_of(earlier_runs[-1])))
 
         files = self.feed.stage.files()
         if earlier_runs:
@@ -74,7 +74,7 @@ class TieredLoad:
         return [tier for tier in TIER_WAREHOUSES if f"{run}-{tier}" not in done]
 
     def _append_tiers(self, run: str, parsed: DataFrame) -> None:
-        accepted = self.log.read_write(run).where("status = 'loaded'")
+        accepted = self.log.rows_of(run).where("status = 'loaded'")
         sizes = accepted.groupBy("tier").agg(F.min("size"), F.max("size"))
         size_ranges = {tier: (smallest, largest) for tier, smallest, largest in sizes.collect()}
         for tier in self._open_tiers(run):
@@ -85,7 +85,7 @@ class TieredLoad:
 
     def _summary(self, run: str) -> DataFrame:
         by_tier = (F.count_if(F.col("tier") == tier).alias(f"files_via_{tier}") for tier in TIER_WAREHOUSES)
-        files = self.log.read_write(run).agg(F.count("*").alias("files_processed"), *by_tier)
+        files = self.log.rows_of(run).agg(F.count("*").alias("files_processed"), *by_tier)
         return files.withColumn("rows_in_table", self.target.read().agg(F.count("*")).scalar())
 
 

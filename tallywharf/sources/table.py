@@ -81,7 +81,7 @@ class Table:
         """The table's rows now, or just after the write labelled ``as_of``. Later writes don't alter the result."""
         return self._scan(self.live_writes(as_of))
 
-    def read_write(self, label: str) -> DataFrame:
+    def rows_of(self, label: str) -> DataFrame:
         """Only the rows of the write with this label."""
         return self._scan([write for write in self.writes() if write.label == label])
 

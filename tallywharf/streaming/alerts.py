@@ -31,7 +31,7 @@ def raise_alerts(
 
     def match(batch: DataFrame, label: str) -> None:
         journal.append(batch, label)
-        new = journal.read_write(label)
+        new = journal.rows_of(label)
         if target.exists():
             entries, raised = _same_queries(new, journal.read(), target.read())
             target.append(_alerts(entries).join(raised, _READ, "left_anti"), label)

@@ -26,7 +26,7 @@ def load_new_files(feed: CsvFeed, target: Table, interval: str | None = None) ->
     def load(records: DataFrame, label: str) -> None:
         parsed = parse_records(records, feed.schema, feed.csv)
         rejected.append(file_outcomes(parsed).where("bad_records > 0"), label)
-        clean = lookup(parsed.select("filename", "row"), rejected.read_write(label), ["filename"], "left_anti")
+        clean = lookup(parsed.select("filename", "row"), rejected.rows_of(label), ["filename"], "left_anti")
         target.append(clean.select("filename", "row.*"), label)
 
     follow(feed.stage.records(feed.csv.header, streaming=True), target, load, interval)

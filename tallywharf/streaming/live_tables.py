@@ -55,7 +55,7 @@ def keep_replica(
 
     def merge(batch: DataFrame, label: str) -> None:
         journal.append(ChangeLog(log.original, batch, log.key).latest_statements(), label)
-        touched = journal.read_write(label).select(log.key).distinct()
+        touched = journal.rows_of(label).select(log.key).distinct()
         rows, statements = (lookup(side, touched, [log.key], "left_semi") for side in (log.original, journal.read()))
         current = ChangeLog(rows, statements, log.key).rows_at().withColumn("is_gone", F.lit(False))
         emptied = touched.withColumn("is_gone", F.lit(True))

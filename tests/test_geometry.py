@@ -107,7 +107,9 @@ def test_malformed_line_text_is_flagged(spark):
         None,
         "",
         "LINESTRING(1 2)",
-        "LINESTRING(1 2,3)", "LINESTRING(1 2,3 4 5)", "LINESTRING(1 2,NaN 4d)",
+        "LINESTRING(1 2,3)",
+        "LINESTRING(1 2,3 4 5)",
+        "LINESTRING(1 2,NaN 4d)",
         "LINESTRING(1 2,3 4,)",
         "POINT(1 2,3 4)",
         "LINESTRING(1 2,3 91)",

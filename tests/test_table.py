@@ -23,7 +23,7 @@ def test_table_is_its_last_replace_and_the_appends_since(spark, new_table):
     reopened = Table(spark, table.path)
     assert bag(reopened.read()) == bag([(1,), (2,)])
     assert bag(reopened.read(as_of="base")) == bag([(1,)])
-    assert bag(reopened.read_write("more")) == bag([(2,)])
+    assert bag(reopened.rows_of("more")) == bag([(2,)])
     assert reopened.labels() == ["base", "more"]
 
 
