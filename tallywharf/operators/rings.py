@@ -49,18 +49,21 @@ def close_rings(rings: DataFrame) -> DataFrame:
 def check_rings(points: DataFrame) -> DataFrame:
     """Per ring: its points, distinct points and tied sequence numbers, and a ``status``: too_short, closed or open."""
     usable = points.dropna()
-    numbers = usable.distinct().groupBy(*RING, "sequence_num")
-    numbers = numbers.agg(
-        F.count("*").alias("points"), F.expr("min(struct(lon, lat)) AS first"), F.expr("max(struct(lon, lat)) AS last")
+    numbers = usable.distinct().groupBy(*RING, "sequence_num").count()
+    by_number = numbers.groupBy(*RING).agg(
+        F.sum("count").alias("point_count"), F.expr("count_if(count > 1) AS tied_numbers")
     )
-    rings = numbers.groupBy(*RING).agg(
-        F.sum("points").alias("point_count"),
-        F.expr("count_if(points > 1) AS tied_numbers"),
-        F.expr("min_by(first, sequence_num) = max_by(last, sequence_num) AS is_closed"),
+    places = usable.groupBy(*RING, "lon", "lat").agg(
+        F.min("sequence_num").alias("first"), F.max("sequence_num").alias("last")
+    )
+    by_place = places.withColumn("at", F.struct("lon", "lat")).groupBy(*RING)
+    by_place = by_place.agg(
+        F.count("*").alias("distinct_points"),
+        F.expr("min(struct(first, at)).at = max(struct(last, at)).at AS is_closed"),
     )
-    places = usable.groupBy(*RING).agg(F.count_distinct("lon", "lat").alias("distinct_points"))
     status = "CASE WHEN distinct_points < 3 THEN 'too_short' WHEN is_closed THEN 'closed' ELSE 'open' END AS status"
-    return rings.join(places, list(RING)).selectExpr(*RING, "point_count", "distinct_points", "tied_numbers", status)
+    rings = by_number.join(by_place, list(RING))
+    return rings.selectExpr(*RING, "point_count", "distinct_points", "tied_numbers", status)
 
 
 def rings_left_out(points: DataFrame, polygons: DataFrame) -> DataFrame:
