@@ -1,126 +1,76 @@
-"""Following chains of links to any length.
-
-Both operators work in steps of joins and aggregations, with each step's result stored in the shared folder. A graph
-that is counted to be below ``SMALL_GRAPH`` is finished by one task, for which a step's overhead would dwarf the work.
-"""
+"""Following chains of links to any length, in steps of joins whose results are stored in the shared folder."""
 
+import functools
 import itertools
-from collections import defaultdict
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywharf.operators.skew import lookup
-from tallywharf.scratch import materialize
-from tallywharf.sources.table import Table
-
-SMALL_GRAPH = 200_000
+from tallywharf.scratch import materialize, workspace
 
 
-def connected_components(links: DataFrame, small_graph: int = SMALL_GRAPH) -> DataFrame:
-    """For two text columns of undirected links: each linked ``node`` and its ``component``, named by some member.
+def connected_components(links: DataFrame) -> DataFrame:
+    """For two columns of undirected links: each linked ``node`` and its ``component``, named by its smallest member.
 
-    In each step every node merges into the neighbour, or itself, that ranks first in a fresh hash order. That shrinks
-    the graph by a constant share on average, so the steps grow with the logarithm of its size, not with its diameter
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    Links point from the larger node to the smaller and are moved towards ever smaller nodes until every component is
+    a star. The steps grow with the logarithm of a component's size, not with its diameter (Kiveris et al., "Connected
+    components in MapReduce and beyond", SoCC 2014). A node's neighbours are only ever reduced to their minimum, so a
+    hub is never gathered in one task.
     """
-    links = _distinct_links(links.toDF("a", "b"))
-    merges = []
-    while links.count() > small_graph:
-        ends = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        first = F.least(F.min(_ranked("neighbour", len(merges))), _ranked("node", len(merges)))
-        merges.append(materialize(ends.groupBy("node").agg(first["node"].alias("leader")), "merges"))
-        for end in ("a", "b"):
-            links = lookup(links, merges[-1].toDF(end, "leader"), [end]).drop(end).withColumnRenamed("leader", end)
-        links = _distinct_links(links)
-
-    components = links.coalesce(1).mapInArrow(_components_in_task, "node string, component string")
-    for merge in reversed(merges):
-        known = materialize(components, "components").toDF("leader", "component")
-        followers = lookup(merge, known, ["leader"], "left")
-        components = followers.selectExpr("node", "coalesce(component, leader) AS component")
-    return materialize(components, "components")
-
-
-def reach(seeds: DataFrame, flows: DataFrame, small_graph: int = SMALL_GRAPH) -> DataFrame:
+    with workspace(links.sparkSession, "components") as store:
+        edges = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+        edges = store(edges.distinct(), "edges")
+        while not _are_stars(edges):
+            edges = store(_merge_parents(_skip_parents(edges)), "edges")
+        centres = edges.select("parent").distinct().select("parent", "parent")
+        return materialize(edges.union(centres).toDF("node", "component"), "components")
+
+
+def reach(seeds: DataFrame, flows: DataFrame) -> DataFrame:
     """Every ``node`` reachable from the text column ``seeds``, with its fewest ``hops`` and the nearest ``origin``.
 
     A row of ``flows`` leads from each of its ``sources`` to each of its ``targets``. It is followed as one hop through
     the row, so long lists are never multiplied into pairs. Of equally near seeds the smallest is the origin.
+
+    The frontier and the flows it enters are stored before they are joined. Spark thus knows their size, and while
+    they are small it sends them to the flows instead of shuffling those at every hop.
     """
-    seeds = seeds.toDF("node").distinct().selectExpr("node", "0L AS hops", "node AS origin")
     flows = flows.where("size(sources) > 0 AND size(targets) > 0").selectExpr(
         "sort_array(sources) AS sources", "sort_array(targets) AS targets"
     )
-    flows = materialize(flows.distinct().withColumn("flow", F.monotonically_increasing_id()), "flows")
-    inlets = flows.selectExpr("flow", "explode(sources) AS node")
-    outlets = flows.selectExpr("flow", "explode(targets) AS node")
-
-    if flows.agg(F.expr("zeroifnull(sum(size(sources) + size(targets)))")).first()[0] <= small_graph:
-        ends = inlets.withColumn("is_inlet", F.lit(True)).union(outlets.withColumn("is_inlet", F.lit(False)))
-        ends = ends.join(seeds, "node", "left").select("flow", "node", "is_inlet", "origin")
-        return seeds.union(ends.repartition(1).mapInArrow(_reach_in_task, "node string, hops bigint, origin string"))
-
-    reached = Table.temporary(flows.sparkSession, "reached")
-    reached.append(seeds, "0")
-    for hops in itertools.count(1):
-        frontier = reached.rows_of(str(hops - 1))
-        if frontier.isEmpty():
-            break
-        entered = lookup(inlets, frontier, ["node"]).groupBy("flow").agg(F.min("origin").alias("origin"))
-        arrived = lookup(outlets, entered, ["flow"]).groupBy("node").agg(F.min("origin").alias("origin"))
-        new = arrived.join(reached.read(), "node", "left_anti")
-        reached.append(new.selectExpr("node", f"{hops}L AS hops", "origin"), str(hops))
-    return reached.read()
-
-
-def _ranked(node: str, step: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(step), node).alias("rank"), F.col(node).alias("node"))
-
-
-def _distinct_links(links: DataFrame) -> DataFrame:
-    return materialize(links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "links")
-
-
-def _components_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over all links."""
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for link in batch.to_pylist():
-            parents[root(link["a"])] = root(link["b"])
-    if parents:
-        yield pa.record_batch({"node": list(parents), "component": [root(node) for node in parents]})
-
-
-def _reach_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Breadth-first search over all ends of flows, of which those at a seed have an ``origin``."""
-    flows_from, targets_of, frontier = defaultdict(list), defaultdict(list), {}
-    for batch in batches:
-        for end in batch.to_pylist():
-            if end["is_inlet"]:
-                flows_from[end["node"]].append(end["flow"])
-            else:
-                targets_of[end["flow"]].append(end["node"])
-            if end["origin"] is not None:
-                frontier[end["node"]] = end["origin"]
-
-    seen, hops = set(frontier), 0
-    while frontier:
-        arrived, hops = {}, hops + 1
-        for node in sorted(frontier, key=frontier.get):
-            for flow in flows_from[node]:
-                new = [target for target in targets_of.pop(flow, []) if target not in seen]
-                arrived.update(dict.fromkeys(new, frontier[node]))
-                seen.update(new)
-        if frontier := arrived:
-            nodes, origins = list(arrived), list(arrived.values())
-            yield pa.record_batch({"node": nodes, "hops": [hops] * len(nodes), "origin": origins})
+    nearest = F.min("origin").alias("origin")
+    with workspace(flows.sparkSession, "reach") as store:
+        flows = store(flows.distinct().withColumn("flow", F.monotonically_increasing_id()), "flows")
+        inlets = flows.selectExpr("flow", "explode(sources) AS node")
+        frontiers = [store(seeds.toDF("node").distinct().selectExpr("node", "0L AS hops", "node AS origin"), "seeds")]
+        for hops in itertools.count(1):
+            reached = functools.reduce(DataFrame.union, frontiers)
+            if frontiers[-1].isEmpty():
+                return materialize(reached, "reached")
+            entered = store(lookup(inlets, frontiers[-1], ["node"]).groupBy("flow").agg(nearest), "entered")
+            arrived = flows.join(entered, "flow").selectExpr("explode(targets) AS node", "origin")
+            new = arrived.groupBy("node").agg(nearest).join(reached, "node", "left_anti")
+            frontiers.append(store(new.selectExpr("node", f"{hops}L AS hops", "origin"), "frontier"))
+
+
+def _skip_parents(edges: DataFrame) -> DataFrame:
+    """Move each edge on to the smallest parent of its parent."""
+    onward = lookup(edges, _smallest_parents(edges).toDF("parent", "smallest"), ["parent"], "left")
+    return onward.selectExpr("node", "coalesce(smallest, parent) AS parent").distinct()
+
+
+def _merge_parents(edges: DataFrame) -> DataFrame:
+    """Tie each node, and all its other parents, to its smallest parent."""
+    tied = lookup(edges, _smallest_parents(edges), ["node"])
+    return tied.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
+
+
+def _smallest_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("parent").alias("smallest"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a parent has no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
+    return ends.groupBy("node").agg(F.expr("any(has_parent) AND count(*) > 1 AS loose")).where("loose").isEmpty()

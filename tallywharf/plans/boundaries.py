@@ -85,10 +85,10 @@ def connected_groups(points: DataFrame) -> DataFrame:
     # Linking everyone at a point to the smallest name there joins the same groups as linking all pairs.
     hubs = places.groupBy("lon", "lat").agg(F.min("name").alias("hub"), F.max("name").alias("last")).where("hub < last")
     components = connected_components(lookup(places, hubs, ["lon", "lat"]).select("name", "hub"))
-    groups = components.groupBy("component").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
+    groups = components.groupBy("component").agg(F.count("*").alias("group_size"))
     members = lookup(components, groups, ["component"]).withColumnRenamed("node", "name")
     named = places.select("name").distinct().join(members, "name", "left")
-    return named.selectExpr("name", "coalesce(group_name, name) AS group_name", "coalesce(group_size, 1) AS group_size")
+    return named.selectExpr("name", "coalesce(component, name) AS group_name", "coalesce(group_size, 1) AS group_size")
 
 
 def layer_points(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:

@@ -3,12 +3,18 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywharf.session import overridden
 from tallywharf.sources import filesystem
 
+# Writes rows under a name and returns them as read back.
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -30,7 +36,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, fixes any non-deterministic values and tells the optimizer the real size.
     """
-    path = scratch_path(rows.sparkSession, purpose)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Give a job of many steps a ``materialize`` whose tables are removed when the block ends.
+
+    Inside the block Spark also drops each step's shuffle files as soon as the step is over, so the job needs the disk
+    of its largest step and not of all steps together. Whatever must outlast the block goes through ``materialize``.
+    """
+    folder = scratch_path(spark, purpose)
+    try:
+        with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            yield lambda rows, name: _write_and_read(rows, f"{folder}/{name}-{uuid.uuid4().hex}")
+    finally:
+        store, path = filesystem.resolve(spark.sparkContext, folder)
+        store.delete(path, True)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
 

@@ -1,17 +1,14 @@
-"""Components and reachability, in distributed steps and in one task, against brute force."""
+"""Components and reachability against brute force."""
 
 import random
 
-import pytest
-
 from tallywharf.operators.graph import connected_components, reach
 from tests.support import bag, frame
 
 FLOW_SCHEMA = "sources array<string>, targets array<string>"
 
 
-@pytest.mark.parametrize("small_graph", [1000, 20, 0], ids=["one-task", "mixed", "steps-only"])
-def test_components_equal_brute_force(spark, small_graph):
+def test_components_equal_brute_force(spark):
     rng = random.Random(3)
     chain = [(f"chain{index}", f"chain{index + 1}") for index in range(60)]
     star = [("hub", f"spoke{index}") for index in range(40)]
@@ -23,13 +20,11 @@ def test_components_equal_brute_force(spark, small_graph):
         touched = {group for group in groups if group & set(link)}
         groups = groups - touched | {frozenset(link).union(*touched)}
 
-    labelled = connected_components(frame(spark, [*links, ("hub", "hub")], "a string, b string"), small_graph).collect()
-    assert len(labelled) == sum(map(len, groups))
-    assert {frozenset(node for node, label in labelled if label == own) for _, own in labelled} == groups
+    labelled = connected_components(frame(spark, [*links, ("hub", "hub")], "a string, b string")).collect()
+    assert bag(labelled) == bag((node, min(group)) for group in groups for node in group)
 
 
-@pytest.mark.parametrize("small_graph", [1000, 0], ids=["one-task", "steps"])
-def test_reach_equals_brute_force(spark, small_graph):
+def test_reach_equals_brute_force(spark):
     rng = random.Random(4)
     nodes = [f"n{index}" for index in range(60)]
     flows = [(rng.sample(nodes, rng.randrange(4)), rng.sample(nodes, rng.randrange(3))) for _ in range(70)]
@@ -44,7 +39,7 @@ def test_reach_equals_brute_force(spark, small_graph):
     assert max(best.values())[0] >= 3
 
     seed_rows = frame(spark, [(seed,) for seed in seeds * 2], "node string")
-    reached = reach(seed_rows, frame(spark, [*flows, *flows, (None, ["x"])], FLOW_SCHEMA), small_graph)
+    reached = reach(seed_rows, frame(spark, [*flows, *flows, (None, ["x"])], FLOW_SCHEMA))
     assert bag(reached) == bag((node, *found) for node, found in best.items())
 
 
