@@ -1,6 +1,7 @@
 """Run the library's jobs from a shell or a scheduler."""
 
 import argparse
+import dataclasses
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -74,7 +75,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load_json(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Replace a table with the documents of JSON files."""
-    return json_loads.load_raw_documents(_stage(spark, options), Table(spark, options.target))
+    return json_loads.load_raw_documents(_stage(spark, options), Table(spark, options.target), options.lines)
 
 
 def _load_parquet(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -91,11 +92,11 @@ def _count_overlaps(spark: SparkSession, options: argparse.Namespace) -> DataFra
 
 
 def _stage(spark: SparkSession, options: argparse.Namespace) -> Stage:
-    return Stage(spark, options.root, options.folder, options.pattern)
+    return Stage(spark, options.root, options.folder, options.pattern, options.decompress)
 
 
 def _format(options: argparse.Namespace) -> CsvFormat:
-    return CsvFormat(options.header, options.quoted, options.delimiter)
+    return CsvFormat(**{field.name: getattr(options, field.name) for field in dataclasses.fields(CsvFormat)})
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> CsvFeed:
@@ -109,9 +110,13 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("root", help="the stage; file names are relative to it")
     stage.add_argument("--folder", default="", help="take only this sub-folder")
     stage.add_argument("--pattern", help="take only the files whose relative path matches this regular expression")
+    stage.add_argument("--decompress", action="store_true", help="unpack files named like *.gz, *.bz2 or *.zst")
     csv.add_argument("--header", action="store_true", help="skip each file's first line")
     csv.add_argument("--quoted", action="store_true", help="fields may be enclosed in double quotes")
     csv.add_argument("--delimiter", default=",")
+    csv.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
+    csv.add_argument("--empty-text", action="store_true", help="a quoted empty field is empty text, not null")
+    csv.add_argument("--fractional-seconds", action="store_true", help="times may have up to six decimals")
     schema.add_argument("--schema", required=True, help="the columns, such as 'id bigint, name string'")
     target.add_argument("--target", required=True, help="the folder to write to")
 
@@ -135,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     add("append", _append, *load).add_argument("--label", help="names the load, so that a retry appends nothing twice")
     add("load-by-tier", _load_by_tier, *load).add_argument("--threshold", type=int, default=SIZE_THRESHOLD)
     add("follow", _follow, *load).add_argument("--interval", help="keep running, with a batch every such interval")
-    add("load-json", _load_json, stage, target)
+    add("load-json", _load_json, stage, target).add_argument("--lines", action="store_true", help="a document per line")
     add("load-parquet", _load_parquet, target).add_argument("paths", nargs="+")
     overlaps = add("count-overlaps", _count_overlaps, target)
     overlaps.add_argument("regions")

@@ -21,13 +21,14 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
-def parse_strictly(text: Column, data_type: T.DataType) -> Column:
+def parse_strictly(text: Column, data_type: T.DataType, fractional_seconds: bool = False) -> Column:
     """``text`` as a value of ``data_type``; null if it is spelled differently, out of range or no real date."""
     if isinstance(data_type, T.StringType):
         return text
     for kind, spelling in _SPELLINGS.items():
         if isinstance(data_type, kind):
-            return F.when(matches_whole(text, spelling), text.try_cast(data_type))
+            fraction = r"(\.\d{1,6})?" if fractional_seconds and kind is T.TimestampNTZType else ""
+            return F.when(matches_whole(text, spelling + fraction), text.try_cast(data_type))
     raise TypeError(f"no text form is defined for {data_type.simpleString()}")
 
 

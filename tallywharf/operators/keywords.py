@@ -21,19 +21,13 @@ class KeywordLookup:
         self._literals = [string_literal(word) for word in listed] if is_short else None
         self._table = words if is_short else materialize(words, "keywords")
 
-    def narrow(self, rows: DataFrame, column: str) -> DataFrame:
-        """Drop rows that cannot match, where that needs no join. On a file name this keeps a scan from the file."""
-        if self._literals is None:
-            return rows
-        return rows.where(" OR ".join(f"contains({identifier(column)}, {word})" for word in self._literals) or "false")
-
     def match(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` contains a keyword, each once, with the sorted list of their ``keywords``."""
         text = identifier(column)
         if self._literals is not None:
             words = f"CAST(array({', '.join(self._literals)}) AS array<string>)"
             found = F.expr(f"filter({words}, _word -> contains({text}, _word))")
-            return self.narrow(rows, column).withColumn("keywords", found)
+            return rows.withColumn("keywords", found).where("size(keywords) > 0")
         # Every piece of the text that is as long as some keyword is looked up, so the work doesn't grow with the list.
         lengths = self._table.agg(F.collect_set(F.length("keyword"))).scalar()
         pieces = (

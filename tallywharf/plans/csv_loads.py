@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywharf.operators.skew import lookup
+from tallywharf.scratch import materialize
 from tallywharf.session import side_by_side
-from tallywharf.sources.csv_files import CsvFeed, is_bad, list_errors
-from tallywharf.sources.stage import Stage, only_files
+from tallywharf.sources import landing
+from tallywharf.sources.csv_files import CsvFeed, bad_records, is_bad, list_errors, split_fields
+from tallywharf.sources.stage import Stage, number_records
 from tallywharf.sources.table import Table, create_table_as
 
 
@@ -22,7 +24,8 @@ class Ingest(NamedTuple):
 
 def validate_files(feed: CsvFeed) -> DataFrame:
     """A dry run: every error that a load into ``schema`` would meet, with its place. Empty if the files are clean."""
-    return list_errors(feed.read())
+    telling = feed.read().drop("row").where(is_bad() | (F.col("position") == 0))
+    return list_errors(materialize(telling, "bad-records"))
 
 
 def ingest_files(feed: CsvFeed, target: Table) -> Ingest:
@@ -30,25 +33,46 @@ def ingest_files(feed: CsvFeed, target: Table) -> Ingest:
 
     The errors are stored in the companion table ``errors``. Both steps see the same files, whatever lands meanwhile.
     """
-    parsed = feed.read()
-    errors = create_table_as(list_errors(parsed), target.companion("errors"))
-    held_back = errors.select("filename").distinct()
-    clean = lookup(parsed.select("filename", "row"), held_back, ["filename"], "left_anti")
-    return Ingest(create_table_as(clean.select("row.*"), target), errors, held_back)
+    with feed.parsed() as parsed:
+        errors = create_table_as(list_errors(parsed), target.companion("errors"))
+        held_back = errors.select("filename").distinct()
+        clean = lookup(parsed, held_back, ["filename"], "left_anti")
+        return Ingest(create_table_as(clean.select("row.*"), target), errors, held_back)
 
 
-def append_files(feed: CsvFeed, target: Table, label: str | None = None) -> DataFrame:
+def append_files(feed: CsvFeed, target: Table, label: str | None = None, with_origin: bool = False) -> DataFrame:
     """Append the good records to ``target`` and the bad ones to its companion ``quarantine``; return the target.
 
-    With a ``label``, repeating the call finishes a stopped load instead of appending again.
+    A quarantined record has its file, row number, text and errors. ``with_origin`` gives the good rows their
+    ``filename`` and ``file_row_number`` too. With a ``label``, repeating the call finishes a stopped load instead of
+    appending again.
     """
-    parsed = feed.read()
-    good, bad = parsed.where(~is_bad()).select("row.*"), parsed.where(is_bad()).select("filename", "record", "errors")
-    quarantine = target.companion("quarantine")
-    side_by_side(target.spark, lambda: target.append(good, label), lambda: quarantine.append(bad, label))
+    with feed.parsed() as parsed:
+        if with_origin:
+            good = number_records(parsed, keep=~is_bad()).select("filename", "file_row_number", "row.*")
+        else:
+            good = parsed.where(~is_bad()).select("row.*")
+        side_by_side(
+            target.spark,
+            lambda: target.append(good, label),
+            lambda: target.companion("quarantine").append(bad_records(parsed), label),
+        )
     return target.read()
 
 
+def load_file_bundles(root: str, target: Table) -> DataFrame:
+    """Append the bundles under ``root`` to ``target``, and return each record with its place and its first ``error``.
+
+    Of a bad record only the ``file_path`` is shown, which says what has to be sent again.
+    """
+    feed = landing.file_bundles(target.spark, root)
+    loaded = append_files(feed, target, with_origin=True)
+    rejected = target.companion("quarantine").read().withColumnRenamed("rejected_record", "record")
+    named = split_fields(rejected, 1, feed.csv)
+    named = named.selectExpr("filename", "file_row_number", "field_1 AS file_path", "errors[0] AS error")
+    return loaded.unionByName(named, allowMissingColumns=True)
+
+
 def consolidate_files(feed: CsvFeed, target: Table) -> DataFrame:
     """Replace ``target`` with every record and its ``filename``. Bad values become null; extra fields are dropped."""
     return create_table_as(feed.read().select("filename", "row.*"), target)
@@ -57,9 +81,10 @@ def consolidate_files(feed: CsvFeed, target: Table) -> DataFrame:
 def reload_files(stage: Stage, names: DataFrame, target: Table, header: bool = True) -> DataFrame:
     """Replace the raw table ``target`` with the records, as text, of the files whose ``filename`` is in ``names``.
 
-    Returns one row per name: whether the file was ``found``, and its ``rows_loaded``.
+    No other file is opened. Returns one row per name: whether the file was ``found``, and its ``rows_loaded``.
     """
-    names = create_table_as(names.select("filename").distinct(), target.companion("requested"))
-    raw = create_table_as(only_files(stage.records(header), names).select("filename", "record"), target)
-    report = names.join(stage.files(), "filename", "left").join(raw.groupBy("filename").count(), "filename", "left")
+    names = names.select("filename").distinct().join(stage.files(), "filename", "left")
+    names = create_table_as(names, target.companion("requested"))
+    raw = create_table_as(stage.records(header, names).select("filename", "record"), target)
+    report = names.join(raw.groupBy("filename").count(), "filename", "left")
     return report.select("filename", F.isnotnull("size").alias("found"), F.zeroifnull("count").alias("rows_loaded"))

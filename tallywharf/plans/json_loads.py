@@ -1,24 +1,53 @@
 """Loading staged JSON files into a raw table that has no fixed schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywharf.scratch import materialize
-from tallywharf.sources.json_files import read_documents
-from tallywharf.sources.stage import Stage, only_files
+from tallywharf.scratch import workspace
+from tallywharf.sources.json_files import parse_files, read_documents
+from tallywharf.sources.stage import PLACE, Stage, number_records
 from tallywharf.sources.table import Table, create_table_as
 
 
-def load_raw_documents(stage: Stage, raw: Table) -> DataFrame:
+def load_raw_documents(stage: Stage, raw: Table, json_lines: bool = False, lists: Sequence[str] = ()) -> DataFrame:
     """Replace ``raw`` with the stage's documents as ``file_path``, ``doc_index`` and the variant ``document``.
 
+    By default a file is one JSON value, which ``sources.json_files`` reads and, if it is huge, cuts along ``lists``.
     The files that aren't valid JSON are listed in the companion table ``invalid_files``.
+
+    With ``json_lines``, each line that isn't blank is one document, and a large file is shared among tasks. A broken
+    line costs no other: it goes to the companion table ``quarantine`` with its file and its place.
     """
-    files = stage.contents()
-    documents = create_table_as(read_documents(files).withColumnRenamed("filename", "file_path"), raw)
-    # Only the files that gave no document are read again, to tell an empty array from invalid JSON.
-    barren = stage.files().join(documents.selectExpr("file_path AS filename").distinct(), "filename", "left_anti")
-    barren = materialize(barren, "barren-files")
-    empty_arrays = only_files(files, barren).where(F.translate("content", " \t\r\n", "") == "[]")
-    raw.companion("invalid_files").replace(barren.join(empty_arrays, "filename", "left_anti"))
+    return _load_lines(stage, raw) if json_lines else _load_files(stage, raw, lists)
+
+
+def _load_files(stage: Stage, raw: Table, lists: Sequence[str]) -> DataFrame:
+    with workspace(stage.spark, "json-load") as store:
+        files = store(stage.files(), "files")
+        documents = read_documents(stage.contents(files).withColumnRenamed("filename", "file_path"), lists=lists)
+        documents = create_table_as(documents, raw)
+        # Only the files that gave no document are read again, to tell an empty array from invalid JSON.
+        barren = files.join(documents.selectExpr("file_path AS filename").distinct(), "filename", "left_anti")
+        barren = store(barren, "barren-files")
+        empty_arrays = stage.contents(barren).where(F.col("content").rlike(r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"))
+        raw.companion("invalid_files").replace(barren.join(empty_arrays, "filename", "left_anti"))
     return documents
+
+
+def _load_lines(stage: Stage, raw: Table) -> DataFrame:
+    # A line is one valid value exactly if, in brackets, it is a valid array of one element.
+    parsed = parse_files(stage.records().withColumn("content", F.expr("concat('[', record, ']')")))
+    lines = parsed.selectExpr(
+        *PLACE,
+        "get(documents, 0) AS document",
+        "get(notes, 0).json_text AS json_text",
+        "IF(array_size(documents) = 1, NULL, record) AS rejected_line",
+    )
+    with workspace(stage.spark, "json-load") as store:
+        lines = number_records(store(lines, "lines"))
+        place = ("filename AS file_path", "file_row_number - 1 AS doc_index")
+        broken = lines.where("rejected_line IS NOT NULL")
+        raw.companion("quarantine").replace(broken.selectExpr(*place, "rejected_line"))
+        return create_table_as(lines.where("rejected_line IS NULL").selectExpr(*place, "document", "json_text"), raw)

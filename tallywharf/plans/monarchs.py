@@ -1,6 +1,7 @@
 """Three-level JSON files of eras, houses and monarchs: loading, flattening, checking and profiling them.
 
-The functions take ``eras``: one row per document, with ``file_path``, ``era_index`` and the variant ``era_doc``.
+The functions take ``eras``: one row per document, with ``file_path``, ``era_index`` and the variant ``era_doc``. A huge
+era comes in parts, as ``sources.json_files.split_documents`` describes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,9 @@ from tallywharf.functions.evaluation import once
 from tallywharf.operators.flatten import flatten, flatten_keys
 from tallywharf.operators.ordering import number_rows
 from tallywharf.plans.json_loads import load_raw_documents
+from tallywharf.scratch import materialize
 from tallywharf.session import task_count
-from tallywharf.sources.json_files import parse_files, read_documents
+from tallywharf.sources.json_files import member_text, parse_files, read_documents, split_documents
 from tallywharf.sources.stage import Stage
 from tallywharf.sources.table import Table, create_table_as
 from tallywharf.sources.warehouse import read_table
@@ -21,23 +23,47 @@ from tallywharf.sources.warehouse import read_table
 DATE_KEYS = ("Birth", "Start of Reign", "End of Reign", "Death")
 NAME_LIST_KEYS = {"nickname": "Nickname", "consort": "Consort/Queen Consort"}
 
+# The lists that lead from an era down to its monarchs.
+NESTED_LISTS = ("Houses", "Monarchs")
+
 PLACE = ("file_path", "era_index", "house_index", "monarch_index")
 
 
 def describe_documents(documents: DataFrame) -> DataFrame:
     """Each raw document as JSON text, with the name of its era and its number of houses."""
-    return documents.select(
+    houses = F.array_size(elements_at("document", "Houses")) + _skipped("Houses")
+    described = documents.select(
         "file_path",
         "doc_index",
-        F.to_json("document").alias("json_data"),
+        F.expr("IF(json_text IS NULL AND skipped IS NULL, to_json(document), json_text) AS json_data"),
         text_at("document", "Era").alias("era"),
-        F.array_size(elements_at("document", "Houses")).cast("bigint").alias("house_count"),
+        houses.alias("house_count"),
+        "skipped",
+    )
+    # Of a document that was cut, the first part has the text and the last part the last house.
+    joined = described.where("skipped IS NOT NULL").groupBy("file_path", "doc_index")
+    joined = joined.agg(*map(F.max, ("json_data", "era", "house_count")))
+    return described.where("skipped IS NULL").drop("skipped").union(joined)
+
+
+def load_era_lines(stage: Stage, raw: Table) -> DataFrame:
+    """Load JSON Lines files of eras, each wrapped as the ``doc`` of an object with its ``source`` and ``doc_index``.
+
+    Returns a row per line: these two, the era's JSON text and its name, or else only the ``rejected_line``.
+    """
+    eras = load_raw_documents(stage, raw, json_lines=True).select(
+        text_at("document", "source").alias("source"),
+        value_at("document", "doc_index", as_type="bigint").alias("doc_index"),
+        F.coalesce(member_text("json_text", "doc"), F.to_json(value_at("document", "doc"))).alias("json_data"),
+        text_at("document", "doc", "Era").alias("era"),
     )
+    return eras.unionByName(raw.companion("quarantine").read().select("rejected_line"), allowMissingColumns=True)
 
 
 def load_hierarchy(stage: Stage, raw: Table, flat: Table) -> DataFrame:
     """Load the stage into ``raw``, then replace ``flat`` with one wide row per monarch, numbered by birth."""
-    eras = load_raw_documents(stage, raw).withColumnsRenamed({"doc_index": "era_index", "document": "era_doc"})
+    documents = load_raw_documents(stage, raw, lists=NESTED_LISTS)
+    eras = documents.withColumnsRenamed({"doc_index": "era_index", "document": "era_doc"})
     return create_table_as(wide_monarchs(eras), flat)
 
 
@@ -52,15 +78,20 @@ def monarch_rows(eras: DataFrame, keep_childless: bool = False, convert_names: b
     houses = flatten(named, elements_at("era_doc", "Houses"), "house_doc", "house_index", keep_childless)
     named = houses.withColumn("house", name_at("house_doc", "House"))
     monarchs = flatten(named, elements_at("house_doc", "Monarchs"), "monarch", "monarch_index", keep_childless)
-    return monarchs.drop("era_doc", "house_doc")
+    indexes = zip(PLACE[2:], NESTED_LISTS, strict=True)
+    placed = monarchs.withColumns({index: F.col(index) + _skipped(key) for index, key in indexes})
+    return placed.drop("era_doc", "house_doc", "json_text", "skipped")
 
 
 def wide_monarchs(eras: DataFrame) -> DataFrame:
     """Every monarch as a row of typed columns. ``id`` follows birth, unknown births last, then place in the files."""
-    # Reading the fields is most of the work, so the monarchs of a huge file are dealt out first.
-    monarchs = monarch_rows(eras, convert_names=True).repartition(task_count(eras.sparkSession), *PLACE)
-    wide = monarchs.select(
-        *PLACE,
+    # Only births and places are sorted. The other fields are most of the work, and are read after the one shuffle that
+    # brings each monarch to its number and so deals out those of a huge file.
+    monarchs = monarch_rows(eras, convert_names=True)
+    births = materialize(monarchs.select(*PLACE, date_at("monarch", "Birth").alias("birth")), "births")
+    numbers = number_rows(births, [F.asc_nulls_last("birth"), *PLACE], "id").drop("birth")
+    return monarchs.repartition(task_count(eras.sparkSession), *PLACE).join(numbers, list(PLACE)).select(
+        "id",
         F.expr("monarch_index + 1 AS inter_house_id"),
         "era",
         "house",
@@ -77,7 +108,6 @@ def wide_monarchs(eras: DataFrame) -> DataFrame:
         _converted("monarch", "Place of Death").alias("place_of_death"),
         _converted("monarch", "Burial Place").alias("burial_place"),
     )
-    return number_rows(wide, [F.asc_nulls_last("birth"), *PLACE], "id").drop(*PLACE)
 
 
 def flattening_losses(files: DataFrame) -> DataFrame:
@@ -85,8 +115,8 @@ def flattening_losses(files: DataFrame) -> DataFrame:
 
     The losses are houses without monarchs, dates that cannot be read, and name lists that aren't arrays.
     """
-    parsed = parse_files(files).withColumn("is_json", F.isnotnull("documents"))
-    eras = flatten(parsed, F.col("documents"), "era_doc", "era_index", keep_childless=True)
+    parsed = parse_files(files, NESTED_LISTS).withColumn("is_json", F.isnotnull("documents"))
+    eras = split_documents(parsed, "era_doc", "era_index", keep_childless=True)
     bad_dates = (_is_given(key) & F.isnull(date_at("monarch", key)) for key in DATE_KEYS)
     bad_lists = (_is_given(key) & F.isnull(elements_at("monarch", key)) for key in NAME_LIST_KEYS.values())
     return (
@@ -165,7 +195,12 @@ def house_succession_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_documents(read_table(spark, data_dir, "monarch_files"), "era_doc", "era_index")
+    return read_documents(read_table(spark, data_dir, "monarch_files"), "era_doc", "era_index", NESTED_LISTS)
+
+
+def _skipped(key: str) -> Column:
+    """How many elements of this list come before the ones in a row's part of its era."""
+    return F.zeroifnull(F.get("skipped", NESTED_LISTS.index(key)))
 
 
 def _converted(document: str, key: str) -> Column:

@@ -1,13 +1,19 @@
 """Questions about a stage's files that are answered where the files lie."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywharf.operators.keywords import KeywordLookup
+from tallywharf.scratch import materialize
 from tallywharf.sources.csv_files import CsvFormat, split_fields
 from tallywharf.sources.stage import Stage
 from tallywharf.sources.table import Table, create_table_as
 
+# How much of a file a preview reads at first.
+_PREVIEW_BYTES = 1 << 16
+
 
 def list_stage(stage: Stage) -> DataFrame:
     """Each file's relative ``name``, its ``base_name`` and its ``size`` in bytes."""
@@ -15,8 +21,15 @@ def list_stage(stage: Stage) -> DataFrame:
 
 
 def preview(stage: Stage, records: int = 5, width: int = 3, csv: CsvFormat = CsvFormat()) -> DataFrame:
-    """The first ``width`` fields of any few records. The scan stops as soon as it has them."""
-    return split_fields(stage.records_by_line(csv.header).select("filename", "record"), width, csv).limit(records)
+    """The first ``width`` fields of any few records. Ever more of the largest files is read until there are enough."""
+    files = materialize(stage.files(), "files")
+    count, largest = files.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
+    for reach in (8**attempt for attempt in itertools.count()):
+        heads = files.orderBy(F.desc("size"), "filename").limit(min(reach, count))
+        heads = heads.withColumn("size", F.least("size", F.lit(reach * _PREVIEW_BYTES)))
+        found = materialize(csv.records(stage, heads).select("filename", "record").limit(records), "preview")
+        if found.count() == records or (reach >= count and reach * _PREVIEW_BYTES >= largest):
+            return split_fields(found, width, csv)
 
 
 def profile_lines(stage: Stage) -> DataFrame:
@@ -29,13 +42,17 @@ def profile_lines(stage: Stage) -> DataFrame:
     )
 
 
-def keyword_files(records: DataFrame, keywords: KeywordLookup) -> DataFrame:
-    """``filename``, ``number_of_rows`` and ``keywords`` of each file that has records and a keyword in its path."""
-    counts = keywords.narrow(records, "filename").groupBy("filename").agg(F.count("*").alias("number_of_rows"))
-    return keywords.match(counts, "filename")
+def keyword_files(stage: Stage, files: DataFrame, keywords: KeywordLookup) -> DataFrame:
+    """``filename``, ``number_of_rows`` and ``keywords`` of those ``files`` that have rows and a keyword in their path.
+
+    Rows are the records below the header. A file without a keyword isn't opened.
+    """
+    marked = materialize(keywords.match(files, "filename"), "marked-files")
+    counts = stage.records(header=True, files=marked).groupBy("filename").agg(F.count("*").alias("number_of_rows"))
+    return counts.join(marked.drop("size"), "filename")
 
 
 def record_keyword_files(stage: Stage, keywords: DataFrame, target: Table) -> DataFrame:
     """Store which files are marked as important by a keyword in their path, with their rows below the header."""
-    marked = keyword_files(stage.records(header=True), KeywordLookup(keywords))
+    marked = keyword_files(stage, stage.files(), KeywordLookup(keywords))
     return create_table_as(marked.drop("keywords"), target)

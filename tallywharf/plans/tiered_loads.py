@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallywharf.operators.skew import lookup
 from tallywharf.scratch import materialize
 from tallywharf.sources.csv_files import CsvFeed, file_outcomes
-from tallywharf.sources.stage import only_files
 from tallywharf.sources.table import Table
 from tallywharf.sources.warehouse import read_table
 
@@ -42,24 +41,21 @@ class TieredLoad:
         Returns one row: how many files this run processed, in all and by tier, and the rows of the whole target.
         """
         earlier_runs = self.log.labels()
-        if earlier_runs and self._open_tiers(earlier_runs[-1]):
-            self._append_tiers(earlier_runs[-1], self._scan(self.log.rows_of(earlier_runs[-1])))
+        if earlier_runs and (open_tiers := self._open_tiers(earlier_runs[-1])):
+            unloaded = self.log.rows_of(earlier_runs[-1]).where(F.col("tier").isin(open_tiers))
+            with self.feed.parsed(unloaded.where("status = 'loaded'")) as parsed:
+                self._append_tiers(earlier_runs[-1], parsed)
 
         files = self.feed.stage.files()
         if earlier_runs:
             files = files.join(self.log.read(), "filename", "left_anti")
-        # The list is fixed before the scan is planned, so the scan sees at least every file that gets logged.
         files = materialize(files, "new-files")
-        parsed = self._scan(files if earlier_runs else None)
         run = f"run-{len(earlier_runs) + 1}"
-        self.log.append(self._log_entries(files, parsed), run)
-        self._append_tiers(run, parsed)
+        with self.feed.parsed(files) as parsed:
+            self.log.append(self._log_entries(files, parsed), run)
+            self._append_tiers(run, parsed)
         return self._summary(run)
 
-    def _scan(self, files: DataFrame | None) -> DataFrame:
-        parsed = self.feed.read()
-        return parsed if files is None else only_files(parsed, files)
-
     def _log_entries(self, files: DataFrame, parsed: DataFrame) -> DataFrame:
         return files.join(file_outcomes(parsed), "filename", "left").select(
             "filename",
@@ -75,12 +71,8 @@ class TieredLoad:
 
     def _append_tiers(self, run: str, parsed: DataFrame) -> None:
         accepted = self.log.rows_of(run).where("status = 'loaded'")
-        sizes = accepted.groupBy("tier").agg(F.min("size"), F.max("size"))
-        size_ranges = {tier: (smallest, largest) for tier, smallest, largest in sizes.collect()}
         for tier in self._open_tiers(run):
-            # The filter on size keeps the scan from opening the other tier's files.
-            scan = parsed.where(F.col("size").between(*size_ranges.get(tier, (0, 0))))
-            rows = lookup(scan.select("filename", "row"), accepted.select("filename"), ["filename"], "left_semi")
+            rows = lookup(parsed, accepted.where(F.col("tier") == tier).select("filename"), ["filename"], "left_semi")
             self.target.append(rows.select("row.*"), f"{run}-{tier}")
 
     def _summary(self, run: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """CSV files: fields by position, typed rows, and the errors that keep a record from loading."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from tallywharf.functions.evaluation import once
 from tallywharf.functions.parsing import parse_strictly
 from tallywharf.functions.sql_text import identifier, string_literal
+from tallywharf.scratch import materialize, workspace
 from tallywharf.sources import filesystem
 from tallywharf.sources.stage import Stage, number_records
 
@@ -20,11 +22,23 @@ EXPORT_OPTIONS = {"header": True, "quote": '"', "escape": '"', "timestampNTZForm
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How a stage's files are written. With ``quoted``, a field may be enclosed in ``"``, with ``""`` for a quote."""
+    """How a stage's files are written.
+
+    With ``quoted``, a field may be enclosed in ``"``, with ``""`` for a quote. With ``multi_line`` as well, such a
+    field may hold line breaks; quotes must then occur nowhere else. With ``empty_text``, an enclosed empty field is
+    empty text and not null. With ``fractional_seconds``, a time may have up to six decimals.
+    """
 
     header: bool = False
     quoted: bool = False
     delimiter: str = ","
+    multi_line: bool = False
+    empty_text: bool = False
+    fractional_seconds: bool = False
+
+    def records(self, stage: Stage, files: DataFrame | None = None) -> DataFrame:
+        """``Stage.records`` for files in this format."""
+        return stage.records(self.header, files, self.quoted and self.multi_line)
 
 
 @dataclass(frozen=True)
@@ -35,14 +49,23 @@ class CsvFeed:
     schema: str
     csv: CsvFormat = CsvFormat()
 
-    def read(self) -> DataFrame:
-        """The stage's records as ``parse_records`` returns them."""
-        return parse_records(self.stage.records(self.csv.header), self.schema, self.csv)
+    def read(self, files: DataFrame | None = None) -> DataFrame:
+        """The records of the stage, or of some of its ``files``, as ``parse_records`` returns them."""
+        return parse_records(self.csv.records(self.stage, files), self.schema, self.csv)
+
+    @contextmanager
+    def parsed(self, files: DataFrame | None = None) -> Iterator[DataFrame]:
+        """``read``, stored while the block runs, so that a load can judge and then write without parsing twice.
+
+        Only bad records keep their text.
+        """
+        with workspace(self.stage.spark, "csv-load") as store:
+            yield store(self.read(files).withColumn("record", F.when(is_bad(), F.col("record"))), "parsed")
 
 
 def scan_by_position(stage: Stage, width: int, csv: CsvFormat = CsvFormat()) -> DataFrame:
     """Each record's ``filename``, ``file_row_number`` and first ``width`` fields, as ``split_fields`` gives them."""
-    numbered = number_records(stage.records(csv.header))
+    numbered = number_records(materialize(csv.records(stage), "records"))
     return split_fields(numbered.select("filename", "file_row_number", "record"), width, csv)
 
 
@@ -59,7 +82,8 @@ def parse_records(records: DataFrame, schema: str, csv: CsvFormat) -> DataFrame:
     """
     columns = StructType.fromDDL(schema)
     bound = list(zip(_field_names(len(columns)), columns, strict=True))
-    row = F.struct(*(parse_strictly(F.col(field), column.dataType).alias(column.name) for field, column in bound))
+    values = (parse_strictly(F.col(field), column.dataType, csv.fractional_seconds) for field, column in bound)
+    row = F.struct(*(value.alias(name) for value, name in zip(values, columns.names, strict=True)))
     faults = ", ".join(
         f"IF({field} IS NOT NULL AND row.{identifier(column.name)} IS NULL, "
         f"array({string_literal(column.name)}), array())"
@@ -74,10 +98,15 @@ def is_bad() -> Column:
     return F.expr("size(errors) > 0")
 
 
+def bad_records(parsed: DataFrame) -> DataFrame:
+    """``filename``, ``file_row_number``, ``rejected_record`` and ``errors`` of the bad records in a stored parse."""
+    bad = number_records(parsed, keep=is_bad())
+    return bad.selectExpr("filename", "file_row_number", "record AS rejected_record", "errors")
+
+
 def list_errors(parsed: DataFrame) -> DataFrame:
-    """One row per error in ``parsed``: ``filename``, ``file_row_number``, ``error`` and ``rejected_record``."""
-    bad = number_records(parsed.select("filename", "split", "record", "errors"), keep=is_bad())
-    return bad.selectExpr("filename", "file_row_number", "explode(errors) AS error", "record AS rejected_record")
+    """The ``bad_records`` with one row per ``error``."""
+    return bad_records(parsed).selectExpr("filename", "file_row_number", "explode(errors) AS error", "rejected_record")
 
 
 def file_outcomes(parsed: DataFrame) -> DataFrame:
@@ -102,14 +131,19 @@ def _field_names(width: int) -> list[str]:
 
 def _with_fields(records: DataFrame, width: int, csv: CsvFormat) -> DataFrame:
     """Add the first ``width`` fields of each record, and ``fits`` for whether it has exactly that many."""
-    names = _field_names(width)
+    delimiter, fields = re.escape(csv.delimiter), [f"get(parts, {index})" for index in range(width)]
     if csv.quoted:
-        options = {"sep": csv.delimiter, "quote": '"', "escape": '"', "columnNameOfCorruptRecord": "misfit"}
-        parts = F.from_csv("record", ", ".join(f"{name} string" for name in [*names, "misfit"]), options)
-        fields = [f"parts.{name}" for name in names]
-        fits = "parts.misfit IS NULL"
+        # The quantifiers are possessive, so that a field of any length is matched without recursion.
+        field = rf'(?s)\G("(?:[^"]++|"")*+"|.*?){delimiter}'
+        parts = F.regexp_extract_all(F.concat("record", F.lit(csv.delimiter)), F.lit(field))
+        fields = [_unquoted(f"nullif({part}, '')") if csv.empty_text else _unquoted(part) for part in fields]
     else:
-        parts = F.split("record", re.escape(csv.delimiter), width + 1)
-        fields = [f"nullif(get(parts, {index}), '') AS {name}" for index, name in enumerate(names)]
-        fits = f"size(parts) = {width}"
-    return records.select("*", once(parts=parts)).selectExpr(*records.columns, *fields, f"{fits} AS fits")
+        parts = F.split("record", delimiter, width + 1)
+    if not (csv.quoted and csv.empty_text):
+        fields = [f"nullif({field}, '')" for field in fields]
+    named = (f"{field} AS {name}" for field, name in zip(fields, _field_names(width), strict=True))
+    return records.select("*", once(parts=parts)).selectExpr(*records.columns, *named, f"size(parts) = {width} AS fits")
+
+
+def _unquoted(field: str) -> str:
+    return f"""IF({field} LIKE '"%"', replace(substring({field}, 2, length({field}) - 2), '""', '"'), {field})"""

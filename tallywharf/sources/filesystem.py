@@ -1,6 +1,7 @@
 """File names and sizes on any store that Spark can reach."""
 
 import functools
+import itertools
 import re
 from collections.abc import Iterator, Sequence
 from urllib.parse import quote
@@ -9,7 +10,7 @@ import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyarrow import fs as arrow_fs
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A stream takes a new file however old its modification time, and works off a backlog in batches of 256 GiB.
@@ -33,6 +34,13 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return qualified.toUri().toString().rstrip("/")
 
 
+def relative_name(spark: SparkSession, root: str) -> Column:
+    """In a scan of files under ``root``: the path of a row's file relative to it."""
+    # A scan reports percent-encoded URIs, and url_decode would also turn a plus sign into a space.
+    encoded = f"substring(_metadata.file_path, {len(to_uri(spark, root)) + 2})"
+    return F.expr(f"IF(contains({encoded}, '%'), url_decode(replace({encoded}, '+', '%2B')), {encoded})")
+
+
 def escape_glob(path: str) -> str:
     """Make a reader take every character of ``path`` literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -71,8 +79,8 @@ def _open_entries(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterato
     for batch in batches:
         yield batch.filter(batch["size"].is_valid()).cast(_ENTRY)
         for entry in batch.filter(batch["size"].is_null()).to_pylist():
-            children = list(_children(entry["root"], entry["name"], recursive))
-            yield from pa.Table.from_pylist(children, _ENTRY).to_batches(max_chunksize=10_000)
+            for children in itertools.batched(_children(entry["root"], entry["name"], recursive), 10_000):
+                yield pa.RecordBatch.from_pylist(list(children), _ENTRY)
 
 
 def _children(root: str, folder: str, recursive: bool) -> Iterator[dict]:

@@ -1,8 +1,19 @@
-"""JSON files as schemaless documents: the elements of a file's top-level array, or else its one top-level value."""
+"""JSON files as schemaless documents: the elements of a file's top-level array, or else its one top-level value.
 
-from pyspark.sql import DataFrame
+Spark's parser takes the ordinary files. It refuses valid JSON that is beyond its limits just as it refuses a syntax
+error, and it alters a few extreme values. Such files get a second look from Python's parser, which has neither fault.
+"""
+
+import itertools
+import json
+import re
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywharf.functions.evaluation import once
 from tallywharf.operators.flatten import flatten
 
 # Spark's parser stops after the first value and ignores the rest. Parsing "[content,checksum]" instead shows whether
@@ -11,36 +22,131 @@ _SEALED = "try_parse_json(concat('[', content, ',', xxhash64(content), ']'))"
 _IS_INTACT = "try_variant_get(sealed, '$[1]', 'bigint') = checksum AND variant_get(sealed, '$[2]', 'variant') IS NULL"
 _STRIPPED = "coalesce(try_variant_get(sealed, '$[0]', 'array<variant>'), array(variant_get(sealed, '$[0]', 'variant')))"
 
-# One variant holds at most 128 MiB. A large array that could not be parsed whole is parsed element by element.
-LARGE_FILE_BYTES = 32 << 20
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_BY_ELEMENT = f"""
-    from_json(concat('{{"documents":', content, ',"checksum":', checksum, '}}'),
-              'documents array<variant>, checksum bigint', {_STRICT})
-"""
+# What a variant may not hold exactly: 39 digits, a three-digit exponent, or half of a surrogate pair.
+_HIGH, _LOW = r"\\u[dD][89abAB]..", r"\\u[dD][c-fC-F].."
+_EXTREME = rf"(?=[\d\\])(?:\d{{39}}|\d[eE]\+?\d{{3}}|{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW})"
 
+# One variant holds at most 128 MiB. A document of more characters than this may not fit, and is cut into parts.
+PART_CHARACTERS = 16 << 20
+_UNLIMITED = {"mode": "FAILFAST"} | dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 
-def parse_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+_NOTE = pa.struct({"doc_index": pa.int64(), "json_text": pa.string(), "skipped": pa.list_(pa.int64())})
+_PARTS = pa.list_(pa.struct({"text": pa.string(), "note": _NOTE}))
+_PARTS_DDL = "array<struct<text string, note struct<doc_index bigint, json_text string, skipped array<bigint>>>>"
+_BETWEEN_VALUES = re.compile(r"[ \t\r\n,:]*")
+
+
+def parse_files(files: DataFrame, lists: Sequence[str] = (), part_characters: int = PART_CHARACTERS) -> DataFrame:
     """Replace each file's ``content`` by the array of its ``documents``, which is null unless all of it is valid JSON.
 
+    ``lists`` are the keys of arrays, each within the elements of the one before. A document too large for a variant
+    is cut along these into parts; ``split_documents`` explains them from the added ``notes``. A valid document that
+    cannot be held even so fails the job.
+
     Of a key that an object gives twice, the last value counts. Spark offers that only as a setting of the session,
     which is therefore turned on here.
     """
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = files.selectExpr("*", f"{_SEALED} AS sealed", "xxhash64(content) AS checksum")
-    retried = f"IF(sealed IS NULL AND octet_length(content) > {large_file_bytes}, {_BY_ELEMENT}, NULL) AS retried"
-    documents = f"CASE WHEN {_IS_INTACT} THEN {_STRIPPED} WHEN retried.checksum = checksum THEN retried.documents END"
-    parsed = sealed.selectExpr("*", retried).withColumn("documents", F.expr(documents))
-    return parsed.drop("content", "sealed", "checksum", "retried")
 
+    @F.arrow_udf(_PARTS_DDL)
+    def second_look(contents: pa.Array) -> pa.Array:
+        return pa.array([_file_parts(raw.as_py(), lists, part_characters) for raw in contents], _PARTS)
 
-def read_documents(files: DataFrame, value: str = "document", index: str = "doc_index") -> DataFrame:
+    sealed = files.select("*", once(sealed=_SEALED, checksum="xxhash64(content)"))
+    in_doubt = F.isnull("sealed") | F.col("content").rlike(_EXTREME)
+    looked_at = sealed.withColumn("parts", second_look(F.when(in_doubt, F.col("content").cast("binary"))))
+    from_parts = F.transform("parts", lambda part: _parse_unlimited(part["text"]))
+    documents = F.coalesce(from_parts, F.when(F.expr(_IS_INTACT), F.expr(_STRIPPED)))
+    parsed = looked_at.withColumns({"documents": documents, "notes": F.expr("coalesce(parts.note, array())")})
+    return parsed.drop("content", "sealed", "checksum", "parts")
+
+
+def read_documents(
+    files: DataFrame, value: str = "document", index: str = "doc_index", lists: Sequence[str] = ()
+) -> DataFrame:
     """One row per document with its position in the file. A file that isn't valid JSON has none."""
-    return split_documents(parse_files(files), value, index)
+    return split_documents(parse_files(files, lists), value, index)
 
 
-def split_documents(parsed: DataFrame, value: str = "document", index: str = "doc_index") -> DataFrame:
-    """``read_documents`` for files that have been through ``parse_files``."""
+def split_documents(
+    parsed: DataFrame, value: str = "document", index: str = "doc_index", keep_childless: bool = False
+) -> DataFrame:
+    """``read_documents`` for files that have been through ``parse_files``.
+
+    Two more columns are null for ordinary documents. ``json_text`` is the document as written, where the variant may
+    differ from that. A document that was cut has a row per part, each like the document but with only a run of the
+    elements of its lists; ``skipped`` counts the elements before that run, list by list.
+    """
     # An inner flatten would add a filter on the array, and Spark would parse each file again to evaluate it.
-    rows = flatten(parsed, F.col("documents"), value, index, keep_childless=True)
-    return rows.drop("documents").where(F.isnotnull(index))
+    rows = flatten(parsed, F.arrays_zip("documents", "notes"), "_part", index, keep_childless=True)
+    rows = rows if keep_childless else rows.where(F.isnotnull(index))
+    noted = {name: F.col(f"_part.notes.{name}") for name in ("json_text", "skipped")}
+    unpacked = {index: F.coalesce("_part.notes.doc_index", index), value: F.col("_part.documents"), **noted}
+    return rows.withColumns(unpacked).drop("documents", "notes", "_part")
+
+
+def member_text(json_text: str, key: str) -> Column:
+    """The value of ``key`` in a column of valid JSON objects, exactly as it is written there."""
+
+    @F.arrow_udf("string")
+    def extract(texts: pa.Array) -> pa.Array:
+        spans = ((text, text and _member(text, key)) for text in texts.to_pylist())
+        return pa.array([span and text[span] for text, span in spans], pa.string())
+
+    return extract(json_text)
+
+
+def _parse_unlimited(text: Column) -> Column:
+    wrapped = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value variant", _UNLIMITED)
+    return F.coalesce(wrapped["value"], F.from_json(F.lit("null"), "variant"))
+
+
+def _file_parts(raw: bytes | None, lists: Sequence[str], limit: int) -> list[tuple] | None:
+    """The texts of a file's documents or of their parts, with notes on them; ``None`` if it isn't valid JSON."""
+    if raw is None:
+        return None
+    try:
+        content = raw.decode().strip(" \t\r\n")
+        _skimmer().decode(content)
+    except ValueError:
+        return None
+    texts = [content[span] for span in _values(content, 0)] if content[0] == "[" else [content]
+    return [
+        (part, (index, None if any(skipped) else text, skipped or None))
+        for index, text in enumerate(texts)
+        for part, skipped in _cut(text, lists, limit)
+    ]
+
+
+def _cut(text: str, lists: Sequence[str], limit: int) -> Iterator[tuple[str, list[int]]]:
+    """Copies of an object that share out the elements of its first list, each with the elements it skips."""
+    array = _member(text, lists[0]) if lists and len(text) > limit else None
+    elements = list(_values(text, array.start)) if array and text[array.start] == "[" else []
+    if not elements:
+        yield text, []
+        return
+    before, after, first = text[: elements[0].start], text[elements[-1].stop :], 0
+    for end in range(1, len(elements) + 1):
+        if end == len(elements) or elements[end].stop - elements[first].start > limit:
+            # Only a run of one element can exceed the limit, and that is cut in its turn.
+            for part, skipped in _cut(text[elements[first].start : elements[end - 1].stop], lists[1:], limit):
+                yield before + part + after, [first, *skipped]
+            first = end
+
+
+def _member(text: str, key: str) -> slice | None:
+    pairs = itertools.batched(_values(text, 0), 2) if text[0] == "{" else ()
+    return {json.loads(text[name]): value for name, value in pairs}.get(key)
+
+
+def _values(text: str, opening: int) -> Iterator[slice]:
+    """Where the elements of a valid array lie, or the keys and values of a valid object."""
+    skimmer, end = _skimmer(), opening + 1
+    while text[(start := _BETWEEN_VALUES.match(text, end).end())] not in "]}":
+        _, end = skimmer.raw_decode(text, start)
+        yield slice(start, end)
+
+
+def _skimmer() -> json.JSONDecoder:
+    """A parser that checks syntax and keeps next to nothing. NaN and Infinity aren't JSON, and ``int`` refuses them."""
+    return json.JSONDecoder(object_pairs_hook=len, parse_int=len, parse_float=len, parse_constant=int)

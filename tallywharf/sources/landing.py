@@ -27,3 +27,9 @@ def transactions(spark: SparkSession, root: str) -> CsvFeed:
     """Timed amounts, in files of widely varying size."""
     schema = "date_time timestamp_ntz, trans_amount double"
     return CsvFeed(Stage(spark, root, "transactions"), schema, CsvFormat(header=True))
+
+
+def file_bundles(spark: SparkSession, root: str) -> CsvFeed:
+    """Exports in which each record is a whole text file, line breaks and all."""
+    csv = CsvFormat(header=True, quoted=True, multi_line=True, empty_text=True, fractional_seconds=True)
+    return CsvFeed(Stage(spark, root), "file_path string, content string, modified_at timestamp_ntz", csv)

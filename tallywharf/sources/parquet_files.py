@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType, TimestampType
@@ -55,8 +55,8 @@ def to_struct_type(columns: DataFrame) -> StructType:
     return StructType.fromDDL(", ".join(f"{identifier(column.column_name)} {column.type}" for column in ordered))
 
 
-def bind_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Shape ``rows`` like ``schema``, ignoring case: a missing column is null and an extra one is dropped."""
+def bind_by_name(rows: DataFrame, schema: StructType, *leading: Column) -> DataFrame:
+    """The ``leading`` columns, then ``rows`` shaped like ``schema``, ignoring case. A missing column is null."""
     present = {name.lower(): name for name in rows.columns}
     if len(present) < len(rows.columns):
         raise ValueError(f"some columns differ only in case: {rows.columns}")
@@ -64,13 +64,16 @@ def bind_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     for field in schema:
         name = present.get(field.name.lower())
         columns.append(F.expr("NULL" if name is None else identifier(name)).cast(field.dataType).alias(field.name))
-    return rows.select(*columns)
+    return rows.select(*leading, *columns)
 
 
-def read_file_set(spark: SparkSession, path: str) -> DataFrame:
-    """All columns of a file, or of a folder of files that agree on their types."""
+def read_file_set(spark: SparkSession, path: str, nested: bool = False) -> DataFrame:
+    """All columns of a file, or of a folder of files that agree on their types.
+
+    With ``nested``, sub-folders of any name are read too, and their names don't become columns.
+    """
     try:
-        return spark.read.options(mergeSchema=True).parquet(filesystem.escape_glob(path))
+        return spark.read.options(mergeSchema=True, recursiveFileLookup=nested).parquet(filesystem.escape_glob(path))
     except AnalysisException as error:
         if error.getCondition() == "COLUMN_ALREADY_EXISTS":
             raise ValueError(f"some columns differ only in case: {path}") from error
@@ -82,6 +85,19 @@ def scan_fields(spark: SparkSession, path: str, fields: StructType | str) -> Dat
     return bind_by_name(read_file_set(spark, path), StructType.fromDDL(fields) if isinstance(fields, str) else fields)
 
 
+def scan_with_origins(spark: SparkSession, root: str, fields: str) -> DataFrame:
+    """``scan_fields`` at any depth under ``root``, after each row's ``folder``, ``filename`` and ``file_row_number``.
+
+    The names are relative to ``root``. Rows are numbered from 1 by the Parquet reader itself, so nothing is shuffled
+    and no filter changes a number.
+    """
+    filename = filesystem.relative_name(spark, root)
+    folder = F.regexp_extract(filename, "(?s)^(.*)/", 1).alias("folder")
+    number = F.expr("_metadata.row_index + 1 AS file_row_number")
+    rows = read_file_set(spark, root, nested=True)
+    return bind_by_name(rows, StructType.fromDDL(fields), folder, filename.alias("filename"), number)
+
+
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file in batch.to_pylist():

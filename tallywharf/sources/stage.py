@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
+import functools
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tallywharf.functions.parsing import matches_whole
-from tallywharf.functions.sql_text import string_literal
-from tallywharf.operators.skew import lookup
 from tallywharf.scratch import materialize
-from tallywharf.sources import filesystem
+from tallywharf.sources import filesystem, text_splits
 
-# Up to this many names are written into a scan's filter.
-INLINE_NAME_LIMIT = 5_000
+# A task reads about this many bytes, with every split counted as so many more for opening its file.
+_TASK_BYTES = 128 << 20
+_OPENING_BYTES = 256 << 10
 
-# The endings that Spark's line readers decompress.
-_COMPRESSED = ("gz", "gzip", "bz2", "deflate", "lz4", "snappy", "zst", "zstd")
-
-_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# Where a record lies: in which split of which file, at which position from 0, and among how many there.
+PLACE = ("filename", "split", "position", "split_records")
 
 
 @dataclass(frozen=True)
@@ -28,123 +30,145 @@ class Stage:
     """The files under ``root``, known by their path relative to it.
 
     ``folder`` narrows the stage to one sub-folder, at any depth. ``pattern`` narrows it to the files whose whole
-    relative path matches a regular expression. Files that either leaves out are never opened.
+    relative path matches a regular expression. With ``decompress``, files named like ``*.gz`` or ``*.zst`` are
+    unpacked; otherwise a name says nothing about the content.
 
-    Files up to ``small_file_bytes`` cost more to open than to parse. They are fetched whole, with Spark's cheapest
-    reader, and dealt out to one task per core, so that a load doesn't write countless tiny files. Larger and compressed
-    files are read line by line, by as many tasks as they have splits, and aren't shuffled.
+    The list of files is a table that never leaves the executors, and only the files in it are opened. Files of every
+    size go through one reader: they are cut into splits of ``split_bytes``, and the splits, not their text, are dealt
+    out to as many tasks as their volume calls for.
     """
 
     spark: SparkSession
     root: str
     folder: str = ""
     pattern: str | None = None
-    small_file_bytes: int = 1 << 20
+    decompress: bool = False
+    split_bytes: int = 16 << 20
 
     def files(self) -> DataFrame:
         """``filename`` and ``size`` in bytes of every file, empty ones included."""
         filename = F.concat_ws("/", F.lit(self.folder.strip("/") or None), "name").alias("filename")
         return self._matching(filesystem.list_files(self.spark, [self._path]).select(filename, "size"))
 
-    def records(self, header: bool = False, streaming: bool = False) -> DataFrame:
-        """One ``record`` per line that isn't empty or only spaces, without its LF or CRLF.
-
-        With ``header``, each file's first such line is dropped. Rows also have their ``filename``, that file's
-        ``size``, and the byte offset of the ``split`` that held them.
-        """
-        lines = r"filter(split(content, '\r?\n'), line -> trim(line) <> '')"
-        small = self._small_files(streaming).selectExpr("filename", "size", f"posexplode({lines}) AS (index, record)")
-        small = small.where(f"index >= {int(header)}").selectExpr("filename", "size", "0L AS split", "record")
-        return small.union(self.records_by_line(header, streaming).where(~self._is_small()))
+    def arrivals(self) -> DataFrame:
+        """The ``files`` that aren't empty, as a stream that has each of them once."""
+        reader = self.spark.readStream.format("binaryFile").options(**filesystem.STREAM_OPTIONS)
+        reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+        files = reader.load(filesystem.escape_glob(self._path), recursiveFileLookup=True)
+        filename = filesystem.relative_name(self.spark, self.root).alias("filename")
+        return self._matching(files.select(filename, F.col("length").alias("size")))
 
-    def records_by_line(self, header: bool = False, streaming: bool = False) -> DataFrame:
-        """``records`` with every file read line by line, which lets a ``limit`` stop the scan early.
+    def records(self, header: bool = False, files: DataFrame | None = None, multi_line: bool = False) -> DataFrame:
+        """One ``record`` per line that isn't empty or only spaces, without its LF or CRLF, and its ``PLACE``.
 
-        With ``header`` this uses Spark's CSV reader, which also skips lines of only tabs and control characters.
+        With ``header``, each file's first record is dropped. With ``multi_line``, line breaks between double quotes
+        are part of a record. ``files`` is a stored choice among the stage's ``files``, by default all of them.
         """
-        reader = self._reader(streaming).option("lineSep", "\n")
-        if header:
-            # No line holds a line feed, so as the separator it leaves each line in one piece.
-            reader = reader.format("csv").schema("value string").options(header=True, sep="\n", quote="")
-        else:
-            reader = reader.format("text")
-        record = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS record"
-        return self._scan(reader, "_metadata.file_block_start AS split", record).where("trim(record) <> ''")
-
-    def contents(self, streaming: bool = False) -> DataFrame:
-        """``filename`` and the whole ``content`` of every file that isn't empty."""
-        reader = self._reader(streaming).format("text").option("wholetext", True)
-        large = self._scan(reader, "value AS content").where(~self._is_small())
-        return self._small_files(streaming).union(large).drop("size")
+        splits = self._splits(files)
+        tasks = self._tasks_for(splits)
+        splits = self._with_quote_state(splits, tasks) if multi_line else splits.withColumn("in_quotes", F.lit(False))
+        read = functools.partial(_read_records, self._uri, self.split_bytes, header, multi_line)
+        schema = "filename string, split bigint, position bigint, split_records bigint, record string"
+        return splits.repartition(tasks).mapInArrow(read, schema)
+
+    def contents(self, files: DataFrame | None = None) -> DataFrame:
+        """``filename`` and the whole ``content`` of ``files``, which may also be the stream of ``arrivals``."""
+        files = self._with_codec(files)
+        if not files.isStreaming:
+            files = files.repartition(self._tasks_for(files))
+        return files.mapInArrow(functools.partial(_read_contents, self._uri), "filename string, content string")
 
     @property
     def _path(self) -> str:
         return f"{self.root.rstrip('/')}/{self.folder.strip('/')}".rstrip("/")
 
-    def _reader(self, streaming: bool) -> DataFrameReader | DataStreamReader:
-        reader = self.spark.readStream.options(**filesystem.STREAM_OPTIONS) if streaming else self.spark.read
-        return reader.option("recursiveFileLookup", True)
-
-    def _scan(self, reader: DataFrameReader | DataStreamReader, *columns: str) -> DataFrame:
-        files = reader.load(filesystem.escape_glob(self._path))
-        return self._matching(files.select(self._filename(), *map(F.expr, ["_metadata.file_size AS size", *columns])))
-
-    def _small_files(self, streaming: bool) -> DataFrame:
-        reader = self._reader(streaming).format("binaryFile").schema(_WHOLE_FILE)
-        files = self._scan(reader, "string(content) AS content").where(self._is_small())
-        return files.repartition(self.spark.sparkContext.defaultParallelism, "filename")
+    @property
+    def _uri(self) -> str:
+        return filesystem.to_uri(self.spark, self.root)
+
+    def _with_codec(self, files: DataFrame | None) -> DataFrame:
+        files = materialize(self.files(), "files") if files is None else files
+        codecs = ", ".join(f"'{ending}', '{codec}'" for ending, codec in text_splits.CODECS.items())
+        codec = f"IF({self.decompress}, map({codecs})[regexp_extract(filename, '[.]([^.]*)$')], NULL) AS codec"
+        return files.selectExpr("filename", "size", codec)
+
+    def _splits(self, files: DataFrame | None) -> DataFrame:
+        """The ``start`` and ``size`` of each split. A compressed file is one split."""
+        length = f"IF(codec IS NULL, {self.split_bytes}L, size)"
+        files = self._with_codec(files).where("size > 0")
+        starts = files.selectExpr("*", f"explode(sequence(0L, size - 1, {length})) AS start")
+        return starts.selectExpr(
+            "filename", "codec", "start", f"least({length}, size - start) AS size", f"start + {length} >= size AS last"
+        )
 
-    def _is_small(self) -> Column:
-        return F.expr(f"size <= {self.small_file_bytes} AND substring_index(filename, '.', -1) NOT IN {_COMPRESSED}")
+    def _tasks_for(self, splits: DataFrame) -> int:
+        count, size = splits.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+        by_volume = math.ceil((size + count * _OPENING_BYTES) / _TASK_BYTES)
+        return max(1, by_volume, min(count, self.spark.sparkContext.defaultParallelism))
 
-    def _filename(self) -> Column:
-        # A scan reports percent-encoded URIs, and url_decode would also turn a plus sign into a space.
-        encoded = f"substring(_metadata.file_path, {len(filesystem.to_uri(self.spark, self.root)) + 2})"
-        decoded = f"IF(contains({encoded}, '%'), url_decode(replace({encoded}, '+', '%2B')), {encoded})"
-        return F.expr(decoded).alias("filename")
+    def _with_quote_state(self, splits: DataFrame, tasks: int) -> DataFrame:
+        """Add whether each split begins ``in_quotes``, which lets files with quoted line breaks be split too."""
+        count = functools.partial(_count_quotes, self._uri)
+        counted = splits.repartition(tasks).mapInArrow(count, f"{splits.schema.toDDL()}, quotes bigint")
+        earlier = F.sum("quotes").over(Window.partitionBy("filename").orderBy("start")) - F.col("quotes")
+        return counted.withColumn("in_quotes", earlier % 2 == 1)
 
     def _matching(self, rows: DataFrame) -> DataFrame:
         return rows if self.pattern is None else rows.where(matches_whole(rows["filename"], self.pattern))
 
 
-def only_files(scan: DataFrame, names: DataFrame, inline_limit: int = INLINE_NAME_LIMIT) -> DataFrame:
-    """The rows of a stage's scan whose ``filename`` is in ``names``.
-
-    A short list becomes a filter, and then no other file is opened. A longer one is joined, and only the list of its
-    folders becomes a filter, if that is short.
-    """
-    names = names.select("filename").dropna().distinct()
-    if is_named := _among(names, "filename", inline_limit):
-        return scan.where(is_named)
-    folder = "left(filename, length(filename) - length(substring_index(filename, '/', -1)))"
-    return lookup(scan.where(_among(names, folder, inline_limit) or "true"), names, ["filename"], "left_semi")
-
-
 def number_records(records: DataFrame, keep: Column | None = None) -> DataFrame:
-    """Add ``file_row_number``, which counts each file's records from 1; then drop the rows that fail ``keep``.
+    """The ``records`` that pass ``keep``, with ``file_row_number``, which counts all of a file's records from 1.
 
-    ``records`` must still be in the order of ``Stage.records``. The files are read once. Each split numbers its
-    own rows and is shifted by the sizes of the splits before it, and rows that fail ``keep`` are only counted.
+    A record's position is shifted by the sizes of the splits before its own, which their first records tell.
+    ``records`` is read twice, so it should be stored; of those that fail ``keep`` only the first of a split is needed.
     """
-    scanned = records.withColumn("_first", F.monotonically_increasing_id())
-    row = F.struct(*(records[name] for name in records.columns))
-    if keep is None:
-        tallies = scanned.select("filename", "split", row.alias("row"), "_first", F.lit(1).alias("_rows"))
-    else:
-        tallies = scanned.groupBy("filename", "split", F.when(keep, row).alias("row")).agg(
-            F.min("_first").alias("_first"), F.count("*").alias("_rows")
-        )
-    tallies = materialize(tallies, "records")
-
-    splits = tallies.groupBy("filename", "split").agg(F.min("_first").alias("_first"), F.sum("_rows").alias("_rows"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy("filename").orderBy("split"))
-    shifts = splits.select("filename", "split", (rows_so_far - F.expr("_rows + _first - 1")).alias("_shift"))
-    kept = tallies.where("row IS NOT NULL").join(shifts, ["filename", "split"])
-    return kept.selectExpr("row.*", "_first + _shift AS file_row_number")
-
-
-def _among(rows: DataFrame, expression: str, limit: int) -> str | None:
-    """A SQL test for the values that a text ``expression`` takes in ``rows``; ``None`` if there are too many."""
-    values = rows.selectExpr(expression).distinct().limit(limit + 1).collect()
-    listed = ", ".join(string_literal(value) for (value,) in values) or "NULL"
-    return f"{expression} IN ({listed})" if len(values) <= limit else None
+    rows_so_far = F.sum("split_records").over(Window.partitionBy("filename").orderBy("split"))
+    firsts = records.where("position = 0")
+    shifts = firsts.select("filename", "split", (rows_so_far - F.col("split_records")).alias("_shift"))
+    # Only the later splits of large files are shifted. Once stored, they are seen to be few.
+    shifts = materialize(shifts.where("_shift > 0"), "shifts")
+    kept = (records if keep is None else records.where(keep)).join(shifts, ["filename", "split"], "left")
+    return kept.withColumn("file_row_number", F.expr("zeroifnull(_shift) + position + 1")).drop("_shift")
+
+
+def _opened(root: str, batch: pa.RecordBatch) -> Iterator[tuple[dict, BinaryIO]]:
+    store, base = filesystem.open_store(root)
+    for row in batch.to_pylist():
+        path = f"{base}/{row['filename']}".rstrip("/")
+        with text_splits.open_file(store, path, row["codec"]) as file:
+            yield row, file
+
+
+def _read_records(
+    root: str, length: int, header: bool, multi_line: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for split, file in _opened(root, batch):
+            blocks = text_splits.read_split(file, split["start"], length, header, multi_line, split["in_quotes"])
+            try:
+                for offset, records in blocks:
+                    count = len(records)
+                    names, positions = pa.repeat(pa.scalar(split["filename"], pa.string()), count), np.arange(count)
+                    place = [names, np.full(count, offset), positions, np.full(count, count)]
+                    yield pa.record_batch([*place, records], [*PLACE, "record"])
+            except OSError as error:
+                raise OSError(f"cannot read {split['filename']}: {error}") from error
+
+
+def _read_contents(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, file in _opened(root, batch):
+            content = pa.array([file.read()], pa.binary()).view(pa.string())
+            yield pa.record_batch({"filename": pa.array([row["filename"]], pa.string()), "content": content})
+
+
+def _count_quotes(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``quotes`` in each split. Nothing follows a file's last split, so that one isn't read."""
+    for batch in batches:
+        quotes, is_followed = np.zeros(len(batch), np.int64), ~batch["last"].to_numpy(zero_copy_only=False)
+        followed = _opened(root, batch.filter(is_followed))
+        for index, (split, file) in zip(np.flatnonzero(is_followed), followed, strict=True):
+            file.seek(split["start"])
+            quotes[index] = file.read(split["size"]).count(b'"')
+        yield batch.append_column("quotes", pa.array(quotes))

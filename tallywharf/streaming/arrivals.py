@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallywharf.functions.documents import date_at, text_at
 from tallywharf.operators.keywords import KeywordLookup
 from tallywharf.operators.skew import lookup
-from tallywharf.plans.monarchs import monarch_rows
+from tallywharf.plans.monarchs import NESTED_LISTS, monarch_rows
 from tallywharf.plans.stage_reports import keyword_files
-from tallywharf.sources.csv_files import CsvFeed, file_outcomes, parse_records
+from tallywharf.sources.csv_files import CsvFeed, file_outcomes
 from tallywharf.sources.json_files import parse_files, split_documents
 from tallywharf.sources.stage import Stage
 from tallywharf.sources.table import Table
@@ -23,13 +23,13 @@ def load_new_files(feed: CsvFeed, target: Table, interval: str | None = None) ->
     """
     rejected = target.companion("rejected_files")
 
-    def load(records: DataFrame, label: str) -> None:
-        parsed = parse_records(records, feed.schema, feed.csv)
-        rejected.append(file_outcomes(parsed).where("bad_records > 0"), label)
-        clean = lookup(parsed.select("filename", "row"), rejected.rows_of(label), ["filename"], "left_anti")
-        target.append(clean.select("filename", "row.*"), label)
+    def load(files: DataFrame, label: str) -> None:
+        with feed.parsed(files) as parsed:
+            rejected.append(file_outcomes(parsed).where("bad_records > 0"), label)
+            clean = lookup(parsed.select("filename", "row"), rejected.rows_of(label), ["filename"], "left_anti")
+            target.append(clean.select("filename", "row.*"), label)
 
-    follow(feed.stage.records(feed.csv.header, streaming=True), target, load, interval)
+    follow(feed.stage.arrivals(), target, load, interval)
     return target.read()
 
 
@@ -37,10 +37,10 @@ def register_keyword_files(stage: Stage, keywords: DataFrame, target: Table, int
     """Append each new file that has a keyword in its path to the register ``target`` and return that table."""
     words = KeywordLookup(keywords)
 
-    def register(records: DataFrame, label: str) -> None:
-        target.append(keyword_files(records, words), label)
+    def register(files: DataFrame, label: str) -> None:
+        target.append(keyword_files(stage, files, words), label)
 
-    follow(words.narrow(stage.records(header=True, streaming=True), "filename"), target, register, interval)
+    follow(stage.arrivals(), target, register, interval)
     return target.read()
 
 
@@ -52,10 +52,10 @@ def flatten_new_files(files: DataFrame, target: Table, interval: str | None = No
     quarantine = target.companion("quarantine")
 
     def flatten_batch(batch: DataFrame, label: str) -> None:
-        parsed = parse_files(batch.withColumn("text", F.col("content")))
-        parsed = parsed.selectExpr("file_path", "documents", "IF(documents IS NULL, text, NULL) AS content").persist()
+        parsed = parse_files(batch.withColumn("text", F.col("content")), NESTED_LISTS)
+        parsed = parsed.withColumn("text", F.expr("IF(documents IS NULL, text, NULL)")).persist()
         try:
-            quarantine.append(parsed.where("documents IS NULL").drop("documents"), label)
+            quarantine.append(parsed.where("documents IS NULL").selectExpr("file_path", "text AS content"), label)
             target.append(_lives(split_documents(parsed, "era_doc", "era_index")), label)
         finally:
             parsed.unpersist()

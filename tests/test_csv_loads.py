@@ -1,5 +1,6 @@
 """Validating and loading CSV files. The file contents, also the corrupted records, are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -66,6 +67,29 @@ def test_validation_names_each_error_and_its_place(mixed_feed):
     )
 
 
+@pytest.mark.parametrize("split_bytes", [1 << 20, 9], ids=["one-split", "several"])
+def test_equal_bad_records_each_get_their_own_row(spark, tmp_path, new_table, split_bytes):
+    stage = Stage(spark, write_files(tmp_path / "stage", {"a": "h\nbad\n,1\nbad\nbad\nbad"}), split_bytes=split_bytes)
+    feed = CsvFeed(stage, "at date, amount int", CsvFormat(header=True))
+    expected = bag(("a", number, "field_count", "bad") for number in (1, 3, 4, 5))
+    assert bag(csv_loads.validate_files(feed)) == bag(csv_loads.ingest_files(feed, new_table()).errors) == expected
+
+
+@pytest.mark.parametrize("split_bytes", [1 << 20, 1000], ids=["one-split", "several"])
+def test_quoted_line_breaks_survive_and_records_are_counted_not_lines(spark, tmp_path, new_table, split_bytes):
+    texts = ['a\r\n\n "b",\\\n', "", '"', 'long "\n' * 3000]
+    good = ['x,"{}",2024-03-10 02:30:00.25'.format(text.replace('"', '""')) for text in texts]
+    content = "\r\n".join(['"head\ner"', 'y,"1\n2",soon', *good, 'z,"1\n2",,', ",,"])
+    feed = landing.file_bundles(spark, write_files(tmp_path / "stage", {"a": content}))
+    feed, target = replace(feed, stage=replace(feed.stage, split_bytes=split_bytes)), new_table()
+    loaded = csv_loads.append_files(feed, target, with_origin=True)
+    expected = [("a", number, "x", text, MOMENT.replace(microsecond=250_000)) for number, text in enumerate(texts, 2)]
+    assert bag(loaded) == bag([*expected, ("a", 7, None, None, None)])
+    assert bag(csv_loads.validate_files(feed)) == bag(
+        [("a", 1, "modified_at", 'y,"1\n2",soon'), ("a", 6, "field_count", 'z,"1\n2",,')]
+    )
+
+
 def test_parsed_records_can_be_queried_in_place(mixed_feed):
     parsed = mixed_feed.read()
     assert bag(parsed.where("row.trans_amount < 0").select("row.date_time")) == bag(
@@ -80,7 +104,7 @@ def test_every_record_is_appended_or_quarantined(mixed_feed, new_table):
     for label in ("first", "first", "second"):
         loaded = csv_loads.append_files(mixed_feed, target, label)
     assert bag(loaded) == bag([(MOMENT, 1.5), (None, None), (datetime(2024, 2, 29, 23, 59, 59), -7.0)] * 2)
-    bad = [("transactions/a", record, errors) for record, errors in RECORD_ERRORS.items() if errors]
+    bad = [("transactions/a", number, *entry) for number, entry in enumerate(RECORD_ERRORS.items(), 1) if entry[1]]
     assert bag(target.companion("quarantine").read()) == bag(bad * 2)
 
 

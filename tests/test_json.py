@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallywharf.operators.flatten import nest
 from tallywharf.plans import monarchs
 from tallywharf.plans.json_loads import load_raw_documents
-from tallywharf.sources.json_files import parse_files, read_documents
+from tallywharf.sources.json_files import parse_files, read_documents, split_documents
 from tallywharf.sources.stage import Stage
 from tests.support import bag, frame, physical_plan, write_files
 
@@ -61,6 +61,45 @@ def test_array_too_large_for_one_variant_is_parsed_by_element(spark):
     assert read_documents(files).count() == 10
 
 
+def test_text_longer_than_the_parser_allows_is_still_valid(spark):
+    name = "repeat('x', 21000000 + int(id))"
+    content = f"""concat('{{"Houses": [{{"Monarchs": [{{"Name": "', {name}, '"}}]}}]}}') AS content"""
+    files = spark.range(1, numPartitions=1).selectExpr("'a' AS file_path", content)
+    assert bag(monarchs.flattening_losses(files)) == bag([("a", True, 1, 0, 0, 0)])
+
+
+def test_era_that_is_cut_into_parts_flattens_like_a_whole_one(spark, eras):
+    # The extreme number sends the file to the second parser, where a small limit stands in for that of a variant.
+    written = [{"Size": 10**50, **ERAS[0], "Last": True}, ERAS[1], None]
+    parsed = parse_files(files_of(spark, {"a.json": json.dumps(written)}), monarchs.NESTED_LISTS, part_characters=150)
+    parts = split_documents(parsed, "era_doc", "era_index")
+    assert parts.count() > 4
+
+    def flat(documents):
+        rows = monarchs.monarch_rows(documents.where("era_index < 2"), keep_childless=True)
+        return bag(rows.withColumn("monarch", F.to_json("monarch")))
+
+    assert flat(parts) == flat(eras)
+    described = sorted(monarchs.describe_documents(split_documents(parsed)).collect())
+    assert [(json.loads(row.json_data), row.house_count) for row in described] == list(zip(written, [2, None, None]))
+
+
+def test_extreme_values_keep_their_spelling(spark):
+    texts = ['{"n": 1e400}', '{"n": -%s}' % ("7" * 42), r'{"half": "\ud800"}', '{"n": %s}' % ("1" * 1500)]
+    documents = read_documents(files_of(spark, {text: text for text in texts}))
+    assert bag(monarchs.describe_documents(documents).select("json_data")) == bag(zip(texts))
+
+
+def test_json_lines_are_loaded_one_by_one(spark, tmp_path, new_table):
+    good = ['{"source": "s", "doc_index": 3, "doc": {"Era":"E"}}', '{"doc": [1e999], "source": "t"}', "[1, 2]", "null"]
+    broken = ["{cut", "1,2", "1],[2", "\t", "{cut"]
+    root, raw = write_files(tmp_path / "stage", {"a": "\r\n\n".join(good + broken)}), new_table()
+    loaded = monarchs.load_era_lines(Stage(spark, root, split_bytes=40), raw)
+    valid = [("s", 3, '{"Era":"E"}', "E", None), ("t", None, "[1e999]", None, None), (None,) * 5, (None,) * 5]
+    assert bag(loaded) == bag(valid + [(None, None, None, None, line) for line in broken])
+    assert bag(raw.companion("quarantine").read()) == bag(("a", *entry) for entry in enumerate(broken, len(good)))
+
+
 def test_each_file_is_parsed_once(spark, tmp_path):
     files_of(spark, FILES).write.parquet(str(tmp_path / "files"))
     names = monarchs.listed_names(read_documents(spark.read.parquet(str(tmp_path / "files")), "era_doc", "era_index"))

@@ -1,21 +1,25 @@
 """Listing and reading a stage in place. The file contents, also the broken ones, are made up for the tests."""
 
 import gzip
+import io
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallywharf.operators.keywords import KeywordLookup
-from tallywharf.plans import stage_reports
-from tallywharf.session import overridden
+from tallywharf.plans import csv_loads, stage_reports
+from tallywharf.scratch import materialize
 from tallywharf.sources.csv_files import CsvFormat, scan_by_position
-from tallywharf.sources.stage import Stage, number_records, only_files
-from tests.support import bag, frame, write_files
+from tallywharf.sources.stage import Stage, number_records
+from tallywharf.sources.text_splits import read_split
+from tests.support import bag, frame, physical_plan, write_files
 
-# Reading this file fails, which shows whether a scan opens it.
+# Unpacking this file fails, which shows whether a scan opens it.
 UNREADABLE = {"trap/broken.gz": "not a gzip stream"}
 
-both_readers = pytest.mark.parametrize("small_file_bytes", [1 << 20, 0], ids=["whole", "by-line"])
+any_split_size = pytest.mark.parametrize("split_bytes", [1 << 20, 3], ids=["whole", "split"])
 
 
 def test_listing_has_empty_and_deep_files_under_their_own_names(spark, tmp_path):
@@ -26,50 +30,74 @@ def test_listing_has_empty_and_deep_files_under_their_own_names(spark, tmp_path)
     )
 
 
-@both_readers
-def test_records_are_the_non_blank_lines_unchanged(spark, tmp_path, small_file_bytes):
+@any_split_size
+def test_records_are_the_non_blank_lines_unchanged(spark, tmp_path, split_bytes):
     name = "a b/c+d %20.csv"
     root = write_files(
         tmp_path / "stäge [1]", {name: ' \r\n\nhead\r\n#x,"y\n  \n a\rb \nhead\nNULL\r\n\\"é', "empty": ""}
     )
-    stage = Stage(spark, root, small_file_bytes=small_file_bytes)
+    stage = Stage(spark, root, split_bytes=split_bytes)
     body = [(name, record) for record in ('#x,"y', " a\rb ", "head", "NULL", '\\"é')]
     assert bag(stage.records(header=True).select("filename", "record")) == bag(body)
     assert bag(stage.records().select("filename", "record")) == bag([(name, "head"), *body])
 
 
-@both_readers
-def test_a_tab_is_not_blank(spark, tmp_path, small_file_bytes):
-    stage = Stage(spark, write_files(tmp_path, {"a": "x\n\t\n"}), small_file_bytes=small_file_bytes)
-    assert bag(stage.records().select("record")) == bag([("x",), ("\t",)])
-
-
-def test_compressed_files_are_unpacked(spark, tmp_path):
-    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"head\nbody\n"))
-    stage = Stage(spark, str(tmp_path))
-    assert bag(stage.records(header=True).select("record")) == bag([("body",)])
-    assert bag(stage.contents()) == bag([("a.csv.gz", "head\nbody\n")])
+@any_split_size
+@pytest.mark.parametrize("header", [False, True])
+def test_tabs_and_byte_order_marks_are_text(spark, tmp_path, split_bytes, header):
+    files = {"middle": ["h", ",1", "\t", ",2"], "first": ["\t", ",1", ",2"], "marked": ["\ufeffh", "\ufeff"]}
+    root = write_files(tmp_path, {name: "\n".join(lines) for name, lines in files.items()})
+    records = Stage(spark, root, split_bytes=split_bytes).records(header)
+    expected = ((name, line) for name, lines in files.items() for line in lines[header:])
+    assert bag(records.select("filename", "record")) == bag(expected)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("header", [False, True])
+def test_splits_of_any_length_give_the_records_of_the_whole_file(header, multi_line):
+    rng = random.Random(0)
+    record = r'((?:"[^"]*+"?+|[^"\n])*?)(?:\r?\n|\Z)' if multi_line else r"(.*?)(?:\r?\n|\Z)"
+    for _ in range(300):
+        text = "".join(rng.choices(["\n", "\r\n", "\r", " ", "\t", "é", ",", '"'], k=rng.randrange(30)))
+        data, length, found = text.encode(), rng.randrange(1, 12), []
+        for start in range(0, len(data), length):
+            in_quotes = multi_line and data[:start].count(b'"') % 2 == 1
+            for _, records in read_split(io.BytesIO(data), start, length, header, multi_line, in_quotes):
+                found += records.to_pylist()
+        assert found == [line for line in re.findall(record, text) if line.strip(" ")][header:], (text, length)
+
+
+def test_files_are_unpacked_only_on_request(spark, tmp_path):
+    (tmp_path / "packed").mkdir()
+    (tmp_path / "packed/a.csv.gz").write_bytes(gzip.compress(b"head\nbody\ntail\n"))
+    stage = Stage(spark, str(tmp_path / "packed"), decompress=True, split_bytes=3)
+    assert bag(scan_by_position(stage, 1, CsvFormat(header=True)).drop("filename")) == bag([(1, "body"), (2, "tail")])
+    assert bag(stage.contents()) == bag([("a.csv.gz", "head\nbody\ntail\n")])
+    plain = Stage(spark, write_files(tmp_path / "plain", {"a.gz": "text", "12:30.csv": "more"}))
+    assert bag(scan_by_position(plain, 1)) == bag([("a.gz", 1, "text"), ("12:30.csv", 1, "more")])
 
 
 def test_pattern_matches_the_whole_relative_path_and_other_files_stay_closed(spark, tmp_path):
     root = write_files(tmp_path, {"in/a.csv": "1", "in/b.csv.bak": "2", "in/c.CSV": "3", **UNREADABLE})
     with pytest.raises(Exception, match="broken.gz"):
-        Stage(spark, root).records().collect()
-    stage = Stage(spark, root, pattern=r"in/.*\.csv")
+        Stage(spark, root, decompress=True).records().collect()
+    stage = Stage(spark, root, pattern=r"in/.*\.csv", decompress=True)
     assert bag(stage.records().select("filename")) == bag(stage.files().select("filename")) == bag([("in/a.csv",)])
 
 
-@pytest.mark.parametrize("inline_limit", [10, 2], ids=["by-name", "by-folder"])
-def test_only_named_files_are_read(spark, tmp_path, inline_limit):
-    stage = Stage(spark, write_files(tmp_path, {"in/it's": "1", "in/b": "2", "in/c": "3", "b": "4", **UNREADABLE}))
-    names = frame(spark, [("in/it's",), ("in/b",), ("in/b",), ("in/${gone}\\",), (None,)], "filename string")
-    assert bag(only_files(stage.records(), names, inline_limit).select("record")) == bag([("1",), ("2",)])
+def test_only_named_files_are_opened_however_many_names_there_are(spark, tmp_path, new_table):
+    files = {"trap/it's": "1", "trap/7": "2", "trap/c": "3", "7": "4", **UNREADABLE}
+    stage, raw = Stage(spark, write_files(tmp_path / "stage", files), decompress=True), new_table()
+    names = ["trap/it's", "trap/7", "trap/${gone}\\", None, *(f"trap/{number}" for number in range(6000))]
+    csv_loads.reload_files(stage, frame(spark, zip(names), "filename string"), raw, header=False)
+    assert bag(raw.read().select("record")) == bag([("1",), ("2",)])
 
 
-def test_long_list_of_names_is_joined(spark, tmp_path):
-    stage = Stage(spark, write_files(tmp_path, {"a/x": "1", "b/x": "2", "c/x": "3"}))
-    names = frame(spark, [("a/x",), ("c/x",)], "filename string")
-    assert bag(only_files(stage.records(), names, inline_limit=1).select("record")) == bag([("1",), ("3",)])
+def test_tasks_follow_the_volume_and_no_text_is_shuffled(spark, tmp_path):
+    files = frame(spark, [("huge", 100 << 30)], "filename string, size bigint")
+    plan = physical_plan(Stage(spark, str(tmp_path)).records(files=files))
+    assert int(re.search(r"RoundRobinPartitioning\((\d+)\)", plan)[1]) >= 800
+    assert plan.index("MapInArrow") < plan.index("Exchange")
 
 
 def test_fields_by_position(spark, tmp_path):
@@ -80,23 +108,28 @@ def test_fields_by_position(spark, tmp_path):
     assert ("f", 2, None, " b ", "c,d") in bag(scan_by_position(stage, 3, CsvFormat(quoted=True)))
 
 
-@both_readers
-def test_row_numbers_run_on_across_splits(spark, tmp_path, small_file_bytes):
+@pytest.mark.parametrize("split_bytes", [1 << 20, 4096], ids=["whole", "split"])
+def test_row_numbers_run_on_across_splits(spark, tmp_path, split_bytes):
     content = "head\n" + "".join(f"{number}\n" + " \n" * (number % 3) for number in range(1, 3001))
-    stage = Stage(spark, write_files(tmp_path, {"a": content, "b": content}), small_file_bytes=small_file_bytes)
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        everything = number_records(stage.records(header=True)).collect()
-        some = number_records(stage.records(header=True), keep=F.col("record").endswith("99")).collect()
+    stage = Stage(spark, write_files(tmp_path, {"a": content, "b": content}), split_bytes=split_bytes)
+    records = materialize(stage.records(header=True), "records")
+    everything = number_records(records).collect()
+    some = number_records(records, keep=F.col("record").endswith("99")).collect()
     assert (len(everything), len(some)) == (6000, 60)
     assert all(row.file_row_number == int(row.record) for row in everything + some)
-    assert (len({row.split for row in everything}) > 1) == (small_file_bytes == 0)
+    assert (len({row.split for row in everything}) > 1) == (split_bytes == 4096)
 
 
 def test_preview_stops_early(spark, tmp_path):
-    stage = Stage(spark, write_files(tmp_path, {"large": "a,b\n" * 1000, **UNREADABLE}))
+    stage = Stage(spark, write_files(tmp_path, {"large": "a,b\n" * 1000, **UNREADABLE}), decompress=True)
     assert bag(stage_reports.preview(stage)) == bag([("large", "a", "b", None)] * 5)
 
 
+def test_preview_reads_on_until_it_has_enough_or_everything(spark, tmp_path):
+    stage = Stage(spark, write_files(tmp_path, {"padded": "\n" * 100_000 + "a", "short": "b"}))
+    assert bag(stage_reports.preview(stage, width=1)) == bag([("padded", "a"), ("short", "b")])
+
+
 def test_profile_counts_lines_and_files(spark, tmp_path):
     stage = Stage(spark, write_files(tmp_path, {"top": "x\n", "a/1": 'h,h\n",",\n,\n', "a/b/2": "x,y\n \n", "c/3": ""}))
     assert bag(stage_reports.profile_lines(stage)) == bag([("", 1, 1, 1), ("a", 2, 3, 2), ("a", 3, 1, 1)])
@@ -110,13 +143,13 @@ def test_keywords_match_literally_in_the_relative_path(spark, tmp_path, inline_l
     stage = Stage(spark, write_files(tmp_path / "landing", files))
     words = ["extra", "extra", "q1+q2", "landing", "it's", "", None, "longer than any of the paths"]
     keywords = KeywordLookup(frame(spark, [(word,) for word in words], "word string"), inline_limit)
-    assert bag(stage_reports.keyword_files(stage.records(header=True), keywords)) == bag(
+    assert bag(stage_reports.keyword_files(stage, stage.files(), keywords)) == bag(
         [("extra/q1+q2 x.csv", 2, ["extra", "q1+q2"]), ("it's", 1, ["it's"])]
     )
 
 
 @pytest.mark.parametrize("words", [["added"], []])
 def test_files_without_a_keyword_stay_closed(spark, tmp_path, new_table, words):
-    stage = Stage(spark, write_files(tmp_path / "stage", {"added.csv": "h\n1\n", **UNREADABLE}))
+    stage = Stage(spark, write_files(tmp_path / "stage", {"added.csv": "h\n1\n", **UNREADABLE}), decompress=True)
     keywords = frame(spark, [(word,) for word in words], "keyword string")
     assert bag(stage_reports.record_keyword_files(stage, keywords, new_table())) == bag([("added.csv", 1)] * len(words))
