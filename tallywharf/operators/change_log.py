@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallywharf.functions.sql_text import identifier, string_literal, timestamp_literal
 from tallywharf.operators.change_feed import feed_from_images
 from tallywharf.operators.skew import lookup
+from tallywharf.scratch import materialize
 
 _LAST_ID = 2**63 - 1
 
@@ -35,8 +36,8 @@ class Bookmark:
 
     @classmethod
     def from_label(cls, label: str) -> Bookmark:
-        """The inverse of ``label``."""
-        moment, change_id = label.split("_")
+        """The inverse of ``label``, which may be followed by an underscore and anything else."""
+        moment, change_id, *_ = label.split("_")
         return cls(datetime.fromisoformat(moment), int(change_id))
 
     @property
@@ -90,7 +91,25 @@ class ChangeLog:
 
     def net_changes(self, since: Bookmark = START, until: Bookmark = END) -> DataFrame:
         """The change feed between two points. Each row is compared with itself, so a change undone gives nothing."""
-        return feed_from_images(self.images(before=since, after=until), [self.key])
+        between = self.statements.where(f"{POSITION} > {since.sql} AND {POSITION} <= {until.sql}")
+        log = self if since == START else self.narrowed_to(between)
+        return feed_from_images(log.images(before=since, after=until), [self.key])
+
+    def effect_of(self, chosen: DataFrame) -> DataFrame:
+        """The change feed from the table without the ``chosen`` statements to the table with them in their places.
+
+        ``chosen`` has each one's ``change_id`` and key, once.
+        """
+        log = self.narrowed_to(chosen)
+        flags = chosen.selectExpr("change_id", "true AS _chosen")
+        log = replace(log, statements=log.statements.join(flags, "change_id", "left"))
+        return feed_from_images(log._images_after(before="_chosen IS NULL", after="true"), [self.key])
+
+    def narrowed_to(self, rows: DataFrame) -> ChangeLog:
+        """Only the keys in ``rows``. Their list is stored, so Spark filters by it in the scan if it proves short."""
+        keys = materialize(rows.select(identifier(self.key)).distinct(), "touched-keys")
+        sides = (lookup(side, keys, [self.key], "left_semi") for side in (self.original, self.statements))
+        return ChangeLog(*sides, self.key)
 
     def daily_changes(self, since: Bookmark = START, until: Bookmark = END) -> DataFrame:
         """``net_changes`` for each calendar day between two points, with the day in ``batch_date``, in one pass."""
@@ -117,22 +136,20 @@ class ChangeLog:
 
     def images(self, **points: Bookmark) -> DataFrame:
         """Every row the table ever had: its key and, per named point, a struct of its columns or null if absent."""
-        marks = self._marks()
-        summaries = []
-        for name, point in points.items():
-            latest = (f"max(IF({POSITION} <= {point.sql}, {mark}, NULL)) AS {field}" for field, mark in marks.items())
-            summaries.append(F.expr(f"struct({', '.join(latest)}) AS _{name}"))
-        rows = lookup(self.births(), self.edits().groupBy(self.key).agg(*summaries), [self.key], "left")
-        images = (self._image(f"_{name}", f"_born <= {point.sql}").alias(name) for name, point in points.items())
-        return rows.select(self.key, *images)
+        return self._images_after(**{name: f"{POSITION} <= {point.sql}" for name, point in points.items()})
+
+    def births(self, **conditions: str) -> DataFrame:
+        """Every row the table ever had, with the values it started with and the position ``_born``.
 
-    def births(self) -> DataFrame:
-        """Every row the table ever had, with the values it started with and the position ``_born``."""
+        Each named condition on a row's INSERT becomes a column, which is true for the original rows.
+        """
         names = [identifier(name) for name in self.columns]
+        tests = (f"{condition} AS {name}" for name, condition in conditions.items())
         inserted = self.statements.where("op = 'INSERT'").selectExpr(
-            identifier(self.key), *(f"new_row.{name}" for name in names), f"{POSITION} AS _born"
+            identifier(self.key), *(f"new_row.{name}" for name in names), f"{POSITION} AS _born", *tests
         )
-        original = self.original.selectExpr(identifier(self.key), *names, f"{START.sql} AS _born")
+        passed = (f"true AS {name}" for name in conditions)
+        original = self.original.selectExpr(identifier(self.key), *names, f"{START.sql} AS _born", *passed)
         return original.union(inserted.distinct())
 
     def edits(self) -> DataFrame:
@@ -155,6 +172,16 @@ class ChangeLog:
         tracked = ", ".join(map(string_literal, self.columns))
         return f"{identifier(self.key)} IS NOT NULL AND (op = 'DELETE' OR op = 'UPDATE' AND set_column IN ({tracked}))"
 
+    def _images_after(self, **conditions: str) -> DataFrame:
+        """``images`` after the statements that meet each named condition."""
+        summaries = []
+        for name, condition in conditions.items():
+            latest = (f"max(IF({condition}, {mark}, NULL)) AS {field}" for field, mark in self._marks().items())
+            summaries.append(F.expr(f"struct({', '.join(latest)}) AS _{name}"))
+        births = self.births(**{f"_in_{name}": condition for name, condition in conditions.items()})
+        rows = lookup(births, self.edits().groupBy(self.key).agg(*summaries), [self.key], "left")
+        return rows.select(self.key, *(self._image(f"_{name}", f"_in_{name}").alias(name) for name in conditions))
+
     def _marks(self) -> dict[str, str]:
         """The expressions whose maxima sum up a key's statements: its last DELETE, and each column's last UPDATE."""
         update = f"struct({POSITION} AS position, new_value)"

@@ -1,16 +1,19 @@
 """Change capture on the staff table: merging its log, and reading and consuming the changes to chosen columns."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallywharf.functions.calendar import hour_start
 from tallywharf.functions.sql_text import identifier, string_literal
 from tallywharf.operators.change_history import validity_periods
-from tallywharf.operators.change_log import END, START, Bookmark, ChangeLog
+from tallywharf.operators.change_log import END, POSITION, START, Bookmark, ChangeLog
+from tallywharf.operators.skew import lookup, lookup_stored
 from tallywharf.plans.table_loads import copy_by_name
+from tallywharf.scratch import materialize
 from tallywharf.sources.parquet_files import read_file_set
 from tallywharf.sources.table import Table, create_table_as
 from tallywharf.sources.warehouse import read_table, table_path
@@ -21,25 +24,33 @@ WEEK_BOOKMARK = Bookmark(datetime(2024, 3, 4))
 
 
 class ChangeStream:
-    """A bookmark on a log or a view of it. Reading leaves the bookmark alone; writing to ``delta`` moves it.
+    """A reader of a log, or of a view of it. Reading changes nothing; writing to ``delta`` consumes the changes.
 
-    The bookmark is the label of the last write to ``delta``, so the changes and the move are stored in one step and a
-    restart neither loses nor repeats a change. Consume only as far as the log is complete: a statement that arrives
-    behind the bookmark is not reported.
+    Statements arrive late, so a point in time cannot say what has been consumed. The companion table ``consumed``
+    lists the statements themselves. A write to it counts only once ``delta`` has a write with the same label, so the
+    changes and their consumption are stored in one step and a restart neither loses nor repeats a change. Statements
+    up to ``start`` count as consumed from the outset.
     """
 
     def __init__(self, log: ChangeLog, delta: Table, start: Bookmark = START) -> None:
         self.log = log
         self.delta = delta
         self.start = start
+        self._consumed = delta.companion("consumed")
 
     def bookmark(self) -> Bookmark:
-        """How far the changes have been consumed."""
+        """How far the log has been consumed, apart from the statements that have since arrived behind that point."""
         return max([self.start, *map(Bookmark.from_label, self.delta.labels())])
 
+    def unconsumed(self) -> DataFrame:
+        """``change_id``, ``changed_at`` and the key of each statement that is yet to be consumed, however late."""
+        return self._backlog(END).where("is_new").drop("deliveries", "is_new")
+
     def pending(self) -> DataFrame:
-        """The net changes since the bookmark."""
-        return self.log.net_changes(self.bookmark())
+        """The net changes from the rows as they were last consumed to the rows as they are now."""
+        if not self.delta.exists():
+            return self.log.net_changes(self.start)
+        return self.log.effect_of(materialize(self.unconsumed(), "unconsumed"))
 
     def has_data(self) -> bool:
         """Whether anything is pending."""
@@ -47,20 +58,61 @@ class ChangeStream:
 
     def consume(self) -> None:
         """Append the pending changes to the delta table."""
-        self._consume(self.log.net_changes, END)
+        label, new = self._take_backlog(END)
+        if not self.delta.exists():
+            self.delta.append(self.log.net_changes(self.start), label)
+        elif not new.isEmpty():
+            self.delta.append(self.log.effect_of(new), label)
 
     def consume_daily(self, through: date | None = None) -> None:
-        """Append each pending day's own net changes, up to the day ``through`` or the newest statement.
+        """Bring each day's own net changes into the delta table, up to the day ``through`` or the newest statement.
 
         After a gap, all the missed days are caught up in one write. A day that nets to nothing moves the bookmark too.
-        While the log still grows, pass its last complete day as ``through``.
+        If a day that was consumed gains statements, their keys are derived again from that day on, and the writes
+        that hold those days are superseded. The table is thus the same however the log was cut into runs.
         """
-        self._consume(self.log.daily_changes, END if through is None else Bookmark.end_of(through))
-
-    def _consume(self, changes: Callable[[Bookmark, Bookmark], DataFrame], limit: Bookmark) -> None:
-        since = self.bookmark()
-        until = max(since, min(limit, self.log.last_position()))
-        self.delta.append(changes(since, until), until.label)
+        label, new = self._take_backlog(END if through is None else Bookmark.end_of(through))
+        until, first_day = Bookmark.from_label(label), new.selectExpr("date(min(changed_at))").first()[0]
+        if not self.delta.exists():
+            self.delta.append(self.log.daily_changes(self.start, until), label)
+        elif first_day is None:
+            if until > self.bookmark():
+                self.delta.append(self.delta.read().limit(0), label)
+        else:
+            eve = max(self.start, Bookmark.end_of(first_day - timedelta(days=1)))
+            changes = self.log.narrowed_to(new).daily_changes(eve, until)
+            writes = self.delta.live_writes()
+            kept = sum(Bookmark.from_label(write.label) <= eve for write in writes)
+            if kept < len(writes):
+                earlier, is_settled = self.delta.rows_after(kept), F.col("batch_date") < first_day
+                untouched = lookup(earlier.where(~is_settled), new.select(self.log.key), [self.log.key], "left_anti")
+                changes = changes.union(earlier.where(is_settled)).union(untouched)
+            self.delta.replace(changes, label, kept)
+
+    def _take_backlog(self, limit: Bookmark) -> tuple[str, DataFrame]:
+        """List the backlog as consumed under a new label; return that label and the statements that are new."""
+        until = max(self.bookmark(), min(limit, self.log.last_position()))
+        label = f"{until.label}_{len(self._consumed.writes()) + 1}"
+        self._consumed.append(self._backlog(until), label)
+        return label, self._consumed.rows_of(label).where("is_new")
+
+    def _backlog(self, until: Bookmark) -> DataFrame:
+        """Each statement with its unconsumed ``deliveries``, and whether it ``is_new`` or has only come again.
+
+        The log and the list of what was consumed are first compared by a count and a checksum per hour. Only the
+        hours that differ are compared statement by statement, so the settled past is scanned but never shuffled.
+        """
+        statement = ["change_id", "changed_at", identifier(self.log.key)]
+        entries = self.log.statements.where(f"{POSITION} > {self.start.sql} AND {POSITION} <= {until.sql}")
+        entries = entries.selectExpr(*statement, "1L AS deliveries")
+        if labels := self.delta.labels():
+            entries = entries.union(self._consumed.rows_of(*labels).selectExpr(*statement, "-deliveries"))
+            entries = entries.withColumn("_hour", hour_start("changed_at"))
+            differs = F.expr("sum(deliveries) <> 0 OR sum(decimal(deliveries) * xxhash64(change_id)) <> 0 AS differs")
+            hours = materialize(entries.groupBy("_hour").agg(differs).where("differs"), "changed-hours")
+            entries = entries.join(hours, "_hour", "left_semi")
+        balance = F.sum("deliveries").alias("deliveries"), F.expr("min(deliveries) > 0 AS is_new")
+        return entries.groupBy(*statement).agg(*balance).where("deliveries > 0")
 
 
 def merge_changes(log: ChangeLog, target: Table) -> DataFrame:
@@ -76,14 +128,19 @@ def track_columns(
 ) -> ChangeStream:
     """Load a Parquet extract into ``table``, apply ``statements``, and move the changes to ``columns`` into ``delta``.
 
-    Returns the stream, on which nothing is then pending. A later run adds only the changes of newer statements.
+    Returns the stream, on which nothing is then pending. A later run derives only the keys that have new
+    statements, late ones included, and adds the difference from their rows as last consumed.
     """
     if "extract" not in table.labels():
         table.create(read_file_set(table.spark, extract).schema)
         copy_by_name([extract], table, label="extract")
     log = ChangeLog(table.read(as_of="extract"), statements, key)
     stream = ChangeStream(log.view(columns), delta)
-    merge_changes(log, table)
+    if delta.exists():
+        touched = materialize(stream.unconsumed().select(identifier(key)).distinct(), "touched-keys")
+        table.replace(lookup(table.read(), touched, [key], "left_anti").union(log.narrowed_to(touched).rows_at()))
+    else:
+        merge_changes(log, table)
     stream.consume()
     return stream
 
@@ -103,6 +160,22 @@ def pending_by_column(log: ChangeLog, bookmarks: Mapping[str, Bookmark]) -> Data
     return images.agg(F.expr(f"array({', '.join(answers)}) AS answers")).selectExpr("inline(answers)")
 
 
+def late_statements(statements: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The statements that a reader would miss if it went by statement time and read at the end of each day.
+
+    A statement's first delivery is its ``arrived_at``. It meets the ``bookmark`` of the newest statement that arrived
+    on an earlier day, and is late if it lies at or before that, by ``behind_seconds``.
+    """
+    arrivals = deliveries.groupBy("change_id").agg(F.min("arrived_at").alias("arrived_at"))
+    arrived = statements.dropDuplicates(["change_id"]).join(arrivals, "change_id")
+    arrived = materialize(arrived.withColumn("day", F.to_date("arrived_at")), "arrived")
+    # The window runs over one row per calendar day.
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    bookmarks = arrived.groupBy("day").agg(F.max(F.max("changed_at")).over(earlier_days).alias("bookmark"))
+    late = lookup_stored(arrived, bookmarks, ["day"]).where("changed_at <= bookmark").drop("day")
+    return late.withColumn("behind_seconds", F.expr("bigint(floor(CAST(bookmark - changed_at AS decimal(18,6))))"))
+
+
 def staff_log(spark: SparkSession, data_dir: str) -> ChangeLog:
     """The staff table with its log."""
     return ChangeLog(read_table(spark, data_dir, "employees"), read_table(spark, data_dir, "employee_changes"), KEY)
@@ -128,6 +201,12 @@ def consume_changes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return delta.read()
 
 
+def late_change_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff table's statements that arrived behind a daily bookmark, which shows how late the log runs."""
+    statements = read_table(spark, data_dir, "employee_changes").drop("new_value", "new_row")
+    return late_statements(statements, read_table(spark, data_dir, "change_deliveries"))
+
+
 def full_row_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net changes of the whole log, over all columns."""
     return staff_log(spark, data_dir).net_changes()

@@ -110,3 +110,15 @@ EMPLOYEE_JOB_HISTORY = f"""
                      WHERE op = 'DELETE' AND s.employee_id = periods.employee_id AND step > point)) AS valid_to
     FROM periods
 """
+
+LATE_CHANGE_STATEMENTS = """
+    WITH arrived AS (
+        SELECT change_id, changed_at, op, employee_id, set_column, min(arrived_at) AS arrived_at
+        FROM employee_changes JOIN change_deliveries USING (change_id) GROUP BY ALL),
+    met AS (
+        SELECT *, (SELECT max(changed_at) FROM arrived earlier WHERE earlier.arrived_at::DATE < own.arrived_at::DATE)
+            AS bookmark
+        FROM arrived own)
+    SELECT *, (epoch_us(bookmark) - epoch_us(changed_at)) // 1000000 AS behind_seconds
+    FROM met WHERE changed_at <= bookmark
+"""

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tallywharf.scratch import scratch_path
 from tallywharf.sources import filesystem
 
-_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<mode>replace|append)(?:-(?P<label>[\w.-]+))?", re.ASCII)
+_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<mode>append|replace\d*)(?:-(?P<label>[\w.-]+))?", re.ASCII)
 
 
 class Write(NamedTuple):
@@ -28,7 +28,7 @@ class Table:
     """A folder with one numbered sub-folder of Parquet files per write.
 
     A write counts once Spark has put its ``_SUCCESS`` file there, so a stopped job leaves the table as it was. The
-    table is its last ``replace`` and every ``append`` since. Nothing is overwritten or deleted, which lets a job read
+    table is the writes that no later ``replace`` has ended. Nothing is overwritten or deleted, which lets a job read
     the table it is replacing. A write may carry a label, which lands together with its rows; jobs use labels to
     recognise work that is already done. A table has one writer at a time.
     """
@@ -62,8 +62,8 @@ class Table:
         """The writes that make up the table now, or just after the write labelled ``as_of``."""
         live: list[Write] = []
         for write in self.writes():
-            if write.mode == "replace":
-                live.clear()
+            if write.mode != "append":
+                del live[int(write.mode.removeprefix("replace") or 0) :]
             live.append(write)
             if as_of is not None and write.label == as_of:
                 return live
@@ -81,18 +81,27 @@ class Table:
         """The table's rows now, or just after the write labelled ``as_of``. Later writes don't alter the result."""
         return self._scan(self.live_writes(as_of))
 
-    def rows_of(self, label: str) -> DataFrame:
-        """Only the rows of the write with this label."""
-        return self._scan([write for write in self.writes() if write.label == label])
+    def rows_of(self, *labels: str) -> DataFrame:
+        """Only the rows of the writes with these labels."""
+        return self._scan([write for write in self.writes() if write.label in labels])
+
+    def rows_after(self, kept: int) -> DataFrame:
+        """The table without its oldest ``kept`` live writes: the rows that a ``replace`` which keeps those ends."""
+        return self._scan(self.live_writes()[kept:])
+
+    def live_sizes(self) -> list[int]:
+        """The bytes of each live write."""
+        places = (filesystem.resolve(self.spark.sparkContext, f"{self.path}/{w.folder}") for w in self.live_writes())
+        return [store.getContentSummary(path).getLength() for store, path in places]
 
     def create(self, schema: StructType) -> None:
         """Create or replace the table as an empty one."""
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         self.replace(self.spark.range(0, numPartitions=1).select(*columns))
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Create or replace the table with ``rows``."""
-        self._write(rows, "replace", label)
+    def replace(self, rows: DataFrame, label: str | None = None, kept: int = 0) -> None:
+        """Create or replace the table with ``rows``. The oldest ``kept`` of its live writes stay."""
+        self._write(rows, f"replace{kept or ''}", label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, creating the table if need be. Does nothing if a write with this label has finished."""

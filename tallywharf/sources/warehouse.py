@@ -18,6 +18,7 @@ SCHEMAS = {
         "change_id bigint, changed_at timestamp_ntz, op string, employee_id bigint, "
         f"set_column string, new_value string, new_row struct<{_STAFF_FIELDS}>"
     ),
+    "change_deliveries": "change_id bigint, arrived_at timestamp_ntz",
     "region_points": f"nation_or_region_name string, type string, {_POINT_FIELDS}",
     "constituency_points": f"constituency_name string, {_POINT_FIELDS}",
     "query_history": (

@@ -77,6 +77,16 @@ def feed(before: dict, after: dict, width: int) -> list[tuple]:
     return changes
 
 
+def daily_feed(history: list[tuple[datetime | None, dict]], width: int) -> list[tuple]:
+    """Each day with each change in the ``feed`` from its start to its end."""
+    changes = []
+    for day in {moment.date() for moment, _ in history[1:]}:
+        evening = datetime.combine(day, datetime.max.time())
+        before, after = state_at(history, evening - timedelta(days=1)), state_at(history, evening)
+        changes += [(day, *change) for change in feed(before, after, width)]
+    return changes
+
+
 def periods(history: list[tuple[datetime | None, dict]], width: int) -> list[tuple]:
     """Each row's values in its first ``width`` columns, with the times from and to which it had them."""
     finished, running = [], {}

@@ -1,13 +1,13 @@
 """Change logs, feeds, bookmarks and history, against a plain replay."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from tallywharf.operators.change_feed import snapshot_feed
 from tallywharf.operators.change_history import validity_periods
 from tallywharf.operators.change_log import END, START, Bookmark, ChangeLog
-from tallywharf.plans.change_capture import ChangeStream, pending_by_column, track_columns
+from tallywharf.plans.change_capture import ChangeStream, late_statements, pending_by_column, track_columns
 from tests import replay
 from tests.replay import ROW_SCHEMA, STATEMENT_SCHEMA, Statement
 from tests.support import bag, frame, write_parquet
@@ -55,18 +55,67 @@ def test_validity_periods(case, run_length):
 def test_daily_consumption_survives_a_stop(case, new_table, stopped_after):
     log, history = case
     stream = ChangeStream(log.view(TRACKED), new_table())
-    with stopped_after(1):
-        stream.consume_daily(through=date(2024, 3, 8))
-    assert stream.bookmark() == Bookmark.end_of(date(2024, 3, 8))
+    for writes, bookmark in ((1, START), (2, Bookmark.end_of(date(2024, 3, 8)))):
+        with stopped_after(writes):
+            stream.consume_daily(through=date(2024, 3, 8))
+        assert stream.bookmark() == bookmark
     stream.consume_daily()
     stream.consume_daily()
+    assert bag(stream.delta.read()) == bag(replay.daily_feed(history, 3))
+
+
+def test_daily_table_is_the_same_however_the_log_arrives(spark, new_table, stopped_after):
+    rows, statements = replay.random_case(4)
+    in_order, delta = sorted(statements[:150]), new_table()
 
-    expected = []
-    for day in {moment.date() for moment, _ in history[1:]}:
-        evening = datetime.combine(day, time.max)
-        before, after = replay.state_at(history, evening - timedelta(days=1)), replay.state_at(history, evening)
-        expected += [(day, *change) for change in replay.feed(before, after, 3)]
-    assert bag(stream.delta.read()) == bag(expected)
+    def consume(arrived):
+        ChangeStream(log_of(spark, rows, arrived).view(TRACKED), delta).consume_daily()
+
+    consume(in_order[:50])
+    consume(in_order[:100])
+    with stopped_after(1):
+        consume(in_order[:120])
+    consume(in_order)
+    assert bag(delta.read()) == bag(replay.daily_feed(replay.states(rows, in_order), 3))
+    consume(statements)
+    writes = delta.writes()
+    consume(statements + statements[:5])
+    assert bag(delta.read()) == bag(replay.daily_feed(replay.states(rows, statements), 3))
+    assert delta.writes() == writes
+
+
+def test_change_undone_later_the_same_day_leaves_nothing(spark, new_table):
+    there, back = Statement(NOON, 1, "UPDATE", 1, "dept", "b"), Statement(NOON, 2, "UPDATE", 1, "dept", "a")
+    delta, counts = new_table(), []
+    for arrived in ([there], [there, back]):
+        ChangeStream(log_of(spark, [(1, "a", "x", None)], arrived), delta).consume_daily()
+        counts.append(delta.read().count())
+    assert counts == [2, 0]
+
+
+def test_shuffled_deliveries_give_a_delta_that_leads_to_the_stored_table(spark, tmp_path, new_table):
+    rows, statements = replay.random_case(5)
+    write_parquet(tmp_path / "extract.parquet", rows, ROW_SCHEMA)
+    table, delta, before, expected = new_table(), new_table(), dict(enumerate(rows)), []
+    for end in (40, 43, len(statements)):
+        arrived = frame(spark, statements[:end], STATEMENT_SCHEMA)
+        stream = track_columns(str(tmp_path / "extract.parquet"), arrived, "id", TRACKED, table, delta)
+        after = replay.states(rows, statements[:end])[-1][1]
+        expected, before = expected + replay.feed(before, after, 3), after
+    assert bag(table.read()) == bag(after.values())
+    assert bag(delta.read()) == bag(expected)
+    assert not stream.has_data()
+
+
+def test_late_statements_are_those_behind_the_bookmark_of_earlier_days(spark):
+    midnight, second = datetime(2024, 3, 10), timedelta(seconds=1)
+    times = {1: NOON, 2: NOON - 1.5 * second, 3: NOON, 4: NOON + second, 5: NOON - second, 6: NOON}
+    arrivals = [(1, NOON), *((number, midnight) for number in range(1, 5)), (5, midnight - second), (9, NOON)]
+    late = late_statements(
+        frame(spark, [*times.items(), (2, times[2])], "change_id bigint, changed_at timestamp_ntz"),
+        frame(spark, arrivals, "change_id bigint, arrived_at timestamp_ntz"),
+    )
+    assert bag(late.select("change_id", "bookmark", "behind_seconds")) == bag([(2, NOON, 1), (3, NOON, 0)])
 
 
 def test_day_that_nets_to_nothing_moves_the_bookmark(spark, new_table):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywharf.plans.table_loads import update_table
-from tallywharf.scratch import materialize, shared_folder
+from tallywharf.scratch import materialize, shared_folder, workspace
 from tallywharf.session import overridden
 from tallywharf.sources.table import Table
 from tests.support import bag, frame
@@ -27,6 +27,14 @@ def test_table_is_its_last_replace_and_the_appends_since(spark, new_table):
     assert reopened.labels() == ["base", "more"]
 
 
+def test_replace_can_keep_the_oldest_writes(spark, new_table):
+    table = new_table()
+    for number in range(3):
+        table.append(spark.range(number, number + 1))
+    table.replace(table.rows_after(1).selectExpr("10 * id AS id"), kept=1)
+    assert bag(Table(spark, table.path).read()) == bag([(0,), (10,), (20,)])
+
+
 def test_labelled_append_happens_once(spark, new_table):
     table = new_table()
     for label in ("monday", "monday", None, None):
@@ -68,6 +76,14 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(name.startswith(folder.as_uri()) for name in files)
 
 
+def test_workspace_removes_its_own_tables_and_no_others(spark):
+    with workspace(spark, "steps") as store:
+        step = store(spark.range(3), "numbers")
+        result = materialize(step, "result")
+    assert not any(Path.from_uri(name).exists() for name in step.inputFiles())
+    assert result.count() == 3
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
