@@ -23,7 +23,7 @@ def wide_sum(amount: str) -> Column:
 
 
 def weekly_totals(
-    rows: DataFrame, day: str, amount: str, low: date | None = None, high: date | None = None
+    rows: DataFrame, day: str, amount: str, low: date | None = None, high: date | None = None, as_type: str = "bigint"
 ) -> DataFrame:
     """The total ``amount`` of each week that has rows and whose Monday lies from ``low`` to ``high``.
 
@@ -37,7 +37,7 @@ def weekly_totals(
         rows = rows.where(F.col(day) >= week_start(F.date_add(F.lit(low), 6)).cast(day_type))
     if high:
         rows = rows.where(F.col(day) < F.date_add(week_start(F.lit(high)), 7).cast(day_type))
-    return by_week(rows, day).groupBy(day).agg(wide_sum(amount).cast("bigint").alias("amount"))
+    return by_week(rows, day).groupBy(day).agg(wide_sum(amount).cast(as_type).alias("amount"))
 
 
 def week_range(rows: DataFrame, day: str) -> DataFrame:

@@ -27,9 +27,12 @@ class WeeklyReport(NamedTuple):
 def load_weekly_report(
     paths: Sequence[str], target: Table, low: date | None = None, high: date | None = None, multi_line: bool = False
 ) -> WeeklyReport:
-    """Load clean CSV exports into the typed table ``target`` and total them by week, by default over all weeks."""
+    """Load clean CSV exports into the typed table ``target`` and total them by week, by default over all weeks.
+
+    The totals are decimals, so they stay exact beyond 64 bits.
+    """
     payments = create_table_as(read_exports(target.spark, paths, SCHEMAS["payments"], multi_line), target)
-    totals = weekly_totals(payments, "payment_date", "amount_spent", low, high)
+    totals = weekly_totals(payments, "payment_date", "amount_spent", low, high, as_type="decimal(38,0)")
     first_week, last_week = week_range(payments, "payment_date").first()
     return WeeklyReport(totals.orderBy("payment_date"), first_week, last_week)
 

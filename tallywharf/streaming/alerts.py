@@ -12,33 +12,23 @@ from tallywharf.sources.table import Table
 from tallywharf.sources.warehouse import stream_table
 from tallywharf.streaming.sinks import follow
 
-_READ = ["query_id", "object_id"]
-
 
 def raise_alerts(
     access: DataFrame, queries: DataFrame, watched: DataFrame, target: Table, interval: str | None = None
 ) -> DataFrame:
     """Append one alert per query and watched ``object_id`` that it read to ``target``; return the alerts.
 
-    Either stream's row may come first by any length of time, so a join between the streams could never evict its
-    state. The waiting rows are kept in the companion table ``journal`` instead: four short columns per query, and the
-    watched reads. A batch looks up only its own query ids there.
+    Either stream's row may come first by any length of time, so nothing can be forgotten. What is known of a query is
+    kept in keyed state on the executors' disks, and a batch touches only the entries of its own queries. Repeated rows
+    are dropped first; an entry thus changes exactly once with both its halves there, and that raises its alerts.
     """
-    journal = target.companion("journal")
     watched = materialize(watched.select("object_id").distinct(), "watched")
     reads = lookup(table_reads(access), watched, ["object_id"], "left_semi")
-    readers = queries.select("query_id", "role_name", "user_name", "start_time")
-
-    def match(batch: DataFrame, label: str) -> None:
-        journal.append(batch, label)
-        new = journal.rows_of(label)
-        if target.exists():
-            entries, raised = _same_queries(new, journal.read(), target.read())
-            target.append(_alerts(entries).join(raised, _READ, "left_anti"), label)
-        else:
-            target.append(_alerts(new), label)
-
-    follow(reads.unionByName(readers, allowMissingColumns=True), target, match, interval)
+    readers = queries.select("query_id", F.struct("role_name", "user_name", "start_time").alias("reader"))
+    news = reads.unionByName(readers, allowMissingColumns=True).dropDuplicates(["query_id", "object_id"])
+    known = news.groupBy("query_id").agg(F.collect_list("object_id").alias("objects"), F.max("reader").alias("reader"))
+    alerts = known.where("reader IS NOT NULL").selectExpr("query_id", "explode(objects) AS object_id", "reader.*")
+    follow(alerts, target, target.append, interval, mode="update", large_state=True)
     return target.read()
 
 
@@ -47,15 +37,3 @@ def stream_tagged_access(spark: SparkSession, data_dir: str, tag_value: str = TO
     access, queries = (stream_table(spark, data_dir, name) for name in ("access_history", "query_history"))
     secrets = tables_with_value(catalog_tags(spark, data_dir), tag_value)
     return raise_alerts(access, queries, secrets, Table.temporary(spark, "alerts"))
-
-
-def _alerts(entries: DataFrame) -> DataFrame:
-    reads = entries.where("object_id IS NOT NULL").select(*_READ).distinct()
-    return reads.join(entries.where("object_id IS NULL").drop("object_id"), "query_id")
-
-
-def _same_queries(new: DataFrame, *tables: DataFrame) -> list[DataFrame]:
-    """Each table's rows on the queries in ``new``. Where ids rise with time, their range skips the old files."""
-    ids = new.select("query_id").distinct()
-    in_range = F.col("query_id").between(*new.agg(F.min("query_id"), F.max("query_id")).first())
-    return [lookup(table.where(in_range), ids, ["query_id"], "left_semi") for table in tables]

@@ -4,26 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywharf.operators.change_log import ChangeLog
-from tallywharf.operators.skew import lookup
 from tallywharf.operators.tags import SLOT, last_assignments
 from tallywharf.operators.weekly import by_week, wide_sum
 from tallywharf.plans.change_capture import KEY, TRACKED_COLUMNS
 from tallywharf.sources.table import Table
 from tallywharf.sources.warehouse import read_table, stream_table
-from tallywharf.streaming.sinks import COMPACT_AFTER, KeyedTable, follow
+from tallywharf.streaming.sinks import COMPACT_AFTER, KeyedTable, clustered, follow, with_keys_of, writes_to_keep
 
 
 def keep_weekly_totals(payments: DataFrame, target: Table, interval: str | None = None) -> DataFrame:
     """Upsert the count and total of each week and card type that new payments touch; return the totals.
 
-    The state is one row per week and card type, so it needs no watermark.
+    The state is one row per week and card type, so it needs no watermark. Amounts are stored as decimals and narrowed
+    only in the result, so a total that passes 64 bits for a while doesn't stop the stream.
     """
     totals = KeyedTable(target, ["payment_date", "card_type"])
     changed = by_week(payments, "payment_date").groupBy(*totals.keys).agg(
-        F.count("*").alias("payment_count"), wide_sum("amount_spent").cast("bigint").alias("amount")
+        F.count("*").alias("payment_count"), wide_sum("amount_spent").alias("amount")
     )
     follow(changed, target, totals.upsert, interval, mode="update")
-    return totals.read()
+    return totals.read().withColumn("amount", F.col("amount").cast("bigint"))
 
 
 def keep_current_tags(assignments: DataFrame, target: Table, interval: str | None = None) -> DataFrame:
@@ -46,22 +46,28 @@ def keep_replica(
 ) -> DataFrame:
     """Keep a copy of a table current from a ``log`` whose statements are a stream; return the copy.
 
-    The companion table ``journal`` keeps the statements that still matter. The rows of each key that a batch touches
-    are derived afresh from it, which puts a late statement in its place and ignores a repeated one.
+    The companion tables ``original`` and ``journal`` keep the first rows and the statements that still matter, both
+    laid out by key so that a batch reads only its own part. The rows of each key that a batch touches are derived
+    afresh from them, which puts a late statement in its place and ignores a repeated one.
     """
-    replica, journal = KeyedTable(target, [log.key], compact_after), target.companion("journal")
+    replica = KeyedTable(target, [log.key], compact_after)
+    original, journal = target.companion("original"), target.companion("journal")
     if not target.exists():
+        original.replace(clustered(log.original, log.key))
         replica.replace(log.original)
 
+    def shortened(statements: DataFrame) -> DataFrame:
+        return clustered(ChangeLog(log.original, statements, log.key).latest_statements(), log.key)
+
     def merge(batch: DataFrame, label: str) -> None:
-        journal.append(ChangeLog(log.original, batch, log.key).latest_statements(), label)
-        touched = journal.rows_of(label).select(log.key).distinct()
-        rows, statements = (lookup(side, touched, [log.key], "left_semi") for side in (log.original, journal.read()))
-        current = ChangeLog(rows, statements, log.key).rows_at().withColumn("is_gone", F.lit(False))
-        emptied = touched.withColumn("is_gone", F.lit(True))
+        journal.append(shortened(batch), label)
+        new = journal.rows_of(label)
+        touched = ChangeLog(*with_keys_of(new, log.key, original.read(), journal.read()), log.key)
+        current = touched.rows_at().withColumn("is_gone", F.lit(False))
+        emptied = new.select(log.key).distinct().withColumn("is_gone", F.lit(True))
         replica.upsert(current.unionByName(emptied, allowMissingColumns=True), label, deleted="is_gone")
-        if len(journal.live_writes()) > compact_after:
-            journal.replace(ChangeLog(log.original, journal.read(), log.key).latest_statements())
+        if (kept := writes_to_keep(journal, compact_after)) is not None:
+            journal.replace(shortened(journal.rows_after(kept)), kept=kept)
 
     follow(log.statements, target, merge, interval)
     return replica.read()

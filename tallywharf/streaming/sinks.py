@@ -20,9 +20,11 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A table that batches keep adding to is rewritten in one piece when it has more writes than this.
+# A table that batches keep adding to is compacted when it has more live writes than this.
 COMPACT_AFTER = 24
 
+_BUCKETS = 1 << 12
+
 
 def follow(
     stream: DataFrame,
@@ -64,6 +66,18 @@ def follow(
         write_batch(spark.createDataFrame([], stream.schema), "empty")
 
 
+def writes_to_keep(table: Table, compact_after: int) -> int | None:
+    """How many of a table's oldest writes a compaction should leave alone, or ``None`` if none is due.
+
+    A write is merged only with newer ones that together are as large as it is. The size of a row's write thus doubles
+    whenever the row is rewritten, and small batches never cause a rewrite of the whole table.
+    """
+    if len(table.live_writes()) <= max(compact_after, 1):
+        return None
+    sizes = table.live_sizes()
+    return next((kept for kept, size in enumerate(sizes[:-2]) if size <= sum(sizes[kept + 1 :])), len(sizes) - 2)
+
+
 class KeyedTable:
     """A stored table that takes upserts and deletes by key. A key may have several rows, and null is a key too.
 
@@ -78,11 +92,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        rows = self.table.read()
-        if len(self.table.live_writes()) > 1:
-            newest = rows.where("_version > 0").groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
-            rows = lookup(rows, newest, self.keys, "left").where("_version = zeroifnull(_newest)")
-        return rows.where("NOT _deleted").drop("_version", "_deleted", "_newest")
+        rows = self._newest(self.table.read()) if len(self.table.live_writes()) > 1 else self.table.read()
+        return rows.where("NOT _deleted").drop("_version", "_deleted")
 
     def replace(self, rows: DataFrame) -> None:
         """Create or replace the table with ``rows``."""
@@ -94,5 +105,27 @@ class KeyedTable:
         version = 1 + max((write.number for write in self.table.writes()), default=0)
         columns = [name for name in marked.columns if name != "_deleted"]
         self.table.append(marked.select(*columns, "_deleted", F.lit(version).alias("_version")), label)
-        if len(self.table.live_writes()) > self.compact_after:
+        kept = writes_to_keep(self.table, self.compact_after)
+        if kept == 0:
             self.replace(self.read())
+        elif kept is not None:
+            self.table.replace(self._newest(self.table.rows_after(kept)), kept=kept)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = rows.where("_version > 0").groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
+        return lookup(rows, newest, self.keys, "left").where("_version = zeroifnull(_newest)").drop("_newest")
+
+
+def clustered(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` in the order of ``_bucket``, a hash of ``key``. Written so, a filter on it skips most Parquet pages."""
+    bucket = F.pmod(F.hash(key), F.lit(_BUCKETS))
+    # The second column lets the rows of a hot key spread over several ranges.
+    bucketed = rows.withColumns({"_bucket": bucket, "_origin": F.spark_partition_id()})
+    return bucketed.repartitionByRange("_bucket", "_origin").sortWithinPartitions("_bucket").drop("_origin")
+
+
+def with_keys_of(batch: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:
+    """Each table's rows whose ``key`` is in ``batch``, read from its buckets alone. All are stored ``clustered``."""
+    buckets = ", ".join(str(bucket) for (bucket,) in batch.select("_bucket").distinct().collect()) or "NULL"
+    keys = batch.select(key).distinct()
+    return [lookup(rows.where(f"_bucket IN ({buckets})"), keys, [key], "left_semi").drop("_bucket") for rows in tables]

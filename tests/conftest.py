@@ -4,9 +4,11 @@ import itertools
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallywharf.session import build_session
 from tallywharf.sources.table import Table
+from tests.support import assert_scalable_plan
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +37,18 @@ def new_table(spark, tmp_path):
     return lambda: Table(spark, str(tmp_path / f"table {next(numbers)}"))
 
 
+@pytest.fixture
+def scalable_writes(monkeypatch):
+    """Checks the plan of everything that a job writes as Parquet, of which its result may be a mere scan."""
+    write = DataFrameWriter.parquet
+
+    def check_then_write(writer, *arguments, **options):
+        assert_scalable_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_then_write)
+
+
 @pytest.fixture
 def stopped_after(monkeypatch):
     """Runs a block as a job that is stopped right after its nth table write."""

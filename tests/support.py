@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -81,6 +82,21 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the file scans handed on when ``result`` was collected."""
+
+    def count(node: JavaObject) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        if node.nodeName().startswith("Scan"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(count(node.children().apply(index)) for index in range(node.children().size()))
+
+    return count(result._jdf.queryExecution().executedPlan())
+
+
 def assert_scalable_plan(result: DataFrame) -> None:
     """No join compares all pairs, and Python is never called row by row."""
     plan = physical_plan(result)
