@@ -96,8 +96,3 @@ class Edge(NamedTuple):
         from_a = f"tan(radians({a.lat})) * sin(radians({b.lon} - {lon}))"
         from_b = f"tan(radians({b.lat})) * sin(radians({lon} - {a.lon}))"
         return f"try_divide({from_a} + {from_b}, sin(radians({b.lon} - {a.lon})))"
-
-    def area_to_equator(self) -> str:
-        """The signed area between the edge and the equator on the unit sphere. Around a ring these sum to its area."""
-        a, b = (f"tan(radians({point.lat}) / 2)" for point in self)
-        return f"2 * atan2(tan(radians({self.end.lon} - {self.start.lon}) / 2) * ({a} + {b}), 1 + {a} * {b})"

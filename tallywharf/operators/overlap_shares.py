@@ -1,11 +1,17 @@
-"""How much of each shape lies in each other shape, estimated by measuring both along evenly spaced meridians.
+"""How much of each shape lies in each other shape, estimated by measuring both along meridians.
 
-Along a meridian the lengths are exact, also for overlapping landmasses and self-crossing rings. Between meridians the
-midpoint rule errs by at most half their spacing times the total rise and fall of the outlines involved. Each shape
-gets the spacing at which that bound meets the tolerance, so plain shapes are cheap and jagged ones get more lines.
-Heights are sines of latitude, which makes equal cells equal in surface area.
+Along a meridian the lengths are exact, also for overlapping landmasses and self-crossing rings. A first pass measures
+each shape alone, in the slabs between the longitudes of its vertices, and so learns its area and where that lies.
+
+Between evenly spaced meridians the midpoint rule errs by at most half their spacing times the total rise and fall of
+the outlines involved. A shape gets the spacing at which that bound meets the tolerance, so plain shapes are cheap. A
+sliver or a very jagged shape would need endless meridians that way. It gets them in proportion to the area of each
+slab instead, each at a random place in its strip; by Hoeffding's inequality a fixed number of those meets the
+tolerance whatever the outlines. Heights are sines of latitude, which makes equal cells equal in surface area.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,17 +19,19 @@ from tallywharf.functions.sphere import Box
 from tallywharf.operators.box_join import overlap_join
 from tallywharf.operators.pieces import explode_edges, shadows
 from tallywharf.operators.skew import lookup
-from tallywharf.scratch import materialize
+from tallywharf.operators.timeline import Timeline
+from tallywharf.scratch import Store, materialize, workspace
 from tallywharf.session import task_count
 
-# Meridians are dealt out to tasks in bands of this many.
+# Meridians are dealt out to tasks in bands of at most this many.
 _BAND = 64
 
-# A sliver with next to no area would need endless meridians to meet the bound. It gets this many.
-_SLIVER_MERIDIANS = "greatest(8192, 16 * sum(edges))"
+# The bound on the chance that a share measured along random meridians misses the tolerance.
+_MISS_CHANCE = 1e-4
 
-# Shares below this are rounding noise from shapes that don't overlap.
+# Shares and heights below these are rounding noise, from shapes that don't overlap or have no area.
 _NOISE = 1e-6
+_FLAT = 1e-14
 
 
 def overlap_shares(shapes: DataFrame, covers: DataFrame, tolerance: float = 0.02) -> DataFrame:
@@ -32,62 +40,103 @@ def overlap_shares(shapes: DataFrame, covers: DataFrame, tolerance: float = 0.02
     Both inputs are stored tables of ``operators.pieces``. ``share`` is the part of the shape's area that the cover
     takes, within ``tolerance``; an overlap smaller than that may be missed.
     """
-    bands = materialize(_bands(shapes, covers, tolerance), "bands")
-    areas = _common_areas(_crossings(bands, shapes, covers))
-    whole = F.max(F.when(areas["own"], areas["area"])).over(Window.partitionBy("shape"))
-    shares = areas.withColumn("whole", whole).where(f"NOT own AND whole > 0 AND area > whole * {_NOISE}")
-    return shares.selectExpr("shape", "name AS cover", "least(area / whole, 1) AS share")
-
-
-def _bands(shapes: DataFrame, covers: DataFrame, tolerance: float) -> DataFrame:
-    """Each ``shape`` with the ``spacing`` of its meridians in degrees, and each ``band`` of them with its box."""
-    edges, edge, box = explode_edges(shapes)
-    rings = edges.groupBy("name", "landmass").agg(
-        *(F.expr(f"{bound[:3]}({bound}) AS {bound}") for bound in Box._fields),
-        F.expr(f"degrees(abs(sum({edge.area_to_equator()}))) AS area"),
-        F.expr(f"sum({_rise(box.min_lat, box.max_lat)}) AS rise"),
-        F.count("*").alias("edges"),
-    )
-    rings = materialize(rings, "rings")
+    with workspace(shapes.sparkSession, "overlap-shares") as store:
+        slabs = store(_slabs(shapes), "slabs")
+        weighed = slabs.join(_common_areas(_shapes_over(slabs, shapes), "min_lon"), ["shape", "min_lon"])
+        weighed = store(weighed.where(f"area > {_FLAT} * (max_lon - min_lon)"), "weighed-slabs")
+        bands = store(_bands(weighed, shapes, covers, tolerance, store), "bands")
+        areas = _common_areas(_shapes_over(bands, shapes).union(_covers_over(bands, covers)))
+        whole = F.max(F.when(areas["own"], areas["area"])).over(Window.partitionBy("shape"))
+        shares = areas.withColumn("whole", whole).where(f"NOT own AND whole > 0 AND area > whole * {_NOISE}")
+        return materialize(shares.selectExpr("shape", "name AS cover", "least(area / whole, 1) AS share"), "shares")
+
+
+def _slabs(shapes: DataFrame) -> DataFrame:
+    """A band of two meridians from each longitude at which a shape has a vertex to the next."""
+    cuts = shapes.selectExpr("name AS shape", "explode(lons) AS min_lon").distinct()
+    timeline = Timeline(cuts, ["shape"], ["min_lon"])
+    slabs = timeline.next_values(timeline.rows, ["shape"], {"max_lon": F.col("min_lon")}).where("max_lon IS NOT NULL")
+    return slabs.selectExpr("shape", "2L AS lines", "false AS drawn", "min_lon", "max_lon", "-90D AS min_lat")
+
+
+def _bands(slabs: DataFrame, shapes: DataFrame, covers: DataFrame, tolerance: float, store: Store) -> DataFrame:
+    """Each band's ``shape``, its number of ``lines``, whether their places are ``drawn`` at random, and its box."""
+    edges, _, box = explode_edges(shapes)
+    extremes = [F.expr(f"{bound[:3]}({bound}) AS {bound}") for bound in Box._fields]
+    rings = edges.groupBy("name", "landmass").agg(*extremes, F.expr(f"sum({_rise(box.min_lat, box.max_lat)}) AS rise"))
+    rings = store(rings, "rings")
 
     edges, _, box = explode_edges(overlap_join(rings, covers), "b.")
     rise = _rise(f"greatest({box.min_lat}, a.min_lat)", f"least({box.max_lat}, a.max_lat)")
     borders = edges.where(box.meets(Box.named("a."))).groupBy("a.name", F.expr("b.name AS cover"))
     outlines = rings.unionByName(borders.agg(F.expr(f"sum({rise}) AS border_rise")), allowMissingColumns=True)
-    # The largest ring stands for the shape's area, because rings may overlap.
-    accurate = f"try_divide({2 * tolerance} * max(area), sum(rise) + zeroifnull(max(border_rise)))"
-    spacing = F.expr(f"greatest({accurate}, sum(max_lon - min_lon) / {_SLIVER_MERIDIANS}) AS spacing")
-    spaced = lookup(rings, outlines.groupBy("name").agg(spacing).where("spacing > 0"), ["name"])
-
-    return _by_band(spaced, Box.named("")).groupBy(F.expr("name AS shape"), "spacing", "band").agg(
-        F.expr(f"band * {_BAND} * spacing AS min_lon"),
-        F.expr(f"(band + 1) * {_BAND} * spacing AS max_lon"),
-        F.min("min_lat").alias("min_lat"),
-        F.max("max_lat").alias("max_lat"),
+    draws = math.ceil(2 * math.log(2 / _MISS_CHANCE) / tolerance**2)
+    spacing = f"try_divide({2 * tolerance} * sum(area), sum(rise) + zeroifnull(max(border_rise)))"
+    plans = outlines.unionByName(slabs.select("name", "area"), allowMissingColumns=True).groupBy("name").agg(
+        F.expr(f"{spacing} AS spacing"),
+        F.expr(f"sum(max_lon - min_lon) > {draws} * {spacing} AS drawn"),
+        F.sum("area").alias("whole"),
+        F.min("min_lat").alias("south"),
+        F.max("max_lat").alias("north"),
+    )
+    plans = store(plans, "plans")
+    even = _even_bands(lookup(rings, plans.where("NOT drawn"), ["name"]))
+    return even.union(_drawn_bands(lookup(slabs.drop("drawn"), plans.where("drawn"), ["name"]), draws))
+
+
+def _even_bands(rings: DataFrame) -> DataFrame:
+    first, last = (f"floor({lon} / spacing / {_BAND})" for lon in ("min_lon", "max_lon"))
+    bands = rings.selectExpr("*", f"explode(sequence({first}, {last})) AS band").groupBy("name", "spacing", "band")
+    return bands.agg(F.min("min_lat").alias("min_lat"), F.max("max_lat").alias("max_lat")).selectExpr(
+        "name AS shape",
+        f"{_BAND}L AS lines",
+        "false AS drawn",
+        f"band * {_BAND} * spacing AS min_lon",
+        f"(band + 1) * {_BAND} * spacing AS max_lon",
+        "min_lat",
+        "max_lat",
+    )
+
+
+def _drawn_bands(slabs: DataFrame, draws: int) -> DataFrame:
+    strips = slabs.withColumn("strips", F.expr(f"ceil({draws} * area / whole)"))
+    lon_at = "min_lon + (max_lon - min_lon) * {} / strips".format
+    return strips.selectExpr("*", f"explode(sequence(0, strips - 1, {_BAND})) AS first").selectExpr(
+        "shape",
+        f"least({_BAND}, strips - first)",
+        "drawn",
+        lon_at("first"),
+        lon_at(f"least(first + {_BAND}, strips)"),
+        "south",
+        "north",
     )
 
 
-def _crossings(bands: DataFrame, shapes: DataFrame, covers: DataFrame) -> DataFrame:
-    """The ``height`` at which each of a shape's meridians (``line``) crosses its ``own`` rings and the covers'.
+def _crossings(pieces: DataFrame) -> DataFrame:
+    """For pieces beside their bands: the ``height`` at which each meridian (``line``) of the band crosses them.
 
     A cover's crossings are complete from its north end down to the shape's south end.
     """
-    spacings = bands.selectExpr("shape AS name", "spacing").distinct()
-    own, edge, box = explode_edges(lookup(shapes, spacings, ["name"]))
-    near, _, _ = explode_edges(_covers_over(bands, covers))
-    near = near.where(f"{box.min_lon} <= max_lon AND {box.max_lon} >= min_lon AND {box.max_lat} >= min_lat")
-    columns = ["spacing", "band", "name", "landmass", *edge.start, *edge.end, box.min_lon, box.max_lon]
-    edges = _by_band(own, box).selectExpr("name AS shape", "true AS own", *columns)
-    edges = edges.union(near.selectExpr("shape", "false", *columns))
-
+    edges, edge, box = explode_edges(pieces)
+    edges = edges.where(f"{box.min_lon} <= max_lon AND {box.max_lon} > min_lon AND {box.max_lat} >= min_lat")
     # The edges are shuffled, not their far more numerous crossings; the windows that follow need no other shuffle.
-    edges = edges.repartition(task_count(bands.sparkSession), "shape", "band")
-    first = f"greatest(floor({box.min_lon} / spacing), band * {_BAND})"
-    last = f"least(floor({box.max_lon} / spacing), band * {_BAND} + {_BAND - 1})"
+    edges = edges.repartition(task_count(pieces.sparkSession), "shape", "min_lon")
+    edges = edges.withColumn("spacing", F.expr("(max_lon - min_lon) / lines"))
+    first = f"greatest(floor(({box.min_lon} - min_lon) / spacing), 0)"
+    last = f"least(floor(({box.max_lon} - min_lon) / spacing), lines - 1)"
     lines = edges.where(f"{first} <= {last}").selectExpr("*", f"explode(sequence({first}, {last})) AS line")
-    lon = "((line + 0.5D) * spacing)"
-    height = f"sin(atan({edge.tan_latitude_at(lon)})) AS height"
-    return lines.where(edge.spans(lon)).selectExpr("line", "shape", "band", "own", "name", "landmass", height)
+    offset = "0.5D + IF(drawn, xxhash64(min_lon, line) / pow(2, 64), 0)"
+    lines = lines.withColumn("lon", F.expr(f"min_lon + (line + {offset}) * spacing")).where(edge.spans("lon"))
+    height = f"sin(atan({edge.tan_latitude_at('lon')})) AS height"
+    return lines.selectExpr("line", "shape", "min_lon", "spacing", "own", "name", "landmass", height)
+
+
+def _shapes_over(bands: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Each band with each piece of its ``own`` shape that shares a longitude with it."""
+    flat = dict.fromkeys(("min_lat", "max_lat"), F.lit(0.0))
+    pairs = overlap_join(bands.withColumns({"name": F.col("shape"), **flat}), shapes.withColumns(flat), on=["name"])
+    columns = ("-90D AS min_lat" if name == "min_lat" else f"a.{name}" for name in bands.columns)
+    return pairs.selectExpr(*columns, "true AS own", "b.name", "landmass", "lons", "lats")
 
 
 def _covers_over(bands: DataFrame, covers: DataFrame) -> DataFrame:
@@ -100,30 +149,25 @@ def _covers_over(bands: DataFrame, covers: DataFrame) -> DataFrame:
         f"IF(south > a.max_lat, array({axis}[0], element_at({axis}, -1)), {axis}) AS {axis}"
         for axis in ("lons", "lats")
     )
-    return pairs.selectExpr(*(f"a.{name}" for name in bands.columns), "name", "landmass", *vertices)
+    return pairs.selectExpr(*(f"a.{name}" for name in bands.columns), "false AS own", "name", "landmass", *vertices)
 
 
-def _common_areas(crossings: DataFrame) -> DataFrame:
-    """The ``area``, in units of the shape's spacing, that each shape has in common with itself and with each cover."""
+def _common_areas(pieces: DataFrame, *per: str) -> DataFrame:
+    """For pieces beside their bands: the ``area`` that each shape has in common with itself and with each cover."""
 
     def along_line(direction: str, *keys: str) -> str:
-        partition = ", ".join(["line", "shape", "band", *keys])
+        partition = ", ".join(["line", "shape", "min_lon", *keys])
         return f"OVER (PARTITION BY {partition} ORDER BY height {direction} ROWS UNBOUNDED PRECEDING)"
 
     # Going south, a ring is entered and left in turn, and a name is entered when its first ring is.
     nth = f"row_number() {along_line('DESC', 'own', 'name', 'landmass')}"
-    steps = crossings.selectExpr("*", f"IF({nth} % 2 = 1, 1, -1) AS step")
+    steps = _crossings(pieces).selectExpr("*", f"IF({nth} % 2 = 1, 1, -1) AS step")
     depths = steps.selectExpr("*", f"sum(step) {along_line('DESC', 'own', 'name')} AS depth")
     borders = depths.selectExpr("*", "int(depth > 0) - int(depth - step > 0) AS enters").where("enters <> 0")
     # A name's common length is the shape's length south of each entry less its length south of each exit.
     tops, inside = (f"sum(IF(own, {term}, 0)) {along_line('ASC')}" for term in ("enters * height", "enters"))
     measured = borders.selectExpr("*", f"{tops} - height * {inside} AS length_south")
-    return measured.groupBy("shape", "own", "name").agg(F.expr("sum(enters * length_south) AS area"))
-
-
-def _by_band(rows: DataFrame, box: Box) -> DataFrame:
-    first, last = (f"floor({lon} / spacing / {_BAND})" for lon in (box.min_lon, box.max_lon))
-    return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS band")
+    return measured.groupBy("shape", *per, "own", "name").agg(F.expr("sum(enters * length_south * spacing) AS area"))
 
 
 def _rise(south: str, north: str) -> str:

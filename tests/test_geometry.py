@@ -227,6 +227,16 @@ def test_shares_are_within_tolerance_of_dense_sampling(spark):
     assert shares == {}
 
 
+def test_shares_of_slivers_and_of_a_ring_that_winds_twice(spark):
+    widths = (0.1, 1e-4, 5e-5, 1e-8)
+    shapes = {f"{arm}": [[(0, 0), (1, 0), (1, arm), (arm, arm), (arm, 1), (0, 1)]] for arm in widths}
+    shapes["frame"] = [[*box(0, 0, 1, 1), (0, 0), *box(0.01, 0.01, 0.99, 0.99), (0.01, 0.01)]]
+    shapes["slanted"] = [[(0, 0), (1e-7, 0), (1 + 1e-7, 1), (1, 1)]]
+    expected = {f"{arm}": (0.9 - arm) / (2 - arm) for arm in widths} | {"frame": 0.89 / 3.96, "slanted": 0.3}
+    shares = overlap_shares(pieces_of(spark, shapes), pieces_of(spark, {"corner": [box(-1, -1, 0.3, 0.6)]}))
+    assert dict(shares.select("shape", "share").collect()) == pytest.approx(expected, abs=0.02)
+
+
 def test_groups_follow_chains_of_shared_points(spark):
     shapes = {
         "c": [box(0, 0, 1, 1)],
