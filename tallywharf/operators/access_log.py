@@ -19,9 +19,10 @@ def table_reads(access: DataFrame) -> DataFrame:
     return access.select("query_id", F.explode(object_ids("base_objects_accessed")).alias("object_id"))
 
 
-def listed_objects(access: DataFrame) -> DataFrame:
-    """One row per listing of a table read, with its ``object_id``, ``object_name`` and ``column_names``."""
-    return access.selectExpr("query_id", "logged_at", "inline(base_objects_accessed)").where("object_id IS NOT NULL")
+def listed_objects(access: DataFrame, *carried: str) -> DataFrame:
+    """One row per listing of a table read: ``object_id``, ``object_name``, ``column_names`` and the ``carried``."""
+    listings = access.selectExpr("query_id", "logged_at", *carried, "inline(base_objects_accessed)")
+    return listings.where("object_id IS NOT NULL")
 
 
 def column_reads(access: DataFrame) -> DataFrame:

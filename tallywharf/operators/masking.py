@@ -28,6 +28,12 @@ UNKNOWN_ROLE_LEVEL = 0
 UNKNOWN_COLUMN_LEVEL = 999
 
 
+def parsed_level(column: str, default: int) -> Column:
+    """The number in a tag value like ``LEVEL_7``, or ``default`` if there is none."""
+    digits = f"regexp_extract(trim(split_part({column}, '_', 2)), r'\\A\\d{{1,38}}\\z', 0)"
+    return F.expr(f"coalesce(try_cast({digits} AS decimal(38,0)), {default})")
+
+
 class Policy(ABC):
     """A rule on which role may see which value of a tag. It names neither roles nor columns."""
 
@@ -81,7 +87,7 @@ class ParsedLevelPolicy(Policy):
 
     def judge(self, requests: DataFrame) -> DataFrame:
         cleared = lookup_tag(requests, "role_name", self.tags, "ROLE", CLEARANCE_TAG, "_clearance")
-        allowed = _level("_clearance", UNKNOWN_ROLE_LEVEL) >= _level("tag_value", UNKNOWN_COLUMN_LEVEL)
+        allowed = parsed_level("_clearance", UNKNOWN_ROLE_LEVEL) >= parsed_level("tag_value", UNKNOWN_COLUMN_LEVEL)
         return cleared.withColumn("allowed", allowed).drop("_clearance")
 
 
@@ -143,8 +149,3 @@ def _verdicts(tags: DataFrame, object_id: str, tag: str, policy: Policy, roles:
 
 def _masked(column: str, masks_null: bool) -> str:
     return f"'{MASK}'" if masks_null else f"IF({identifier(column)} IS NULL, NULL, '{MASK}')"
-
-
-def _level(column: str, default: int) -> Column:
-    digits = f"regexp_extract(trim(split_part({column}, '_', 2)), r'\\A\\d{{1,38}}\\z', 0)"
-    return F.expr(f"coalesce(try_cast({digits} AS decimal(38,0)), {default})")

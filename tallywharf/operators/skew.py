@@ -21,6 +21,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def lookup_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup`` in a ``table`` that is derived from far more rows than it has, such as the current state of a log.
+
+    Spark would learn how small it is only after shuffling ``rows``. Stored first, it is broadcast from the start if
+    its real size allows, and still shuffled if not.
+    """
+    return lookup(rows, materialize(table, "lookup"), keys, how)
+
+
 def has_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
     """Whether some key has more than ``limit`` rows. If not, one task may safely take all the rows of a key."""
     return not _above(rows, keys, limit).isEmpty()

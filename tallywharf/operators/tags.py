@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywharf.functions.sql_text import string_literal
-from tallywharf.operators.skew import lookup
+from tallywharf.operators.skew import lookup_stored
 from tallywharf.operators.timeline import Timeline
 
 SLOT = ("domain", "object_id", "column_name", "tag_name")
@@ -48,7 +48,7 @@ def tables_with_value(tags: DataFrame, tag_value: str) -> DataFrame:
 def lookup_tag(rows: DataFrame, object_id: str, tags: DataFrame, domain: str, tag_name: str, name: str) -> DataFrame:
     """Add the column ``name``: the tag's value on the table, schema or role in the column ``object_id``, or null."""
     values = tags_named(tags, domain, tag_name).select("object_id", "tag_value").toDF(object_id, name)
-    return lookup(rows, values, [object_id], "left")
+    return lookup_stored(rows, values, [object_id], "left")
 
 
 def invalid_assignments(assignments: DataFrame, allowed: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -9,11 +9,12 @@ from tallywharf.functions.calendar import hour_start
 from tallywharf.functions.sql_text import string_literal, timestamp_literal
 from tallywharf.operators.access_log import column_reads, listed_objects, object_ids, table_reads
 from tallywharf.operators.graph import reach
-from tallywharf.operators.skew import lookup
+from tallywharf.operators.skew import lookup, lookup_stored
 from tallywharf.operators.tags import tables_with_value, tags_named
 from tallywharf.operators.timeline import as_of_join
 from tallywharf.plans.masked_views import matrix_policy
 from tallywharf.plans.tagging import CLASS_TAG, DATA_TAG, TOP_SECRET, catalog_tags
+from tallywharf.scratch import materialize
 from tallywharf.sources.table import Table, create_table_as
 from tallywharf.sources.warehouse import read_table
 
@@ -31,8 +32,10 @@ def recent_tagged_reads(
     The newest come first. Nothing is deduplicated: an audit shows the log as it is.
     """
     recent = queries.where(f"start_time > {timestamp_literal(clock - timedelta(hours=hours))}")
-    tagged = lookup(listed_objects(access), tables_with_value(tags, tag_value), ["object_id"])
-    reads = tagged.join(recent, "query_id").orderBy(F.desc("start_time"), "query_id")
+    # Query ids are evenly spread and a few tables take many of the reads, so the log is cut down by id first.
+    listed = listed_objects(access.join(recent, "query_id"), "role_name", "start_time")
+    tagged = tables_with_value(tags, tag_value).select("object_id", "tag_name", "tag_value")
+    reads = lookup_stored(listed, tagged, ["object_id"]).orderBy(F.desc("start_time"), "query_id")
     return reads.selectExpr("tag_name", "tag_value", "query_id", "object_name AS table_name", "role_name")
 
 
@@ -46,7 +49,7 @@ def reads_while_tagged(access: DataFrame, queries: DataFrame, assignments: DataF
         F.bool_or("is_secret").alias("ever_secret"),
         F.expr("max(struct(assigned_at, assignment_id, is_secret)).is_secret AS still_secret"),
     )
-    slots = slots.where("ever_secret").drop("ever_secret")
+    slots = materialize(slots.where("ever_secret").drop("ever_secret"), "secret-slots")
     reads = lookup(table_reads(access), slots, ["object_id"]).distinct()
     reads = reads.join(queries.select("query_id", "role_name", "start_time"), "query_id")
     versions = lookup(history, slots, slot, "left_semi")
@@ -101,7 +104,7 @@ def tagged_access_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many queries, tables and users each role has had in each security class, and when it last read there."""
     access, queries = audit_logs(spark, data_dir)
     classes = tags_named(catalog_tags(spark, data_dir), "TABLE", CLASS_TAG).select("object_id", "tag_value")
-    reads = lookup(table_reads(access), classes, ["object_id"]).join(queries, "query_id")
+    reads = lookup_stored(table_reads(access), classes, ["object_id"]).join(queries, "query_id")
     return reads.groupBy("role_name", "tag_value").agg(
         F.count_distinct("query_id").alias("query_count"),
         F.count_distinct("object_id").alias("table_count"),
@@ -172,5 +175,5 @@ def _protected_column_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     access, queries = audit_logs(spark, data_dir)
     protected = tags_named(catalog_tags(spark, data_dir), "COLUMN", DATA_TAG).where("column_name IS NOT NULL")
     listed = listed_objects(access).selectExpr("query_id", "object_id", "explode(column_names) AS column_name")
-    reads = lookup(listed, protected, ["object_id", "column_name"])
+    reads = lookup_stored(listed, protected, ["object_id", "column_name"])
     return reads.join(queries.where("role_name IS NOT NULL"), "query_id")
