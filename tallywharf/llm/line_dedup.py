@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywharf.functions.evaluation import once
 from tallywharf.llm.corpus import WORD, document_key, keyed, lines_of
 from tallywharf.llm.set_join import later_matches
 from tallywharf.operators.ordering import with_position
@@ -21,8 +20,9 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, tile_side: in
     ids come last. Rows that share an id are ordered by a hash of their texts; if those are equal too, they are one
     document and get the same result. All other columns pass through, unless they have the name of one of the counts.
     """
-    lines = docs.select(document_key().alias("key"), F.posexplode(lines_of("text")).alias("line", "text"))
-    lines = lines.where(F.col("text").rlike(WORD)).select("key.*", "line", "text")
+    # The key is selected on its own first; beside the generator it would hash the whole text again for every line.
+    lines = docs.select(document_key().alias("key"), "text").select("key.*", F.posexplode(lines_of("text")))
+    lines = lines.withColumnsRenamed({"pos": "line", "col": "text"}).where(F.col("text").rlike(WORD))
     *key, _ = place = lines.columns[:-1]
     with workspace(docs.sparkSession, "line-dedup") as store:
         # Exact copies are settled by an aggregation, so a line that is everywhere enters the join only once.
@@ -37,15 +37,14 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, tile_side: in
 
 def _keep_lines(rows: DataFrame) -> DataFrame:
     """Rebuild the text of each ``row`` from its lines without words and those listed in ``survivors``."""
-    rows = rows.select("row", once(lines=lines_of("row.text"), survivors="coalesce(survivors, array())"))
     blanks = F.array_compact(F.transform("lines", lambda line, number: F.when(~line.rlike(WORD), number)))
-    rows = rows.select("*", once(blanks=blanks))
+    rows = rows.withColumns({"lines": lines_of("row.text"), "survivors": F.expr("coalesce(survivors, array())")})
+    rows = rows.withColumn("blanks", blanks)
     text = F.array_join(F.expr("transform(sort_array(concat(survivors, blanks)), number -> lines[number])"), "\n")
     n_lines = F.expr("bigint(size(lines) - size(blanks))")
-    row = (
-        F.col("row")
-        .withField("text", F.when(F.isnotnull("row.text"), text))
-        .withField("n_lines", n_lines)
-        .withField("n_removed", n_lines - F.size("survivors"))
-    )
-    return rows.select(once(row=row)).select("row.*")
+    n_removed = n_lines - F.size("survivors")
+    fields = {"text": F.when(F.isnotnull("row.text"), text), "n_lines": n_lines, "n_removed": n_removed}
+    row = F.col("row")
+    for name, value in fields.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")

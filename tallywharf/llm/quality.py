@@ -40,10 +40,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(lines_of(text), lambda line: line.rlike(WORD))
     measured = docs.select(
+        document_key(*_GROUPS).alias("key"),
+        *_GROUPS,
         once(
-            key=document_key(*_GROUPS),
-            lang="lang",
-            source="source",
             words=words_of(text),
             lines=lines,
             n_symbols=F.regexp_count(text, F.lit(SYMBOL)),
