@@ -57,6 +57,16 @@ class Edge(NamedTuple):
         lons, lats = f"{self.start.lon}, {self.end.lon}", f"{self.start.lat}, {self.end.lat}"
         return Box(f"least({lons})", f"least({lats})", f"greatest({lons})", f"greatest({lats})").with_bulge()
 
+    def point_at(self, share: str) -> Point:
+        """The point of the arc above this share of its chord."""
+
+        def mixed(term: str) -> str:
+            a, b = (term.format(lon=f"radians({end.lon})", lat=f"radians({end.lat})") for end in self)
+            return f"((1 - {share}) * {a} + {share} * {b})"
+
+        x, y, z = map(mixed, ("cos({lat}) * cos({lon})", "cos({lat}) * sin({lon})", "sin({lat})"))
+        return Point(f"degrees(atan2({y}, {x}))", f"degrees(atan2({z}, hypot({x}, {y})))")
+
     def side_of(self, point: Point) -> str:
         """Positive if the point lies left of the edge's great circle, negative if right.
 

@@ -3,7 +3,8 @@
 No single cell size suits both a nation and an islet. Here each box has, per axis, the finest level whose cells are as
 large as it is, and two boxes meet on the coarser of their levels, where each covers at most four cells (after Koudas
 and Sevcik, "Size Separation Spatial Join", SIGMOD 1997). Crowds of small boxes thus meet each other only in small
-cells, and there is no cell size to tune. Where a few large boxes meet a crowd, the cells are salted.
+cells, and there is no cell size to tune. Where a few large boxes meet a crowd, the grid's cells are salted, and a
+cell that still holds too many pairs is cut into tiles by its own load.
 """
 
 import json
@@ -15,9 +16,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywharf.functions.sql_text import identifier
+from tallywharf.scratch import materialize
+
 # In degrees: about a decimetre. Cells grow fourfold per level, so sixteen levels reach around the globe.
 _FINEST_CELL = 4.0**-10
 _MOST_SALTS = 32
+_CELL = ("_grid", "_salt", "_cell_lon", "_cell_lat")
 
 
 class _Levels(NamedTuple):
@@ -40,11 +45,14 @@ class _Visit(NamedTuple):
 _Visits = dict[_Levels, list[_Visit]]
 
 
-def overlap_join(a: DataFrame, b: DataFrame, on: Sequence[str] = (), square_cells: bool = True) -> DataFrame:
+def overlap_join(
+    a: DataFrame, b: DataFrame, on: Sequence[str] = (), square_cells: bool = True, tile_side: int = 8192
+) -> DataFrame:
     """Each pair of rows that agree in ``on`` and whose boxes share a point, once, under the aliases ``a`` and ``b``.
 
     Both sides have ``min_lon``, ``max_lon``, ``min_lat`` and ``max_lat``. They are read twice, first to count their
-    boxes by the 256 pairs of levels. Turn off ``square_cells`` for long, thin boxes, at the price of more grids.
+    boxes by the 256 pairs of levels. Turn off ``square_cells`` for long, thin boxes, at the price of more grids. No task
+    pairs many more than ``tile_side`` boxes of a cell with as many; if some cell might, they are read once more.
     """
     extents = [f"max_{axis} - min_{axis}" for axis in _Levels._fields]
     if square_cells:
@@ -56,9 +64,12 @@ def overlap_join(a: DataFrame, b: DataFrame, on: Sequence[str] = (), square_cell
     counts = {"a": {}, "b": {}}
     for side, code, count in both.groupBy("side", "_levels").count().collect():
         counts[side][_Levels(*divmod(code, 16))] = count
-    left, right = map(_cells, (a, b), _assign_grids(counts["a"], counts["b"]))
+    *visits, fullest = _assign_grids(counts["a"], counts["b"])
+    (left, right), keys = map(_cells, (a, b), visits), [*on, *_CELL]
+    if fullest > tile_side:
+        (left, right), keys = _cut_crowded_cells(left, right, keys, tile_side), [*keys, "_tile_a", "_tile_b"]
 
-    conditions = [f"a.{key} = b.{key}" for key in [*on, "_grid", "_salt", "_cell_lon", "_cell_lat"]]
+    conditions = [f"a.{key} = b.{key}" for key in keys]
     for axis in _Levels._fields:
         conditions += [
             f"a.min_{axis} <= b.max_{axis} AND b.min_{axis} <= a.max_{axis}",
@@ -69,8 +80,11 @@ def overlap_join(a: DataFrame, b: DataFrame, on: Sequence[str] = (), square_cell
     return left.alias("a").join(right.hint("merge").alias("b"), F.expr(" AND ".join(conditions)))
 
 
-def _assign_grids(a: Mapping[_Levels, int], b: Mapping[_Levels, int]) -> tuple[_Visits, _Visits]:
-    """For each side, given its boxes per levels: the grids that the boxes of each levels take part in."""
+def _assign_grids(a: Mapping[_Levels, int], b: Mapping[_Levels, int]) -> tuple[_Visits, _Visits, int]:
+    """For each side, given its boxes per levels: the grids that the boxes of each levels take part in.
+
+    Also returns how many boxes of one side a salted cell could hold, if all of its grid's lay there.
+    """
     members = defaultdict(lambda: (set(), set()))
     for one, other in product(a, b):
         # A grid is also told apart by which side set its levels, so that a pair meets on no other.
@@ -79,16 +93,32 @@ def _assign_grids(a: Mapping[_Levels, int], b: Mapping[_Levels, int]) -> tuple[_
         of_a.add(one)
         of_b.add(other)
 
-    visits_a, visits_b = defaultdict(list), defaultdict(list)
+    visits_a, visits_b, fullest = defaultdict(list), defaultdict(list), 0
     for grid, (of_a, of_b) in members.items():
         boxes_a, boxes_b = sum(map(a.get, of_a)), sum(map(b.get, of_b))
         # The smaller side is copied, but never until it outgrows the larger.
         salts = min(max(boxes_a, boxes_b) // min(boxes_a, boxes_b), _MOST_SALTS)
+        fullest = max(fullest, max(boxes_a, boxes_b) // salts)
         for levels in of_a:
             visits_a[levels].append(_Visit(grid, salts, copied=boxes_a < boxes_b))
         for levels in of_b:
             visits_b[levels].append(_Visit(grid, salts, copied=boxes_a >= boxes_b))
-    return visits_a, visits_b
+    return visits_a, visits_b, fullest
+
+
+def _cut_crowded_cells(a: DataFrame, b: DataFrame, cell: list[str], side: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each side of a crowded cell into parts, and repeat its boxes for each part of the other side."""
+    both = a.selectExpr(*cell, "'a' AS side").union(b.selectExpr(*cell, "'b'"))
+    parts = both.groupBy(cell).agg(*(F.expr(f"ceil(count_if(side = '{s}') / {side}) AS _parts_{s}") for s in "ab"))
+    crowded = materialize(parts.where("_parts_a * _parts_b > 1"), "crowded-cells")
+
+    def tiled(boxes: DataFrame, own: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64(*map(identifier, boxes.columns)), F.coalesce(f"_parts_{own}", F.lit(1)))
+        every = F.expr(f"explode(sequence(0, coalesce(_parts_{other}, 1) - 1)) AS _tile_{other}")
+        placed = boxes.join(crowded, cell, "left").withColumn(f"_tile_{own}", part)
+        return placed.select("*", every).drop("_parts_a", "_parts_b")
+
+    return tiled(a, "a", "b"), tiled(b, "b", "a")
 
 
 def _cells(boxes: DataFrame, visits: _Visits) -> DataFrame:

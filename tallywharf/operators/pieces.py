@@ -19,6 +19,9 @@ EDGES_PER_PIECE = 16
 # A ring with more rows than this is never gathered in one task.
 LONG_RING = 100_000
 
+# An edge that would need more stretches than this gets longer ones.
+_MOST_STRETCHES = 256
+
 _RING_MIN_LAT = Box("min(lon)", "min(lat)", "max(lon)", "max(lat)").with_bulge().min_lat + " AS ring_min_lat"
 
 
@@ -41,6 +44,31 @@ def shadows(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("min_lat", pieces["ring_min_lat"])
 
 
+def stretches(pieces: DataFrame, extent: float) -> DataFrame:
+    """The outlines under boxes of about ``extent`` degrees, so that a long edge meets only what lies along it.
+
+    A larger piece is taken apart into its edges. Each edge stays whole, which keeps tests on it exact, and is repeated
+    under the box of each stretch of its length.
+    """
+    columns = [*RING, "lons", "lats", *Box._fields]
+    edges, edge, box = explode_edges(pieces.where(f"{extent_of(Box.named(''))} > {extent}D"))
+    count = f"least(greatest(ceil({extent_of(box)} / {extent}D), 1), {_MOST_STRETCHES})"
+    numbered = edges.selectExpr("*", f"{count} AS parts").selectExpr("*", "explode(sequence(1, parts)) AS part")
+    ends = Edge(Point("from_lon", "from_lat"), Point("to_lon", "to_lat"))
+    places = [*edge.point_at("((part - 1) / parts)"), *edge.point_at("(part / parts)")]
+    # The margin, a tenth of a millimetre, covers the rounding of the points along the edge.
+    bounds = (f"{bound} {'-' if name.startswith('min') else '+'} 1e-9" for name, bound in ends.box()._asdict().items())
+    long = numbered.select("*", once(**dict(zip([*ends.start, *ends.end], places, strict=True)))).selectExpr(
+        *RING, *(f"array({start}, {end})" for start, end in zip(*edge, strict=True)), *bounds
+    )
+    return pieces.where(f"{extent_of(Box.named(''))} <= {extent}D").select(columns).union(long)
+
+
+def extent_of(box: Box) -> str:
+    """The longer side of a box, in degrees."""
+    return f"greatest({box.max_lon} - {box.min_lon}, {box.max_lat} - {box.min_lat})"
+
+
 def explode_edges(rows: DataFrame, piece: str = "", name: str = "edge") -> tuple[DataFrame, Edge, Box]:
     """One row per edge of the piece whose columns have the prefix ``piece``.
 

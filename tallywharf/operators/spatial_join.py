@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallywharf.functions.evaluation import once
 from tallywharf.functions.sphere import Box
 from tallywharf.operators.box_join import overlap_join
-from tallywharf.operators.pieces import explode_edges, shadows
+from tallywharf.operators.pieces import explode_edges, extent_of, shadows, stretches
 
 _RINGS = ("struct(a.name, a.landmass) AS one", "struct(b.name, b.landmass) AS other")
 
@@ -23,18 +23,27 @@ def intersecting_rings(left: DataFrame, right: DataFrame) -> DataFrame:
     # One join tests both ways of containing: each vertex looks among the pieces of the other side.
     inside = _vertices_inside(pieces.withColumn("is_left", ~pieces["is_left"]), pieces, ["is_left"])
     nested = inside.selectExpr("IF(is_left, other, one)", "IF(is_left, one, other)")
-    pairs = _outlines_meet(overlap_join(left, right)).union(nested).select("one.*", "other.*")
+    extent = _large_extent(pieces)
+    meeting = _outlines_meet(overlap_join(stretches(left, extent), stretches(right, extent)))
+    pairs = meeting.union(nested).select("one.*", "other.*")
     return pairs.toDF("left_name", "left_landmass", "right_name", "right_landmass").distinct()
 
 
 def neighbouring_names(pieces: DataFrame) -> DataFrame:
     """Each pair of different names whose polygons share a point, once, with ``left_name`` before ``right_name``."""
-    meeting = _outlines_meet(overlap_join(pieces, pieces).where("a.name < b.name"))
+    outlines = stretches(pieces, _large_extent(pieces))
+    meeting = _outlines_meet(overlap_join(outlines, outlines).where("a.name < b.name"))
     pairs = meeting.union(_vertices_inside(pieces, pieces).where("one.name <> other.name"))
     ordered = pairs.select(F.least("one.name", "other.name"), F.greatest("one.name", "other.name"))
     return ordered.toDF("left_name", "right_name").distinct()
 
 
+def _large_extent(pieces: DataFrame) -> float:
+    """Eight times the geometric mean of the pieces' extents. A box beyond that would cover dozens of ordinary ones."""
+    typical = f"exp(avg(ln({extent_of(Box.named(''))})))"
+    return pieces.selectExpr(f"8 * coalesce({typical}, 1)").first()[0]
+
+
 def _outlines_meet(piece_pairs: DataFrame) -> DataFrame:
     """The rings ``one`` and ``other`` for every two edges that meet.
 

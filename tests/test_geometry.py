@@ -7,7 +7,7 @@ import pytest
 
 from tallywharf.operators.box_join import overlap_join
 from tallywharf.operators.overlap_shares import overlap_shares
-from tallywharf.operators.pieces import subdivide
+from tallywharf.operators.pieces import stretches, subdivide
 from tallywharf.operators.rings import check_rings, line_texts, lines
 from tallywharf.operators.spatial_join import intersecting_rings, neighbouring_names
 from tallywharf.plans.boundaries import connected_groups, count_overlaps, parse_lines, store_polygons
@@ -121,8 +121,8 @@ def test_malformed_line_text_is_flagged(spark):
     )
 
 
-@pytest.mark.parametrize("square_cells", [True, False])
-def test_box_join_finds_each_overlap_once(spark, square_cells):
+@pytest.mark.parametrize("options", [{}, {"square_cells": False}, {"tile_side": 3}], ids=["square", "oblong", "tiled"])
+def test_box_join_finds_each_overlap_once(spark, options):
     rng = random.Random(1)
 
     def random_box(number):
@@ -132,12 +132,18 @@ def test_box_join_finds_each_overlap_once(spark, square_cells):
 
     left, right = ([random_box(number) for number in range(150)] for _ in range(2))
     schema = "id int, min_lon double, max_lon double, min_lat double, max_lat double"
-    pairs = overlap_join(frame(spark, left, schema), frame(spark, right, schema), square_cells=square_cells)
+    pairs = overlap_join(frame(spark, left, schema), frame(spark, right, schema), **options)
     assert bag(pairs.select("a.id", "b.id")) == bag(
         (a[0], b[0]) for a in left for b in right if a[1] <= b[2] and b[1] <= a[2] and a[3] <= b[4] and b[3] <= a[4]
     )
 
 
+def test_long_edge_meets_only_the_boxes_along_it(spark):
+    diagonal = stretches(pieces_of(spark, {"long": [[(0, 0), (20, 20), (20, 20.01)]]}), extent=1)
+    squares = {f"{lon} {lat}": [box(lon, lat, lon + 0.5, lat + 0.5)] for lon in range(20) for lat in range(20)}
+    assert 20 <= overlap_join(diagonal, pieces_of(spark, squares)).select("b.name").distinct().count() <= 80
+
+
 def test_touching_and_containing_count_and_near_misses_do_not(spark):
     notched = [(0, 0), (20, 0), (20, 10), (15, 10), (15, 5), (10, 5), (10, 10), (0, 10)]
     hits = {
