@@ -24,11 +24,10 @@ def confirm_pairs(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fra
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = []
-            for text, other_text in zip(batch["text"], batch["other_text"], strict=True):
-                own, other = _shingles(text.as_py(), width), _shingles(other_text.as_py(), width)
-                shared = len(own & other)
-                similar.append(shared * threshold.denominator >= (len(own) + len(other) - shared) * threshold.numerator)
+            similar = [
+                are_similar(shingle_set(text.as_py(), width), shingle_set(other_text.as_py(), width), threshold)
+                for text, other_text in zip(batch["text"], batch["other_text"], strict=True)
+            ]
             yield batch.select(["id", "other"]).filter(pa.array(similar, pa.bool_()))
 
     texts = texts.selectExpr("id", "binary(text) AS text")
@@ -36,6 +35,13 @@ def confirm_pairs(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fra
     return both.mapInArrow(confirm, "id bigint, other bigint")
 
 
-def _shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
+def are_similar(own: set, other: set, threshold: Fraction) -> bool:
+    """Whether two sets share at least ``threshold`` of their union."""
+    shared = len(own & other)
+    return shared * threshold.denominator >= (len(own) + len(other) - shared) * threshold.numerator
+
+
+def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
+    """The runs of ``width`` words, with A to Z in lower case. Fewer words make one shingle, and none make none."""
     words = text.lower().split()
     return set(zip(*(words[shift:] for shift in range(min(width, len(words)))), strict=False))

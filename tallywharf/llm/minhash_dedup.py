@@ -7,7 +7,7 @@ SODA 2006). Sharing a table key only makes a candidate. Each link is confirmed o
 
 Groups need to be connected, not to be compared pair by pair. Equal sets are merged beforehand, and each remaining set
 is first compared with the most typical set that it meets. After that only sets of different groups are compared, in
-tiles of bounded size, until no candidate between two groups is left unverified.
+tiles of bounded size, and a tile reports just the links that join two groups.
 """
 
 import functools
@@ -18,12 +18,12 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywharf.llm.batches import blocks, columns, raw_bytes, run_positions, run_starts
+from tallywharf.llm.batches import blocks, columns, run_starts
 from tallywharf.llm.corpus import document_key, keyed
-from tallywharf.llm.jaccard import as_ratio, confirm_pairs
+from tallywharf.llm.jaccard import are_similar, as_ratio, confirm_pairs, shingle_set
 from tallywharf.llm.tiles import cut_into_tiles, map_tiles
 from tallywharf.llm.words import scramble, split_words
 from tallywharf.operators.graph import connected_components
@@ -32,20 +32,21 @@ from tallywharf.scratch import Store, materialize, workspace
 
 HASHES_PER_COLLECTION = 4
 
-_SKETCH = pa.schema(
-    {"n_shingles": pa.int64(), "digest": pa.binary(), "halves": pa.list_(pa.int64()), "parity": pa.binary()}
-)
+# What a set weighs in a tile besides its shingles, so that a tile of tiny sets is bounded too.
+_SHINGLES_PER_ENTRY = 128
+
+_SKETCH = pa.schema({"n_shingles": pa.int64(), "digest": pa.binary(), "halves": pa.list_(pa.int64())})
 
 
 def near_duplicate_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, miss_chance: float = 1e-4, tile_side: int = 512
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, miss_chance: float = 1e-4, tile_shingles: int = 1 << 18
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and the row's ``key``.
 
     A text is the set of its ``width``-word shingles, with A to Z in lower case; fewer words make one shingle. Texts
     are linked if their Jaccard similarity reaches ``threshold``. ``component_id`` is the smallest id that links lead
     to, and that row is ``kept``. A pair right on the threshold is missed with at most ``miss_chance``, closer pairs
-    far more rarely. ``tile_side`` only bounds a task's memory.
+    far more rarely. ``tile_shingles`` only bounds a task's memory.
 
     A null text or one without words is linked with nothing and kept. Null ids count as larger than all others. Rows
     that share an id are told apart by a hash of their texts; if those are equal too, they get the same result. Other
@@ -54,16 +55,16 @@ def near_duplicate_groups(
     ratio = as_ratio(threshold)
     texts = docs.select(document_key().alias("key"), "text")
     sketch = functools.partial(_sketch_texts, width=width, collections=collections_needed(threshold, miss_chance))
-    schema = f"key {texts.dtypes[0][1]}, n_shingles bigint, digest binary, halves array<bigint>, parity binary"
+    schema = f"key {texts.dtypes[0][1]}, n_shingles bigint, digest binary, halves array<bigint>"
     with workspace(docs.sparkSession, "near-dedup") as store:
         sketches = store(texts.mapInArrow(sketch, schema), "sketches")
-        same_for_all = (F.first(name).alias(name) for name in ("n_shingles", "halves", "parity"))
+        same_for_all = (F.first(name).alias(name) for name in ("n_shingles", "halves"))
         sets = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("key"), *same_for_all)
         sets = store(sets.withColumn("id", F.monotonically_increasing_id()), "sets")
         entries = store(_table_entries(sets, store), "entries")
         involved = sets.join(entries.select("id").distinct(), "id").select("id", "key")
         involved = store(texts.join(involved, "key").dropDuplicates(["key"]).select("id", "text"), "involved")
-        components = _link(entries, sets, involved, width, ratio, tile_side, store)
+        components = connected_components(_confirmed_links(entries, involved, width, ratio, tile_shingles, store))
 
         members = _labelled(sets, components).select("digest", "key", "component")
         firsts = members.groupBy("component").agg(F.min("key").alias("first"))
@@ -89,56 +90,38 @@ def collections_needed(threshold: float, miss_chance: float) -> int:
 
 
 def _table_entries(sets: DataFrame, store: Store) -> DataFrame:
-    """The ``id`` of each set in each shared ``bucket``, with the bucket's most typical set, its ``hub``.
+    """The ``id`` of each set in each ``bucket``, with the number of ``tables`` that put it there.
 
     A half key that no other set has can't be part of a shared table key, so most sets drop out before any is formed.
-    Buckets with the same members are listed once, with the number of ``tables`` that they stand for.
+    Near copies meet again in table after table. The sets that share a key are therefore filed under the most typical
+    of them, the one with the commonest half keys, and all keys with the same such hub make one bucket, named by its id.
     """
-    halves = sets.selectExpr("id", "explode(halves) AS half")
+    halves = sets.selectExpr("id", "n_shingles", "explode(halves) AS half")
     shared = lookup(halves, halves.groupBy("half").count().where("count > 1"), ["half"])
-    shared = shared.groupBy("id").agg(
+    shared = shared.groupBy("id", "n_shingles").agg(
         F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("typical")
     )
     shared = store(shared.where("size(halves) > 1"), "shared-halves")
     entries = (
         shared.selectExpr("*", "posexplode(halves) AS (position, first)")
-        .selectExpr("id", "typical", "first", "explode(slice(halves, position + 2, size(halves))) AS second")
-        .selectExpr("id", "typical", "xxhash64(first, second) AS bucket")
-    )
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.expr("bit_xor(xxhash64(id)) AS roster"), F.expr("max((typical, id)).id AS hub")
+        .selectExpr("*", "explode(slice(halves, position + 2, size(halves))) AS second")
+        .selectExpr("id", "n_shingles", "typical", "xxhash64(first, second) AS table_key")
     )
-    distinct = buckets.where("size > 1").groupBy("size", "roster", "hub")
-    distinct = distinct.agg(F.min("bucket").alias("bucket"), F.count("*").alias("tables"))
-    return lookup(entries, distinct, ["bucket"]).select("bucket", "id", "hub", "tables")
+    keys = entries.groupBy("table_key").agg(F.count("*").alias("size"), F.expr("max((typical, id)).id AS bucket"))
+    filed = lookup(entries, keys.where("size > 1"), ["table_key"])
+    return filed.groupBy("bucket", "id", "n_shingles").agg(F.count("*").alias("tables"))
 
 
-def _link(
-    entries: DataFrame, sets: DataFrame, texts: DataFrame, width: int, ratio: Fraction, tile_side: int, store: Store
+def _confirmed_links(
+    entries: DataFrame, texts: DataFrame, width: int, ratio: Fraction, tile_shingles: int, store: Store
 ) -> DataFrame:
-    """The components that the confirmed candidates form, as ``id`` and ``component`` of each linked set."""
-    meetings = entries.where("id <> hub").groupBy("id", "hub").agg(F.sum("tables").alias("tables"))
-    likeliest = meetings.groupBy("id").agg(F.max_by("hub", "tables").alias("other"))
-    components = links = store(confirm_pairs(likeliest, texts, width, ratio), "links")
-
-    per_pass = 4
-    while True:
-        mixed = store(_mixed_buckets(_labelled(entries.select("bucket", "id"), components)), "mixed")
-        tiles = cut_into_tiles(mixed, tile_side).join(sets.select("id", "n_shingles", "parity"), "id")
-        nearest = functools.partial(_nearest_strangers, ratio=ratio, most=per_pass + 1)
-        found = map_tiles(tiles, nearest, "id bigint, other bigint, distance double")
-        found = found.groupBy("id", "other").agg(F.max("distance").alias("distance"))
-        place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "other"))
-        found = store(found.withColumn("deferred", place > per_pass), "candidates")
-
-        due = found.where("NOT deferred").selectExpr("greatest(id, other) AS id", "least(id, other) AS other")
-        components = links = connected_components(links.union(confirm_pairs(due.distinct(), texts, width, ratio)))
-        waiting = found.where("deferred").select("id", "deferred").distinct()
-        if waiting.isEmpty():
-            return components
-        # A probe whose candidates have all been verified has met its whole bucket and leaves it.
-        entries = mixed.join(waiting, "id", "left").where("deferred OR NOT probes")
-        per_pass *= 8
+    """Enough pairs of ``id`` and ``other`` to connect all similar sets that share a bucket."""
+    likeliest = entries.where("id <> bucket").groupBy("id").agg(F.max_by("bucket", "tables").alias("other"))
+    to_hubs = store(confirm_pairs(likeliest, texts, width, ratio), "hub-links")
+    mixed = store(_mixed_buckets(_labelled(entries, to_hubs)), "mixed")
+    tiles = cut_into_tiles(mixed, tile_shingles, weight=f"n_shingles + {_SHINGLES_PER_ENTRY}").join(texts, "id")
+    link = functools.partial(_link_tiles, width=width, ratio=ratio)
+    return to_hubs.union(map_tiles(tiles, link, "id bigint, other bigint"))
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -152,7 +135,7 @@ def _mixed_buckets(entries: DataFrame) -> DataFrame:
     shares = entries.groupBy("bucket", "component").count()
     largest = shares.groupBy("bucket").agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("kinds"))
     mixed = lookup(entries, largest.where("kinds > 1"), ["bucket"])
-    return mixed.selectExpr("bucket", "id", "component", "component <> largest AS probes")
+    return mixed.selectExpr("bucket", "id", "n_shingles", "component", "component <> largest AS probes")
 
 
 def _sketch_texts(batches: Iterator[pa.RecordBatch], width: int, collections: int) -> Iterator[pa.RecordBatch]:
@@ -164,7 +147,7 @@ def _sketch_texts(batches: Iterator[pa.RecordBatch], width: int, collections: in
 
 
 def _sketch(words: np.ndarray, width: int, seeds: np.ndarray) -> dict:
-    """A shingle set's size, digest, half keys and parity: 2 to 4 bits per shingle, of which each shingle flips one."""
+    """The size, the digest and the half keys of the shingle set of these word hashes."""
     if not len(words):
         return {"n_shingles": 0}
     shingles = words
@@ -176,41 +159,36 @@ def _sketch(words: np.ndarray, width: int, seeds: np.ndarray) -> dict:
     multipliers, values = seeds.astype(np.uint32)[:, None] | 1, (shingles >> 32).astype(np.uint32)
     minima = ((multipliers * values[first : first + 2048]).min(axis=1) for first in range(0, len(values), 2048))
     halves = scramble(functools.reduce(np.minimum, minima) + seeds).reshape(-1, HASHES_PER_COLLECTION).sum(axis=1)
-    bits = max(512, 2 << len(shingles).bit_length())
-    flips = np.bincount(shingles.view(np.int64) & (bits - 1), minlength=bits)
-    return {
-        "n_shingles": len(shingles),
-        "digest": xxhash.xxh3_128_digest(shingles),
-        "halves": halves.view(np.int64),
-        "parity": np.packbits(flips.astype(np.uint8) & 1).tobytes(),
-    }
+    return {"n_shingles": len(shingles), "digest": xxhash.xxh3_128_digest(shingles), "halves": halves.view(np.int64)}
 
 
-def _nearest_strangers(batch: pa.RecordBatch, ratio: Fraction, most: int) -> Iterator[pa.RecordBatch]:
-    """For each probe, the ``most`` nearest targets of other components in its tile that may be similar to it.
+def _link_tiles(batch: pa.RecordBatch, width: int, ratio: Fraction) -> Iterator[pa.RecordBatch]:
+    cuts = [*np.flatnonzero(run_starts(batch["tile"].to_numpy())), len(batch)]
+    links = [link for first, end in itertools.pairwise(cuts) for link in _link_tile(batch[first:end], width, ratio)]
+    yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["id", "other"])
 
-    Parities differ in no more bits than their sets differ in shingles, also when folded to a common length, so the
-    targets that are passed over as too distant cannot be links.
-    """
-    tiles, ids, components, sizes = columns(batch, "tile", "id", "component", "n_shingles")
-    is_probe, is_target = columns(batch, "is_probe", "is_target")
-    data, offsets = raw_bytes(batch["parity"])
-    parities = np.split(data.view(np.uint64), offsets[1:-1] // 8)
+
+def _link_tile(tile: pa.RecordBatch, width: int, ratio: Fraction) -> Iterator[tuple[int, int]]:
+    """One confirmed link for each time that a probe joins two of the tile's components."""
+    ids, sizes, is_probe, is_target = columns(tile, "id", "n_shingles", "is_probe", "is_target")
+    components = tile["component"].to_numpy().copy()
+    sets = [shingle_set(text, width) for text in tile["text"].cast(pa.binary()).to_pylist()]
+    parities = _parities(sets, words=1 + int(sizes.mean()) // 8)
     apart = (1 - ratio) / (1 + ratio)
-    found = []
-    for rows in np.split(np.arange(len(batch)), np.flatnonzero(run_starts(tiles))[1:]):
-        length = min(len(parities[row]) for row in rows)
-        folded = np.array([np.bitwise_xor.reduce(parities[row].reshape(-1, length)) for row in rows])
-        probes, targets = rows[is_probe[rows]], rows[is_target[rows]]
-        target_bits = folded[is_target[rows]]
-        differing = np.empty((len(probes), len(targets)), np.int64)
-        for line, probe_bits in zip(differing, folded[is_probe[rows]], strict=True):
-            np.bitwise_count(target_bits ^ probe_bits).sum(axis=1, out=line)
-        own_sizes = sizes[probes, None]
-        differing, total = np.maximum(differing, np.abs(own_sizes - sizes[targets])), own_sizes + sizes[targets]
-        close = differing * apart.denominator <= total * apart.numerator
-        own, other = np.nonzero(close & (components[probes, None] != components[targets]))
-        distance = differing[own, other] / total[own, other]
-        best = np.lexsort((distance, own))[run_positions(run_starts(own)) < most]
-        found.append((ids[probes[own[best]]], ids[targets[other[best]]], distance[best]))
-    yield pa.record_batch([np.concatenate(parts) for parts in zip(*found, strict=True)], ["id", "other", "distance"])
+    for probe in np.flatnonzero(is_probe):
+        allowed = (sizes[probe] + sizes) * apart.numerator // apart.denominator
+        others = np.flatnonzero(is_target & (components != components[probe]) & (abs(sizes - sizes[probe]) <= allowed))
+        differing = np.bitwise_count(parities[others] ^ parities[probe]).sum(axis=1)
+        for other in others[differing <= allowed[others]]:
+            if components[other] != components[probe] and are_similar(sets[probe], sets[other], ratio):
+                components[components == components[other]] = components[probe]
+                yield ids[probe], ids[other]
+
+
+def _parities(sets: list[set], words: int) -> np.ndarray:
+    """Per set, bits of which each member flips one. Two rows differ in no more bits than their sets do in members."""
+    parities = np.zeros((len(sets), words), np.uint64)
+    for parity, members in zip(parities, sets, strict=True):
+        hashes = np.fromiter(map(hash, members), np.int64, len(members)).view(np.uint64)
+        np.bitwise_xor.at(parity, (hashes >> 6) % words, 1 << (hashes & 63))
+    return parities

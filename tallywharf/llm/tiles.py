@@ -10,18 +10,19 @@ from tallywharf.llm.batches import whole_groups
 from tallywharf.operators.skew import lookup
 
 
-def cut_into_tiles(entries: DataFrame, side: int) -> DataFrame:
-    """Cut each ``bucket`` of entries into tiles of about ``side`` probes by ``side`` targets.
+def cut_into_tiles(entries: DataFrame, side: int, weight: str = "1") -> DataFrame:
+    """Cut each ``bucket`` of entries into tiles whose probes, and whose targets, have a ``weight`` of about ``side``.
 
     Every entry has an ``id`` and is a target; those marked ``probes`` must meet all targets of their bucket. The
     result repeats an entry for each ``tile`` it is in, with ``is_probe`` and ``is_target`` saying what it is there. A
     probe meets a target in exactly one tile. Buckets without a probe or with a single entry are left out.
     """
-    sizes = entries.groupBy("bucket").agg(F.count_if("probes").alias("n_probes"), F.count("*").alias("n_targets"))
-    grids = sizes.where("n_probes > 0 AND n_targets > 1").selectExpr(
-        "bucket", f"ceil(n_probes / {side}) AS height", f"ceil(n_targets / {side}) AS width"
+    grids = entries.groupBy("bucket").agg(
+        F.expr(f"ceil(sum({weight}) FILTER (WHERE probes) / {side}) AS height"),
+        F.expr(f"ceil(sum({weight}) / {side}) AS width"),
+        F.count("*").alias("members"),
     )
-    placed = lookup(entries, grids, ["bucket"]).selectExpr(
+    placed = lookup(entries, grids.where("height > 0 AND members > 1"), ["bucket"]).selectExpr(
         "*", "pmod(xxhash64(id), height) AS own_row", "pmod(xxhash64(id), width) AS own_column"
     )
     down = "sequence(own_column, height * width - 1, width)"
