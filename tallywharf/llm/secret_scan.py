@@ -1,7 +1,7 @@
 """Finding credentials in texts, by three fixed patterns and by the likelihood of learned formats.
 
-Labelled credentials give one automaton per format. Every long run of credential characters in the corpus is then
-scored by how much likelier its best format makes it than the corpus's own character pairs do.
+Labelled credentials give one automaton per format. Every long run of credential characters in the corpus, unless it is
+a plain number, is then scored by how much likelier its best format makes it than the corpus's own character pairs do.
 """
 
 import random
@@ -119,7 +119,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel, least_bits: float = 24) ->
             for row, kind, match in _rule_matches(block["text"]):
                 found[row].append((kind, match))
             for row, match in _matches(block["text"], CANDIDATE):
-                found[row].append((LEARNED, match))
+                if any(map(str.isalpha, match[0])):
+                    found[row].append((LEARNED, match))
             spans = [list(_spans(matches, model, least_bits)) for matches in found]
             yield pa.record_batch({"doc_id": block["doc_id"], "secrets": pa.array(spans, pa.list_(_SPAN))})
 

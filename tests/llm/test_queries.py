@@ -129,14 +129,15 @@ def test_each_pipeline_stage_takes_effect(spark, documents, encode):
     # Breaking a text at other places hides it from line dedup, but not from document dedup.
     longest = max((row[1] for row in rows if brute_force.text_statistics(row[1])[2:] == (0, 0, 0)), key=len).split()
     rewrapped = "\n".join(" ".join(longest[at : at + 29]) for at in range(0, len(longest), 29))
-    rows += [*rows[:5], (9000, rewrapped, "en", "src0", 0), *((None, text, None, None, None) for text in ODD_TEXTS)]
+    rows += [*rows[:5], (9000, rewrapped, "en", "src0", 0), (None,) * 5]
+    rows += [(doc_id, text, None, None, None) for doc_id, text in enumerate(ODD_TEXTS, 9001)]
     stages = [corpus(spark, rows, SCHEMA)]
     for name, stage in corpus_pipeline.STAGES:
         stages.append(materialize(stage(spark, stages[-1], DATA_DIR), name))
     assert all(stage.dtypes == stages[0].dtypes for stage in stages[:-1])
 
     filtered, cleaned, distinct, mixed = (stage.select("doc_id", "text").collect() for stage in stages[1:-1])
-    assert 0.7 * len(rows) < len(filtered) < len(rows) and None not in dict(filtered)
+    assert 0.7 * len(rows) < len(filtered) < len(rows) and not {9001, 9002, 9003} & dict(filtered).keys()
     expected = brute_force.without_repeated_lines(dict(filtered), 0.8)
     assert dict(cleaned) == {doc_id: text for doc_id, text in expected.items() if text.split()}
     assert stages[2].where("n_chars <> length(text)").isEmpty()
