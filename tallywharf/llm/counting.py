@@ -5,9 +5,11 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallywharf.llm.batches import binary_array, blocks, offsets_of, run_starts
+from tallywharf.session import task_count
 
 SHARDS = 256
 _SCHEMA = "shard bigint, keys binary, counts binary"
@@ -33,8 +35,13 @@ def count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> D
         if held:
             yield _pack(*np.unique(np.concatenate(held), return_counts=True))
 
-    parts = texts.select("text").mapInArrow(count_in_task, _SCHEMA)
-    return parts.repartition("shard").sortWithinPartitions("shard").mapInArrow(_sum_shards, _SCHEMA)
+    def summed(parts: DataFrame, *salt: Column) -> DataFrame:
+        return parts.repartition("shard", *salt).sortWithinPartitions("shard").mapInArrow(_sum_shards, _SCHEMA)
+
+    counted = texts.select("text").mapInArrow(count_in_task, _SCHEMA)
+    # A cluster with more tasks than there are shards first sums each shard in several of them.
+    salts = task_count(texts.sparkSession) // SHARDS
+    return summed(summed(counted, F.pmod(F.xxhash64("keys"), F.lit(salts))) if salts > 1 else counted)
 
 
 def count_table(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:

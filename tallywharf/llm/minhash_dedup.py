@@ -133,8 +133,10 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _mixed_buckets(entries: DataFrame) -> DataFrame:
     """The entries of buckets with several components. Those outside the bucket's largest one are the ``probes``."""
     shares = entries.groupBy("bucket", "component").count()
-    largest = shares.groupBy("bucket").agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("kinds"))
-    mixed = lookup(entries, largest.where("kinds > 1"), ["bucket"])
+    # Ties are broken by name, so that a task which is run again picks the same one.
+    largest = F.expr("max((count, component)).component AS largest")
+    kinds = shares.groupBy("bucket").agg(largest, F.count("*").alias("kinds"))
+    mixed = lookup(entries, kinds.where("kinds > 1"), ["bucket"])
     return mixed.selectExpr("bucket", "id", "n_shingles", "component", "component <> largest AS probes")
 
 

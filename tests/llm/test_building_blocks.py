@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,6 +14,7 @@ from tallywharf.llm.batches import blocks, whole_groups, window_pairs
 from tallywharf.llm.counting import count_table
 from tallywharf.llm.tiles import cut_into_tiles
 from tallywharf.llm.words import split_chunks, split_words
+from tallywharf.session import overridden
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, corpus
 from tests.support import frame
@@ -57,10 +59,12 @@ def test_window_pairs_come_in_bounded_parts():
     assert np.hstack(parts).T.tolist() == [[7, 0], [7, 1], [7, 2], [9, 2], [9, 3]]
 
 
-def test_counts_are_exact_across_tasks(spark):
+@pytest.mark.parametrize("tasks", ["8", "1024"], ids=["one-level", "salted"])
+def test_counts_are_exact_across_tasks(spark, tasks):
     numbers = random.Random(0).choices(range(700), k=3000)
     docs = corpus(spark, enumerate(map(str, numbers)))
-    counted = count_table(docs, lambda block: block.cast("int64").to_numpy(), 700)
+    with overridden(spark, {"spark.sql.shuffle.partitions": tasks}):
+        counted = count_table(docs, lambda block: block.cast("int64").to_numpy(), 700)
     assert counted.tolist() == np.bincount(numbers, minlength=700).tolist()
 
 
