@@ -51,8 +51,8 @@ def overlap_join(
     """Each pair of rows that agree in ``on`` and whose boxes share a point, once, under the aliases ``a`` and ``b``.
 
     Both sides have ``min_lon``, ``max_lon``, ``min_lat`` and ``max_lat``. They are read twice, first to count their
-    boxes by the 256 pairs of levels. Turn off ``square_cells`` for long, thin boxes, at the price of more grids. No task
-    pairs many more than ``tile_side`` boxes of a cell with as many; if some cell might, they are read once more.
+    boxes by the 256 pairs of levels. Turn off ``square_cells`` for long, thin boxes, at the price of more grids. No
+    task pairs many more than ``tile_side`` boxes of a cell with as many; if some cell might, they are read once more.
     """
     extents = [f"max_{axis} - min_{axis}" for axis in _Levels._fields]
     if square_cells:
