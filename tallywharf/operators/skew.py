@@ -25,9 +25,11 @@ def lookup_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     """``lookup`` in a ``table`` that is derived from far more rows than it has, such as the current state of a log.
 
     Spark would learn how small it is only after shuffling ``rows``. Stored first, it is broadcast from the start if
-    its real size allows, and still shuffled if not.
+    its real size allows, and still shuffled if not. There is no need for that if even Spark's estimate allows it.
     """
-    return lookup(rows, materialize(table, "lookup"), keys, how)
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return lookup(rows, table if estimate <= threshold else materialize(table, "lookup"), keys, how)
 
 
 def has_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
