@@ -41,9 +41,16 @@ COMMON_FORMATS = {
 }
 
 _SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "format": pa.string(), "bits": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "format": pa.string(),
+        "bits": pa.float64(),
+        "value_start": pa.int64(),
+    }
 )
-_SPAN_DDL = "struct<kind string, start bigint, end bigint, format string, bits double>"
+_SPAN_DDL = "struct<kind string, start bigint, end bigint, format string, bits double, value_start bigint>"
 
 
 class SecretModel(NamedTuple):
@@ -106,8 +113,9 @@ def scan_secrets(docs: DataFrame, model: SecretModel, least_bits: float = 24) ->
     """Per row: ``doc_id`` and ``secrets``, the spans found in its whole ``text``, by start and then by kind.
 
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. Matches of one of the ``RULES`` don't
-    overlap, leftmost first, and cover the secret itself, not the name it is assigned to. A candidate that no such span
-    covers is added as kind ``learned`` if its best ``format`` beats ordinary text by ``least_bits``, given as ``bits``.
+    overlap, leftmost first. An assignment's span begins with its name, and the secret itself at ``value_start``. A
+    candidate that no such span covers is added as kind ``learned`` if its best ``format`` beats ordinary text by
+    ``least_bits``, given as ``bits``.
 
     Null and empty texts have no spans. Every row is scanned by itself, so null ids and repeated rows pass through.
     Other columns are ignored. Nothing is shuffled.
@@ -128,15 +136,15 @@ def scan_secrets(docs: DataFrame, model: SecretModel, least_bits: float = 24) ->
     return texts.mapInArrow(scan, f"doc_id {texts.dtypes[0][1]}, secrets array<{_SPAN_DDL}>")
 
 
-def _spans(matches: list[tuple[str, re.Match]], model: SecretModel, least_bits: float) -> Iterator[dict]:
+def _spans(matches: list[tuple[str, re.Match]], model: SecretModel, least_bits: float) -> Iterator[tuple]:
     covered_to = 0
-    for kind, match in sorted(matches, key=lambda found: found[1].start(found[1].lastindex)):
-        start, end = match.span(match.lastindex)
+    for kind, match in sorted(matches, key=lambda found: found[1].start()):
+        start, end = match.span()
         if kind != LEARNED or end > covered_to:
             bits, name = model.best_format(match[match.lastindex].encode())
             if kind != LEARNED or bits >= least_bits:
                 covered_to = max(covered_to, end)
-                yield {"kind": kind, "start": start, "end": end, "format": name, "bits": bits}
+                yield kind, start, end, name, bits, match.start(match.lastindex)
 
 
 def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, str, re.Match]]:

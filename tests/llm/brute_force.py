@@ -73,7 +73,7 @@ def rule_spans(text: str | None) -> list[tuple[str, int, int]]:
     assignment = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assignment, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least

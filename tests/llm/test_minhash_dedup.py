@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from tallywharf.llm.minhash_dedup import collections_needed, drop_near_duplicates, near_duplicate_groups
+from tallywharf.llm.minhash_dedup import _sketch, collections_needed, drop_near_duplicates, near_duplicate_groups
+from tallywharf.llm.words import scramble
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, corpus, edited, prose
 from tests.support import bag
@@ -39,6 +41,15 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert bag(kept.select("doc_id", "text")) == bag([on_threshold[0], *below, *rows[-3:]])
 
 
+def test_half_keys_agree_as_often_as_independent_minhashes_would():
+    # Each pair of sets shares 34 of 40 members.
+    rng, seeds = np.random.default_rng(0), scramble(np.arange(1, 69, dtype=np.uint64))
+    unions = rng.integers(2**63, size=(3000, 40), dtype=np.uint64)
+    pairs = ((_sketch(words[:37], 1, seeds), _sketch(words[3:], 1, seeds)) for words in unions)
+    agreeing, chance = [(first["halves"] == second["halves"]).sum() for first, second in pairs], 0.85**4
+    assert (np.mean(agreeing), np.var(agreeing)) == pytest.approx((17 * chance, 17 * chance * (1 - chance)), rel=0.08)
+
+
 def test_collections_follow_the_threshold():
     assert [collections_needed(threshold, 1e-4) for threshold in (1, 0.85, 0.8)] == [2, 17, 23]
     with pytest.raises(ValueError, match="too low"):
