@@ -110,6 +110,12 @@ def _file_parts(raw: bytes | None, lists: Sequence[str], limit: int) -> list[tup
         _skimmer().decode(content)
     except ValueError:
         return None
+    except RecursionError:
+        # Nested too deeply to parse. Only brackets that are left open still prove it invalid.
+        bare = re.sub(r'"(?:[^"\\]++|\\.)*+"', "", content)
+        if bare.count("[") + bare.count("{") == bare.count("]") + bare.count("}"):
+            raise
+        return None
     texts = [content[span] for span in _values(content, 0)] if content[0] == "[" else [content]
     return [
         (part, (index, None if any(skipped) else text, skipped or None))

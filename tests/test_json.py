@@ -14,6 +14,7 @@ from tallywharf.sources.stage import Stage
 from tests.support import bag, frame, physical_plan, write_files
 
 INVALID = ["", " ", '[{"a": 1}', "{} x", "1,2", "1]", '{"a": 1}{"a": 2}', "[1,]", "{'a': 1}", "NaN", "[1] ,2]"]
+INVALID += ["[" * 100_000, "[1e999, Infinity]"]
 
 ANNE = {
     "Name": "Anne",
