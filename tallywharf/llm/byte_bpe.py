@@ -77,30 +77,40 @@ def encode(
     vocabulary: Vocabulary,
     keep: Sequence[str] = ("doc_id",),
     packed: bool = False,
+    round_trip: bool = False,
     block_bytes: int = 12 << 20,
 ) -> DataFrame:
     """The columns in ``keep`` and the ``token_ids`` of each whole ``text``, without special tokens.
 
-    The ids are an array, or with ``packed`` a binary of little-endian 32-bit integers. The merges are replayed once
-    per ``block_bytes`` of text, which bounds a task's memory and has no effect on the ids. Nothing is shuffled.
+    The ids are an array, or with ``packed`` a binary of little-endian 32-bit integers. ``round_trip`` applies
+    ``decode`` to them in the same Python worker. The merges are replayed once per ``block_bytes`` of text, which bounds
+    a task's memory and has no effect on the ids. Nothing is shuffled.
 
     A null or empty text has no ids. Every row is encoded by itself, so null ids and repeated rows pass through. Of
     equal merges that overlap, the leftmost wins. Other columns are ignored, whatever their names.
     """
 
+    def encode_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        chunks = split_chunks(block["text"])
+        chunk_ids = _encode_chunks(chunks.distinct, vocabulary)
+        for first in range(0, len(block), _ROWS_AT_ONCE):
+            offsets = chunks.offsets[first : first + _ROWS_AT_ONCE + 1]
+            ids = join_lists(chunk_ids, chunks.order[offsets[0] : offsets[-1]], offsets - offsets[0])
+            if packed:
+                ids = binary_array(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy().astype(np.int64))
+            rows = block.select(list(keep)).slice(first, len(ids)).append_column("token_ids", ids)
+            yield rows.append_column("decoded", _spell(ids, vocabulary)) if round_trip else rows
+
     def encode_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text", block_bytes):
-            chunks = split_chunks(block["text"])
-            chunk_ids = _encode_chunks(chunks.distinct, vocabulary)
-            for first in range(0, len(block), _ROWS_AT_ONCE):
-                offsets = chunks.offsets[first : first + _ROWS_AT_ONCE + 1]
-                ids = join_lists(chunk_ids, chunks.order[offsets[0] : offsets[-1]], offsets - offsets[0])
-                if packed:
-                    ids = binary_array(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy().astype(np.int64))
-                yield block.select(list(keep)).slice(first, len(ids)).append_column("token_ids", ids)
-
-    kept = StructType([docs.schema[name] for name in keep])
-    schema = kept.add("token_ids", BinaryType() if packed else ArrayType(IntegerType()))
+            yield from encode_block(block)
+            # The worker outlives the task, and would keep this memory from the jobs that follow.
+            pa.default_memory_pool().release_unused()
+
+    schema = StructType([docs.schema[name] for name in keep])
+    schema.add("token_ids", BinaryType() if packed else ArrayType(IntegerType()))
+    if round_trip:
+        schema.add("decoded", BinaryType())
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(encode_in_task, schema)
 
 

@@ -117,7 +117,7 @@ def standard_mix(docs: DataFrame) -> Mix:
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's packed ``token_ids``, their number, and digests of them and of the bytes that they decode to."""
     vocabulary = byte_bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return byte_bpe.decode(byte_bpe.encode(docs, vocabulary, packed=True), vocabulary).selectExpr(
+    return byte_bpe.encode(docs, vocabulary, packed=True, round_trip=True).selectExpr(
         "doc_id",
         "length(token_ids) div 4 AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
