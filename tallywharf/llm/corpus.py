@@ -20,6 +20,11 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def has_word(text: Column) -> Column:
+    """Whether a text has a word. Its first character nearly always tells, which spares decoding it for a pattern."""
+    return (F.ascii(text) > 0x20) | text.rlike(WORD)
+
+
 def lines_of(text: Column | str) -> Column:
     """A text split at line feeds; null counts as empty."""
     return F.split(F.coalesce(text, F.lit("")), "\n")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywharf.llm.corpus import WORD, document_key, keyed, lines_of
+from tallywharf.llm.corpus import document_key, has_word, keyed, lines_of
 from tallywharf.llm.set_join import later_matches
 from tallywharf.operators.ordering import with_position
 from tallywharf.scratch import materialize, workspace
@@ -22,7 +22,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, tile_side: in
     """
     # The key is selected on its own first; beside the generator it would hash the whole text again for every line.
     lines = docs.select(document_key().alias("key"), "text").select("key.*", F.posexplode(lines_of("text")))
-    lines = lines.withColumnsRenamed({"pos": "line", "col": "text"}).where(F.col("text").rlike(WORD))
+    lines = lines.withColumnsRenamed({"pos": "line", "col": "text"}).where(has_word(F.col("text")))
     *key, _ = place = lines.columns[:-1]
     with workspace(docs.sparkSession, "line-dedup") as store:
         # Exact copies are settled by an aggregation, so a line that is everywhere enters the join only once.
@@ -37,7 +37,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, tile_side: in
 
 def _keep_lines(rows: DataFrame) -> DataFrame:
     """Rebuild the text of each ``row`` from its lines without words and those listed in ``survivors``."""
-    blanks = F.array_compact(F.transform("lines", lambda line, number: F.when(~line.rlike(WORD), number)))
+    blanks = F.array_compact(F.transform("lines", lambda line, number: F.when(~has_word(line), number)))
     rows = rows.withColumns({"lines": lines_of("row.text"), "survivors": F.expr("coalesce(survivors, array())")})
     rows = rows.withColumn("blanks", blanks)
     text = F.array_join(F.expr("transform(sort_array(concat(survivors, blanks)), number -> lines[number])"), "\n")

@@ -11,10 +11,13 @@ WWW 2008). Texts that meet under a word pass four filters, none of which can rej
 
 One match settles a text. The first pass therefore stops looking after a few candidates and verifies the likeliest,
 which disposes of a large group of near copies in linear time. The second pass searches exhaustively for the rest.
+Those lie near the threshold, where 128 bits tell too little, so it also compares signatures of 1,024.
 """
 
 import functools
-from collections.abc import Iterator
+import itertools
+import math
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -23,11 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywharf.llm.batches import (
+    binary_array,
     blocks,
     columns,
     list_array,
     offsets_of,
     ranges,
+    raw_bytes,
     row_numbers,
     row_totals,
     run_positions,
@@ -39,12 +44,22 @@ from tallywharf.llm.jaccard import as_ratio, confirm_pairs
 from tallywharf.llm.tiles import cut_into_tiles, map_tiles
 from tallywharf.llm.words import scramble, split_words
 from tallywharf.scratch import Store
+from tallywharf.session import task_count
 
 # Words are counted in this many hashed slots. Sharing a slot makes a word seem commoner, which costs only time.
 _RARITY_SLOTS = 1 << 21
 _OVERLAP_PER_SPARE = 48
 _FIRST_PASS_CANDIDATES = 4
-
+_LONG_SIGNATURE_WORDS = 16
+_POSTINGS_PER_BIN = 1 << 17
+
+# A posting: a word's tile and bucket, and a text's id, size, number of words from this one on, and signature.
+_PACKED_POSTING = np.dtype(
+    {
+        "names": ["tile", "bucket", "id", "size", "rest", "low_bits", "high_bits"],
+        "formats": ["<i8", "<i8", "<i8", "<i4", "<i4", "<i8", "<i8"],
+    }
+)
 _POSTING = "bucket bigint, id bigint, size int, rest int, low_bits bigint, high_bits bigint"
 _CANDIDATE = "other bigint, distance bigint, spares bigint"
 
@@ -58,11 +73,15 @@ def later_matches(texts: DataFrame, threshold: float, store: Store, tile_side: i
     ratio = as_ratio(threshold)
     counts = count_table(texts, lambda block: split_words(block).hashes() % _RARITY_SLOTS, _RARITY_SLOTS)
     levels = np.ceil(4 * np.log2(counts + 1)).astype(np.uint8)
-    index = functools.partial(_index_prefixes, levels=levels, ratio=ratio, tile_side=tile_side)
-    postings = texts.select("id", "text").mapInArrow(index, f"tile bigint, {_POSTING}")
+    bins = max(task_count(texts.sparkSession), math.ceil(counts.sum() * (1.05 - threshold) / _POSTINGS_PER_BIN))
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        postings = (_prefix_postings(block, levels, ratio, tile_side) for block in blocks(batches, "text"))
+        return (_into_bins(np.concatenate(several), bins) for several in itertools.batched(postings, 16))
+
     glances = map_tiles(
-        postings,
-        functools.partial(_glance, ratio=ratio),
+        texts.select("id", "text").mapInArrow(index, "tile bigint, postings binary"),
+        lambda batch: (_glance(postings, ratio) for postings in _out_of_bins(batch)),
         f"{_POSTING}, candidates array<struct<{_CANDIDATE}>>, unfinished boolean, crowded boolean",
     )
     glances = store(glances, "glances")
@@ -76,6 +95,7 @@ def later_matches(texts: DataFrame, threshold: float, store: Store, tile_side: i
     crowds = glances.where("crowded").join(settled.distinct().withColumn("settled", F.lit(True)), "id", "left")
     crowds = crowds.withColumn("probes", F.expr("unfinished AND settled IS NULL"))
     tiles = cut_into_tiles(crowds.drop("candidates", "unfinished", "crowded", "settled"), tile_side)
+    tiles = tiles.join(texts.mapInArrow(_long_signatures, "id bigint, long_signature binary"), "id")
     searched = map_tiles(tiles, functools.partial(_search, ratio=ratio), f"id bigint, {_CANDIDATE}")
     remaining = met.where("NOT unfinished").drop("unfinished").join(settled, "id", "left_anti").unionByName(searched)
     return settled.union(confirm_pairs(_pairs(remaining).where("enough"), texts, 1, ratio).select("id"))
@@ -92,41 +112,58 @@ def _least_overlap(sizes: np.ndarray, ratio: Fraction) -> np.ndarray:
     return -(-sizes * ratio.numerator // ratio.denominator)
 
 
-def _index_prefixes(
-    batches: Iterator[pa.RecordBatch], levels: np.ndarray, ratio: Fraction, tile_side: int
-) -> Iterator[pa.RecordBatch]:
-    """One posting per prefix word. A common word's postings are dealt over several tiles, none equal to its bucket."""
+def _sets(block: pa.RecordBatch, token_of: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens of each text, ascending and end to end, and how many each text has."""
+    words = split_words(block["text"])
+    numbered = pa.array(words.hashes()).dictionary_encode()
+    vocabulary, ranks = np.unique(token_of(numbered.dictionary.to_numpy()), return_inverse=True)
+    entries = np.sort(row_numbers(words.offsets) << 32 | ranks[numbered.indices.to_numpy()])
+    entries = entries[run_starts(entries)]
+    return vocabulary[entries & 0xFFFFFFFF], np.bincount(entries >> 32, minlength=len(block))
+
+
+def _long_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text"):
-        words = split_words(block["text"])
-        numbered = pa.array(words.hashes()).dictionary_encode()
-        hashes = numbered.dictionary.to_numpy()
-        # A word's place in the global order is its frequency level and then its hash.
-        places = levels[hashes % _RARITY_SLOTS].astype(np.uint64) << 56 | hashes >> 8
-        vocabulary, ranks = np.unique(places, return_inverse=True)
-        entries = np.sort(row_numbers(words.offsets) << 32 | ranks[numbered.indices.to_numpy()])
-        entries = entries[run_starts(entries)]
-        tokens, sizes = vocabulary[entries & 0xFFFFFFFF], np.bincount(entries >> 32, minlength=len(block))
-        offsets = offsets_of(sizes)
-
-        is_high = tokens >> 6 & 1
-        low, high = (row_totals(half << (tokens & 63), offsets, np.bitwise_xor) for half in (is_high ^ 1, is_high))
-        overlap = _least_overlap(sizes, ratio)
-        prefixes = np.minimum(sizes, sizes - overlap + 1 + overlap // _OVERLAP_PER_SPARE)
-        rows, indexed = np.repeat(np.arange(len(block)), prefixes), ranges(offsets[:-1], prefixes)
-        buckets, ids = tokens[indexed], block["id"].to_numpy()[rows]
-        parts = np.ceil(2 ** ((buckets >> 56) / 4) / tile_side).astype(np.uint64)
-        salts = np.where(parts > 1, 1 + scramble(ids.view(np.uint64)) % parts, 0)
-        yield pa.record_batch(
-            {
-                "tile": (buckets + salts).view(np.int64),
-                "bucket": buckets.view(np.int64),
-                "id": ids,
-                "size": sizes[rows].astype(np.int32),
-                "rest": (offsets[rows + 1] - indexed).astype(np.int32),
-                "low_bits": low.view(np.int64)[rows],
-                "high_bits": high.view(np.int64)[rows],
-            }
-        )
+        tokens, sizes = _sets(block, scramble)
+        signatures = np.zeros((len(block), _LONG_SIGNATURE_WORDS), np.uint64)
+        words = row_numbers(offsets_of(sizes)), (tokens >> 6) % _LONG_SIGNATURE_WORDS
+        np.bitwise_xor.at(signatures, words, 1 << (tokens & 63))
+        packed = binary_array(signatures, np.arange(len(block) + 1) * signatures[0].nbytes)
+        yield pa.record_batch({"id": block["id"], "long_signature": packed})
+
+
+def _prefix_postings(block: pa.RecordBatch, levels: np.ndarray, ratio: Fraction, tile_side: int) -> np.ndarray:
+    """One posting per prefix word. A common word's postings are dealt over several tiles, none equal to its bucket."""
+    # A word's place in the global order is its frequency level and then its hash.
+    tokens, sizes = _sets(block, lambda hashes: levels[hashes % _RARITY_SLOTS].astype(np.uint64) << 56 | hashes >> 8)
+    offsets, is_high = offsets_of(sizes), tokens >> 6 & 1
+    low, high = (row_totals(half << (tokens & 63), offsets, np.bitwise_xor) for half in (is_high ^ 1, is_high))
+    overlap = _least_overlap(sizes, ratio)
+    prefixes = np.minimum(sizes, sizes - overlap + 1 + overlap // _OVERLAP_PER_SPARE)
+    rows, indexed = np.repeat(np.arange(len(block)), prefixes), ranges(offsets[:-1], prefixes)
+    buckets, ids = tokens[indexed], block["id"].to_numpy()[rows]
+    parts = np.ceil(2 ** ((buckets >> 56) / 4) / tile_side).astype(np.uint64)
+    tiles = buckets + np.where(parts > 1, 1 + scramble(ids.view(np.uint64)) % parts, 0)
+    fields = [tiles, buckets, ids, sizes[rows], offsets[rows + 1] - indexed, low[rows], high[rows]]
+    return np.rec.fromarrays(fields, _PACKED_POSTING)
+
+
+def _into_bins(postings: np.ndarray, bins: int) -> pa.RecordBatch:
+    """Pack postings by their tile into one value per bin. A row each would cost more to shuffle than to search."""
+    numbers = postings["tile"] % bins
+    order = np.argsort(numbers)
+    cuts = np.flatnonzero(run_starts(numbers[order]))
+    packed = binary_array(postings.take(order).view(np.uint8), np.append(cuts, len(order)) * postings.itemsize)
+    return pa.record_batch({"tile": numbers[order[cuts]], "postings": packed})
+
+
+def _out_of_bins(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The postings of each bin, sorted by tile."""
+    data, offsets = raw_bytes(batch["postings"])
+    for packed in np.split(data, offsets[:-1][run_starts(batch["tile"].to_numpy())][1:]):
+        postings = packed.view(_PACKED_POSTING)
+        order = np.argsort(postings["tile"])
+        yield pa.record_batch({name: postings[name][order] for name in postings.dtype.names})
 
 
 class _Postings:
@@ -162,7 +199,7 @@ class _Postings:
             yield np.stack([own, other, distance[close], spares])[:, in_reach]
 
 
-def _glance(batch: pa.RecordBatch, ratio: Fraction) -> Iterator[pa.RecordBatch]:
+def _glance(batch: pa.RecordBatch, ratio: Fraction) -> pa.RecordBatch:
     """The postings that have candidates, with the nearest few, and all postings of tiles that need a second look."""
     postings = _Postings(batch, ratio)
     found, counts = [np.empty((4, 0), np.int64)], np.zeros(len(batch), np.int64)
@@ -179,7 +216,7 @@ def _glance(batch: pa.RecordBatch, ratio: Fraction) -> Iterator[pa.RecordBatch]:
     candidates = pa.StructArray.from_arrays([postings.ids[other], distance, spares], ["other", "distance", "spares"])
     unfinished = (counts > _FIRST_PASS_CANDIDATES) | np.not_equal(*columns(postings.batch, "tile", "bucket"))
     crowded = np.bincount(postings.tiles, unfinished)[postings.tiles] > 0
-    yield (
+    return (
         postings.batch.drop_columns("tile")
         .append_column("candidates", list_array(candidates, offsets_of(np.bincount(own, minlength=len(batch)))))
         .append_column("unfinished", pa.array(unfinished))
@@ -197,9 +234,12 @@ def _search(batch: pa.RecordBatch, ratio: Fraction) -> Iterator[pa.RecordBatch]:
     """Every candidate of every probe."""
     postings = _Postings(batch, ratio)
     is_probe, is_target = columns(postings.batch, "is_probe", "is_target")
-    rows = np.flatnonzero(is_probe)
+    signatures = raw_bytes(postings.batch["long_signature"])[0].view(np.uint64).reshape(len(batch), -1)
+    rows, apart = np.flatnonzero(is_probe), (1 - ratio) / (1 + ratio)
     for pairs in postings.candidates(rows, postings.starts[rows], postings.stops[rows]):
-        own, other, distance, spares = pairs[:, is_target[pairs[1]]]
+        differing = np.bitwise_count(signatures[pairs[0]] ^ signatures[pairs[1]]).sum(axis=1)
+        close = differing * apart.denominator <= postings.sizes[pairs[:2]].sum(axis=0) * apart.numerator
+        own, other, distance, spares = pairs[:, close & is_target[pairs[1]]]
         yield pa.record_batch(
             {"id": postings.ids[own], "other": postings.ids[other], "distance": distance, "spares": spares}
         )
