@@ -62,6 +62,13 @@ def test_array_too_large_for_one_variant_is_parsed_by_element(spark):
     assert read_documents(files).count() == 10
 
 
+def test_era_too_large_for_one_variant_keeps_all_its_monarchs(spark):
+    monarch = """concat('{"Name": "', repeat('x', 1000000), '"},')"""
+    content = f"""concat('{{"Houses": [{{"Monarchs": [', repeat({monarch}, 135 + int(id)), 'null]}}, {{}}]}}')"""
+    files = spark.range(1, numPartitions=1).selectExpr("'a' AS file_path", f"{content} AS content")
+    assert bag(monarchs.flattening_losses(files)) == bag([("a", True, 136, 1, 0, 0)])
+
+
 def test_text_longer_than_the_parser_allows_is_still_valid(spark):
     name = "repeat('x', 21000000 + int(id))"
     content = f"""concat('{{"Houses": [{{"Monarchs": [{{"Name": "', {name}, '"}}]}}]}}') AS content"""
