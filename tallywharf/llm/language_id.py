@@ -19,7 +19,7 @@ from tallywharf.functions.evaluation import once
 from tallywharf.llm.batches import blocks, offsets_of, ranges, row_totals
 from tallywharf.llm.corpus import words_of
 from tallywharf.llm.words import Words, split_words
-from tallywharf.operators.skew import lookup
+from tallywharf.operators.skew import lookup_stored
 
 UNDETERMINED = "und"
 
@@ -105,7 +105,7 @@ def _sample(docs: DataFrame, sample_docs: int, sample_words: int) -> pa.Table:
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
     # A text's turn is about its place in a random order of its language's texts, so the first turns are a fair share.
     turn = (F.xxhash64("text") / 2.0**64 + 0.5) * F.col("texts")
-    early = lookup(labelled, sizes, ["lang"]).withColumn("turn", turn).where(F.col("turn") <= sample_docs)
+    early = lookup_stored(labelled, sizes, ["lang"]).withColumn("turn", turn).where(F.col("turn") <= sample_docs)
     spread = f"sequence(0, size(words) - 1, int(ceil(size(words) / {sample_words})))"
     excerpt = f"concat_ws(' ', transform({spread}, i -> left(words[i], {_LONGEST_SAMPLE_WORD}))) AS text"
     excerpts = early.select("turn", "lang", once(words=words_of("text"))).selectExpr("turn", "lang", excerpt)
