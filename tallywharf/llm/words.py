@@ -56,9 +56,13 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def split_chunks(texts: pa.Array) -> Chunks:
-    """Cut texts before each space that ``opens_word``, so that a tokenizer need see each distinct chunk only once."""
+    """Cut texts where a piece of byte-level BPE must begin, so that a tokenizer need see each chunk only once.
+
+    That is before a space that ``opens_word``, and between a letter from a to z and a comma or full stop.
+    """
     data, text_offsets = raw_bytes(texts)
     is_cut = np.append(opens_word(data), True)
+    is_cut[1:-1] |= ((data[1:] == ord(",")) | (data[1:] == ord("."))) & (data[:-1] - np.uint8(ord("a")) < 26)
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = binary_array(data, cuts).dictionary_encode()

@@ -12,6 +12,7 @@ from tests.llm.samples import ODD_TEXTS, corpus, prose
 from tests.support import bag, frame
 
 PIECES = [" ", " ", "\n", "\t", "a", "aa", "the", "'s", "'", "0", "=", "é", "漢", "😀", " ", " ", "\x1f", "\x85"]
+PIECES += [".", ","]
 
 
 @pytest.mark.parametrize(

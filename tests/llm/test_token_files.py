@@ -20,7 +20,7 @@ BYTE_LEVEL = "byte_bpe_50k.json"
 @pytest.mark.parametrize(("name", "end_id"), [(BYTE_LEVEL, 2), ("word_bpe_49k.json", 70_000)])
 def test_round_trip_and_random_access(spark, tmp_path, name, end_id):
     rng = random.Random(0)
-    noise = ("".join(rng.choices([" ", " ", "\n", "a", "the", "'s", "1", "#", "é", " "], k=40)) for _ in range(200))
+    noise = ("".join(rng.choices([" ", " ", "\n", "a", ".", ",", "'s", "1", "#", "é", " "], k=40)) for _ in range(200))
     rows = [*enumerate([*ODD_TEXTS, *noise], -3), (500, "twice"), (500, "twice"), (None, "no id")]
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
     tokenizer.encode_special_tokens = True
