@@ -183,4 +183,5 @@ def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shard_blocks: int, see
             yield pa.record_batch(list(np.hstack(dealt)), ["shard", "source_number", "block"])
 
     shards = spark.range(math.ceil(quotas.sum() / shard_blocks))
-    return shards.mapInArrow(deal, "shard bigint, source_number bigint, block bigint")
+    # Spark would size the result by its shards, not by their many blocks, and broadcast it.
+    return shards.mapInArrow(deal, "shard bigint, source_number bigint, block bigint").hint("merge")
