@@ -38,10 +38,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return positioned.select(number.alias(name), "*").drop("_position")
 
 
-def repeat_rows(rows: DataFrame, copies: str, run_length: int = 1 << 16) -> DataFrame:
-    """Repeat each row as often as its column ``copies`` says. Many copies of one row are made by many tasks."""
+def repeat_rows(rows: DataFrame, copies: str, run_length: int = 1 << 16, number: str | None = None) -> DataFrame:
+    """Repeat each row as often as its column ``copies`` says. Many copies of one row are made by many tasks.
+
+    With a ``number``, a column of that name counts each row's copies from 1.
+    """
     total = identifier(copies)
     runs = rows.where(f"{total} > 0").selectExpr("*", f"explode(sequence(1L, {total}, {run_length}L)) AS _first")
     each = f"explode(sequence(_first, least(_first + {run_length - 1}, {total}))) AS _copy"
     spread = runs.repartition(rows.sparkSession.sparkContext.defaultParallelism, *map(identifier, runs.columns))
-    return spread.selectExpr("*", each).drop(copies, "_first", "_copy")
+    repeated = spread.selectExpr("*", each).drop(copies, "_first")
+    return repeated.withColumnRenamed("_copy", number) if number else repeated.drop("_copy")
