@@ -75,7 +75,9 @@ def write_token_files(
                 n_tokens += batch["attention_mask"].values.true_count
         yield pa.record_batch({"name": [name], "n_sequences": [n_sequences], "n_tokens": [n_tokens]})
 
-    rows = docs.select(document_key().alias("key"), "text").repartitionByRange("key").sortWithinPartitions("key")
+    # Repeats of a row are told apart by the partition they come from, so that they can fill several files.
+    rows = docs.select(document_key().alias("key"), F.spark_partition_id().alias("origin"), "text")
+    rows = rows.repartitionByRange("key", "origin").sortWithinPartitions("key")
     written = rows.selectExpr("bigint(key.doc_id) AS doc_id", "text").mapInArrow(
         write_range, "name string, n_sequences bigint, n_tokens bigint"
     )

@@ -46,6 +46,13 @@ def test_round_trip_and_random_access(spark, tmp_path, name, end_id):
     assert np.concatenate([ids[np.asarray(mask)] for ids, mask in views]).tolist() == list(itertools.chain(*expected))
 
 
+def test_repeats_of_one_row_are_written_by_several_tasks(spark, tmp_path):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(corpus(spark, [(None, "the")] * 90), tokenizer_file(BYTE_LEVEL), str(tmp_path), end_id=2)
+    assert len(list(tmp_path.glob("*.arrow"))) == 3
+    assert sorted(row.start for row in read_token_files(spark, str(tmp_path)).collect()) == list(range(0, 180, 2))
+
+
 def test_empty_table_and_a_used_folder(spark, tmp_path):
     write_token_files(corpus(spark, []), tokenizer_file(BYTE_LEVEL), str(tmp_path), end_id=2)
     assert read_token_files(spark, str(tmp_path)).collect() == list(TokenSequences(str(tmp_path))) == []
