@@ -63,7 +63,7 @@ def near_duplicate_groups(
         sets = store(sets.withColumn("id", F.monotonically_increasing_id()), "sets")
         entries = store(_table_entries(sets, store), "entries")
         involved = sets.join(entries.select("id").distinct(), "id").select("id", "key")
-        involved = store(texts.join(involved, "key").dropDuplicates(["key"]).select("id", "text"), "involved")
+        involved = store(lookup(texts, involved, ["key"]).dropDuplicates(["key"]).select("id", "text"), "involved")
         components = connected_components(_confirmed_links(entries, involved, width, ratio, tile_shingles, store))
 
         members = _labelled(sets, components).select("digest", "key", "component")
@@ -76,8 +76,9 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``, with all its columns. A repeated row stays once."""
-    kept = near_duplicate_groups(docs, width, threshold).where("kept").select("key")
-    return keyed(docs).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    kept = near_duplicate_groups(docs, width, threshold).where("kept").select("key").distinct()
+    # Repeats are merged before the shuffle. Spark would move a semi-join ahead of that, and send them to one task.
+    return keyed(docs).dropDuplicates(["key"]).join(kept, "key").select("row.*")
 
 
 def collections_needed(threshold: float, miss_chance: float) -> int:
