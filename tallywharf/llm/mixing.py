@@ -16,12 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywharf.llm.batches import ranges
-from tallywharf.llm.corpus import document_key, keyed, words_of
-from tallywharf.operators.skew import lookup
+from tallywharf.llm.corpus import document_key, words_of
+from tallywharf.operators.ordering import repeat_rows
+from tallywharf.operators.skew import lookup, lookup_stored
 from tallywharf.scratch import materialize
 
 # Every task holds the quotas of all sources.
@@ -29,6 +30,8 @@ MOST_SOURCES = 1_000_000
 # NumPy draws from fewer than a billion items. Blocks grow where they would be more than this.
 _MOST_BLOCKS = 900_000_000
 _STRETCH_BITS = 12
+# What is drawn: one of the copies of a row.
+_UNIT = ["key", "copy"]
 
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
 
@@ -62,13 +65,13 @@ def mix_sources(
     same rows and ``seed`` give the same mix, however the input is partitioned.
 
     Null is a source like any other. Null and empty texts have no words and are never taken. Ids may be null or
-    repeated; rows equal in id, text and source are taken or left together. An input column ``shard`` is replaced.
+    repeated, and each repeat of a whole row is drawn as a document of its own. An input column ``shard`` is replaced.
     """
     spark = docs.sparkSession
     size = F.size(words_of("text")).cast("bigint")
-    sized = docs.select(document_key("source").alias("key"), "source", size.alias("size"))
-    units = sized.groupBy("key", "source", "size").agg(F.count("*").alias("copies"), F.sum("size").alias("words"))
-    units = materialize(units, "document-sizes")
+    sized = docs.select(_row_key().alias("key"), "source", size.alias("words"))
+    counted = sized.groupBy("key", "source", "words").count().withColumn("repeated", F.col("count") > 1)
+    units = materialize(repeat_rows(counted, "count", number="copy"), "document-sizes")
 
     totals = units.groupBy("source").agg(F.sum("words").alias("source_size"))
     totals = totals.limit(MOST_SOURCES + 1).toArrow().sort_by("source")
@@ -83,18 +86,14 @@ def mix_sources(
     block_words = max(block_words, math.ceil(targets.sum() / _MOST_BLOCKS))
     dealt = _deal_blocks(spark, np.ceil(targets / block_words).astype(np.int64), shard_blocks, seed)
     placed = _place_in_streams(units, sources, seed).withColumn("block", F.expr(f"begin div {block_words}"))
-    draws = materialize(placed.join(dealt, ["source_number", "block"]).select("key", "epoch", "shard"), "draws")
-
-    shuffled = keyed(docs, "source").join(draws, "key").repartition("shard")
-    shuffled = shuffled.sortWithinPartitions("shard", F.xxhash64("epoch", "key", F.lit(seed)))
-    times = draws.groupBy("key").agg(F.count("*").alias("times"))
-    report = (
-        lookup(units.join(times, "key", "left"), sources, ["source"])
-        .withColumn("copy", F.expr("explode(sequence(1, copies))"))
-        .selectExpr("key.doc_id", "size", "source_size", "target", "size * zeroifnull(times) AS taken")
+    draws = placed.join(dealt, ["source_number", "block"]).select(*_UNIT, "repeated", "epoch", "shard")
+    draws = materialize(draws, "draws")
+
+    times = draws.groupBy(*_UNIT).agg(F.count("*").alias("times"))
+    report = lookup(units.join(times, _UNIT, "left"), sources, ["source"]).selectExpr(
+        "key.doc_id", "words AS size", "source_size", "target", "words * zeroifnull(times) AS taken"
     )
-    documents = shuffled.select(F.col("row").withField("shard", F.col("shard")).alias("row")).select("row.*")
-    return Mix(documents, report)
+    return Mix(_fill_shards(docs, draws, seed), report)
 
 
 def share_out(total: float, weights: Sequence[float], limits: Sequence[float]) -> list[float]:
@@ -130,13 +129,30 @@ def split_quotas(
     return descend(0, math.ceil(quotas.sum() / shard_blocks), quotas, np.zeros_like(quotas))
 
 
+def _row_key() -> Column:
+    """A key that only rows equal in all their columns share."""
+    rest = F.struct("*").dropFields("text")
+    # Not every type can be hashed as it is. JSON tells null from the word, and plain text keeps microseconds.
+    return document_key().withField("rest", F.xxhash64(F.to_json(rest), rest.cast("string")))
+
+
+def _fill_shards(docs: DataFrame, draws: DataFrame, seed: int) -> DataFrame:
+    """The row of each draw with its ``shard``. Repeats of a row are merged first and then handed out to their draws."""
+    rows = docs.select(_row_key().alias("key"), F.struct("*").alias("row"))
+    repeats = draws.where("repeated")
+    merged = lookup_stored(rows, repeats.select("key").distinct(), ["key"]).dropDuplicates(["key"])
+    drawn = rows.join(draws.where("NOT repeated"), "key").unionByName(lookup(repeats, merged, ["key"]))
+    shuffled = drawn.repartition("shard").sortWithinPartitions("shard", F.xxhash64("epoch", *_UNIT, F.lit(seed)))
+    return shuffled.select(F.col("row").withField("shard", F.col("shard")).alias("row")).select("row.*")
+
+
 def _place_in_streams(units: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Each ``epoch`` in which a document is taken, and where it then begins in its source's stream.
 
     Documents are taken in order as long as they fit the target. The first that doesn't may be long, so the gap that
     is left is filled with the next ones that are hardly larger than the gap.
     """
-    drawn = units.where("words > 0").select("key", "source", "words", F.xxhash64(F.lit(seed), "key").alias("draw"))
+    drawn = units.where("words > 0").withColumn("draw", F.xxhash64(F.lit(seed), *_UNIT))
     offered = (
         lookup(_with_starts(drawn), sources, ["source"])
         .selectExpr("*", "explode(sequence(0, floor(target / source_size))) AS epoch")
@@ -159,7 +175,7 @@ def _with_starts(rows: DataFrame) -> DataFrame:
     placed = rows.withColumn("stretch", F.shiftright("draw", 64 - _STRETCH_BITS))
     stretches = placed.groupBy("source", "stretch").agg(F.sum("words").alias("words"))
     before = F.sum("words").over(Window.partitionBy("source").orderBy("stretch")) - F.col("words")
-    within = F.sum("words").over(Window.partitionBy("source", "stretch").orderBy("draw", "key")) - F.col("words")
+    within = F.sum("words").over(Window.partitionBy("source", "stretch").orderBy("draw", *_UNIT)) - F.col("words")
     stretches = stretches.select("source", "stretch", before.alias("before"))
     summed = lookup(placed.withColumn("within", within), stretches, ["source", "stretch"])
     return summed.select(*rows.columns, F.expr("before + within AS start"))

@@ -69,6 +69,18 @@ def test_odd_rows_and_weights_by_position(spark):
     assert bag(mix.documents.select("doc_id", "text", "source")) == bag(worded * 2)
 
 
+def test_repeats_of_one_row_are_drawn_one_by_one_and_spread_over_the_shards(spark):
+    rows = [(None, "a b c d", "web", {"mirror": mirror}) for mirror in (1, 1, 2)] * 200
+    rows += [(number, "e f g h", "books", None) for number in range(600)]
+    docs = corpus(spark, rows, f"{SCHEMA}, origin map<string, int>")
+    mix = mix_sources(docs, {"web": 3, "books": 1}, block_words=16, shard_blocks=30)
+    report = mix.report.where("doc_id IS NULL").collect()
+    assert len(report) == 600 and sum(row.taken for row in report) == report[0].target == 3600
+    mixed = mix.documents.collect()
+    assert list(Counter(row.shard for row in mixed).values()) == [120] * 10
+    assert Counter(row.origin["mirror"] for row in mixed if row.origin) == pytest.approx({1: 600, 2: 300}, abs=30)
+
+
 def test_empty_table(spark):
     mix = mix_sources(corpus(spark, [], SCHEMA), {})
     assert mix.documents.collect() == mix.report.collect() == []
