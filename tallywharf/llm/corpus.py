@@ -45,6 +45,13 @@ def keyed(docs: DataFrame, *also: str) -> DataFrame:
     return docs.select(document_key(*also).alias("key"), F.struct("*").alias("row"))
 
 
+def join_distinct(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Join one of the ``rows`` of each ``key`` to a stored table. Repeats are merged before the only shuffle."""
+    # The fields of a stored key are nullable. If the join made this cast, it would shuffle the rows a second time.
+    alike = rows.withColumn("key", rows["key"].cast(stored.schema["key"].dataType))
+    return alike.dropDuplicates(["key"]).join(stored, "key")
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

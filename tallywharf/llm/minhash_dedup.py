@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywharf.llm.batches import blocks, columns, run_starts
-from tallywharf.llm.corpus import document_key, keyed
+from tallywharf.llm.corpus import document_key, join_distinct, keyed
 from tallywharf.llm.jaccard import are_similar, as_ratio, confirm_pairs, shingle_set
 from tallywharf.llm.tiles import cut_into_tiles, map_tiles
 from tallywharf.llm.words import scramble, split_words
@@ -77,8 +77,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``, with all its columns. A repeated row stays once."""
     kept = near_duplicate_groups(docs, width, threshold).where("kept").select("key").distinct()
-    # Repeats are merged before the shuffle. Spark would move a semi-join ahead of that, and send them to one task.
-    return keyed(docs).dropDuplicates(["key"]).join(kept, "key").select("row.*")
+    return join_distinct(keyed(docs), kept).select("row.*")
 
 
 def collections_needed(threshold: float, miss_chance: float) -> int:

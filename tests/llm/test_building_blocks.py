@@ -11,13 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallywharf.llm.batches import blocks, whole_groups, window_pairs
+from tallywharf.llm.corpus import join_distinct, keyed
 from tallywharf.llm.counting import count_table
 from tallywharf.llm.tiles import cut_into_tiles
 from tallywharf.llm.words import split_chunks, split_words
+from tallywharf.scratch import materialize
 from tallywharf.session import overridden
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, corpus
-from tests.support import frame
+from tests.support import bag, frame, physical_plan
 
 texts = st.lists(st.none() | st.sampled_from(ODD_TEXTS[:-1]) | st.text("aB \n\t\x00é ", max_size=40), max_size=6)
 no_records = settings(deadline=None, database=None)
@@ -68,6 +70,15 @@ def test_counts_are_exact_across_tasks(spark, tasks):
     assert counted.tolist() == np.bincount(numbers, minlength=700).tolist()
 
 
+def test_repeated_rows_are_joined_once_and_shuffled_once(spark):
+    rows = keyed(corpus(spark, [(None, "a"), (1, "a"), (1, "b")] * 5))
+    stored = materialize(rows.where("row.text = 'a'").select("key").distinct(), "keys")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_distinct(rows, stored).select("row.doc_id", "row.text")
+        assert physical_plan(joined).count("Exchange hashpartitioning") == 2
+    assert bag(joined) == bag([(None, "a"), (1, "a")])
+
+
 def test_every_probe_meets_every_target_once_in_tiles_of_bounded_size(spark):
     entries = [(1, number, number % 3 == 0) for number in range(90)] + [(2, 90, True), (3, 91, False), (3, 92, False)]
     tiles = cut_into_tiles(frame(spark, entries, "bucket bigint, id bigint, probes boolean"), side=10).collect()
