@@ -14,6 +14,8 @@ from tallywharf.session import task_count
 SHARDS = 256
 _SCHEMA = "shard bigint, keys binary, counts binary"
 _KEYS_AT_ONCE = 1 << 22
+# The arrays made of so much text still fit the processor's cache.
+_BLOCK_BYTES = 1 << 18
 
 Counts = tuple[np.ndarray, np.ndarray]
 
@@ -27,7 +29,7 @@ def count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> D
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", _BLOCK_BYTES):
             held.append(keys_of(block["text"]).astype(np.uint32))
             if sum(map(len, held)) >= _KEYS_AT_ONCE:
                 yield _pack(*np.unique(np.concatenate(held), return_counts=True))

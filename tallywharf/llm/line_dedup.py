@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywharf.llm.corpus import document_key, has_word, keyed, lines_of
+from tallywharf.llm.corpus import document_key, has_word, join_distinct, keyed, lines_of
 from tallywharf.llm.set_join import later_matches
-from tallywharf.operators.ordering import with_position
+from tallywharf.operators.ordering import number_rows
 from tallywharf.scratch import materialize, workspace
 
 
@@ -20,19 +20,35 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, tile_side: in
     ids come last. Rows that share an id are ordered by a hash of their texts; if those are equal too, they are one
     document and get the same result. All other columns pass through, unless they have the name of one of the counts.
     """
-    # The key is selected on its own first; beside the generator it would hash the whole text again for every line.
-    lines = docs.select(document_key().alias("key"), "text").select("key.*", F.posexplode(lines_of("text")))
-    lines = lines.withColumnsRenamed({"pos": "line", "col": "text"}).where(has_word(F.col("text")))
-    *key, _ = place = lines.columns[:-1]
+    texts = docs.select(document_key().alias("key"), "text")
     with workspace(docs.sparkSession, "line-dedup") as store:
-        # Exact copies are settled by an aggregation, so a line that is everywhere enters the join only once.
-        copies = lines.groupBy(F.unhex(F.md5("text"))).agg(F.min(F.struct(*place)).alias("first"))
-        firsts = with_position(copies.select("first.*"), place, "id")
-        texts = store(lines.join(firsts, place).select("id", "text"), "lines")
-        survivors = firsts.join(later_matches(texts, threshold, store, tile_side), "id", "left_anti")
-        by_document = survivors.groupBy(F.struct(*key).alias("key")).agg(F.collect_list("line").alias("survivors"))
-        by_document = materialize(by_document, "surviving-lines")
-    return _keep_lines(keyed(docs).join(by_document, "key", "left"))
+        originals = number_rows(store(_original_lines(texts), "originals"), ["key"], "document")
+        # A line's id is its document's number and then its own, so ids rise in reading order and no line is sorted.
+        stride = originals.selectExpr("1 + zeroifnull(max(array_max(originals)))").first()[0]
+        line = f"struct(document * {stride} + line AS id, lines[line] AS text)"
+        split = join_distinct(texts, originals).withColumn("lines", lines_of("text"))
+        lines = store(split.selectExpr(f"inline(transform(originals, line -> {line}))"), "lines")
+
+        matches = later_matches(lines, threshold, store, tile_side).groupBy(F.expr(f"id div {stride} AS document"))
+        matches = matches.agg(F.expr(f"collect_set(int(id % {stride})) AS matches"))
+        survivors = originals.join(matches, "document", "left").selectExpr(
+            "key", "coalesce(array_except(originals, matches), originals) AS survivors"
+        )
+        survivors = materialize(survivors, "surviving-lines")
+    return _keep_lines(keyed(docs).join(survivors, "key", "left"))
+
+
+def _original_lines(texts: DataFrame) -> DataFrame:
+    """Per ``key``, the ``originals``: the numbers of its lines that have a word and equal no earlier line.
+
+    Exact copies are settled by this aggregation, so a line that is everywhere enters the join only once.
+    """
+    lines = texts.select("key.*", F.posexplode(lines_of("text")).alias("line", "text")).where(has_word(F.col("text")))
+    *key, _ = place = lines.columns[:-1]
+    firsts = lines.groupBy(F.unhex(F.md5("text"))).agg(F.min(F.struct(*place)).alias("first")).select("first.*")
+    # A document's lines are now scattered, so collecting them before the shuffle would combine nothing.
+    by_document = firsts.repartition(*key).groupBy(*reversed(key)).agg(F.collect_list("line").alias("originals"))
+    return by_document.select(F.struct(*key).alias("key"), "originals")
 
 
 def _keep_lines(rows: DataFrame) -> DataFrame:

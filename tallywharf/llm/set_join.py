@@ -94,8 +94,9 @@ def later_matches(texts: DataFrame, threshold: float, store: Store, tile_side: i
 
     crowds = glances.where("crowded").join(settled.distinct().withColumn("settled", F.lit(True)), "id", "left")
     crowds = crowds.withColumn("probes", F.expr("unfinished AND settled IS NULL"))
-    tiles = cut_into_tiles(crowds.drop("candidates", "unfinished", "crowded", "settled"), tile_side)
-    tiles = tiles.join(texts.mapInArrow(_long_signatures, "id bigint, long_signature binary"), "id")
+    tiles = store(cut_into_tiles(crowds.drop("candidates", "unfinished", "crowded", "settled"), tile_side), "tiles")
+    tiled = texts.join(tiles.select("id").distinct(), "id", "left_semi")
+    tiles = tiles.join(tiled.mapInArrow(_long_signatures, "id bigint, long_signature binary"), "id")
     searched = map_tiles(tiles, functools.partial(_search, ratio=ratio), f"id bigint, {_CANDIDATE}")
     remaining = met.where("NOT unfinished").drop("unfinished").join(settled, "id", "left_anti").unionByName(searched)
     return settled.union(confirm_pairs(_pairs(remaining).where("enough"), texts, 1, ratio).select("id"))

@@ -36,6 +36,12 @@ def test_chains_ties_odd_ids_and_other_columns(spark):
     assert [cleaned.first()[name] for name in CLASHING_NAMES if name != "size"] == ["extra"] * 11
 
 
+def test_near_copies_without_ids_and_in_often_repeated_rows(spark):
+    rows = [(1, "a b c d e"), (None, "a b c d e f\nown")] * 300
+    cleaned = remove_repeated_lines(corpus(spark, rows))
+    assert bag(cleaned.select("doc_id", "text")) == bag([(1, "a b c d e"), (None, "own")] * 300)
+
+
 def test_text_of_very_many_lines(spark):
     lines = [f"line{number}" for number in range(60_000)]
     cleaned = remove_repeated_lines(corpus(spark, [(1, "\n".join(lines * 2))])).where("n_removed < n_lines")
