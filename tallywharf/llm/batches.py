@@ -59,6 +59,21 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def compress(values: np.ndarray) -> bytes:
+    """Integers, most of them small, in few bytes: all their lowest bytes, then all the next ones, and so on."""
+    planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T
+    return pa.compress(np.ascontiguousarray(planes).ravel(), "zstd", asbytes=True)
+
+
+def decompress(packed: pa.Buffer, size: int) -> np.ndarray:
+    """The reverse of ``compress``, given the number of integers."""
+    values = np.zeros((size, 8), np.uint8)
+    for place, plane in enumerate(np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), np.uint8).reshape(8, size)):
+        if plane.max(initial=0):
+            values[:, place] = plane
+    return values.view("<i8").ravel()
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """Flat values as one list per row."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -5,13 +5,14 @@ Both are smoothed by adding one. Frequent words get their classes by exchange cl
 by their neighbours, and unknown words, are classed by their last character. The end of a text is a token and a class
 of its own, and also the context of the first word.
 
-Every word of the training texts is counted. The vocabulary stays a table, keyed by 64-bit hashes of the words. Only its
-fixed-size head travels with the tasks; the other words are joined to it, and none of those is frequent in training.
+Every word of the training texts is counted. The vocabulary, with each word's count and symbol, stays a table keyed by
+64-bit hashes of the words. Only its fixed-size head travels with the tasks; the other words are joined to it.
 """
 
+import functools
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywharf.llm.batches import blocks, list_array, offsets_of, row_totals
-from tallywharf.llm.counting import count_keys
-from tallywharf.llm.word_classes import MOST_SYMBOLS, exchange, neighbour_keys
+from tallywharf.llm.batches import blocks, compress, decompress, list_array, offsets_of, row_totals
+from tallywharf.llm.neighbours import count_neighbours
+from tallywharf.llm.word_classes import exchange
 from tallywharf.llm.words import Words, split_words
-from tallywharf.scratch import materialize, workspace
+from tallywharf.operators.ordering import number_rows
+from tallywharf.scratch import Store, materialize, workspace
+from tallywharf.session import overridden
 
 # Last characters that give a rare word a class of their own; all others share the first ending.
 _ENDINGS = (b"", b".!?", b",;:", b"0123456789")
@@ -32,21 +35,28 @@ _ENDINGS = (b"", b".!?", b",;:", b"0123456789")
 _END = len(_ENDINGS)
 _FIRST_WORD = _END + 1
 
+# A row here packs a block of texts or a shard of bigrams, so that few of them may be held at once.
+_LARGE_ROWS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
+
 
 class Head(NamedTuple):
-    """The most frequent words, from the top down, and their counts. The first ``clustered`` have their own symbols."""
+    """The most frequent words, from the top down, with their counts and symbols."""
 
     words: np.ndarray
     counts: np.ndarray
-    clustered: int
+    symbols: np.ndarray
 
 
 class ClassModel(NamedTuple):
     """A trained model.
 
-    ``vocabulary`` has every training ``word`` with its ``count``. ``steps`` holds, for the class before by row and
-    the class after by column, log10 of the transition's chance over the smoothed size of the class after. A token's
-    log10 chance is its step plus log10 of one more than its count.
+    ``vocabulary`` has every training ``word`` with its ``count`` and its ``symbol``, a place in ``classes``. ``steps``
+    holds, for the class before by row and the class after by column, log10 of the transition's chance over the smoothed
+    size of the class after. A token's log10 chance is its step plus log10 of one more than its count.
     """
 
     vocabulary: DataFrame
@@ -63,21 +73,26 @@ def train_class_model(
 ) -> ClassModel:
     """Learn from every ``text`` of ``docs``: its words, with A to Z in lower case, and its end. Null counts as empty.
 
-    The 32,763 most frequent words with at least ``least_count`` occurrences are clustered into ``n_classes``; ties go
-    by hash. Above that number, ``head_words`` only trades task memory for a smaller join. Repeated rows all count.
+    All words with at least ``least_count`` occurrences are clustered into ``n_classes``. ``head_words`` only trades
+    task memory for a smaller join. Repeated rows all count.
     """
-    texts = docs.select("text")
-    with workspace(docs.sparkSession, "class-model") as store:
+    spark, texts = docs.sparkSession, docs.select("text")
+    with workspace(spark, "class-model") as store, overridden(spark, _LARGE_ROWS):
         counted = texts.mapInArrow(_count_words, "word bigint, count bigint")
-        vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-        head = _head(vocabulary, head_words, least_count)
-        neighbours = count_keys(texts, lambda block: neighbour_keys(*_Tokens(block, head).bigrams()))
-        dealt_out = np.concatenate([n_classes + np.arange(_FIRST_WORD), np.arange(head.clustered) % n_classes])
-        classes, pairs = exchange(store(neighbours, "neighbours"), dealt_out, n_classes, exchange_steps)
+        counted = store(counted.groupBy("word").agg(F.sum("count").alias("count")), "counts")
+        vocabulary = materialize(_with_symbols(counted, least_count), "vocabulary")
+        head, clustered = _head(vocabulary, head_words), vocabulary.where(F.col("symbol") >= _FIRST_WORD)
+        n_clustered, n_occurrences = clustered.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+        looked_up = _look_up(texts, head, clustered, store)
+        neighbours = count_neighbours(looked_up, functools.partial(_bigrams, head), n_occurrences)
+        neighbours = neighbours._replace(rows=store(neighbours.rows, "neighbours"))
+        dealt_out = np.concatenate([n_classes + np.arange(_FIRST_WORD), np.arange(n_clustered) % n_classes])
+        dealt_out = dealt_out.astype(np.min_scalar_type(n_classes + _END))
+        classes, pairs = exchange(neighbours, dealt_out, n_classes, exchange_steps)
 
     kinds = np.bincount(classes[_END:], minlength=len(pairs))
-    for ending, words in vocabulary.groupBy(F.pmod("word", F.lit(len(_ENDINGS)))).count().collect():
-        kinds[classes[ending]] = words - np.count_nonzero(head.words[: head.clustered] % len(_ENDINGS) == ending)
+    for ending, words in vocabulary.where(F.col("symbol") < _END).groupBy("symbol").count().collect():
+        kinds[classes[ending]] = words
     tokens = pairs.sum(axis=0)
     n_texts = int(tokens[classes[_END]])
     n_distinct = int(kinds.sum()) if n_texts else 0
@@ -99,57 +114,85 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     A model that was trained on nothing knows no token but still gives finite scores. Other columns are ignored.
     """
     head, classes, steps, n_texts = model.head, model.classes, model.steps, model.n_texts
+    log_total = math.log10(model.n_tokens + model.n_distinct + 1)
 
     def score_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_counts = np.log10(np.append(head.counts, 0) + 1)
-        for block in blocks(batches, "text", 4 << 20):
-            tokens = _Tokens(block["text"], head)
+        for tokens in _read_tokens(head, batches):
             before, after = tokens.bigrams()
-            is_rare, n_words = tokens.ranks == len(head.words), np.diff(tokens.offsets)
-            n_rare = row_totals(is_rare, tokens.offsets)
+            n_tokens = np.diff(tokens.offsets) + 1
+            logs = row_totals(np.log10(tokens.counts + 1)[tokens.codes], tokens.offsets) + math.log10(n_texts + 1)
             yield pa.record_batch(
                 {
-                    "doc_id": block["doc_id"],
-                    "n_tokens": n_words + 1,
-                    "head_known": n_words - n_rare + (n_texts > 0),
-                    "head_logs": row_totals(log_counts[tokens.ranks], tokens.offsets) + math.log10(n_texts + 1),
-                    "steps": row_totals(steps[classes[before], classes[after]], offsets_of(n_words + 1)),
-                    "rare": list_array(tokens.words[is_rare], offsets_of(n_rare)),
+                    "doc_id": tokens.block["doc_id"].values,
+                    "n_tokens": n_tokens,
+                    "n_known": row_totals((tokens.counts > 0)[tokens.codes], tokens.offsets) + (n_texts > 0),
+                    "unigram_score": logs - n_tokens * log_total,
+                    "score": logs + row_totals(steps[classes[before], classes[after]], offsets_of(n_tokens)),
                 }
             )
 
-    texts = docs.select("doc_id", "text")
-    parts = "n_tokens bigint, head_known bigint, head_logs double, steps double, rare array<bigint>"
-    partial = texts.mapInArrow(score_in_task, f"doc_id {texts.dtypes[0][1]}, {parts}")
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-    rare = partial.selectExpr("row", "explode(rare) AS word").join(model.vocabulary, "word")
-    rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.expr("sum(log10(count + 1)) AS rare_logs"))
-    logs = F.col("head_logs") + F.zeroifnull("rare_logs")
-    scores = partial.join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("head_known") + F.zeroifnull("rare_known")).alias("n_known"),
-        (logs - F.col("n_tokens") * math.log10(model.n_tokens + model.n_distinct + 1)).alias("unigram_score"),
-        (logs + F.col("steps")).alias("score"),
-    )
+    spark, texts = docs.sparkSession, docs.select("doc_id", "text")
+    schema = f"doc_id {texts.dtypes[0][1]}, n_tokens bigint, n_known bigint, unigram_score double, score double"
+    with workspace(spark, "class-scores") as store, overridden(spark, _LARGE_ROWS):
+        scores = materialize(_look_up(texts, head, model.vocabulary, store).mapInArrow(score_in_task, schema), "scores")
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
+def _look_up(texts: DataFrame, head: Head, vocabulary: DataFrame, store: Store) -> DataFrame:
+    """One row per block of ``texts``, to be read as ``_Tokens``. Columns other than ``text`` are carried as lists.
+
+    A word's code is its place in the head, or beyond that in the block's distinct other words, its ``tail``. Only the
+    tails are joined to the ``vocabulary``, and what is ``found`` there returns to its block.
+    """
+    carried = {name: kind for name, kind in texts.dtypes if name != "text"}
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text", 2 << 20):
+            split, known = split_words(block["text"]), len(head.words)
+            coded = pa.array(np.concatenate([head.words, _word_keys(split)])).dictionary_encode()
+            codes, tail = coded.indices[known:].to_numpy(), coded.dictionary[known:].to_numpy()
+            lists = {"offsets": split.offsets, "tail": tail} | {name: block[name] for name in carried}
+            yield pa.record_batch(
+                {"codes": [compress(codes)], "endings": [(tail % len(_ENDINGS)).astype(np.uint8).tobytes()]}
+                | {name: list_array(values, [0, len(values)]) for name, values in lists.items()}
+            )
+
+    lists = (f"{name} array<{kind}>" for name, kind in ({"offsets": "bigint", "tail": "bigint"} | carried).items())
+    encoded = texts.mapInArrow(encode, f"codes binary, endings binary, {', '.join(lists)}")
+    encoded = store(encoded.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    found = encoded.selectExpr("block", "posexplode(tail) AS (place, word)").join(vocabulary, "word")
+    found = found.repartition("block").groupBy("block").agg(F.expr("collect_list((place, symbol, count)) AS found"))
+    return encoded.drop("tail").join(store(found, "found"), "block", "left")
+
+
 class _Tokens:
-    """The ``words`` of a block of texts and their ``ranks`` in the head; a word outside it ranks just below."""
+    """A looked-up ``block``: the ``codes`` of its words, and for each code the word's ``symbols`` and ``counts``."""
 
-    def __init__(self, texts: pa.Array, head: Head) -> None:
-        split = split_words(texts)
-        self.words, self.offsets, self._clustered = _word_keys(split), split.offsets, head.clustered
-        self.ranks = pc.index_in(self.words, pa.array(head.words)).fill_null(len(head.words)).to_numpy()
+    def __init__(self, block: dict[str, pa.Scalar], head: Head) -> None:
+        self.block, self.offsets = block, block["offsets"].values.to_numpy()
+        self.codes = decompress(block["codes"].as_buffer(), self.offsets[-1])
+        endings = np.frombuffer(block["endings"].as_py(), np.uint8)
+        self.symbols, self.counts = np.append(head.symbols, endings), np.append(head.counts, np.zeros_like(endings))
+        if block["found"].is_valid:
+            places, symbols, counts = (field.to_numpy() for field in block["found"].values.flatten())
+            self.symbols[len(head.words) + places], self.counts[len(head.words) + places] = symbols, counts
 
     def bigrams(self) -> tuple[np.ndarray, np.ndarray]:
         """The symbol before each token, ends included, and the token's own."""
-        symbols = np.where(self.ranks < self._clustered, _FIRST_WORD + self.ranks, self.words % len(_ENDINGS))
-        symbols = np.insert(symbols, self.offsets[1:], _END)
+        symbols = np.insert(self.symbols[self.codes], self.offsets[1:], _END)
         return np.roll(symbols, 1), symbols
 
 
+def _read_tokens(head: Head, batches: Iterable[pa.RecordBatch]) -> Iterator[_Tokens]:
+    for batch in batches:
+        for row in range(len(batch)):
+            yield _Tokens({name: batch[name][row] for name in batch.column_names}, head)
+
+
+def _bigrams(head: Head, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (tokens.bigrams() for tokens in _read_tokens(head, batches))
+
+
 def _word_keys(words: Words) -> np.ndarray:
     """Hashes whose two lowest bits are the word's ending."""
     endings = np.zeros(256, np.int64)
@@ -164,11 +207,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(np.unique(np.concatenate(several), return_counts=True)), ["word", "count"])
 
 
-def _head(vocabulary: DataFrame, size: int, least_count: int) -> Head:
+def _with_symbols(counted: DataFrame, least_count: int) -> DataFrame:
+    """Give each frequent word a ``symbol`` of its own, ties going by hash, and the others that of their ending."""
+    frequent = number_rows(counted.where(F.col("count") >= least_count), [F.desc("count"), "word"], "rank")
+    frequent = frequent.selectExpr("word", "count", f"int(rank + {_FIRST_WORD - 1}) AS symbol")
+    rare = counted.where(F.col("count") < least_count)
+    return frequent.union(rare.selectExpr("word", "count", f"int(pmod(word, {len(_ENDINGS)}))"))
+
+
+def _head(vocabulary: DataFrame, size: int) -> Head:
     # Each task hands in its own top words, so those that can't make the cut are first ruled out by their magnitude.
     magnitudes = sorted(vocabulary.groupBy(F.floor(F.log2("count"))).count().collect(), reverse=True)
     reached = itertools.accumulate(words for _, words in magnitudes)
     lowest = next((magnitude for (magnitude, _), words in zip(magnitudes, reached, strict=True) if words >= size), 0)
     top = vocabulary.where(F.floor(F.log2("count")) >= lowest).orderBy(F.desc("count"), "word").limit(size).toArrow()
-    words, counts = top["word"].to_numpy(), top["count"].to_numpy()
-    return Head(words, counts, min(np.count_nonzero(counts >= least_count), MOST_SYMBOLS - _FIRST_WORD))
+    return Head(*(top[name].to_numpy() for name in ("word", "count", "symbol")))

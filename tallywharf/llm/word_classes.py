@@ -4,68 +4,48 @@ A word is taken out of its class and put into the one where it most raises the l
 (Martin, Liermann and Ney, "Algorithms for bigram and trigram word clustering", 1998). All neighbours of a word lie in
 one shard, so tasks weigh the moves of their own words. A share of the words moves at once (Uszkoreit and Brants,
 "Distributed word clustering for large scale class-based language modeling", ACL 2008), and the step is taken only if
-the recounted likelihood has risen. Nothing but the class of each symbol and the class pair counts is gathered.
+the recounted likelihood has risen. Nothing but the class of each symbol, a byte for up to 256 classes, and the class
+pair counts is gathered.
 """
 
 import functools
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallywharf.llm.counting import SHARDS, unpack
+from tallywharf.llm.batches import run_starts
+from tallywharf.llm.neighbours import Neighbours, Shard, read_shards
 
-# Symbols are numbered below this, so that two of them and a direction fit one 32-bit key.
-MOST_SYMBOLS = 1 << 15
-
-
-def neighbour_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Two keys per bigram of symbols, one in the shard of either symbol, to be counted for ``exchange``."""
-    before, after = before.astype(np.uint32), after.astype(np.uint32)
-    return np.concatenate([(2 * after + 1) * MOST_SYMBOLS + before, 2 * before * MOST_SYMBOLS + after])
+# The gains of so many symbols still fit the processor's cache.
+_SYMBOLS_AT_ONCE = 1024
 
 
 def exchange(
-    neighbours: DataFrame, classes: np.ndarray, open_classes: int, steps: int
+    neighbours: Neighbours, classes: np.ndarray, open_classes: int, steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Improve the ``classes`` of the symbols; return them with the count of each class after each class.
 
     Only the symbols of the first ``open_classes`` move, and only among these.
     """
     random, share = np.random.default_rng(0), 0.5
-    pairs = class_pairs(neighbours, classes)
+    pairs = class_pairs(neighbours.rows, classes)
     for _ in range(steps):
         movable = (classes < open_classes) & (random.random(len(classes)) < share)
-        propose = functools.partial(_best_moves, classes, pairs, movable, open_classes)
-        moves = neighbours.mapInArrow(propose, "symbol bigint, class bigint").toArrow()
-        if not len(moves):
-            continue
-        moved = classes.copy()
-        moved[moves["symbol"].to_numpy()] = moves["class"].to_numpy()
-        moved_pairs = class_pairs(neighbours, moved)
+        moved, moved_pairs = _step(neighbours.rows, classes, pairs, movable, open_classes)
         if log_likelihood(moved_pairs) > log_likelihood(pairs):
             classes, pairs = moved, moved_pairs
-        else:
+        elif (moved != classes).any():
             share /= 2
     return classes, pairs
 
 
-def class_pairs(neighbours: DataFrame, classes: np.ndarray) -> np.ndarray:
+def class_pairs(shards: DataFrame, classes: np.ndarray) -> np.ndarray:
     """How often each class, by column, follows each class, by row."""
     size = int(classes.max()) + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size * size)
-        for keys, counts in unpack(batches):
-            symbols, others, follows = _fields(keys)
-            totals += np.bincount(classes[symbols] * size + classes[others], counts * follows, len(totals))
-        yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
-
-    cells = neighbours.mapInArrow(count, "cell bigint, count double").groupBy("cell").sum("count").toArrow()
-    pairs = np.zeros(size * size)
-    pairs[cells[0].to_numpy()] = cells[1].to_numpy()
-    return pairs.reshape(size, size)
+    return _sum_cells(shards, lambda shard: _cells(shard, classes, shard.follows, size), size)
 
 
 def log_likelihood(pairs: np.ndarray) -> float:
@@ -73,48 +53,103 @@ def log_likelihood(pairs: np.ndarray) -> float:
     return float(_x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=1)).sum())
 
 
-def joining_gains(pairs: np.ndarray, before: np.ndarray, after: np.ndarray, doubled: float) -> np.ndarray:
+def joining_gains(pairs: np.ndarray, before: np.ndarray, after: np.ndarray, doubled: float | np.ndarray) -> np.ndarray:
     """How much ``log_likelihood`` rises if a symbol that is in no class joins each class.
 
-    ``before`` and ``after`` count its neighbours by class, and ``doubled`` the times that it follows itself.
+    ``before`` and ``after`` count its neighbours by class, and ``doubled`` the times that it follows itself. If the
+    three have a row for each of several symbols, so has the result.
     """
-    rows, columns = pairs[:, after > 0], pairs[before > 0].T
-    gains = (_x_log_x(rows + after[after > 0]) - _x_log_x(rows)).sum(axis=1)
-    gains += (_x_log_x(columns + before[before > 0]) - _x_log_x(columns)).sum(axis=1)
+    gains = np.zeros(before.shape)
+    for cells, counts in itertools.chain(zip(pairs.T, after.T, strict=True), zip(pairs, before.T, strict=True)):
+        # Most symbols have the same few small counts.
+        distinct, which = np.unique(counts, return_inverse=True)
+        gains += _rise(cells, distinct[:, None])[which]
     # The cell of the class with itself gets all three counts at once.
     own = pairs.diagonal()
-    gains += _x_log_x(own + before + after + doubled) + _x_log_x(own) - _x_log_x(own + before) - _x_log_x(own + after)
-    totals = pairs.sum(axis=1) + before
-    return gains - 2 * (_x_log_x(totals + after.sum() + doubled) - _x_log_x(totals))
+    gains += _rise(own + before, after + doubled) - _rise(own, after)
+    return gains - 2 * _rise(pairs.sum(axis=1) + before, after.sum(axis=-1, keepdims=True) + doubled)
+
+
+def moving_gains(
+    pairs: np.ndarray, before: np.ndarray, after: np.ndarray, doubled: np.ndarray, current: np.ndarray
+) -> np.ndarray:
+    """How much ``log_likelihood`` rises if one symbol alone, by row, moves from its ``current`` class to each class."""
+    totals, occurrences = pairs.sum(axis=1), after.sum(axis=1, keepdims=True) + doubled
+    own, row, column = (np.arange(len(current)), current), pairs[current], pairs.T[current]
+    own_before, own_after = before[own][:, None], after[own][:, None]
+    # Leaving changes only the current class's row and column, so joining another is off in its total and two cells.
+    gains = joining_gains(pairs, before, after, doubled)
+    gains += 2 * (_rise(totals + before, occurrences) - _rise(totals, occurrences))
+    gains += _rise(column - before, own_after) - _rise(column, own_after)
+    gains += _rise(row - after, own_before) - _rise(row, own_before)
+    leaving = _rise(row, -after) + _rise(column, -before)
+    leaving[own] = _rise(row[own], -(own_before + own_after + doubled)[:, 0])
+    gains += leaving.sum(axis=1, keepdims=True) - 2 * _rise(totals[current, None], -occurrences)
+    gains[own] = 0
+    return gains
+
+
+def _step(
+    shards: DataFrame, classes: np.ndarray, pairs: np.ndarray, movable: np.ndarray, open_classes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The classes and their pairs after the ``movable`` symbols, which all lie in ``shards``, make their best moves."""
+    propose = functools.partial(_best_moves, classes, pairs, movable, open_classes)
+    moves = shards.mapInArrow(propose, "symbol int, class int").toArrow()
+    if not len(moves):
+        return classes, pairs
+    moved, size = classes.copy(), len(pairs)
+    moved[moves["symbol"].to_numpy()] = moves["class"].to_numpy()
+
+    def change(shard: Shard) -> np.ndarray:
+        touched = np.flatnonzero(moved[shard.symbols] != classes[shard.symbols])
+        shard = Shard(*(field[touched] for field in shard))
+        # A bigram of two moved symbols is met twice, and counts only with the first of them.
+        counted = shard.follows | (moved[shard.others] == classes[shard.others])
+        return _cells(shard, moved, counted, size) - _cells(shard, classes, counted, size)
+
+    return moved, pairs + _sum_cells(shards, change, size)
 
 
 def _best_moves(
     classes: np.ndarray, pairs: np.ndarray, movable: np.ndarray, open_classes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    size, moves = len(pairs), []
-    for keys, counts in unpack(batches):
-        chosen = movable[keys % MOST_SYMBOLS]
-        (symbols, others, follows), counts = _fields(keys[chosen]), counts[chosen]
-        # Per symbol of this shard and direction: its neighbours by class, and in one more place itself.
-        shape = (MOST_SYMBOLS // SHARDS, 2, size + 1)
-        places = (symbols // SHARDS * 2 + follows) * (size + 1) + np.where(symbols == others, size, classes[others])
-        contexts = np.bincount(places, counts, np.prod(shape)).reshape(shape)
-        for row in np.flatnonzero(contexts.any(axis=(1, 2))):
-            symbol = row * SHARDS + keys[0] % SHARDS
-            (before, after), doubled, current = contexts[row, :, :size], contexts[row, 1, size], classes[symbol]
-            without = pairs.copy()
-            without[current] -= after
-            without[:, current] -= before
-            without[current, current] -= doubled
-            gains = joining_gains(without, before, after, doubled)[:open_classes]
-            if gains.max() > gains[current]:
-                moves.append((symbol, gains.argmax()))
-    yield pa.record_batch(list(np.array(moves, np.int64).reshape(-1, 2).T), ["symbol", "class"])
-
-
-def _fields(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The symbol, its neighbour, and 1 if the neighbour follows it."""
-    return keys & (MOST_SYMBOLS - 1), keys // (2 * MOST_SYMBOLS), keys // MOST_SYMBOLS & 1
+    size = len(pairs)
+    for shard in read_shards(batches):
+        is_first = run_starts(shard.symbols)
+        for start, end in itertools.pairwise([*np.flatnonzero(is_first)[::_SYMBOLS_AT_ONCE], len(is_first)]):
+            symbols, others, follows, counts, firsts = (field[start:end] for field in (*shard, is_first))
+            # Per symbol and direction: its neighbours by class, and in one more place itself.
+            places = np.where(symbols == others, np.int64(size), classes[others])
+            places += ((np.cumsum(firsts) - 1) * 2 + follows) * (size + 1)
+            symbols = symbols[firsts]
+            contexts = np.bincount(places, counts, len(symbols) * 2 * (size + 1)).reshape(-1, 2, size + 1)
+            symbols, contexts = symbols[movable[symbols]], contexts[movable[symbols]]
+            before, after, doubled = contexts[:, 0, :size], contexts[:, 1, :size], contexts[:, 1, size:]
+            gains = moving_gains(pairs, before, after, doubled, classes[symbols])[:, :open_classes]
+            moves = np.array([symbols, gains.argmax(axis=1)], np.int32)[:, gains.max(axis=1) > 0]
+            yield pa.record_batch(list(moves), ["symbol", "class"])
+
+
+def _cells(shard: Shard, classes: np.ndarray, counted: np.ndarray, size: int) -> np.ndarray:
+    """The class pair counts, row after row, of the neighbours for which ``counted`` is 1."""
+    own, other = classes[shard.symbols].astype(np.int64), classes[shard.others].astype(np.int64)
+    cells = np.where(shard.follows, own * size + other, other * size + own)
+    return np.bincount(cells, shard.counts * counted, size * size)
+
+
+def _sum_cells(shards: DataFrame, cells_of: Callable[[Shard], np.ndarray], size: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = sum(map(cells_of, read_shards(batches)), np.zeros(size * size))
+        yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals != 0]})
+
+    cells = shards.mapInArrow(count, "cell bigint, count double").groupBy("cell").sum("count").coalesce(1).toArrow()
+    pairs = np.zeros(size * size)
+    pairs[cells[0].to_numpy()] = cells[1].to_numpy()
+    return pairs.reshape(size, size)
+
+
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 
 from tallywharf.llm.class_model import score_texts, train_class_model
-from tallywharf.llm.word_classes import joining_gains, log_likelihood
+from tallywharf.llm.neighbours import count_neighbours
+from tallywharf.llm.word_classes import exchange, joining_gains, log_likelihood, moving_gains
+from tallywharf.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, corpus, prose
 
@@ -20,6 +22,18 @@ def sentences(rng, count):
     return " ".join(rng.choice(part) for _ in range(count) for part in PARTS_OF_SPEECH)
 
 
+def recount(classes, symbols, size):
+    pairs = np.zeros((size, size))
+    np.add.at(pairs, (classes[np.roll(symbols, 1)], classes[symbols]), 1)
+    return pairs
+
+
+def neighbours_of(spark, symbols, copies=1):
+    tasks = spark.range(copies, numPartitions=copies)
+    counted = count_neighbours(tasks, lambda rows: [(np.roll(symbols, 1), symbols) for _ in rows], len(symbols))
+    return counted._replace(rows=materialize(counted.rows, "neighbours"))
+
+
 def test_gains_equal_the_recounted_likelihood():
     symbols = np.random.default_rng(0).integers(6, size=300)
     bigrams = np.zeros((6, 6))
@@ -31,6 +45,37 @@ def test_gains_equal_the_recounted_likelihood():
     assert np.diff(gains) == pytest.approx(np.diff(recounted))
 
 
+def test_gains_of_moves_equal_the_recounted_likelihood():
+    symbols, classes = np.random.default_rng(0).integers(8, size=200), np.array([0, 0, 0, 1, 1, 2, 2, 3])
+    bigrams, pairs = recount(np.arange(8), symbols, 8), recount(classes, symbols, 5)
+    others, members = bigrams - np.diag(bigrams.diagonal()), np.eye(5)[classes]
+    gains = moving_gains(pairs, others.T @ members, others @ members, bigrams.diagonal()[:, None], classes)
+    for (symbol, target), gain in np.ndenumerate(gains):
+        moved = recount(np.where(np.arange(8) == symbol, target, classes), symbols, 5)
+        assert gain == pytest.approx(log_likelihood(moved) - log_likelihood(pairs), abs=1e-9)
+
+
+def test_pair_counts_stay_exact_among_many_symbols(spark):
+    rng = np.random.default_rng(0)
+    symbols = rng.choice(rng.integers(200_000, size=60), size=2000)
+    dealt_out = (np.arange(200_000) % 20).astype(np.uint8)
+    classes, pairs = exchange(neighbours_of(spark, symbols, copies=3), dealt_out, 19, steps=2)
+    assert (classes != dealt_out).any() and ((classes == 19) == (dealt_out == 19)).all()
+    assert (pairs == 3 * recount(classes, symbols, 20)).all()
+
+
+def test_every_frequent_word_is_placed_by_its_neighbours(spark):
+    # Only the word before tells the two kinds apart. The last words of each are the least frequent of 34,000.
+    phrases = [f"{kind} {kind}{number}x" for number in range(17_000) for kind in ("left", "right")]
+    training = phrases * 2 + phrases[:-100]
+    model = train_class_model(corpus(spark, enumerate(training)), n_classes=6, least_count=2, head_words=1000)
+    swapped = [f"{a.split()[0]} {b.split()[1]}" for a, b in itertools.pairwise(phrases[-101:])]
+    rows = sorted(score_texts(corpus(spark, enumerate(phrases[-100:] + swapped)), model).collect())
+    fluent, odd = np.reshape([row.score for row in rows], (2, 100))
+    assert np.median(fluent - odd) > 1
+    assert len(model.classes) == model.vocabulary.select("symbol").distinct().count() + 5 == 34_002 + 5
+
+
 def test_exchange_finds_the_grammar_and_scores_follow_its_classes(spark):
     rng = random.Random(0)
     training = [sentences(rng, 10) for _ in range(100)]
