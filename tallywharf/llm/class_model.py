@@ -69,12 +69,19 @@ class ClassModel(NamedTuple):
 
 
 def train_class_model(
-    docs: DataFrame, n_classes: int = 48, exchange_steps: int = 8, least_count: int = 10, head_words: int = 1 << 17
+    docs: DataFrame,
+    n_classes: int = 48,
+    exchange_steps: int | None = None,
+    least_count: int = 10,
+    head_words: int = 1 << 17,
+    tolerance: float = 1e-3,
 ) -> ClassModel:
     """Learn from every ``text`` of ``docs``: its words, with A to Z in lower case, and its end. Null counts as empty.
 
-    All words with at least ``least_count`` occurrences are clustered into ``n_classes``. ``head_words`` only trades
-    task memory for a smaller join. Repeated rows all count.
+    All words with at least ``least_count`` occurrences are clustered into ``n_classes``. They are all weighed again
+    and again, until a sweep gains at most ``tolerance`` in natural log likelihood per token: by default a thousandth of
+    the perplexity. ``exchange_steps``, if given, stops that early. ``head_words`` only trades task memory for a smaller
+    join. Repeated rows all count.
     """
     spark, texts = docs.sparkSession, docs.select("text")
     with workspace(spark, "class-model") as store, overridden(spark, _LARGE_ROWS):
@@ -88,7 +95,7 @@ def train_class_model(
         neighbours = neighbours._replace(rows=store(neighbours.rows, "neighbours"))
         dealt_out = np.concatenate([n_classes + np.arange(_FIRST_WORD), np.arange(n_clustered) % n_classes])
         dealt_out = dealt_out.astype(np.min_scalar_type(n_classes + _END))
-        classes, pairs = exchange(neighbours, dealt_out, n_classes, exchange_steps)
+        classes, pairs = exchange(neighbours, dealt_out, n_classes, tolerance, exchange_steps)
 
     kinds = np.bincount(classes[_END:], minlength=len(pairs))
     for ending, words in vocabulary.where(F.col("symbol") < _END).groupBy("symbol").count().collect():

@@ -31,6 +31,10 @@ class Neighbours(NamedTuple):
     rows: DataFrame
     shards: int
 
+    def of_part(self, part: int, parts: int) -> DataFrame:
+        """The rows that hold the symbols of one of so many ``parts``."""
+        return self.rows.where(f"shard % {min(parts, self.shards)} = {part % self.shards}")
+
 
 class Shard(NamedTuple):
     """``symbols``, ascending, meet ``others`` so many times; ``follows`` is 1 where the other comes second."""

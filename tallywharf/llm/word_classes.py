@@ -17,29 +17,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallywharf.llm.batches import run_starts
-from tallywharf.llm.neighbours import Neighbours, Shard, read_shards
+from tallywharf.llm.neighbours import Neighbours, Shard, part_of, read_shards
 
 # The gains of so many symbols still fit the processor's cache.
 _SYMBOLS_AT_ONCE = 1024
+# A smaller gain per token may be a rounding error, as between two classes that are equally good.
+_LEAST_GAIN = 1e-13
 
 
 def exchange(
-    neighbours: Neighbours, classes: np.ndarray, open_classes: int, steps: int
+    neighbours: Neighbours, classes: np.ndarray, open_classes: int, tolerance: float = 1e-3, steps: int | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Improve the ``classes`` of the symbols; return them with the count of each class after each class.
 
-    Only the symbols of the first ``open_classes`` move, and only among these.
+    Only the symbols of the first ``open_classes`` move, and only among these. A sweep weighs every one of them, in
+    disjoint shares that take a step each. A share whose moves together do harm is weighed again as two halves. The last
+    sweep is the first that raises the natural log likelihood by at most ``tolerance`` per token. ``steps``, if given,
+    ends the search after that many, settled or not.
     """
-    random, share = np.random.default_rng(0), 0.5
-    pairs = class_pairs(neighbours.rows, classes)
-    for _ in range(steps):
-        movable = (classes < open_classes) & (random.random(len(classes)) < share)
-        moved, moved_pairs = _step(neighbours.rows, classes, pairs, movable, open_classes)
-        if log_likelihood(moved_pairs) > log_likelihood(pairs):
-            classes, pairs = moved, moved_pairs
-        elif (moved != classes).any():
-            share /= 2
-    return classes, pairs
+    pairs, taken = class_pairs(neighbours.rows, classes), 0
+    while True:
+        earlier, shares = log_likelihood(pairs), [(1, 2), (0, 2)]
+        while shares and taken != steps:
+            part, parts = shares.pop()
+            movable = (classes < open_classes) & (part_of(np.arange(len(classes)), parts) == part)
+            if not movable.any():
+                continue
+            moved, moved_pairs = _step(neighbours.of_part(part, parts), classes, pairs, movable, open_classes)
+            taken += 1
+            if log_likelihood(moved_pairs) > log_likelihood(pairs):
+                classes, pairs = moved, moved_pairs
+            elif np.count_nonzero(moved != classes) > 1:
+                shares += [(part + parts, 2 * parts), (part, 2 * parts)]
+        if taken == steps or log_likelihood(pairs) - earlier <= tolerance * pairs.sum():
+            return classes, pairs
 
 
 def class_pairs(shards: DataFrame, classes: np.ndarray) -> np.ndarray:
@@ -113,7 +124,7 @@ def _step(
 def _best_moves(
     classes: np.ndarray, pairs: np.ndarray, movable: np.ndarray, open_classes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    size = len(pairs)
+    size, least_gain = len(pairs), _LEAST_GAIN * pairs.sum()
     for shard in read_shards(batches):
         is_first = run_starts(shard.symbols)
         for start, end in itertools.pairwise([*np.flatnonzero(is_first)[::_SYMBOLS_AT_ONCE], len(is_first)]):
@@ -126,7 +137,7 @@ def _best_moves(
             symbols, contexts = symbols[movable[symbols]], contexts[movable[symbols]]
             before, after, doubled = contexts[:, 0, :size], contexts[:, 1, :size], contexts[:, 1, size:]
             gains = moving_gains(pairs, before, after, doubled, classes[symbols])[:, :open_classes]
-            moves = np.array([symbols, gains.argmax(axis=1)], np.int32)[:, gains.max(axis=1) > 0]
+            moves = np.array([symbols, gains.argmax(axis=1)], np.int32)[:, gains.max(axis=1) > least_gain]
             yield pa.record_batch(list(moves), ["symbol", "class"])
 
 

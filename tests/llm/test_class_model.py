@@ -76,6 +76,19 @@ def test_every_frequent_word_is_placed_by_its_neighbours(spark):
     assert len(model.classes) == model.vocabulary.select("symbol").distinct().count() + 5 == 34_002 + 5
 
 
+def test_training_goes_on_until_no_word_gains_by_moving(spark):
+    rng = random.Random(0)
+    words = [f"w{number}x" for number in range(60)]
+    # Each word has a count of its own, which tells its symbol.
+    text = [word for rank, word in enumerate(words) for _ in range(70 - rank)]
+    rng.shuffle(text)
+    classes = train_class_model(corpus(spark, [(0, " ".join(text))]), n_classes=8).classes
+    symbols = np.array([*(5 + words.index(word) for word in text), 4])
+    moves = (np.where(np.arange(65) == symbol, target, classes) for symbol in range(5, 65) for target in range(8))
+    best = max(log_likelihood(recount(moved, symbols, 13)) for moved in moves)
+    assert (best - log_likelihood(recount(classes, symbols, 13))) / len(symbols) <= 1e-3
+
+
 def test_exchange_finds_the_grammar_and_scores_follow_its_classes(spark):
     rng = random.Random(0)
     training = [sentences(rng, 10) for _ in range(100)]
