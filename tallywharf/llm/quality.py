@@ -19,14 +19,16 @@ SYMBOL = r"[#*$%&|<>]"
 _GROUPS = ("lang", "source")
 
 # Each statistic with the transform that makes it roughly normal, and the spread that is always granted to it. The
-# constants in the denominators keep a single odd word or line from making a short text an outlier.
+# constants in the denominators keep a single odd word or line from making a short text an outlier. Good texts have
+# repeated windows right up to the base rule's limit, so ``repeat_share`` only adds to other evidence. Copied lines
+# reject by themselves from about 28% on, where the text's language and source have none.
 _FEATURES = {
     "word_length": ("ln((word_chars + 50) / (n_words + 10))", 0.1),
     "symbol_share": ("asin(sqrt(n_symbols / (word_chars + 20)))", 0.03),
     "capital_share": ("asin(sqrt(n_capitals / (word_chars + 20)))", 0.06),
     "stutter_share": ("asin(sqrt(n_stutters / (n_words + 10)))", 0.07),
     "repeat_share": ("asin(sqrt(n_repeat_words / (n_words + 10)))", 0.15),
-    "copied_line_share": ("asin(sqrt(n_dup_lines / (n_lines + 4)))", 0.15),
+    "copied_line_share": ("asin(sqrt(n_dup_lines / (n_lines + 4)))", 0.09),
 }
 
 

@@ -67,5 +67,19 @@ def test_junk_goes_unless_it_is_the_norm_of_its_source(spark):
     assert bag(kept.select("text", "lang", "source")) == bag(rows[:211])
 
 
+def test_a_menu_on_every_second_line_is_junk_but_one_repeated_line_is_not(spark):
+    rng = random.Random(2)
+
+    def lines(count):
+        return [" ".join(prose(rng, 20)) for _ in range(count)]
+
+    quoted = lines(10)
+    good = ["\n".join(text) for text in [*(lines(rng.randint(2, 20)) for _ in range(100)), [*quoted, quoted[0]]]]
+    menus = ["".join(f"{line}\nhome menu\n" for line in lines(count)) for count in (8, 40)]
+    docs = corpus(spark, [(number, text, "xx", "blog") for number, text in enumerate(good + menus)], SCHEMA)
+    verdicts = sorted(judge_quality(docs).select("doc_id", "base_failed", "kept").collect())
+    assert [row[1:] for row in verdicts] == [(False, True)] * len(good) + [(False, False)] * len(menus)
+
+
 def test_empty_table(spark):
     assert drop_low_quality(corpus(spark, [], SCHEMA)).collect() == []
