@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallywharf.functions.evaluation import once
 from tallywharf.llm.batches import blocks, offsets_of, ranges, row_totals
-from tallywharf.llm.corpus import words_of
+from tallywharf.llm.corpus import WORD
 from tallywharf.llm.words import Words, split_words
 from tallywharf.operators.skew import lookup_stored
 
@@ -27,7 +27,6 @@ _LETTER = r"\p{L}"
 _BUCKET_BITS = 17
 _DIMENSIONS = 16
 _LONGEST_SUBWORD = 4
-_LONGEST_SAMPLE_WORD = 32
 
 # The subword buckets of some words, and the number of their language.
 _Example = tuple[np.ndarray, int]
@@ -54,16 +53,24 @@ class LanguageModel(NamedTuple):
 
 
 def train_language_model(
-    docs: DataFrame, sample_docs: int = 4000, sample_words: int = 96, steps: int = 12_000, precision: float = 0.98
+    docs: DataFrame,
+    sample_docs: int = 4000,
+    sample_words: int = 96,
+    steps: int = 12_000,
+    precision: float = 0.98,
+    piece_chars: int = 32,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``docs``; rows without a language or without a letter are passed over.
 
     The sample holds at most ``sample_docs`` distinct texts, shared evenly among the languages, and of each at most
-    ``sample_words`` words spread over its whole length. Each of the ``steps`` trains on a random handful of one text's
-    words. Rejection is set so that, on handfuls from the fifth of the sample that was set aside, the accepted verdicts
-    are right with the given ``precision``. With nothing to learn from, the model calls every text undetermined.
+    ``sample_words`` words spread over its whole length. A word of more than ``piece_chars`` characters, such as a line
+    of a language written without spaces, is first split into pieces of that length, which all count as words.
+
+    Each of the ``steps`` trains on a random handful of one text's words. Rejection is set so that, on handfuls from the
+    fifth of the sample that was set aside, the accepted verdicts are right with the given ``precision``. With nothing
+    to learn from, the model calls every text undetermined.
     """
-    sample = _sample(docs, sample_docs, sample_words)
+    sample = _sample(docs, sample_docs, sample_words, piece_chars)
     if not len(sample):
         return LanguageModel([UNDETERMINED], np.zeros((1 << _BUCKET_BITS, 1), np.float32))
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -100,15 +107,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.mapInArrow(identify, f"doc_id {texts.dtypes[0][1]}, lang_pred string, score double, rejected boolean")
 
 
-def _sample(docs: DataFrame, sample_docs: int, sample_words: int) -> pa.Table:
+def _sample(docs: DataFrame, sample_docs: int, sample_words: int, piece_chars: int) -> pa.Table:
     labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
     # A text's turn is about its place in a random order of its language's texts, so the first turns are a fair share.
     turn = (F.xxhash64("text") / 2.0**64 + 0.5) * F.col("texts")
     early = lookup_stored(labelled, sizes, ["lang"]).withColumn("turn", turn).where(F.col("turn") <= sample_docs)
     spread = f"sequence(0, size(words) - 1, int(ceil(size(words) / {sample_words})))"
-    excerpt = f"concat_ws(' ', transform({spread}, i -> left(words[i], {_LONGEST_SAMPLE_WORD}))) AS text"
-    excerpts = early.select("turn", "lang", once(words=words_of("text"))).selectExpr("turn", "lang", excerpt)
+    excerpt = f"concat_ws(' ', transform({spread}, i -> words[i])) AS text"
+    pieces = F.regexp_extract_all("text", F.lit(f"{WORD.removesuffix('+')}{{1,{piece_chars}}}"), 0)
+    excerpts = early.select("turn", "lang", once(words=pieces)).selectExpr("turn", "lang", excerpt)
     return excerpts.distinct().orderBy("turn", "lang").limit(sample_docs).toArrow()
 
 

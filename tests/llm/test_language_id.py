@@ -43,6 +43,14 @@ def test_scores_of_single_words_are_calibrated_and_doubtful_ones_rejected(spark,
     assert right[~rejected].mean() > right.mean() + 0.02 > right[rejected].mean()
 
 
+def test_lines_without_spaces_are_learned_beyond_their_start(spark):
+    # Every language opens its one long line with the same 40 characters.
+    unspaced = [(at, "chapter-" * 5 + text.replace(" ", ""), lang) for at, text, lang in labelled(3, 240, [60, 2000])]
+    trained = train_language_model(corpus(spark, unspaced[:150], SCHEMA), steps=2000)
+    right, _, _ = predict(spark, trained, unspaced[150:])
+    assert right.all()
+
+
 def test_odd_texts_and_ids(spark, model):
     mostly_isle = "kalo suta " * 100 + "qawex ybché " * 5000
     texts = [None, "", "12 + 3 😀", "漢字漢字 текст", mostly_isle]
