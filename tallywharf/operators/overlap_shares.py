@@ -15,17 +15,23 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywharf.functions.sphere import Box
+from tallywharf.functions.sphere import Box, Edge
 from tallywharf.operators.box_join import overlap_join
 from tallywharf.operators.pieces import explode_edges, shadows
-from tallywharf.operators.skew import lookup
+from tallywharf.operators.skew import hot_keys, lookup, lookup_stored, split_off
 from tallywharf.operators.timeline import Timeline
 from tallywharf.scratch import Store, materialize, workspace
 from tallywharf.session import task_count
 
-# Meridians are dealt out to tasks in bands of at most this many.
+# Meridians are dealt out to tasks in bands of at most this many, so that one long has a bit for each.
 _BAND = 64
 
+# A task sorts the crossings of its bands, which for plain outlines take about 100 MB at this many.
+_BANDS_PER_TASK = 4096
+
+# Up to this many pieces of a shape are all compared with each of its bands.
+_FEW_PIECES = 64
+
 # The bound on the chance that a share measured along random meridians misses the tolerance.
 _MISS_CHANCE = 1e-4
 
@@ -41,22 +47,35 @@ def overlap_shares(shapes: DataFrame, covers: DataFrame, tolerance: float = 0.02
     takes, within ``tolerance``; an overlap smaller than that may be missed.
     """
     with workspace(shapes.sparkSession, "overlap-shares") as store:
-        slabs = store(_slabs(shapes), "slabs")
-        weighed = slabs.join(_common_areas(_shapes_over(slabs, shapes), "min_lon"), ["shape", "min_lon"])
-        weighed = store(weighed.where(f"area > {_FLAT} * (max_lon - min_lon)"), "weighed-slabs")
-        bands = store(_bands(weighed, shapes, covers, tolerance, store), "bands")
-        areas = _common_areas(_shapes_over(bands, shapes).union(_covers_over(bands, covers)))
+        slabs = store(_slabs(store(_slab_bands(shapes), "slab-bands"), shapes), "slabs")
+        bands = store(_bands(slabs, shapes, covers, tolerance, store), "bands")
+        pieces = _shapes_over(bands, shapes).union(_covers_over(bands, covers)).union(_covers_north_of(bands, covers))
+        areas = _common_areas(_crossings(*_edges_by_band(pieces, bands.count())))
         whole = F.max(F.when(areas["own"], areas["area"])).over(Window.partitionBy("shape"))
         shares = areas.withColumn("whole", whole).where(f"NOT own AND whole > 0 AND area > whole * {_NOISE}")
         return materialize(shares.selectExpr("shape", "name AS cover", "least(area / whole, 1) AS share"), "shares")
 
 
-def _slabs(shapes: DataFrame) -> DataFrame:
-    """A band of two meridians from each longitude at which a shape has a vertex to the next."""
-    cuts = shapes.selectExpr("name AS shape", "explode(lons) AS min_lon").distinct()
-    timeline = Timeline(cuts, ["shape"], ["min_lon"])
-    slabs = timeline.next_values(timeline.rows, ["shape"], {"max_lon": F.col("min_lon")}).where("max_lon IS NOT NULL")
-    return slabs.selectExpr("shape", "2L AS lines", "false AS drawn", "min_lon", "max_lon", "-90D AS min_lat")
+def _slab_bands(shapes: DataFrame) -> DataFrame:
+    """Bands of neighbouring slabs, with the ``cuts`` that bound them: the longitudes of the shape's vertices."""
+    cuts = shapes.selectExpr("name AS shape", "explode(lons) AS west").distinct()
+    timeline = Timeline(cuts, ["shape"], ["west"])
+    slabs = timeline.next_values(timeline.rows, ["shape"], {"east": F.col("west")}).where("east IS NOT NULL")
+    bands = slabs.groupBy("shape", F.expr(f"_step DIV {_BAND // 2}"))
+    bands = bands.agg(F.expr("array_append(sort_array(collect_list(west)), max(east)) AS cuts"))
+    return bands.selectExpr("shape", "cuts", "cuts[0] AS min_lon", "element_at(cuts, -1) AS max_lon", "-90D AS min_lat")
+
+
+def _slabs(bands: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Each slab, from ``min_lon`` to ``max_lon``, in which a ``name`` has ``area``, measured along two meridians."""
+    edges, edge, box = _edges_by_band(_shapes_over(bands, shapes), bands.count())
+    first = f"array_position(cuts, greatest({box.min_lon}, min_lon))"
+    last = f"array_position(cuts, least({box.max_lon}, max_lon)) - 1"
+    edges = edges.where(f"{first} <= {last}").selectExpr("*", f"explode(sequence({first}, {last})) AS slab")
+    slab = {"min_lon": "cuts[slab - 1]", "max_lon": "cuts[slab]", "lines": "2L", "drawn": "false"}
+    edges = edges.withColumns({name: F.expr(value) for name, value in slab.items()})
+    areas = _common_areas(_crossings(edges, edge, box), "band", "min_lon", "max_lon")
+    return areas.where(f"area > {_FLAT} * (max_lon - min_lon)").select("name", "min_lon", "max_lon", "area")
 
 
 def _bands(slabs: DataFrame, shapes: DataFrame, covers: DataFrame, tolerance: float, store: Store) -> DataFrame:
@@ -81,7 +100,7 @@ def _bands(slabs: DataFrame, shapes: DataFrame, covers: DataFrame, tolerance: fl
     )
     plans = store(plans, "plans")
     even = _even_bands(lookup(rings, plans.where("NOT drawn"), ["name"]))
-    return even.union(_drawn_bands(lookup(slabs.drop("drawn"), plans.where("drawn"), ["name"]), draws))
+    return even.union(_drawn_bands(lookup_stored(slabs, plans.where("drawn"), ["name"]), draws))
 
 
 def _even_bands(rings: DataFrame) -> DataFrame:
@@ -102,7 +121,7 @@ def _drawn_bands(slabs: DataFrame, draws: int) -> DataFrame:
     strips = slabs.withColumn("strips", F.expr(f"ceil({draws} * area / whole)"))
     lon_at = "min_lon + (max_lon - min_lon) * {} / strips".format
     return strips.selectExpr("*", f"explode(sequence(0, strips - 1, {_BAND})) AS first").selectExpr(
-        "shape",
+        "name",
         f"least({_BAND}, strips - first)",
         "drawn",
         lon_at("first"),
@@ -112,56 +131,94 @@ def _drawn_bands(slabs: DataFrame, draws: int) -> DataFrame:
     )
 
 
-def _crossings(pieces: DataFrame) -> DataFrame:
-    """For pieces beside their bands: the ``height`` at which each meridian (``line``) of the band crosses them.
+def _edges_by_band(pieces: DataFrame, band_count: int) -> tuple[DataFrame, Edge, Box]:
+    """For pieces beside their bands: the edges that reach into the ``band``, with each band's in one task.
 
-    A cover's crossings are complete from its north end down to the shape's south end.
+    The pieces are shuffled, not their far more numerous crossings. The windows that follow need no other shuffle, but
+    only because the key is an integer: Spark normalizes a window's floating-point keys, and shuffles again by those.
     """
-    edges, edge, box = explode_edges(pieces)
-    edges = edges.where(f"{box.min_lon} <= max_lon AND {box.max_lon} > min_lon AND {box.max_lat} >= min_lat")
-    # The edges are shuffled, not their far more numerous crossings; the windows that follow need no other shuffle.
-    edges = edges.repartition(task_count(pieces.sparkSession), "shape", "min_lon")
-    edges = edges.withColumn("spacing", F.expr("(max_lon - min_lon) / lines"))
-    first = f"greatest(floor(({box.min_lon} - min_lon) / spacing), 0)"
-    last = f"least(floor(({box.max_lon} - min_lon) / spacing), lines - 1)"
+    tasks = max(task_count(pieces.sparkSession), math.ceil(band_count / _BANDS_PER_TASK))
+    dealt = pieces.withColumn("band", F.xxhash64("shape", "min_lon")).repartition(tasks, "band")
+    edges, edge, box = explode_edges(dealt)
+    reaches = f"{box.min_lon} <= max_lon AND {box.max_lon} > min_lon AND {box.max_lat} >= min_lat"
+    return edges.where(reaches), edge, box
+
+
+def _crossings(edges: DataFrame, edge: Edge, box: Box) -> DataFrame:
+    """For edges beside their bands: the ``height`` at which each meridian (``line``) of the band crosses them.
+
+    A cover's crossings are complete from the shape's north end to its south end. Further north only their parity is.
+    """
+    edges = _with_spacing(edges)
+    first, last = f"greatest({_strip_at(box.min_lon)}, 0)", f"least({_strip_at(box.max_lon)}, lines - 1)"
     lines = edges.where(f"{first} <= {last}").selectExpr("*", f"explode(sequence({first}, {last})) AS line")
-    offset = "0.5D + IF(drawn, xxhash64(min_lon, line) / pow(2, 64), 0)"
-    lines = lines.withColumn("lon", F.expr(f"min_lon + (line + {offset}) * spacing")).where(edge.spans("lon"))
-    height = f"sin(atan({edge.tan_latitude_at('lon')})) AS height"
-    return lines.selectExpr("line", "shape", "min_lon", "spacing", "own", "name", "landmass", height)
+    crosses = f"IF(entered IS NULL, {edge.spans('lon')}, getbit(entered, int(line)) = 1)"
+    lines = lines.withColumn("lon", F.expr(_lon_of("line"))).where(crosses)
+    height = f"IF(entered IS NULL, sin(atan({edge.tan_latitude_at('lon')})), 1) AS height"
+    return lines.selectExpr("band", "line", "shape", "min_lon", "max_lon", "spacing", "own", "name", "landmass", height)
 
 
 def _shapes_over(bands: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Each band with each piece of its ``own`` shape that shares a longitude with it."""
+    """Each band with each piece of its ``own`` shape that shares a longitude with it.
+
+    Only shapes of many pieces go through the grid of ``overlap_join``, which shuffles several copies of each row.
+    """
+    columns = ["-90D AS min_lat" if name == "min_lat" else f"a.{name}" for name in bands.columns]
+    columns += ["true AS own", "b.name", "landmass", "lons", "lats", "bigint(NULL) AS entered"]
+
+    def by_name(a: DataFrame, b: DataFrame) -> DataFrame:
+        meet = F.expr("a.name = b.name AND a.min_lon <= b.max_lon AND b.min_lon <= a.max_lon")
+        return a.alias("a").join(b.alias("b"), meet).selectExpr(*columns)
+
+    named, large = bands.withColumn("name", bands["shape"]), hot_keys(shapes, ["name"], _FEW_PIECES)
+    if large is None:
+        return by_name(named, shapes)
+    few, many = zip(split_off(named, large), split_off(shapes, large), strict=True)
     flat = dict.fromkeys(("min_lat", "max_lat"), F.lit(0.0))
-    pairs = overlap_join(bands.withColumns({"name": F.col("shape"), **flat}), shapes.withColumns(flat), on=["name"])
-    columns = ("-90D AS min_lat" if name == "min_lat" else f"a.{name}" for name in bands.columns)
-    return pairs.selectExpr(*columns, "true AS own", "b.name", "landmass", "lons", "lats")
+    pairs = overlap_join(*(side.withColumns(flat) for side in many), on=["name"])
+    return by_name(*few).union(pairs.selectExpr(*columns))
 
 
 def _covers_over(bands: DataFrame, covers: DataFrame) -> DataFrame:
-    """Each band with each piece of a cover that lies in it or north of it.
+    """Each band with each piece of a cover that lies in it."""
+    columns = (f"a.{name}" for name in bands.columns)
+    return overlap_join(bands, covers).selectExpr(*columns, "false", "name", "landmass", "lons", "lats", "NULL")
+
+
+def _covers_north_of(bands: DataFrame, covers: DataFrame) -> DataFrame:
+    """Each band with one piece at the pole for all the pieces of a cover's ring that lie wholly north of it.
 
-    A piece wholly to the north only decides what is inside, and the chord between its ends decides the same.
+    Those only decide which meridians have ``entered`` the ring, by crossing it an odd number of times, and the chords
+    between their ends decide the same. That takes one bit per meridian, however long the outline to the north is.
     """
-    pairs = overlap_join(bands, shadows(covers.withColumn("south", covers["min_lat"])), square_cells=False)
-    vertices = (
-        f"IF(south > a.max_lat, array({axis}[0], element_at({axis}, -1)), {axis}) AS {axis}"
-        for axis in ("lons", "lats")
+    ends = "lons[0], element_at(lons, -1)"
+    extent = (f"least({ends}) AS min_lon", f"greatest({ends}) AS max_lon", "min_lat AS max_lat")
+    chords = covers.selectExpr("name", "landmass", "ring_min_lat", *extent)
+    pairs = overlap_join(bands.withColumn("min_lat", bands["max_lat"]), shadows(chords), square_cells=False)
+    pairs = pairs.where("b.max_lat > a.max_lat").selectExpr(
+        *(f"a.{name}" for name in bands.columns), "name", "landmass", "b.min_lon AS west", "b.max_lon AS east"
     )
-    return pairs.selectExpr(*(f"a.{name}" for name in bands.columns), "false AS own", "name", "landmass", *vertices)
 
+    def lines_from(lon: str) -> str:
+        line = f"least(greatest({_strip_at(lon)}, 0), lines - 1)"
+        return f"shiftleft(IF({_lon_of(line)} < {lon}, -2L, -1L), int({line}))"
 
-def _common_areas(pieces: DataFrame, *per: str) -> DataFrame:
-    """For pieces beside their bands: the ``area`` that each shape has in common with itself and with each cover."""
+    rings = _with_spacing(pairs).groupBy(*bands.columns, "name", "landmass")
+    rings = rings.agg(F.expr(f"bit_xor({lines_from('west')} ^ {lines_from('east')}) AS entered")).where("entered <> 0")
+    across = ("array(min_lon, max_lon)", "array(90D, 90D)")
+    return rings.selectExpr(*bands.columns, "false", "name", "landmass", *across, "entered")
+
+
+def _common_areas(crossings: DataFrame, *per: str) -> DataFrame:
+    """The ``area`` that each shape has in common with itself and with each cover."""
 
     def along_line(direction: str, *keys: str) -> str:
-        partition = ", ".join(["line", "shape", "min_lon", *keys])
+        partition = ", ".join(["band", "line", "shape", "min_lon", *keys])
         return f"OVER (PARTITION BY {partition} ORDER BY height {direction} ROWS UNBOUNDED PRECEDING)"
 
     # Going south, a ring is entered and left in turn, and a name is entered when its first ring is.
     nth = f"row_number() {along_line('DESC', 'own', 'name', 'landmass')}"
-    steps = _crossings(pieces).selectExpr("*", f"IF({nth} % 2 = 1, 1, -1) AS step")
+    steps = crossings.selectExpr("*", f"IF({nth} % 2 = 1, 1, -1) AS step")
     depths = steps.selectExpr("*", f"sum(step) {along_line('DESC', 'own', 'name')} AS depth")
     borders = depths.selectExpr("*", "int(depth > 0) - int(depth - step > 0) AS enters").where("enters <> 0")
     # A name's common length is the shape's length south of each entry less its length south of each exit.
@@ -170,5 +227,17 @@ def _common_areas(pieces: DataFrame, *per: str) -> DataFrame:
     return measured.groupBy("shape", *per, "own", "name").agg(F.expr("sum(enters * length_south * spacing) AS area"))
 
 
+def _with_spacing(bands: DataFrame) -> DataFrame:
+    return bands.withColumn("spacing", F.expr("(max_lon - min_lon) / lines"))
+
+
+def _strip_at(lon: str) -> str:
+    return f"floor(({lon} - min_lon) / spacing)"
+
+
+def _lon_of(line: str) -> str:
+    return f"min_lon + ({line} + 0.5D + IF(drawn, xxhash64(min_lon, {line}) / pow(2, 64), 0)) * spacing"
+
+
 def _rise(south: str, north: str) -> str:
     return f"sin(radians(least({north}, 90))) - sin(radians(greatest({south}, -90)))"

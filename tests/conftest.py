@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallywharf.session import build_session
 from tallywharf.sources.table import Table
-from tests.support import assert_scalable_plan
+from tests.support import assert_scalable_plan, rows_shuffled
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +49,20 @@ def scalable_writes(monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", check_then_write)
 
 
+@pytest.fixture
+def shuffled_per_write(monkeypatch):
+    """Lists how many rows were shuffled for each thing that a job writes as Parquet."""
+    write, counts = DataFrameWriter.parquet, []
+
+    def count_then_write(writer, *arguments, **options):
+        writer._df.collect()
+        counts.append(rows_shuffled(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_then_write)
+    return counts
+
+
 @pytest.fixture
 def stopped_after(monkeypatch):
     """Runs a block as a job that is stopped right after its nth table write."""

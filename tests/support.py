@@ -97,6 +97,20 @@ def rows_scanned(result: DataFrame) -> int:
     return count(result._jdf.queryExecution().executedPlan())
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """How many rows all shuffles wrote when ``result`` was collected."""
+
+    def count(node: JavaObject) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        written = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return written + sum(count(node.children().apply(index)) for index in range(node.children().size()))
+
+    return count(result._jdf.queryExecution().executedPlan())
+
+
 def assert_scalable_plan(result: DataFrame) -> None:
     """No join compares all pairs, and Python is never called row by row."""
     plan = physical_plan(result)

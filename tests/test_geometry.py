@@ -243,6 +243,41 @@ def test_shares_of_slivers_and_of_a_ring_that_winds_twice(spark):
     assert dict(shares.select("shape", "share").collect()) == pytest.approx(expected, abs=0.02)
 
 
+def test_shares_shuffle_outlines_and_not_their_crossings(spark, shuffled_per_write):
+    slivers = {f"{lon}": [[(lon, 0), (lon + 1e-7, 0), (lon + 1 + 1e-7, 1), (lon + 1, 1)]] for lon in range(2)}
+    shares = overlap_shares(pieces_of(spark, slivers), pieces_of(spark, {"south": [box(-1, -1, 3, 0.4)]}))
+    assert dict(shares.select("shape", "share").collect()) == pytest.approx(dict.fromkeys(slivers, 0.4), abs=0.02)
+    # Each sliver is measured along about 50,000 meridians.
+    assert 0 < sum(shuffled_per_write) < 25_000
+
+
+def test_long_border_is_not_shuffled_for_each_shape_south_of_it(spark, shuffled_per_write):
+    border = [(0.001 * (step % 3 - 1), step / 1600) for step in range(16_001)]
+    covers = pieces_of(spark, {"west": [[*border, (-1, 10), (-1, 0)]]})
+    shapes = {f"{row}": [box(-0.003, row / 100, 0.007, (row + 1) / 100)] for row in range(200)}
+    shares = overlap_shares(pieces_of(spark, shapes), covers)
+    assert dict(shares.select("shape", "share").collect()) == pytest.approx(dict.fromkeys(shapes, 0.3), abs=0.02)
+    assert 0 < sum(shuffled_per_write) < len(shapes) * covers.count() / 4
+
+
+def test_shares_do_not_depend_on_how_outlines_are_cut_into_pieces(spark):
+    rng = random.Random(6)
+    shapes = {f"{lon} {lat}": [box(lon, lat, lon + 1, lat + 1)] for lon in range(-6, 6, 2) for lat in range(-6, 6, 2)}
+    shapes["many pieces"] = [planar.random_ring(rng, 2, -3, 2, corners=150)]
+    shapes["sliver"] = [[(-7, -5), (-7 + 1e-5, -5), (1e-5, -2), (0, -2)]]
+    covers = {name: [planar.random_ring(rng, lon, 0, 8, corners=40) for lon in (-1, 1)] for name in ("one", "other")}
+
+    def shares(edges):
+        found = overlap_shares(*(pieces_of(spark, layer, edges_per_piece=edges) for layer in (shapes, covers)))
+        return {(row.shape, row.cover): row.share for row in found.collect()}
+
+    single_edges = shares(1)
+    assert single_edges == pytest.approx(shares(200), abs=1e-3)
+    for pair in itertools.product(["many pieces", "-6 -2", "0 -6", "4 2"], covers):
+        expected = planar.sampled_share(shapes[pair[0]], covers[pair[1]])
+        assert single_edges.get(pair, 0) == pytest.approx(expected, abs=0.02), pair
+
+
 def test_groups_follow_chains_of_shared_points(spark):
     shapes = {
         "c": [box(0, 0, 1, 1)],
