@@ -115,7 +115,7 @@ def flattening_losses(files: DataFrame) -> DataFrame:
 
     The losses are houses without monarchs, dates that cannot be read, and name lists that aren't arrays.
     """
-    parsed = parse_files(files, NESTED_LISTS).withColumn("is_json", F.isnotnull("documents"))
+    parsed = parse_files(files, NESTED_LISTS, keep_text=False).withColumn("is_json", F.isnotnull("documents"))
     eras = split_documents(parsed, "era_doc", "era_index", keep_childless=True)
     bad_dates = (_is_given(key) & F.isnull(date_at("monarch", key)) for key in DATE_KEYS)
     bad_lists = (_is_given(key) & F.isnull(elements_at("monarch", key)) for key in NAME_LIST_KEYS.values())

@@ -36,12 +36,15 @@ _PARTS_DDL = "array<struct<text string, note struct<doc_index bigint, json_text
 _BETWEEN_VALUES = re.compile(r"[ \t\r\n,:]*")
 
 
-def parse_files(files: DataFrame, lists: Sequence[str] = (), part_characters: int = PART_CHARACTERS) -> DataFrame:
+def parse_files(
+    files: DataFrame, lists: Sequence[str] = (), part_characters: int = PART_CHARACTERS, keep_text: bool = True
+) -> DataFrame:
     """Replace each file's ``content`` by the array of its ``documents``, which is null unless all of it is valid JSON.
 
     ``lists`` are the keys of arrays, each within the elements of the one before. A document too large for a variant
     is cut along these into parts; ``split_documents`` explains them from the added ``notes``. A valid document that
-    cannot be held even so fails the job.
+    cannot be held even so fails the job. Without ``keep_text`` the notes have no ``json_text``, which saves a task
+    several copies of a huge document.
 
     Of a key that an object gives twice, the last value counts. Spark offers that only as a setting of the session,
     which is therefore turned on here.
@@ -50,7 +53,7 @@ def parse_files(files: DataFrame, lists: Sequence[str] = (), part_characters: in
 
     @F.arrow_udf(_PARTS_DDL)
     def second_look(contents: pa.Array) -> pa.Array:
-        return pa.array([_file_parts(raw.as_py(), lists, part_characters) for raw in contents], _PARTS)
+        return pa.array([_file_parts(raw.as_py(), lists, part_characters, keep_text) for raw in contents], _PARTS)
 
     sealed = files.select("*", once(sealed=_SEALED, checksum="xxhash64(content)"))
     in_doubt = F.isnull("sealed") | F.col("content").rlike(_EXTREME)
@@ -101,7 +104,7 @@ def _parse_unlimited(text: Column) -> Column:
     return F.coalesce(wrapped["value"], F.from_json(F.lit("null"), "variant"))
 
 
-def _file_parts(raw: bytes | None, lists: Sequence[str], limit: int) -> list[tuple] | None:
+def _file_parts(raw: bytes | None, lists: Sequence[str], limit: int, keep_text: bool) -> list[tuple] | None:
     """The texts of a file's documents or of their parts, with notes on them; ``None`` if it isn't valid JSON."""
     if raw is None:
         return None
@@ -118,7 +121,7 @@ def _file_parts(raw: bytes | None, lists: Sequence[str], limit: int) -> list[tup
         return None
     texts = [content[span] for span in _values(content, 0)] if content[0] == "[" else [content]
     return [
-        (part, (index, None if any(skipped) else text, skipped or None))
+        (part, (index, text if keep_text and not any(skipped) else None, skipped or None))
         for index, text in enumerate(texts)
         for part, skipped in _cut(text, lists, limit)
     ]

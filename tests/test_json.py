@@ -69,6 +69,18 @@ def test_era_too_large_for_one_variant_keeps_all_its_monarchs(spark):
     assert bag(monarchs.flattening_losses(files)) == bag([("a", True, 136, 1, 0, 0)])
 
 
+def test_written_text_can_be_left_out_of_the_same_parts(spark):
+    written = json.dumps({"Size": 10**50, **ERAS[0]})
+
+    def parts(keep_text):
+        parsed = parse_files(files_of(spark, {"a.json": written}), monarchs.NESTED_LISTS, 150, keep_text)
+        return split_documents(parsed).select("json_text", "doc_index", "skipped", F.to_json("document")).collect()
+
+    with_text = parts(True)
+    assert len(with_text) > 1 and with_text[0].json_text == written
+    assert parts(False) == [(None, *part[1:]) for part in with_text]
+
+
 def test_text_longer_than_the_parser_allows_is_still_valid(spark):
     name = "repeat('x', 21000000 + int(id))"
     content = f"""concat('{{"Houses": [{{"Monarchs": [{{"Name": "', {name}, '"}}]}}]}}') AS content"""
